@@ -1,0 +1,96 @@
+"""The part of reading CSV files that runs inside tasks: joining lines into records.
+
+Spark supplies each split's lines in order, as ``file_name``, ``split``, ``text`` and two flags.
+``opens`` says that the line ends inside a quoted cell if it began outside one, and ``stays``
+that it does so if it began inside one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import accumulate, groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# A file name and the byte at which the split starts.
+Split = tuple[str, int]
+
+OUTLINE_SCHEMA = (
+    "file_name string, split bigint, header string, ends_open array<boolean>, ended array<bigint>"
+)
+PIECE_SCHEMA = "file_name string, split bigint, line_no bigint, line_text string"
+
+
+def outline_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Say how many records each split ends, and whether it stops inside quotes.
+
+    Both answers come twice: for a split that begins outside a quoted cell, and inside one.
+    """
+    for (file_name, split), runs in _by_split(batches):
+        ends_open, ended, header_lines = [False, True], [0, 0], []
+        for run in runs:
+            states = [_open_after_each_line(run, is_open) for is_open in ends_open]
+            if split == 0 and ended[0] == 0:
+                header_length = len(run) if states[0].all() else states[0].argmin() + 1
+                header_lines += run["text"][:header_length].cast(pa.binary()).to_pylist()
+            ends_open = [bool(state[-1]) for state in states]
+            ended = [count + int((~state).sum()) for count, state in zip(ended, states)]
+        header = b"\n".join(header_lines).decode("utf-8", errors="replace")
+        outline = {"header": header, "ends_open": ends_open, "ended": ended}
+        yield pa.RecordBatch.from_pylist([{"file_name": file_name, "split": split, **outline}])
+
+
+def join_lines(
+    batches: Iterable[pa.RecordBatch], starts: Mapping[Split, tuple[bool, int]]
+) -> Iterator[pa.RecordBatch]:
+    """Join each split's lines into numbered records; one cut by a split comes in pieces.
+
+    Args:
+        starts: For each split after a file's first, whether it begins inside a quoted cell,
+            and the number of the record that its first line belongs to.
+    """
+    for split, runs in _by_split(batches):
+        is_open, line_no = starts.get(split, (False, 1))
+        unfinished: list[pa.Array] = []
+        for run in runs:
+            open_after = _open_after_each_line(run, is_open)
+            lines = pa.concat_arrays([*unfinished, run["text"]])
+            ends = np.flatnonzero(~open_after) + 1 + len(lines) - len(run)
+            bounds = np.concatenate([[0], ends])
+            yield _records(split, line_no, lines, bounds)
+            is_open, line_no = bool(open_after[-1]), line_no + len(ends)
+            unfinished = [lines[bounds[-1] :]]
+        if is_open:
+            yield _records(split, line_no, unfinished[0], np.array([0, len(unfinished[0])]))
+
+
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Split, Iterator[pa.RecordBatch]]]:
+    runs = (run for batch in batches if len(batch) for run in _runs_of_one_split(batch))
+    return groupby(runs, key=lambda run: (run["file_name"][0].as_py(), run["split"][0].as_py()))
+
+
+def _runs_of_one_split(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    changes = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file_name", "split"))
+    firsts = np.flatnonzero(pc.or_(*changes).to_numpy(zero_copy_only=False)) + 1
+    return (batch[start:stop] for start, stop in pairwise([0, *firsts, len(batch)]))
+
+
+def _open_after_each_line(run: pa.RecordBatch, is_open: bool) -> np.ndarray:
+    flags = (run[name].to_numpy(zero_copy_only=False).tolist() for name in ("opens", "stays"))
+    states = accumulate(zip(*flags), lambda was_open, line: line[was_open], initial=is_open)
+    return np.fromiter(states, dtype=bool)[1:]
+
+
+def _records(split: Split, line_no: int, lines: pa.Array, bounds: np.ndarray) -> pa.RecordBatch:
+    file_name, first_byte = split
+    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), pa.scalar("\n", lines.type))
+    return pa.record_batch(
+        {
+            "file_name": pa.repeat(file_name, len(texts)),
+            "split": np.full(len(texts), first_byte),
+            "line_no": np.arange(line_no, line_no + len(texts)),
+            "line_text": texts,
+        }
+    )
