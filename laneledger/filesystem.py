@@ -14,6 +14,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it: absolute, and with its file system's scheme."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """List the files directly in ``folder`` in name order. An absent folder has none."""
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile())

@@ -13,7 +13,7 @@ from laneledger.functions.text import matches, null_if_missing
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"'
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def split_cells(record: Column) -> Column:

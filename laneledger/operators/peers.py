@@ -53,13 +53,14 @@ def with_peer_norm(
     rows: DataFrame, norms: DataFrame, traits: Sequence[Column], name: str
 ) -> DataFrame:
     """Add the struct ``name`` with the norm of the row's closest peers; null if none was learned."""
-    lookup = broadcast_if_small(norms)
-    found = rows.withColumn(name, F.lit(None))
-    for group in reversed(_peer_groups(traits)):
+    everyone, *ever_closer = _peer_groups(traits)
+    overall = norms.where(F.col("peer_group") == everyone).select("norm")
+    found = rows.withColumn(name, overall.scalar())
+    for group in ever_closer:
         found = (
             found.withColumn("peer_group", group)
-            .join(lookup, "peer_group", "left")
-            .select(*rows.columns, F.coalesce(name, "norm").alias(name))
+            .join(broadcast_if_small(norms), "peer_group", "left")
+            .select(*rows.columns, F.coalesce("norm", name).alias(name))
         )
     return found
 

@@ -28,3 +28,8 @@ def names_that_hold(conditions: Mapping[str, Column]) -> Column:
         F.when(holds, F.array(F.lit(name))).otherwise(F.array()) for name, holds in conditions.items()
     )
     return F.concat(*parts)
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value behind a one-row generator, which Spark does not copy into later filters."""
+    return F.explode(F.array(costly))

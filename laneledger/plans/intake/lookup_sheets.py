@@ -1,4 +1,4 @@
-"""Load the sheets of the lookup workbook into lookup tables."""
+"""Load the sheets of the lookup workbook into tables, named as the other jobs look for them."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def load_lane_rate_sheet(
 ) -> DataFrame:
     """Store the rates sheet as text, under the header in its second row."""
     lanes = lane_rates_from(read_table(spark, data_dir, "lookup_sheets"))
-    return write_table(lanes, output_path(spark, output_dir, "lane_rates"))
+    return write_table(lanes, output_path(spark, output_dir, "lane_rates.parquet"))
 
 
 def load_volume_tier_sheet(
@@ -28,7 +28,7 @@ def load_volume_tier_sheet(
 ) -> DataFrame:
     """Store the tiers sheet with its thresholds as integers, and return the columns in use."""
     tiers = volume_tiers_from(read_table(spark, data_dir, "lookup_sheets"))
-    stored = write_table(tiers, output_path(spark, output_dir, "volume_tiers"))
+    stored = write_table(tiers, output_path(spark, output_dir, "volume_tiers.parquet"))
     return stored.select("row_no", *TIERS_SHEET.headers)
 
 
@@ -37,4 +37,4 @@ def load_region_map_sheet(
 ) -> DataFrame:
     """Store the distinct destination and region pairs of the regions sheet."""
     pairs = region_map_from(read_table(spark, data_dir, "lookup_sheets"))
-    return write_table(pairs, output_path(spark, output_dir, "region_map"))
+    return write_table(pairs, output_path(spark, output_dir, "region_map.parquet"))

@@ -43,10 +43,10 @@ def segment_shippers(parcels: DataFrame, segments: int = 6, seed: int = 1) -> Da
     """
     profiles = materialize(shipper_profiles(parcels))
     measures = [F.ln("parcel_rows"), *map(F.col, ("mean_weight", "return_share", "cod_share"))]
-    shippers, means, deviations = profiles.agg(
-        F.count("*"), F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
+    means, deviations = profiles.agg(
+        F.array(*map(F.avg, measures)), F.array(*map(F.stddev_pop, measures))
     ).first()
-    if shippers == 0:
+    if not any(deviation and deviation > _NEGLIGIBLE for deviation in deviations):
         return profiles.withColumn("segment", F.lit(0))
     coordinates = (
         (measure - mean) / deviation if deviation > _NEGLIGIBLE else F.lit(0.0)

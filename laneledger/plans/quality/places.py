@@ -13,7 +13,7 @@ from laneledger.operators.spelling import nearest_spellings
 from laneledger.sources.tables import read_shipments, read_table
 from laneledger.workspace import materialize
 
-_SPACE_AND_NO_BREAK_SPACE = "  "
+_SPACES = " \N{NO-BREAK SPACE}"
 
 
 def suggest_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def place_suggestions(parcels: DataFrame, lane_rates: DataFrame, max_edits: int
 
 
 def _comparable() -> Column:
-    return F.upper(F.btrim("place_name", F.lit(_SPACE_AND_NO_BREAK_SPACE)))
+    return F.upper(F.btrim("place_name", F.lit(_SPACES)))

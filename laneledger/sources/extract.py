@@ -13,6 +13,7 @@ from laneledger.functions.csv_cells import (
 )
 from laneledger.functions.numbers import WEIGHT, weight_value
 from laneledger.operators.joins import broadcast_if_small
+from laneledger.operators.reshaping import computed_once
 from laneledger.sources.csv_lines import CsvLines
 from laneledger.sources.layout import EXTRACT_COLUMNS, EXTRACT_HEADERS, pass_through_names
 
@@ -56,8 +57,7 @@ def file_layouts(headers: DataFrame) -> DataFrame:
 def split_records(lines: CsvLines) -> DataFrame:
     """Give each record its ``cells`` and the columns of its file's layout."""
     layouts = broadcast_if_small(file_layouts(lines.headers), bounded_by=[lines.headers])
-    # Behind a generator the cells are split once. A plain column would be copied into each filter.
-    cells = F.explode(F.array(value_cells(F.col("line_text"))))
+    cells = computed_once(value_cells(F.col("line_text")))
     return lines.records.join(layouts, "file_name").withColumn("cells", cells)
 
 

@@ -6,64 +6,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.numbers import WEIGHT, weight_value
-from laneledger.session import default_settings
+from laneledger.operators.reshaping import computed_once
 
-# Where an answer lists its records.
-_RECORDS_PATH = "$.query_result.data.rows"
+# An answer lists its records at query_result.data.rows. Their fields keep their JSON types.
+_RECORD = "struct<tracking_id: variant, status: variant, weight: variant, dest: variant>"
+_ANSWER = f"query_result: struct<data: struct<rows: array<{_RECORD}>>>"
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANSWER_COLUMNS = ["result_id", "query_id", "retrieved_at"]
 
 
 def answer_records(answers: DataFrame) -> DataFrame:
     """One row per listed record, numbered by ``item_no``. A field of the wrong type is null."""
-    item = F.col("item")
-    listed = F.posexplode(_listed(F.col("document"))).alias("at", "item")
-    return (
-        _with_document(answers)
-        .select("result_id", "query_id", "retrieved_at", listed)
-        .select(
-            "result_id",
-            "query_id",
-            "retrieved_at",
-            (F.col("at") + 1).alias("item_no"),
-            _text(_field(item, "tracking_id")).alias("tracking_id"),
-            _text(_field(item, "status")).alias("status"),
-            _weight(_field(item, "weight")).alias("weight"),
-            _text(_field(item, "dest")).alias("dest"),
-        )
+    items = _parsed(answers).select(*_ANSWER_COLUMNS, F.posexplode("records").alias("at", "item"))
+    return items.select(
+        *_ANSWER_COLUMNS,
+        (F.col("at") + 1).alias("item_no"),
+        _text(F.col("item.tracking_id")).alias("tracking_id"),
+        _text(F.col("item.status")).alias("status"),
+        _weight(F.col("item.weight")).alias("weight"),
+        _text(F.col("item.dest")).alias("dest"),
     )
 
 
 def unusable_answers(answers: DataFrame) -> DataFrame:
     """The answers that are not JSON, or are JSON without a list of records, such as errors."""
-    document = F.col("document")
-    fault = F.when(document.isNull(), "unreadable").otherwise("no_record_list")
-    return (
-        _with_document(answers)
-        .where(_listed(document).isNull())
-        .select("result_id", "query_id", "retrieved_at", fault.alias("fault"), "body")
-    )
+    fault = F.when(F.col("is_json"), "no_record_list").otherwise("unreadable")
+    unusable = _parsed(answers).where(F.col("records").isNull())
+    return unusable.select(*_ANSWER_COLUMNS, fault.alias("fault"), "body")
 
 
-def _with_document(answers: DataFrame) -> DataFrame:
-    """Add ``document``: the parsed body, or null unless all of it is one JSON value.
+def _parsed(answers: DataFrame) -> DataFrame:
+    """Add ``is_json``, which is true if all of the body is one JSON value, and its ``records``.
 
-    Spark's parser stops after the first value. So the body is parsed as the first element of a
+    Spark's parsers stop after the first value. So the body is parsed as the first element of a
     list, and must be followed there by a seal that it cannot have contained: its own hash.
     """
     seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), F.col("body"), F.lit(","), seal.cast("string"), F.lit("]"))
-    with default_settings(answers.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        parsed = answers.withColumn("sealed", F.try_parse_json(sealed))
-    is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
-    document = F.when(is_whole, F.try_variant_get("sealed", "$[0]", "variant"))
-    return parsed.withColumn("document", document).drop("sealed")
-
-
-def _listed(document: Column) -> Column:
-    return F.try_variant_get(document, _RECORDS_PATH, "array<variant>")
-
-
-def _field(item: Column, name: str) -> Column:
-    return F.try_variant_get(item, f"$.{name}", "variant")
+    sealed = F.concat(F.lit("["), "body", F.format_string(',{"seal": %d}]', seal))
+    shape = f"array<struct<{_ANSWER}, seal: bigint>>"
+    # The first parser gives up on a repeated field name, the second on a record that is no object.
+    parts = F.coalesce(
+        F.try_parse_json(sealed).try_cast(shape), F.from_json(sealed, shape, _STRICT_JSON)
+    )
+    records = F.get("parts", 0)["query_result"]["data"]["rows"]
+    return (
+        answers.withColumn("parts", computed_once(parts))
+        .withColumn("is_json", F.get("parts", 1)["seal"] == seal)
+        .withColumn("records", F.when(F.col("is_json"), records))
+    )
 
 
 def _text(value: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laneledger.errors import InputError
 from laneledger.filesystem import escape_glob
 from laneledger.sources.layout import TABLE_SCHEMAS
 from laneledger.terms import STANDARD_POLICY, BillingPolicy, PricingTerms
@@ -43,7 +44,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 256 * 2**30
 ) -> DataFrame:
     """Read a table's files as a stream: those that are there, and those that land later."""
+    if escape_glob(data_dir) != data_dir:
+        raise InputError(f"A stream would read files twice under a path with wildcards: {data_dir}")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # A stream takes only a folder as a plain path. As a pattern, one file will do as well.
-    pattern = table_path(escape_glob(data_dir), f"{{{name}}}")
+    pattern = table_path(data_dir, f"{{{name}}}")
     return reader.options(maxBytesPerTrigger=bytes_per_batch, **NEVER_TOO_OLD).parquet(pattern)

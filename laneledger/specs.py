@@ -11,6 +11,11 @@ from functools import cache
 from pathlib import Path
 
 
+def has_spec(name: str) -> bool:
+    """Whether there is a ``<name>.sql``. A job whose result is partly open has none."""
+    return name in _spec_files()
+
+
 def sql_spec(name: str) -> str:
     """Return the complete statement held in ``<name>.sql``."""
     return expand(_spec_files()[name].read_text(encoding="utf-8"))

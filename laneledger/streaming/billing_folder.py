@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from laneledger.filesystem import escape_glob
+from laneledger.filesystem import escape_glob, qualified
 from laneledger.functions.numbers import WEIGHT_TOTAL, total
 from laneledger.sinks.versioned import Step, VersionedStore
 from laneledger.sources.csv_lines import read_csv_files
@@ -17,17 +17,27 @@ from laneledger.sources.extract import (
     faulty_records,
 )
 from laneledger.sources.tables import NEVER_TOO_OLD
-from laneledger.streaming.runner import start_steps
+from laneledger.streaming.runner import finish, start_steps
 
+_FILES_PER_BATCH = 1_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def ingest_new_files(
+    spark: SparkSession, input_dir: str, output_dir: str, *, files_per_batch: int = _FILES_PER_BATCH
+) -> DataFrame:
+    """Append the CSV files that have landed since the last run, and total all rows by file."""
+    folder = f"{output_dir}/arrived_files"
+    finish(start_folder_ingest(spark, input_dir, folder, files_per_batch=files_per_batch))
+    return totals_by_file(ingested_rows(spark, folder))
+
+
 def start_folder_ingest(
     spark: SparkSession,
     input_dir: str,
     folder: str,
     *,
-    files_per_batch: int = 1_000,
+    files_per_batch: int = _FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Watch ``input_dir`` for whole CSV files, and store their rows and their faulty records.
@@ -38,10 +48,12 @@ def start_folder_ingest(
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD)
-        .load(escape_glob(input_dir))
+        .options(maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD)
+        .load(f"{escape_glob(input_dir)}/*.csv")
     )
-    return start_steps(arrivals.select("path"), folder, _append_files, interval=interval)
+    is_directly_inside = F.regexp_replace("path", "/[^/]*$", "") == qualified(spark, input_dir)
+    paths = arrivals.where(is_directly_inside).select("path")
+    return start_steps(paths, folder, _append_files, interval=interval)
 
 
 def ingested_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +73,8 @@ def totals_by_file(rows: DataFrame) -> DataFrame:
 
 
 def _append_files(arrivals: DataFrame, step: Step) -> None:
-    if paths := [path for (path,) in arrivals.collect()]:
+    # Spark lists a batch's files again for each name that has a wildcard character in it.
+    if paths := sorted({path for (path,) in arrivals.collect()}):
         aligned = align_records(read_csv_files(step.store.spark, paths))
         stored = step.write("extract", aligned, partition_by=["verdict"])
         step.write("quarantined_records", faulty_records(stored))

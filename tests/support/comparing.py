@@ -46,8 +46,8 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return in_order(zip(*(result[name].to_pylist() for name in columns or result.column_names)))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """Check a result's names, types and rows against a statement. Only floats may differ a little."""
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
+    """Check a result's names, types and rows against a statement, and return the row count."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
@@ -55,3 +55,4 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
         assert row == tuple(
             pytest.approx(v, rel=1e-9, abs=1e-7) if isinstance(v, float) else v for v in expected_row
         )
+    return actual.num_rows
