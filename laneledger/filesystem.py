@@ -20,9 +20,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size in bytes of each file directly in ``folder``. An absent folder has none."""
+    files = (entry for entry in _entries(spark, folder) if entry.isFile())
+    return {file.getPath().getName(): file.getLen() for file in files}
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """List the files directly in ``folder`` in name order. An absent folder has none."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isFile())
+    return sorted(file_sizes(spark, folder))
 
 
 def folder_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,4 +1,4 @@
-"""Expressions over the text of one CSV record.
+"""Expressions that take CSV text apart into records and cells.
 
 Billing files are judged by how many cells a record has, which Spark's CSV reader does not
 tell. A quote is special only at the start of a cell; elsewhere it is an ordinary character.
@@ -15,6 +15,27 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_RECORD = rf'(?!\z)((?:[^"\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?|")*+)\n?'
+
+
+def split_records(file_text: Column) -> Column:
+    """A file's records. Bytes that are not UTF-8 stay as they are, in their own record."""
+    text, pattern = _without_byte_order_mark(file_text), F.lit(_RECORD)
+    bytewise = F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), pattern)
+    return F.when(F.is_valid_utf8(file_text), F.regexp_extract_all(text, pattern)).otherwise(
+        F.transform(bytewise, lambda record: F.encode(record, "ISO-8859-1").cast("string"))
+    )
+
+
+def first_record(file_text: Column) -> Column:
+    """A file's first record."""
+    return F.regexp_extract(_without_byte_order_mark(file_text), _RECORD, 1)
+
+
+def without_carriage_return(record: Column) -> Column:
+    """A record without what is left of a CRLF line end."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
 
 def split_cells(record: Column) -> Column:
     """The record's cells, unquoted and untrimmed. An empty record is one empty cell."""
@@ -27,7 +48,7 @@ def split_cells(record: Column) -> Column:
 
 def header_cells(record: Column) -> Column:
     """The column names in a file's first record."""
-    return split_cells(F.regexp_replace(record, rf"\A{_BYTE_ORDER_MARK}", ""))
+    return split_cells(_without_byte_order_mark(record))
 
 
 def value_cells(record: Column) -> Column:
@@ -46,6 +67,10 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & matches(text, rf'{whole_cells}"{_INSIDE_QUOTES}')
 
 
+def _without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def _unquote(cell: Column) -> Column:
     bare = F.regexp_replace(cell, rf'\A"({_INSIDE_QUOTES})"', "$1")
     return F.when(cell.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -9,7 +9,7 @@ from laneledger.functions.csv_cells import has_no_value
 from laneledger.operators.joins import broadcast_if_small, with_counts
 from laneledger.operators.numbering import number_rows
 from laneledger.sources.csv_lines import CsvLines, is_billing_file, lines_from_table
-from laneledger.sources.extract import file_layouts, is_overlong, split_records
+from laneledger.sources.extract import file_layouts, is_overlong, records_with_cells
 from laneledger.sources.tables import read_table
 from laneledger.workspace import materialize
 
@@ -43,7 +43,7 @@ def _shapes(lines: CsvLines) -> DataFrame:
     )
     is_blank = has_no_value(F.col("cells"))
     records = (
-        split_records(lines)
+        records_with_cells(lines)
         .groupBy("file_name")
         .agg(
             F.count_if(is_overlong()).alias("long_records"),

@@ -12,7 +12,7 @@ from laneledger.operators.lanes import with_traffic
 from laneledger.operators.reshaping import stack
 from laneledger.operators.volumes import earned_tiers, with_destination_traffic
 from laneledger.sources.csv_lines import CsvLines, lines_from_table
-from laneledger.sources.extract import KEPT_COLUMNS, accepted_records, align_records, split_records
+from laneledger.sources.extract import KEPT_COLUMNS, accepted_records, align_records, records_with_cells
 from laneledger.sources.tables import read_shipments, read_table
 from laneledger.sources.workbook import TIERS_SHEET, lane_rates_from, region_rows_from, terms_from
 
@@ -22,7 +22,7 @@ def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _billing_files(spark, data_dir)
     names = F.posexplode(header_cells(F.col("line_text"))).alias("position", "header")
     filled = (
-        split_records(lines)
+        records_with_cells(lines)
         .select("file_name", F.posexplode("cells").alias("position", "cell"))
         .groupBy("file_name", "position")
         .agg(F.count("cell").alias("filled_cells"))
@@ -32,14 +32,14 @@ def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the billing records that have a value in any cell."""
-    records = split_records(_billing_files(spark, data_dir))
+    records = records_with_cells(_billing_files(spark, data_dir))
     return records.where(~has_no_value(F.col("cells"))).select("file_name", "line_no", "line_text")
 
 
 def select_leading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that each record keeps, and loses, when its file is cropped."""
     kept = F.size(F.array_compact(F.slice("cells", 1, KEPT_COLUMNS)))
-    return split_records(_billing_files(spark, data_dir)).select(
+    return records_with_cells(_billing_files(spark, data_dir)).select(
         "file_name",
         "line_no",
         kept.alias("kept_values"),

@@ -1,30 +1,23 @@
-"""CSV files as numbered records of text, before any cell is looked at.
-
-A quoted cell may hold a line break. Spark's own reader then gives each file to a single task,
-however large it is. Here files are split like any text: a first pass works out which splits
-begin inside a quoted cell, and the second joins each split's lines into records.
-"""
+"""CSV files as numbered records of text, before any cell is looked at."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.errors import InputError
-from laneledger.filesystem import escape_glob, file_names
-from laneledger.functions.csv_cells import ends_inside_quotes
+from laneledger.filesystem import escape_glob, file_sizes
+from laneledger.functions.csv_cells import first_record, split_records, without_carriage_return
 from laneledger.operators.joins import broadcast_if_small
-from laneledger.sources import line_joining
-from laneledger.sources.line_joining import Split
+from laneledger.operators.reshaping import stack
+from laneledger.sources.large_csv import records_from_splits
 from laneledger.workspace import materialize
 
-# Sent along with the tasks, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(line_joining)
+# A file of up to this many bytes is read by one task. A larger one is split among many.
+WHOLE_FILE_BYTES = 64 * 2**20
 
 _SUFFIX = ".csv"
 
@@ -56,83 +49,54 @@ def lines_from_table(billing_lines: DataFrame) -> CsvLines:
     return CsvLines(headers, records)
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Name the CSV files directly in ``folder``, and fail if there is none."""
-    names = [name for name in file_names(spark, folder) if name.endswith(_SUFFIX)]
-    visible = [name for name in names if not name.startswith(".")]
-    if not visible:
+def read_csv_folder(spark: SparkSession, folder: str) -> CsvLines:
+    """Read every CSV file directly in ``folder``, hidden ones apart, and fail if there is none."""
+    sizes = file_sizes(spark, folder)
+    names = [name for name in sizes if name.endswith(_SUFFIX) and not name.startswith(".")]
+    if not names:
         raise InputError(f"There is no CSV file in {folder}")
-    if skipped := [name for name in visible if name.startswith("_")]:
+    if skipped := [name for name in names if name.startswith("_")]:
         raise InputError(f"Spark reads no file whose name starts with '_'. Rename {skipped}")
-    return visible
+    return read_csv_files(spark, {f"{folder}/{name}": sizes[name] for name in names})
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> CsvLines:
-    """Read every CSV file directly in ``folder``."""
-    return read_csv_files(spark, [f"{folder}/{name}" for name in list_csv_files(spark, folder)])
+def read_csv_files(spark: SparkSession, sizes: Mapping[str, int]) -> CsvLines:
+    """Read UTF-8 files whose names differ and whose lines end in LF or CRLF.
 
-
-def read_csv_files(spark: SparkSession, paths: Sequence[str]) -> CsvLines:
-    """Read UTF-8 files with different names, whose lines end in LF or CRLF."""
-    lines = _physical_lines(spark, paths)
-    outline = materialize(
-        lines.mapInArrow(line_joining.outline_splits, line_joining.OUTLINE_SCHEMA)
-    )
-    starts = _later_split_starts(outline)
-    pieces = lines.mapInArrow(
-        partial(line_joining.join_lines, starts=starts), line_joining.PIECE_SCHEMA
+    Args:
+        sizes: The size in bytes of each file, by its path.
+    """
+    parts = []
+    if small := [path for path, size in sizes.items() if size <= WHOLE_FILE_BYTES]:
+        parts.append(_read_whole(spark, small))
+    if large := [path for path, size in sizes.items() if size > WHOLE_FILE_BYTES]:
+        parts.append(_read_in_splits(spark, large))
+    bare = without_carriage_return(F.col("line_text"))
+    return CsvLines(
+        headers=materialize(stack(part.headers for part in parts).withColumn("line_text", bare)),
+        records=stack(part.records for part in parts).withColumn("line_text", bare),
     )
-    cut = {(name, line_no) for (name, _), (is_open, line_no) in starts.items() if is_open}
-    records = _join_cut_records(pieces, cut) if cut else pieces.drop("split")
-    if any(line_no == 1 for _, line_no in cut):
-        headers = materialize(records.where(F.col("line_no") == 1))
-    else:
-        headers = outline.where(F.col("split") == 0).select(
-            "file_name", F.lit(1).cast("bigint").alias("line_no"), F.col("header").alias("line_text")
-        )
-    body = records.where(F.col("line_no") > 1)
-    return CsvLines(_without_carriage_return(headers), _without_carriage_return(body))
-
-
-def _physical_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    text = F.col("value")
+
+
+def _read_whole(spark: SparkSession, paths: Sequence[str]) -> CsvLines:
+    files, text = _scan(spark, paths, wholetext=True), F.col("text")
+    headers = files.select("file_name", F.lit(0).alias("at"), first_record(text).alias("line_text"))
+    records = files.select("file_name", F.posexplode(split_records(text)).alias("at", "line_text"))
+    columns = ["file_name", (F.col("at") + 1).cast("bigint").alias("line_no"), "line_text"]
+    return CsvLines(headers.select(*columns), records.where(F.col("at") > 0).select(*columns))
+
+
+def _read_in_splits(spark: SparkSession, paths: Sequence[str]) -> CsvLines:
+    records = records_from_splits(_scan(spark, paths, wholetext=False))
+    is_header = F.col("line_no") == 1
+    return CsvLines(records.where(is_header), records.where(~is_header))
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], wholetext: bool) -> DataFrame:
     # Spark percent-encodes the name, but leaves a plus sign as it is.
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return spark.read.text([escape_glob(path) for path in paths], lineSep="\n").select(
+    return spark.read.text(list(map(escape_glob, paths)), wholetext, lineSep="\n").select(
         F.url_decode(encoded_name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
-        text.alias("text"),
-        ends_inside_quotes(text).alias("opens"),
-        (~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))).alias("stays"),
-    )
-
-
-def _later_split_starts(outline: DataFrame) -> dict[Split, tuple[bool, int]]:
-    """Chain the splits of each file. This fetches a few numbers for each task of the scan."""
-    starts = {}
-    is_open, line_no = False, 1
-    for file_name, split, ends_open, ended in sorted(outline.drop("header").collect()):
-        if split == 0:
-            is_open, line_no = False, 1
-        else:
-            starts[file_name, split] = (is_open, line_no)
-        is_open, line_no = ends_open[is_open], line_no + ended[is_open]
-    return starts
-
-
-def _join_cut_records(pieces: DataFrame, cut: set[tuple[str, int]]) -> DataFrame:
-    keys = [f"{line_no}:{file_name}" for file_name, line_no in cut]
-    is_cut = F.concat_ws(":", "line_no", "file_name").isin(keys)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_text")))
-    joined = (
-        pieces.where(is_cut)
-        .groupBy("file_name", "line_no")
-        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
+        F.col("value").alias("text"),
     )
-    return pieces.where(~is_cut).drop("split").unionByName(joined)
-
-
-def _without_carriage_return(lines: DataFrame) -> DataFrame:
-    text = F.col("line_text")
-    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.withColumn("line_text", bare)

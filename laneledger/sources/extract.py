@@ -54,7 +54,7 @@ def file_layouts(headers: DataFrame) -> DataFrame:
     )
 
 
-def split_records(lines: CsvLines) -> DataFrame:
+def records_with_cells(lines: CsvLines) -> DataFrame:
     """Give each record its ``cells`` and the columns of its file's layout."""
     layouts = broadcast_if_small(file_layouts(lines.headers), bounded_by=[lines.headers])
     cells = computed_once(value_cells(F.col("line_text")))
@@ -62,7 +62,7 @@ def split_records(lines: CsvLines) -> DataFrame:
 
 
 def is_overlong() -> Column:
-    """Whether a row of ``split_records`` has more cells than its header."""
+    """Whether a row of ``records_with_cells`` has more cells than its header."""
     return F.size("cells") > F.col("width")
 
 
@@ -86,7 +86,7 @@ def align_records(lines: CsvLines) -> DataFrame:
     verdict = F.when(is_overlong(), OVERLONG).when(is_unreadable, UNREADABLE).otherwise(ACCEPTED)
     has_fault = F.col("verdict") != ACCEPTED
     return (
-        split_records(lines)
+        records_with_cells(lines)
         .withColumn("verdict", verdict)
         .where(~has_no_value(cells) | has_fault)
         .select(

@@ -1,0 +1,99 @@
+"""CSV files that are too large for one task.
+
+A quoted cell may hold a line break, so a task that starts in the middle of a file cannot tell
+whether its first line begins a record. Each split is therefore worked through for both cases.
+Chaining the splits' outcomes, one small row each, then shows which case holds.
+
+The two cases are held as arrays of two: index 0 for a start outside a quoted cell, and index 1
+for a start inside one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from laneledger.functions.csv_cells import ends_inside_quotes
+from laneledger.operators.joins import broadcast_if_small
+from laneledger.workspace import materialize
+
+_SPLIT = ["file_name", "split"]
+
+
+def records_from_splits(physical_lines: DataFrame) -> DataFrame:
+    """Join the lines of a text scan, as ``file_name``, ``split`` and ``text``, into records."""
+    lines = materialize(_follow_quotes(physical_lines))
+    starts = broadcast_if_small(materialize(_split_starts(lines)))
+    case = F.col("case")
+    is_open = F.col("open_after")[case]
+    line_no = F.col("earlier_records") + F.col("records_ended")[case] + is_open.cast("int")
+    numbered = lines.join(starts, _SPLIT).withColumn("line_no", line_no)
+
+    is_piece = is_open | F.col("open_before")[case]
+    in_order = F.sort_array(F.collect_list(F.struct("split", "serial", "text")))
+    joined = (
+        numbered.where(is_piece)
+        .groupBy("file_name", "line_no")
+        .agg(F.array_join(in_order["text"], "\n").alias("line_text"))
+    )
+    whole = numbered.where(~is_piece).withColumnRenamed("text", "line_text")
+    return whole.select(*joined.columns).union(joined)
+
+
+def _follow_quotes(physical_lines: DataFrame) -> DataFrame:
+    """Say whether a cell is open before and after each line, and count its split's records."""
+    text = F.col("text")
+    stays_open = ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
+    lines = physical_lines.withColumns(
+        {
+            "serial": F.monotonically_increasing_id(),
+            "leaves_open": F.array(ends_inside_quotes(text), stays_open),
+        }
+    )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("serial")
+    ended = _both_cases(lambda case: F.count_if(~F.col("open_after")[case]).over(in_split))
+    return _with_open_after(lines, in_split).select(
+        *_SPLIT,
+        "serial",
+        "text",
+        F.coalesce(F.lag("open_after").over(in_split), F.lit([False, True])).alias("open_before"),
+        "open_after",
+        ended.alias("records_ended"),
+    )
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Per split, the ``case`` that holds and the number of records that ended before it."""
+    splits = lines.groupBy(*_SPLIT).agg(
+        _both_cases(lambda case: F.max_by(F.col("open_after")[case], "serial")).alias("leaves_open"),
+        _both_cases(lambda case: F.max(F.col("records_ended")[case])).alias("records"),
+    )
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    own_records = F.col("records")[F.col("case")]
+    earlier = F.sum(own_records).over(in_file) - own_records
+    return (
+        _with_open_after(splits, in_file)
+        .withColumn("case", F.lag(F.col("open_after")[0], default=False).over(in_file).cast("int"))
+        .select(*_SPLIT, "case", earlier.alias("earlier_records"))
+    )
+
+
+def _with_open_after(steps: DataFrame, sequence: WindowSpec) -> DataFrame:
+    """Chain the steps' ``leaves_open`` into ``open_after``, from the start of their sequence.
+
+    A step either settles the state whatever it was, reverses it, or leaves it alone. So the
+    state is the one last settled, or else the starting one, reversed once per reversal since.
+    """
+    from_outside, from_inside = F.col("leaves_open")[0], F.col("leaves_open")[1]
+    reversals = F.col("reversals")
+    settled = F.when(from_outside == from_inside, from_outside.cast("int") - reversals)
+    last_settled = F.last(settled, ignorenulls=True).over(sequence)
+    open_after = _both_cases(lambda case: (F.coalesce(last_settled, F.lit(case)) + reversals) % 2 == 1)
+    counted = steps.withColumn("reversals", F.count_if(from_outside & ~from_inside).over(sequence))
+    return counted.withColumn("open_after", open_after)
+
+
+def _both_cases(value: Callable[[int], Column]) -> Column:
+    return F.array(value(0), value(1))

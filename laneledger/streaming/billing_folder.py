@@ -52,8 +52,8 @@ def start_folder_ingest(
         .load(f"{escape_glob(input_dir)}/*.csv")
     )
     is_directly_inside = F.regexp_replace("path", "/[^/]*$", "") == qualified(spark, input_dir)
-    paths = arrivals.where(is_directly_inside).select("path")
-    return start_steps(paths, folder, _append_files, interval=interval)
+    files = arrivals.where(is_directly_inside).select("path", "length")
+    return start_steps(files, folder, _append_files, interval=interval)
 
 
 def ingested_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +73,8 @@ def totals_by_file(rows: DataFrame) -> DataFrame:
 
 
 def _append_files(arrivals: DataFrame, step: Step) -> None:
-    # Spark lists a batch's files again for each name that has a wildcard character in it.
-    if paths := sorted({path for (path,) in arrivals.collect()}):
-        aligned = align_records(read_csv_files(step.store.spark, paths))
+    # By path, as Spark lists a batch's files again for each name with a wildcard character.
+    if sizes := dict(arrivals.collect()):
+        aligned = align_records(read_csv_files(step.store.spark, sizes))
         stored = step.write("extract", aligned, partition_by=["verdict"])
         step.write("quarantined_records", faulty_records(stored))

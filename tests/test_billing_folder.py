@@ -6,6 +6,7 @@ import pytest
 
 from laneledger.errors import InputError
 from laneledger.plans.intake.billing_folder import ingest_folder
+from laneledger.sources import csv_lines
 from laneledger.sources.csv_lines import read_csv_folder
 from laneledger.sources.layout import EXTRACT_COLUMNS
 from laneledger.specs import sql_spec
@@ -24,6 +25,17 @@ TRICKY_RECORDS = [
 ]
 
 
+@pytest.fixture
+def in_splits(monkeypatch):
+    monkeypatch.setattr(csv_lines, "WHOLE_FILE_BYTES", 0)
+
+
+@pytest.fixture(params=["whole", "in_splits"])
+def either_way(request):
+    if request.param == "in_splits":
+        request.getfixturevalue("in_splits")
+
+
 def numbered(files):
     return [
         (name, number, text)
@@ -38,7 +50,7 @@ def read_all(spark, folder):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_a_folder_gives_the_records_that_its_text_holds(spark, tmp_path, request, tables):
+def test_a_folder_gives_the_records_that_its_text_holds(spark, tmp_path, request, tables, either_way):
     data_dir = request.getfixturevalue(tables)
     folder = write_files(tmp_path / "in", files_of(read_rows(data_dir, "billing_lines")))
     rows = ingest_folder(spark, folder, str(tmp_path / "out"))
@@ -48,7 +60,7 @@ def test_a_folder_gives_the_records_that_its_text_holds(spark, tmp_path, request
 
 @pytest.mark.parametrize(("split_bytes", "repeats"), [(7, 1), (131, 4), (10**6, 4)])
 def test_records_come_out_whole_wherever_files_are_split(
-    spark, tmp_path, configure, split_bytes, repeats
+    spark, tmp_path, configure, in_splits, split_bytes, repeats
 ):
     configure(
         {
@@ -61,15 +73,15 @@ def test_records_come_out_whole_wherever_files_are_split(
     assert rows_of(read_all(spark, write_files(tmp_path, files))) == numbered(files)
 
 
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure, in_splits, many_tasks):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.shuffle.partitions": "200"})
     folder = write_files(tmp_path, {"a.csv": [HEADER, *1_000 * ['T,1,"a\nb"']]})
     records = read_csv_folder(spark, folder).records
     per_task = records.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(count for _, count in per_task.collect()) < 150
 
 
-def test_windows_line_ends_are_not_part_of_the_last_cell(spark, tmp_path):
+def test_windows_line_ends_are_not_part_of_the_last_cell(spark, tmp_path, either_way):
     files = {"a.csv": TRICKY_RECORDS}
     assert rows_of(read_all(spark, write_files(tmp_path, files, "\r\n"))) == numbered(files)
 
@@ -93,7 +105,7 @@ def test_a_value_in_a_cropped_column_keeps_an_otherwise_blank_record(spark, tmp_
     assert rows_of(rows, "line_no", "tracking_id") == [(2, None)]
 
 
-def test_faulty_records_are_quarantined_with_their_place(spark, tmp_path):
+def test_faulty_records_are_quarantined_with_their_place(spark, tmp_path, either_way):
     folder = write_files(tmp_path / "in", {"a.csv": [HEADER, "T1,1,A", "T2,1,B,", 'T3,1,"cut off']})
     (tmp_path / "in" / "b.csv").write_bytes(HEADER.encode() + b"\nT4,1,\xff\nT5,1,no line end")
     (tmp_path / "in" / "empty.csv").touch()
