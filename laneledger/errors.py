@@ -9,6 +9,10 @@ class InputError(BillingError):
     """An input is absent, or is not laid out as the job needs it."""
 
 
+class OutputError(BillingError):
+    """A result would take the place of files that no job wrote."""
+
+
 class UnpricedParcelsError(BillingError):
     """A strict run met parcels that the lookups cannot price."""
 

@@ -26,15 +26,9 @@ def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {file.getPath().getName(): file.getLen() for file in files}
 
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """List the files directly in ``folder`` in name order. An absent folder has none."""
-    return sorted(file_sizes(spark, folder))
-
-
-def folder_names(spark: SparkSession, folder: str) -> list[str]:
-    """List the folders directly in ``folder`` in name order. An absent folder has none."""
-    entries = _entries(spark, folder)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """Name the files and folders directly in ``folder``. An absent folder has none."""
+    return [entry.getPath().getName() for entry in _entries(spark, folder)]
 
 
 def touch(spark: SparkSession, path: str) -> None:

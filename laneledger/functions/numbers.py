@@ -10,6 +10,7 @@ from laneledger.functions.text import matches
 WEIGHT = "decimal(18,6)"
 ROUNDED_WEIGHT = "decimal(19,6)"
 RATE = "decimal(12,0)"
+FEE = "decimal(18,2)"
 BASE_CHARGE = "decimal(31,6)"
 
 FEE_TOTAL = "decimal(38,2)"
@@ -26,7 +27,7 @@ def without_commas(text: Column) -> Column:
     return F.replace(text, F.lit(","))
 
 
-def parse_integer(text: Column, max_digits: int) -> Column:
+def parse_integer(text: Column, max_digits: int = 18) -> Column:
     """The integer in a displayed number such as ``12,500``; null for anything else."""
     digits = F.trim(without_commas(text))
     return F.when(matches(digits, rf"[+-]?\d{{1,{max_digits}}}"), digits.try_cast("bigint"))
@@ -37,15 +38,15 @@ def rate_value(text: Column) -> Column:
     return parse_integer(text, max_digits=12)
 
 
-def threshold_value(text: Column) -> Column:
-    """A tier's least parcel count, or null if the text is not a valid threshold."""
-    return parse_integer(text, max_digits=18)
+def decimal_value(text: Column, result_type: str) -> Column:
+    """A plain decimal number, rounded half up to the type; null if it is none or too large."""
+    number = F.trim(text)
+    return F.when(matches(number, r"[+-]?(?:\d++\.?\d*+|\.\d++)"), number.try_cast(result_type))
 
 
 def weight_value(text: Column) -> Column:
-    """A plain decimal number rounded half up to six places; null if it is none or too large."""
-    number = F.trim(text)
-    return F.when(matches(number, r"[+-]?(?:\d++\.?\d*+|\.\d++)"), number.try_cast(WEIGHT))
+    """A parcel's weight, or null if the text is not a valid one."""
+    return decimal_value(text, WEIGHT)
 
 
 def total(values: Column | str, result_type: str = "bigint") -> Column:

@@ -59,6 +59,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def parse_date(text: Column) -> Column:
+    """A valid day written like ``2025-05-07``; otherwise null."""
+    return F.when(matches(text, r"\d{4}-\d\d-\d\d"), text.try_cast("date"))
+
+
 def parse_time(text: Column) -> Column:
     """A valid wall-clock time written like ``2025-05-07 10:08:14``; otherwise null."""
     well_formed = matches(text, r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")

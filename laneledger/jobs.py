@@ -1,8 +1,9 @@
 """Every job that runs on a folder of loaded tables, under its own name."""
 
 from laneledger.plans.billing.controls import profile_columns, reconcile_counts
-from laneledger.plans.billing.export import assign_chunks, export_billing
+from laneledger.plans.billing.export import assign_chunks, export_billing, export_in_chunks
 from laneledger.plans.billing.pricing import price_shipments, region_tiers, round_weight
+from laneledger.plans.charges.cleanups import mended_places_impact, repeated_statements_impact
 from laneledger.plans.charges.dated_rates import price_as_of_creation
 from laneledger.plans.charges.graduated import graduated_tier_charges
 from laneledger.plans.charges.revenue import (
@@ -26,6 +27,7 @@ from laneledger.plans.intake.lookup_sheets import (
     load_region_map_sheet,
     load_volume_tier_sheet,
 )
+from laneledger.plans.intake.new_month import load_billing_month
 from laneledger.plans.intake.operations import json_result_rows, parameterized_query
 from laneledger.plans.models.anomalies import billing_anomalies
 from laneledger.plans.models.missing_weights import impute_missing_weights
@@ -129,6 +131,7 @@ __all__ = [
     "reconcile_counts",
     "export_billing",
     "assign_chunks",
+    "export_in_chunks",
     "region_tiers",
     "price_shipments",
     "round_weight",
@@ -136,6 +139,7 @@ __all__ = [
     "load_lane_rate_sheet",
     "load_volume_tier_sheet",
     "load_region_map_sheet",
+    "load_billing_month",
     "parameterized_query",
     "json_result_rows",
     # Stored tables
@@ -168,6 +172,8 @@ __all__ = [
     "tier_movement_by_month",
     "daily_region_volume",
     # Charges
+    "mended_places_impact",
+    "repeated_statements_impact",
     "price_as_of_creation",
     "graduated_tier_charges",
     "charge_rollup",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laneledger.operators.joins import join_spreading_keys
 from laneledger.workspace import materialize
 
 
@@ -19,7 +20,8 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     covered = 1
     while not (longest := paths.where(F.col("legs") == covered)).isEmpty():
         heads = longest.select("origin", F.col("dest").alias("via"), F.col("cost").alias("so_far"))
-        extended = heads.join(paths.withColumnRenamed("origin", "via"), "via").select(
+        tails = paths.withColumnRenamed("origin", "via")
+        extended = join_spreading_keys(heads, tails, ["via"], "inner", spread_by="origin").select(
             "origin", "dest", F.col("so_far") + F.col("cost"), covered + F.col("legs")
         )
         paths = materialize(
@@ -41,22 +43,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the alternation of large and small stars (Kiveris et al., "Connected Components in MapReduce
     and Beyond", SoCC 2014), in which the edges never grow in number.
     """
-    node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")
     edges = materialize(edges)
     while True:
-        above = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-        lifted = edges.join(above, "root", "left").select(
-            node, F.coalesce(lowest, root).alias("root"), lowest.isNotNull().alias("was_lifted")
-        )
-        is_spare = root != lowest
-        edges = materialize(
-            lifted.join(_lowest_neighbours(lifted), "node")
-            .groupBy(F.when(is_spare, root).otherwise(node).alias("node"), lowest.alias("root"))
-            .agg(F.bool_or(F.col("was_lifted") | is_spare).alias("moved"))
-        )
+        edges = materialize(_small_stars(_large_stars(edges), bound=edges))
         if edges.where("moved").isEmpty():
             return edges.drop("moved")
 
 
+def _large_stars(edges: DataFrame) -> DataFrame:
+    """Move the lower end of each edge on to that end's own lowest neighbour."""
+    below = _lowest_neighbours(edges).withColumnRenamed("node", "root")
+    return join_spreading_keys(edges, below, ["root"], "left", spread_by="node").select(
+        "node", F.coalesce("lowest", "root").alias("root"), F.isnotnull("lowest").alias("moved")
+    )
+
+
+def _small_stars(edges: DataFrame, bound: DataFrame) -> DataFrame:
+    """Leave each node only its edge to its lowest neighbour, and hand its others on to that."""
+    is_spare = F.col("root") != F.col("lowest")
+    upper_end = F.when(is_spare, F.col("root")).otherwise(F.col("node"))
+    return (
+        join_spreading_keys(edges, _lowest_neighbours(edges), ["node"], "inner", "root", [bound])
+        .groupBy(upper_end.alias("node"), F.col("lowest").alias("root"))
+        .agg(F.bool_or(F.col("moved") | is_spare).alias("moved"))
+    )
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))

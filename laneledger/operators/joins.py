@@ -7,9 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The session setting for the largest join side that is broadcast, in bytes as stored.
+BROADCAST_LIMIT = "spark.laneledger.broadcastLimit"
+_DEFAULT_BROADCAST_LIMIT = 16 * 2**20
+
+# The rows of one key are spread over at most this many tasks.
+_SALTS = 1024
+
 
 def broadcast_if_small(side: DataFrame, bounded_by: Sequence[DataFrame] = ()) -> DataFrame:
-    """Mark a join side for broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Mark a join side for broadcast if it is known to be within the ``BROADCAST_LIMIT``.
 
     A larger side, or one of unknown size, is left to a shuffle join, whose busy keys adaptive
     execution splits.
@@ -20,9 +27,31 @@ def broadcast_if_small(side: DataFrame, bounded_by: Sequence[DataFrame] = ()) ->
             a summary of the parcels to be as large as the parcels, even if it has at most one
             row per lookup row.
     """
-    limit = side.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = sum(_size_in_bytes(table) for table in bounded_by or [side])
-    return F.broadcast(side) if size <= limit else side
+    return F.broadcast(side) if _is_small(side, bounded_by) else side
+
+
+def join_spreading_keys(
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: str,
+    bounded_by: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Join ``rows``, in which one key may be very busy, to a side that grows with the data.
+
+    While the side is small it is broadcast. Beyond that, each key's rows are salted by their
+    ``spread_by`` column, and the side is copied only for the salts that occur.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        bounded_by: As for ``broadcast_if_small``.
+    """
+    if _is_small(side, bounded_by):
+        return rows.join(F.broadcast(side), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    copies = salted.select(*keys, "_salt").distinct().join(side, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_nulls_equal(
@@ -41,5 +70,7 @@ def with_counts(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(counts, list(keys), "left").select(*rows.columns, *filled)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _is_small(side: DataFrame, bounded_by: Sequence[DataFrame]) -> bool:
+    limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    plans = (table._jdf.queryExecution().optimizedPlan() for table in bounded_by or [side])
+    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans) <= limit

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,12 @@ def billing_months(parcels: DataFrame) -> list[date]:
     return sorted(month for (month,) in parcels.select("billing_month").distinct().collect())
 
 
+def month_array(parcels: DataFrame) -> Column:
+    """The same months as an array, worked out when the query runs."""
+    calendar = parcels.select("billing_month").distinct()
+    return calendar.select(F.sort_array(F.collect_list("billing_month"))).scalar()
+
+
 def latest_month(parcels: DataFrame) -> Column:
     """The last month that has parcels, as a constant, so that filters on it reach the files."""
     return F.lit(parcels.agg(F.max("billing_month")).first()[0]).cast("date")
@@ -32,12 +38,11 @@ def with_previous_month(
     That is the last earlier month in which ``parcels`` has any row. If the region had none
     then, ``previous`` is null. ``report`` must have one row per region and month.
     """
-    calendar = parcels.select("billing_month").distinct()
-    months = calendar.select(F.sort_array(F.collect_list("billing_month"))).scalar()
+    month_no = F.array_position(month_array(parcels), F.col("billing_month"))
     history = Window.partitionBy(region).orderBy("billing_month")
     follows_on = F.lag("_month_no").over(history) == F.col("_month_no") - 1
     return (
-        report.withColumn("_month_no", F.array_position(months, F.col("billing_month")))
+        report.withColumn("_month_no", month_no)
         .withColumn("previous", F.when(follows_on, F.lag(F.struct(*measures)).over(history)))
         .drop("_month_no")
     )

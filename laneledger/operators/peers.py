@@ -52,7 +52,7 @@ def peer_norms(
 def with_peer_norm(
     rows: DataFrame, norms: DataFrame, traits: Sequence[Column], name: str
 ) -> DataFrame:
-    """Add the struct ``name`` with the norm of the row's closest peers; null if none was learned."""
+    """Add the struct ``name`` with the norm of the row's closest peers; null if there is none."""
     everyone, *ever_closer = _peer_groups(traits)
     overall = norms.where(F.col("peer_group") == everyone).select("norm")
     found = rows.withColumn(name, overall.scalar())

@@ -22,8 +22,9 @@ SELECT *,
             WHEN rate_used IS NULL THEN 'bad_rate' END AS reject_reason,
        CASE WHEN reject_reason IS NOT NULL THEN 'unpriced'
             WHEN dest_island IS NULL THEN 'blank'
-            WHEN dest_island IN ('Greater Jakarta', 'West Java', 'Central Java', 'East Java', 'Bali',
-                                 'Sumatera', 'Kalimantan', 'Sulawesi', 'Maluku', 'Nusa', 'Papua')
+            WHEN dest_island IN (
+                'Greater Jakarta', 'West Java', 'Central Java', 'East Java', 'Bali', 'Sumatera',
+                'Kalimantan', 'Sulawesi', 'Maluku', 'Nusa', 'Papua')
             THEN replace(dest_island, ' ', '_')
             ELSE 'unrouted' END AS bucket
 FROM rated

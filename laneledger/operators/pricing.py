@@ -27,10 +27,26 @@ from laneledger.functions.tiers import rate_at
 from laneledger.functions.weights import fully_rounded, rounded_within_batch
 from laneledger.operators.joins import broadcast_if_small, join_nulls_equal
 from laneledger.operators.lanes import rows_per_lane, with_lane
-from laneledger.operators.volumes import earned_tiers, region_pairs, with_region
+from laneledger.operators.volumes import (
+    earned_tiers,
+    region_pairs,
+    region_volumes,
+    with_region,
+    with_tier,
+)
 from laneledger.terms import RETURNED, BillingPolicy, PricingTerms
 from laneledger.workspace import materialize
 
+# The columns that say what a priced row costs, and why.
+CHARGE_COLUMNS = (
+    "tier",
+    "rate_used",
+    "billed_weight",
+    "base_charge",
+    "return_charge",
+    "reject_reason",
+)
+
 
 def price_parcels(
     parcels: DataFrame,
@@ -70,6 +86,13 @@ def price_lanes(parcels: DataFrame, terms: PricingTerms, *, monthly: bool = Fals
     return apply_terms(loads, terms, batch_tiers(parcels, terms, monthly=monthly), monthly=monthly)
 
 
+def price_loads(loads: DataFrame, terms: PricingTerms, *, monthly: bool = False) -> DataFrame:
+    """Price stored loads without their parcels. Each says in ``counted`` what it adds to volume."""
+    counts = {"parcel_count": F.sum("counted")}
+    volumes = region_volumes(loads, terms.region_map, batch_keys(monthly), counts)
+    return apply_terms(loads, terms, with_tier(volumes, terms.volume_tiers), monthly=monthly)
+
+
 def lane_loads(
     parcels: DataFrame,
     policy: BillingPolicy,
@@ -159,10 +182,10 @@ def match_lookups(
 
 def with_match_counts(rows: DataFrame, terms: PricingTerms) -> DataFrame:
     """Add ``region_matches`` and ``lane_matches``: how many rows of those lookups a row meets."""
-    regions = region_pairs(terms.region_map).groupBy("dest").agg(F.count("*").alias("region_matches"))
-    lanes = rows_per_lane(terms.lane_rates, "lane_matches")
-    mapped = join_nulls_equal(rows, broadcast_if_small(regions, [terms.region_map]), ["dest"], "left")
-    matched = mapped.join(broadcast_if_small(lanes, [terms.lane_rates]), LANE, "left")
+    regions = region_pairs(terms.region_map).groupBy("dest").count().toDF("dest", "region_matches")
+    regions = broadcast_if_small(regions, [terms.region_map])
+    lanes = broadcast_if_small(rows_per_lane(terms.lane_rates, "lane_matches"), [terms.lane_rates])
+    matched = join_nulls_equal(rows, regions, ["dest"], "left").join(lanes, LANE, "left")
     return matched.fillna(0, ["region_matches", "lane_matches"])
 
 

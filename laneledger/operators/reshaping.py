@@ -25,7 +25,7 @@ def one_row_each(variants: Iterable[Mapping[str, Column]]) -> Column:
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition is true, and not false or null."""
     parts = (
-        F.when(holds, F.array(F.lit(name))).otherwise(F.array()) for name, holds in conditions.items()
+        F.when(holds, F.lit([name])).otherwise(F.array()) for name, holds in conditions.items()
     )
     return F.concat(*parts)
 

@@ -16,9 +16,10 @@ from laneledger.functions.charges import amount, is_rejected, is_return
 from laneledger.functions.numbers import AMOUNT_TOTAL
 from laneledger.functions.routing import LANE
 from laneledger.operators.joins import broadcast_if_small
-from laneledger.operators.pricing import apply_terms, batch_keys, load_status
+from laneledger.operators.months import month_array
+from laneledger.operators.pricing import apply_terms, batch_keys
 from laneledger.operators.volumes import earned_tiers
-from laneledger.terms import PricingTerms
+from laneledger.terms import COMPLETED, RETURNED, PricingTerms
 from laneledger.workspace import materialize
 
 # Narrow enough for its product with a weight to keep all eight places.
@@ -28,7 +29,7 @@ _UNIT_PRICE = "decimal(18,2)"
 def lane_tariffs(
     parcels: DataFrame, terms: PricingTerms, *, monthly: bool = False, per: Sequence[str] = ()
 ) -> DataFrame:
-    """What a unit of weight costs on each rated lane in use, for returns and for the rest.
+    """What a unit of weight costs on each rated lane, for returns and for the rest.
 
     Args:
         per: Columns of the priced rows, such as ``pricing_region``, to keep apart.
@@ -40,11 +41,14 @@ def lane_tariffs(
     """
     batch = batch_keys(monthly)
     units = (
-        parcels.select(*batch, *LANE, load_status())
+        terms.lane_rates.select(*LANE)
         .distinct()
-        .join(broadcast_if_small(terms.lane_rates), LANE, "left_semi")
+        .withColumn("status", F.explode(F.lit([RETURNED, COMPLETED])))
         .withColumn("billed_weight", F.lit(1))
     )
+    if monthly:
+        dated = units.withColumn("billing_month", month_array(parcels))
+        units = dated.withColumn("billing_month", F.explode("billing_month"))
     priced = apply_terms(units, terms, earned_tiers(parcels, terms, batch), monthly=monthly)
     return priced.groupBy(*batch, *LANE, is_return().alias("returned"), *per).agg(
         F.sum(amount()).cast(_UNIT_PRICE).alias("unit_price"),

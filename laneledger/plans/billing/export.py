@@ -15,7 +15,7 @@ from laneledger.operators.lanes import RATE_TEXT_COLUMNS
 from laneledger.operators.numbering import number_rows
 from laneledger.operators.reshaping import stack
 from laneledger.plans.billing.pricing import priced_shipments
-from laneledger.sinks.csv_files import write_buckets
+from laneledger.sinks.csv_files import write_folders
 from laneledger.terms import STANDARD_POLICY, BillingPolicy
 from laneledger.workspace import output_path
 
@@ -41,7 +41,7 @@ def write_export(
     Within a file, surcharged returns come first and ``input_order`` decides the rest.
     """
     order = [is_surcharged().desc(), *input_order]
-    return write_buckets(export_rows(priced, policy), path, order, policy.rows_per_file)
+    return write_folders(export_rows(priced, policy), path, ["bucket"], order, policy.rows_per_file)
 
 
 def control_totals(written: DataFrame, policy: BillingPolicy) -> DataFrame:
@@ -89,22 +89,43 @@ def assign_chunks(
     spark: SparkSession, data_dir: str, *, policy: BillingPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Give every exported row its exact position and numbered file within its bucket."""
-    return number_chunks(priced_shipments(spark, data_dir, policy), policy)
+    priced = priced_shipments(spark, data_dir, policy)
+    chunks = number_chunks(export_rows(priced, policy), policy, carry=["row_id"])
+    file_name = F.format_string("%s/%s_%d.csv", "bucket", "bucket", "chunk_no").alias("file_name")
+    return chunks.select("bucket", "row_position", "row_id", "surcharged", "chunk_no", file_name)
 
 
-def number_chunks(priced: DataFrame, policy: BillingPolicy) -> DataFrame:
-    """Cut each bucket into consecutive full chunks, and name the file that each would be."""
-    return (
-        export_order(priced, policy)
-        .withColumn("chunk_no", quotient(F.col("row_position") - 1, policy.rows_per_file) + 1)
-        .withColumn("file_name", F.format_string("%s/%s_%d.csv", "bucket", "bucket", "chunk_no"))
+def export_in_chunks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    policy: BillingPolicy = STANDARD_POLICY,
+) -> DataFrame:
+    """Write each bucket as numbered files that are full but for the last, and list the files.
+
+    Unlike ``export_billing`` this sorts all rows, and so always puts a row in the same file.
+    """
+    rows = export_rows(priced_shipments(spark, data_dir, policy), policy)
+    chunks = number_chunks(rows, policy, carry=rows.drop("bucket").columns)
+    chunk, path = ["bucket", "chunk_no"], output_path(spark, output_dir, "chunked_export")
+    written = write_folders(
+        chunks.repartition(*chunk), path, chunk, ["row_position"], policy.rows_per_file
+    )
+    return written.groupBy(*chunk).agg(
+        F.count("*").alias("row_count"),
+        F.count_if("surcharged").alias("surcharged_rows"),
+        F.min("row_position").alias("first_position"),
     )
 
 
-def export_order(priced: DataFrame, policy: BillingPolicy) -> DataFrame:
-    """Number each bucket's rows: surcharged returns first, then in input order."""
-    routed = priced.select(
-        bucket_of(policy).alias("bucket"), "row_id", is_surcharged().alias("surcharged")
-    )
+def number_chunks(rows: DataFrame, policy: BillingPolicy, carry: Sequence[str]) -> DataFrame:
+    """Number each bucket's ``export_rows``, surcharged returns first, and cut them into chunks.
+
+    Args:
+        carry: The columns to keep. ``row_id``, which gives the input order, must be among them.
+    """
+    routed = rows.select("bucket", is_surcharged().alias("surcharged"), *carry)
     numbered = number_rows(routed, ["bucket"], [F.desc("surcharged"), "row_id"], "row_position")
-    return numbered.select("bucket", "row_position", "row_id", "surcharged")
+    full_chunks_before = quotient(F.col("row_position") - 1, policy.rows_per_file)
+    return numbered.withColumn("chunk_no", full_chunks_before + 1)

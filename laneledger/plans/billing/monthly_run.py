@@ -55,7 +55,8 @@ def run_monthly_billing(
         require_all_priced(unpriced)
 
     written = write_export(priced, f"{output_dir}/export", _INPUT_ORDER, policy)
-    totals = write_report(control_totals(written, policy), f"{output_dir}/control_totals", ["bucket"])
+    counted = control_totals(written, policy)
+    totals = write_report(counted, f"{output_dir}/control_totals", order=["bucket"])
     require_complete_export(totals, priced.count())
     return totals.drop("file_count", "largest_file_rows")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.weights import fully_rounded
-from laneledger.operators.pricing import price_parcels, with_billed_weight
+from laneledger.operators.pricing import CHARGE_COLUMNS, price_parcels, with_billed_weight
 from laneledger.operators.volumes import earned_tiers
 from laneledger.sinks.csv_files import write_report
 from laneledger.sources.tables import read_shipments, read_terms
@@ -26,12 +26,7 @@ PRICED_COLUMNS = (
     "pricing_region",
     "intra_flag",
     "dest_island",
-    "tier",
-    "rate_used",
-    "billed_weight",
-    "base_charge",
-    "return_charge",
-    "reject_reason",
+    *CHARGE_COLUMNS,
 )
 
 

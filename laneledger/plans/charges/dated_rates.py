@@ -10,6 +10,7 @@ from laneledger.functions.routing import LANE
 from laneledger.operators.joins import broadcast_if_small, join_nulls_equal
 from laneledger.operators.lanes import LANE_TERMS, SET, is_valid_edit, parsed_lanes
 from laneledger.operators.pricing import (
+    CHARGE_COLUMNS,
     batch_tiers,
     with_billed_weight,
     with_charges,
@@ -30,17 +31,7 @@ def price_as_of_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every parcel with the lane rates that were in force when it was created."""
     edits = read_table(spark, data_dir, "lane_rate_edits")
     priced = price_with_edits(read_shipments(spark, data_dir), read_terms(spark, data_dir), edits)
-    return priced.select(
-        "row_id",
-        "edit_id",
-        "pricing_region",
-        "tier",
-        "rate_used",
-        "billed_weight",
-        "base_charge",
-        "return_charge",
-        "reject_reason",
-    )
+    return priced.select("row_id", "edit_id", "pricing_region", *CHARGE_COLUMNS)
 
 
 def price_with_edits(parcels: DataFrame, terms: PricingTerms, edits: DataFrame) -> DataFrame:

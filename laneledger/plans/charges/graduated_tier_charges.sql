@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT volume_region, row_id, row_number() OVER (PARTITION BY volume_region ORDER BY row_id) AS n
+    SELECT volume_region, row_id,
+           row_number() OVER (PARTITION BY volume_region ORDER BY row_id) AS n
     FROM {{regional_rows}}
     WHERE tracking_id IS NOT NULL
 ), running AS (
@@ -12,7 +13,8 @@ WITH counted AS (
            {{tier_rule}} AS graduated_tier, rates[graduated_tier + 1] AS rate_text
     FROM running
 )
-SELECT pricing_region, graduated_tier, count(*) AS row_count, count(*) - count(rate) AS bad_rate_rows,
+SELECT pricing_region, graduated_tier,
+       count(*) AS row_count, count(*) - count(rate) AS bad_rate_rows,
        coalesce(sum(base_charge) FILTER (rate IS NOT NULL), 0) AS base_total,
        coalesce(sum(billed_weight * rate), 0) AS graduated_total
 FROM (SELECT *, {{rate_value}} AS rate FROM graduated)

@@ -20,6 +20,8 @@ from laneledger.operators.pricing import price_lanes, price_parcels
 from laneledger.sources.tables import read_shipments, read_terms
 from laneledger.terms import WITHIN_AREA, PricingTerms
 
+_LEVELS = ["pricing_region", "province", "dest"]
+
 
 def charge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the charges by region, province and city, with subtotals and a grand total."""
@@ -28,24 +30,45 @@ def charge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_up(priced: DataFrame) -> DataFrame:
     """Roll charged rows up. ``depth``, from 0 to 3, tells a subtotal from a null province."""
-    levels = ["pricing_region", "province", "dest"]
     per_shipper = (
         priced.where(is_charged())
-        .groupBy(*levels, "shipper_id")
+        .groupBy(*_LEVELS, "shipper_id")
         .agg(
             F.count("*").alias("rows"),
             F.sum("billed_weight").alias("weight"),
             F.sum(amount()).alias("amount"),
         )
     )
-    totals = per_shipper.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+    depths = range(len(_LEVELS) + 1)
+    per_city = (
+        per_shipper.withColumn("new_from_depth", _depth_at_which_shipper_is_new())
+        .groupBy(*_LEVELS)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("rows", "weight", "amount")),
+            F.array(*(F.count_if(F.col("new_from_depth") <= at) for at in depths)).alias("new"),
+        )
+    )
+    depth = len(_LEVELS) - F.bit_count(F.grouping_id())
+    totals = per_city.rollup(*_LEVELS).agg(
+        depth.alias("depth"),
         total("rows").alias("row_count"),
-        F.count_distinct("shipper_id").alias("shippers"),
+        F.get(F.array(*(total(F.col("new")[at]) for at in depths)), depth).alias("shippers"),
         total("weight", WEIGHT_TOTAL).alias("weight_total"),
         total("amount", AMOUNT_TOTAL).alias("amount_total"),
     )
-    return totals.select("depth", *levels, "row_count", "shippers", "weight_total", "amount_total")
+    return totals.select("depth", *_LEVELS, "row_count", "shippers", "weight_total", "amount_total")
+
+
+def _depth_at_which_shipper_is_new() -> Column:
+    """Going through a shipper's cities in order, the first depth whose group it has just entered.
+
+    A shipper is new once in each of its groups, so distinct counts at all depths become sums.
+    """
+    cities = Window.partitionBy("shipper_id").orderBy(*_LEVELS)
+    depth = F.when(F.col("shipper_id").isNull(), None).when(F.row_number().over(cities) == 1, 0)
+    for number, level in enumerate(_LEVELS[:-1], start=1):
+        depth = depth.when(~F.lag(level).over(cities).eqNullSafe(F.col(level)), number)
+    return depth.otherwise(len(_LEVELS))
 
 
 def top_lanes_per_region(spark: SparkSession, data_dir: str) -> DataFrame:

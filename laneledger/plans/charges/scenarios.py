@@ -29,7 +29,7 @@ def charges_at_every_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_values(parcels: DataFrame, terms: PricingTerms) -> DataFrame:
-    """Six rows per pricing region. ``saving`` compares only rows with a valid rate at both tiers."""
+    """Six rows per pricing region. ``saving`` covers the rows with a valid rate at both tiers."""
     loads = lane_loads(parcels, terms.policy).where(F.col("weighed_rows") > 0)
     rows, rate = F.col("weighed_rows"), F.col("rate")
     at_tier, existing = _amount_at(rate, terms.policy), _amount_at(F.col("rate_0"), terms.policy)
@@ -106,8 +106,11 @@ def compare_terms(parcels: DataFrame, old: PricingTerms, new: PricingTerms) -> D
     )
 
 
-def _with_outcome(rows: DataFrame, parcels: DataFrame, terms: PricingTerms, label: str) -> DataFrame:
-    weighed = rows.withColumn("billed_weight", billed_weight_in(parcels, terms.policy, monthly=True))
+def _with_outcome(
+    rows: DataFrame, parcels: DataFrame, terms: PricingTerms, label: str
+) -> DataFrame:
+    billed_weight = billed_weight_in(parcels, terms.policy, monthly=True)
+    weighed = rows.withColumn("billed_weight", billed_weight)
     return with_tariff(weighed, lane_tariffs(parcels, terms, monthly=True), monthly=True).select(
         *rows.columns,
         F.coalesce(at_tariff(), F.lit(0)).alias(f"{label}_amount"),

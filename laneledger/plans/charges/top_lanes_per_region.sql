@@ -8,7 +8,7 @@ SELECT pricing_region,
        CAST(row_number() OVER (PARTITION BY pricing_region ORDER BY amount_total DESC, origin, dest)
             AS INTEGER) AS lane_rank,
        origin, dest, row_count, amount_total,
-       CAST(amount_total AS DOUBLE) / nullif(sum(amount_total) OVER (PARTITION BY pricing_region), 0)
+       amount_total / nullif(sum(amount_total) OVER (PARTITION BY pricing_region), 0)
            AS region_share
 FROM lanes
 QUALIFY lane_rank <= 10

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneledger.filesystem import file_names, touch
+from laneledger.filesystem import entry_names, touch
 from laneledger.functions.numbers import AMOUNT_TOTAL, BASE_TOTAL, total
 from laneledger.functions.routing import bucket_of
 from laneledger.operators.months import billing_months, in_months
@@ -45,7 +45,7 @@ def backfill(
     runs = VersionedStore(spark, f"{folder}/_backfills")
     with runs.step() as run:
         progress = f"{runs.folder}/{run.version}"
-        finished = file_names(spark, progress)
+        finished = entry_names(spark, progress)
         pending = [month for month in billing_months(parcels) if str(month) not in finished]
         for start in range(0, max(len(pending), 1), months_per_pass):
             months = pending[start : start + months_per_pass]

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from laneledger.functions.charges import amount
 from laneledger.functions.numbers import AMOUNT_TOTAL, amount_difference, total
 from laneledger.operators.months import billing_months, in_months
-from laneledger.operators.pricing import price_parcels
+from laneledger.operators.pricing import CHARGE_COLUMNS, price_parcels
 from laneledger.operators.reshaping import stack
-from laneledger.plans.billing.pricing import PRICED_COLUMNS
 from laneledger.sinks.versioned import Step, VersionedStore
 from laneledger.sources.tables import read_shipments, read_terms
 from laneledger.terms import PricingTerms
@@ -57,7 +56,7 @@ def reprice_months(parcels: DataFrame, terms: PricingTerms, ledger: VersionedSto
 
 def _store_priced(parcels: DataFrame, terms: PricingTerms, step: Step) -> DataFrame:
     priced = price_parcels(parcels, terms, monthly=True)
-    rows = priced.select("billing_month", is_late().alias("is_late"), *PRICED_COLUMNS)
+    rows = priced.select("row_id", "billing_month", is_late().alias("is_late"), *CHARGE_COLUMNS)
     return step.write("priced", rows, partition_by=["billing_month"])
 
 

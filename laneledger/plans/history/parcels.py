@@ -11,9 +11,9 @@ from laneledger.functions.text import parse_time
 from laneledger.operators.latest import greatest_row, latest_statements
 from laneledger.operators.months import billing_months, in_months
 from laneledger.sinks.versioned import VersionedStore
-from laneledger.sources.csv_lines import CsvLines, lines_from_table
+from laneledger.sources.csv_lines import CsvLines
 from laneledger.sources.extract import accepted_records, align_records, faulty_records
-from laneledger.sources.tables import read_shipments, read_table
+from laneledger.sources.tables import read_billing_files, read_shipments
 from laneledger.workspace import materialize, output_path
 
 # A statement's columns. Compared in this order, the later statement is the greater.
@@ -45,7 +45,7 @@ def merge_month(store: VersionedStore, shipments: DataFrame, month: date) -> Non
 
     Each parcel's rows are counted per month, so merging a month again replaces its count.
     """
-    extract = in_months(shipments, [month])
+    extract = in_months(shipments, [month]).select("source_file", "tracking_id", *_STATEMENT)
     statement = F.struct(*_STATEMENT)
     incoming = latest_statements(extract, _STATEMENT[2:], [F.count("*").alias("rows")]).select(
         "tracking_id", statement.alias("incoming"), "rows"
@@ -85,7 +85,7 @@ def merge_billing_folder(
     history = VersionedStore(spark, output_path(spark, output_dir, "parcel_history"))
     if history.next_version() == 0:
         start_history(history, read_shipments(spark, data_dir))
-    return merge_raw_files(history, lines_from_table(read_table(spark, data_dir, "billing_lines")))
+    return merge_raw_files(history, read_billing_files(spark, data_dir))
 
 
 def start_history(history: VersionedStore, shipments: DataFrame) -> None:
@@ -110,7 +110,8 @@ def merge_raw_files(history: VersionedStore, lines: CsvLines) -> DataFrame:
     with history.step() as step:
         step.write("untracked", _untracked(records))
         step.write("quarantined_records", faulty_records(aligned))
-        return step.write("parcels", _merged(history.snapshot("parcels", _HISTORY_SCHEMA), incoming))
+        stored = history.snapshot("parcels", _HISTORY_SCHEMA)
+        return step.write("parcels", _merged(stored, incoming))
 
 
 def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -125,7 +126,8 @@ def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .when((new_time > old_time) | (old_time.isNull() & new_time.isNotNull()), "updated")
         .otherwise("stale")
     )
-    kept = F.when(F.col("outcome").isin("inserted", "updated"), F.col("new")).otherwise(F.col("old"))
+    is_replaced = F.col("outcome").isin("inserted", "updated")
+    kept = F.when(is_replaced, F.col("new")).otherwise(F.col("old"))
     return (
         both.withColumn("outcome", outcome)
         .withColumn("kept", kept)

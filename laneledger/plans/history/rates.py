@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.routing import LANE, has_both_ends
@@ -104,7 +104,8 @@ def merge_edits(store: VersionedStore, edits: DataFrame) -> None:
 def current_rates(store: VersionedStore) -> DataFrame:
     """The lane rates in force, each with the ``edit_id`` that set it, if any."""
     stored = store.snapshot("lane_rates", TABLE_SCHEMAS["lane_rate_edits"])
-    return stored.where(~F.col("edit_type").eqNullSafe(DELETE)).select(*LANE, *LANE_TERMS, "edit_id")
+    in_force = stored.where(~F.col("edit_type").eqNullSafe(DELETE))
+    return in_force.select(*LANE, *LANE_TERMS, "edit_id")
 
 
 def _in_order_of_entry(edits: DataFrame, batches: int) -> list[DataFrame]:

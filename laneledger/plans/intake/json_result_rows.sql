@@ -7,7 +7,8 @@ WITH lists AS (
     FROM lists
 )
 SELECT result_id, query_id, retrieved_at, item_no,
-       if(json_type(item, '$.tracking_id') = 'VARCHAR', item ->> '$.tracking_id', NULL) AS tracking_id,
+       if(json_type(item, '$.tracking_id') = 'VARCHAR', item ->> '$.tracking_id', NULL)
+           AS tracking_id,
        if(json_type(item, '$.status') = 'VARCHAR', item ->> '$.status', NULL) AS status,
        CASE WHEN json_type(item, '$.weight') = 'VARCHAR' THEN {{weight_value}}
             ELSE TRY_CAST(weight_text AS DECIMAL(18, 6)) END AS weight,

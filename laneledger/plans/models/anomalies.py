@@ -62,5 +62,6 @@ def score_anomalies(parcels: DataFrame) -> DataFrame:
 
 def _deviation(value: Column, typical: Column, spread: Column) -> Column:
     """How far a value is from the typical one, on a log scale; 0 if either is unknown."""
-    factor = F.when((value <= 0) & (typical > 0), 1 / _WORST_FACTOR).otherwise(ratio(value, typical))
+    has_vanished = (value <= 0) & (typical > 0)
+    factor = F.when(has_vanished, 1 / _WORST_FACTOR).otherwise(ratio(value, typical))
     return F.coalesce(F.ln(factor) / F.greatest(spread, F.lit(_LEAST_SPREAD)), F.lit(0.0))

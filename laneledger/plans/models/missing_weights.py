@@ -38,6 +38,7 @@ def estimate_weights(parcels: DataFrame, examples: DataFrame) -> DataFrame:
         F.col("to_zone"),
         F.col("from_zone"),
     ]
-    matched = with_peer_norm(parcels, peer_norms(examples, F.col("weight"), traits), traits, "peers")
+    norms = peer_norms(examples, F.col("weight"), traits)
+    matched = with_peer_norm(parcels, norms, traits, "peers")
     estimate = F.coalesce("peers.median", F.lit(STANDARD_POLICY.minimum_weight))
     return matched.select(*parcels.columns, estimate.alias("estimated_weight"))

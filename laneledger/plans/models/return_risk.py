@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.charges import is_return
-from laneledger.operators.joins import broadcast_if_small
+from laneledger.operators.joins import broadcast_if_small, join_nulls_equal, join_spreading_keys
 from laneledger.operators.months import latest_month
 from laneledger.operators.reshaping import stack
 from laneledger.sinks.tables import write_table
@@ -65,18 +65,15 @@ class ReturnRiskModel:
 
     @classmethod
     def fit(cls, parcels: DataFrame) -> ReturnRiskModel:
-        """Read the parcels once, into counts of alike ones, and learn from those counts."""
-        cases = materialize(
-            _with_features(finished_parcels(parcels))
-            .groupBy("shipper_id", *_FEATURES, "returned")
-            .count()
-        )
-        regression = _fit_regression(cases)
-        expected, count = _probability(F.col("log_odds")), F.col("count")
-        surprise = F.sum(count * (F.col("returned").cast("int") - expected))
-        certainty = F.sum(count * expected * (1 - expected)) + 1 / _EFFECT_VARIANCE
+        """Learn the regression from counts of alike parcels, and then each shipper's effect."""
+        examples = _with_features(finished_parcels(parcels))
+        counts = materialize(examples.groupBy(*_FEATURES, "returned").count())
+        regression = _fit_regression(counts)
+        expected = _probability(F.col("log_odds"))
+        surprise = F.sum(F.col("returned").cast("int") - expected)
+        certainty = F.sum(expected * (1 - expected)) + 1 / _EFFECT_VARIANCE
         shipper_effects = (
-            _with_log_odds(cases.dropna(subset="shipper_id"), regression)
+            join_nulls_equal(examples, _log_odds_of_kinds(counts, regression), _FEATURES)
             .groupBy("shipper_id")
             .agg((surprise / certainty).alias("shipper_effect"))
         )
@@ -97,11 +94,11 @@ class ReturnRiskModel:
     def score(self, parcels: DataFrame) -> DataFrame:
         """Add ``return_probability``. Null traits, and those never seen, have no effect."""
         log_odds = F.col("log_odds") + F.coalesce("shipper_effect", F.lit(0.0))
-        return (
-            _with_log_odds(_with_features(parcels), self.regression)
-            .join(broadcast_if_small(self.shipper_effects), "shipper_id", "left")
-            .select(*parcels.columns, _probability(log_odds).alias("return_probability"))
-        )
+        described = _with_features(parcels)
+        kinds = _log_odds_of_kinds(described, self.regression)
+        rated = join_nulls_equal(described, kinds, _FEATURES)
+        scored = join_spreading_keys(rated, self.shipper_effects, ["shipper_id"], "left", "row_id")
+        return scored.select(*parcels.columns, _probability(log_odds).alias("return_probability"))
 
 
 def _with_features(parcels: DataFrame) -> DataFrame:
@@ -115,27 +112,26 @@ def _with_features(parcels: DataFrame) -> DataFrame:
     )
 
 
-def _fit_regression(cases: DataFrame) -> PipelineModel:
+def _fit_regression(counts: DataFrame) -> PipelineModel:
     # One imagined parcel of each outcome keeps the fit finite when an outcome is missing.
-    imagined = cases.sparkSession.tvf.explode(F.lit([False, True])).toDF("returned")
-    examples = (
-        stack([cases, imagined.withColumn("count", F.lit(1))])
-        .groupBy(*_FEATURES, F.col("returned").cast("double").alias("label"))
-        .agg(F.sum("count").alias("parcels"))
-    )
-    parcels = examples.agg(F.sum("parcels")).first()[0]
+    imagined = counts.sparkSession.tvf.explode(F.lit([False, True])).toDF("returned")
+    examples = stack([counts, imagined.withColumn("count", F.lit(1))])
+    parcels = examples.agg(F.sum("count")).first()[0]
     hasher = FeatureHasher(
         inputCols=_FEATURES, categoricalCols=_CATEGORIES, outputCol="features", numFeatures=2**12
     )
     regression = LogisticRegression(
-        weightCol="parcels", regParam=1 / (_EFFECT_VARIANCE * parcels), standardization=False
+        weightCol="count", regParam=1 / (_EFFECT_VARIANCE * parcels), standardization=False
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    labelled = examples.withColumn("label", F.col("returned").cast("double"))
+    return Pipeline(stages=[hasher, regression]).fit(labelled)
 
 
-def _with_log_odds(rows: DataFrame, regression: PipelineModel) -> DataFrame:
+def _log_odds_of_kinds(rows: DataFrame, regression: PipelineModel) -> DataFrame:
+    """Apply the regression once to each combination of features, and not to each parcel."""
+    kinds = regression.transform(rows.select(*_FEATURES).distinct())
     log_odds = vector_to_array(F.col("rawPrediction"))[1].alias("log_odds")
-    return regression.transform(rows).select(*rows.columns, log_odds)
+    return broadcast_if_small(materialize(kinds.select(*_FEATURES, log_odds)))
 
 
 def _probability(log_odds: Column) -> Column:

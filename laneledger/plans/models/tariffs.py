@@ -53,12 +53,12 @@ def estimate_rates(lane_rates: DataFrame) -> DataFrame:
 def _all_lanes(known: DataFrame, lane_rates: DataFrame) -> DataFrame:
     """The complete price list: each known origin to each region, and so to each of its cities."""
     usual_region = F.coalesce(F.mode("pricing_region", deterministic=True), F.lit(""))
-    destinations = (
-        lane_rates.join(known, "dest", "left_semi").groupBy("dest").agg(usual_region.alias("region"))
-    )
+    rated = lane_rates.join(known, "dest", "left_semi")
+    destinations = rated.groupBy("dest").agg(usual_region.alias("region"))
     regions = destinations.select(F.collect_set("region")).scalar()
     origins = known.select("origin").distinct().withColumn("regions", regions)
-    return origins.select("origin", F.explode("regions").alias("region")).join(destinations, "region")
+    to_regions = origins.select("origin", F.explode("regions").alias("region"))
+    return to_regions.join(destinations, "region")
 
 
 def _mean_of_others(name: str, sharing: Sequence[str]) -> Column:

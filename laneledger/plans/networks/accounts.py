@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.text import is_blank, loose_key
 from laneledger.operators.graphs import connected_components
+from laneledger.operators.joins import join_spreading_keys
 from laneledger.sources.tables import read_shipments
 from laneledger.workspace import materialize
 
@@ -17,14 +18,14 @@ def shipper_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_groups(parcels: DataFrame) -> DataFrame:
-    """One row per shipper. Its ``group_id`` is the smallest id that any chain of payers leads to."""
+    """One row per shipper. Its ``group_id`` is the smallest id that a chain of payers leads to."""
     dealings = materialize(
         parcels.where(F.col("shipper_id").isNotNull())
         .groupBy("shipper_id", "billing_name")
         .agg(F.count("tracking_id").alias("parcels"))
     )
     roots = connected_components(_links(dealings)).withColumnRenamed("node", "shipper_id")
-    shippers = (
+    shippers = materialize(
         dealings.groupBy("shipper_id")
         .agg(F.sum("parcels").alias("parcel_count"))
         .join(roots, "shipper_id", "left")
@@ -33,7 +34,7 @@ def account_groups(parcels: DataFrame) -> DataFrame:
     groups = shippers.groupBy("group_id").agg(
         F.count("*").alias("group_shippers"), F.sum("parcel_count").alias("group_parcels")
     )
-    return shippers.join(groups, "group_id").select(
+    return join_spreading_keys(shippers, groups, ["group_id"], "inner", "shipper_id").select(
         "shipper_id", "group_id", "group_shippers", "parcel_count", "group_parcels"
     )
 
@@ -45,4 +46,5 @@ def _links(dealings: DataFrame) -> DataFrame:
         F.col("shipper_id").alias("node"), loose_key(name).alias("payer")
     )
     smallest = payments.groupBy("payer").agg(F.min("node").alias("root"))
-    return payments.join(smallest, "payer").where(F.col("node") > F.col("root")).drop("payer")
+    linked = join_spreading_keys(payments, smallest, ["payer"], "inner", spread_by="node")
+    return linked.where(F.col("node") > F.col("root")).drop("payer")

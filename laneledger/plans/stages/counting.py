@@ -30,7 +30,8 @@ FINANCE_HEADINGS = {
 
 def select_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow the shipments to the columns that decide their price."""
-    return read_shipments(spark, data_dir).select("row_id", "tracking_id", "status", "weight", *LANE)
+    shipments = read_shipments(spark, data_dir)
+    return shipments.select("row_id", "tracking_id", "status", "weight", *LANE)
 
 
 def distinct_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,19 @@ from laneledger.operators.joins import with_counts
 from laneledger.operators.lanes import with_traffic
 from laneledger.operators.reshaping import stack
 from laneledger.operators.volumes import earned_tiers, with_destination_traffic
-from laneledger.sources.csv_lines import CsvLines, lines_from_table
-from laneledger.sources.extract import KEPT_COLUMNS, accepted_records, align_records, records_with_cells
-from laneledger.sources.tables import read_shipments, read_table
+from laneledger.sources.extract import (
+    KEPT_COLUMNS,
+    accepted_records,
+    align_records,
+    records_with_cells,
+)
+from laneledger.sources.tables import read_billing_files, read_shipments, read_table
 from laneledger.sources.workbook import TIERS_SHEET, lane_rates_from, region_rows_from, terms_from
 
 
 def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each file's first record as its column names, and count the values under each."""
-    lines = _billing_files(spark, data_dir)
+    lines = read_billing_files(spark, data_dir)
     names = F.posexplode(header_cells(F.col("line_text"))).alias("position", "header")
     filled = (
         records_with_cells(lines)
@@ -32,14 +36,14 @@ def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_blank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the billing records that have a value in any cell."""
-    records = records_with_cells(_billing_files(spark, data_dir))
+    records = records_with_cells(read_billing_files(spark, data_dir))
     return records.where(~has_no_value(F.col("cells"))).select("file_name", "line_no", "line_text")
 
 
 def select_leading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that each record keeps, and loses, when its file is cropped."""
     kept = F.size(F.array_compact(F.slice("cells", 1, KEPT_COLUMNS)))
-    return records_with_cells(_billing_files(spark, data_dir)).select(
+    return records_with_cells(read_billing_files(spark, data_dir)).select(
         "file_name",
         "line_no",
         kept.alias("kept_values"),
@@ -74,9 +78,5 @@ def select_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_destination_traffic(rows, read_shipments(spark, data_dir))
 
 
-def _billing_files(spark: SparkSession, data_dir: str) -> CsvLines:
-    return lines_from_table(read_table(spark, data_dir, "billing_lines"))
-
-
 def _raw_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_records(align_records(_billing_files(spark, data_dir)))
+    return accepted_records(align_records(read_billing_files(spark, data_dir)))

@@ -11,8 +11,8 @@ from laneledger.functions.routing import is_export_region
 from laneledger.operators.reshaping import stack
 from laneledger.plans.billing.export import (
     all_buckets,
+    assign_chunks,
     export_billing,
-    export_order,
     export_rows,
     write_export,
 )
@@ -49,7 +49,7 @@ def count_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_returns_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each bucket's rows, surcharged returns first."""
-    return export_order(priced_shipments(spark, data_dir), STANDARD_POLICY)
+    return assign_chunks(spark, data_dir).drop("chunk_no", "file_name")
 
 
 def write_by_region(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +60,11 @@ def write_by_region(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def write_row_capped(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rows_per_file: int = 10_000
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rows_per_file: int = 10_000,
 ) -> DataFrame:
     """Write all the rows in smaller files, for recipients who cannot open the usual ones."""
     policy = replace(STANDARD_POLICY, rows_per_file=rows_per_file)

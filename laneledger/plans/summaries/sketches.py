@@ -87,5 +87,6 @@ def heavy_shipper_lanes(parcels: DataFrame, one_in: int = 5_000) -> DataFrame:
         .groupBy(*combination)
         .count()
         .where(is_heavy)
-        .select(*combination, F.col("count").alias("estimated_rows"), total_rows.alias("total_rows"))
+        .withColumnRenamed("count", "estimated_rows")
+        .withColumn("total_rows", total_rows)
     )

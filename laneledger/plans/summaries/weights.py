@@ -59,8 +59,9 @@ def edge_bunching(
     ``min_under`` weights under an edge, and more than ``imbalance`` times as many as over one.
     """
     weight, under, over = F.col("weight"), F.col("just_under"), F.col("just_over")
-    unit = F.round(weight - F.lit(policy.weight_tolerance))
-    past_edge = F.when(unit >= policy.minimum_weight, weight - unit - F.lit(policy.weight_tolerance))
+    past_tolerance = weight - F.lit(policy.weight_tolerance)
+    nearest_band = F.round(past_tolerance)
+    past_edge = F.when(nearest_band >= policy.minimum_weight, past_tolerance - nearest_band)
     return (
         parcels.where(F.col("shipper_id").isNotNull())
         .groupBy("shipper_id")

@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT volume_region,
-           unnest(['as_billed', 'distinct_ids', 'without_returns', 'completed_only']) AS counting_rule,
+           unnest(['as_billed', 'distinct_ids', 'without_returns', 'completed_only'])
+               AS counting_rule,
            unnest([count(tracking_id),
                    count(DISTINCT tracking_id),
                    count(tracking_id) FILTER (status IS DISTINCT FROM 'Returned to Sender'),

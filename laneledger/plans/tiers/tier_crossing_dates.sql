@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (
-        PARTITION BY billing_month, volume_region ORDER BY created_at NULLS LAST, row_id) AS threshold
+        PARTITION BY billing_month, volume_region
+        ORDER BY created_at NULLS LAST, row_id) AS threshold
     FROM {{regional_rows}}
     WHERE tracking_id IS NOT NULL
 )

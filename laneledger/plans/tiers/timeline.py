@@ -85,10 +85,11 @@ def daily_volumes(parcels: DataFrame, region_map: DataFrame) -> DataFrame:
     )
     days = Window.partitionBy("volume_region").orderBy("created_on")
     month = Window.partitionBy("volume_region", F.trunc(day, "month")).orderBy("created_on")
-    until_next = F.sequence(day, F.coalesce(F.date_sub("next_busy_day", 1), day))
+    last_quiet_day = F.coalesce(F.date_sub("next_busy_day", 1), day)
+    each_day_until_next = F.posexplode(F.sequence(day, last_quiet_day))
     return (
         busy_days.withColumn("next_busy_day", F.lead(day).over(days))
-        .select("volume_region", "parcel_count", F.posexplode(until_next).alias("lag", "created_on"))
+        .select("volume_region", "parcel_count", each_day_until_next.alias("lag", "created_on"))
         .select(
             "volume_region",
             "created_on",

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from laneledger.filesystem import escape_glob
+from laneledger.sinks.tables import replacing
 
 # Quotes are doubled, outer spaces are kept, and times read as they do in the extract.
 _DIALECT = {
@@ -21,25 +22,24 @@ _DIALECT = {
 
 def write_report(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     """Replace the CSV report at ``path`` with ``rows`` in ascending order, and read it back."""
-    rows.orderBy(*order).write.mode("overwrite").options(**_DIALECT).csv(path)
+    replacing(rows.orderBy(*order), path).options(**_DIALECT).csv(path)
     return _read_back(rows, path)
 
 
-def write_buckets(
-    rows: DataFrame, path: str, order: Sequence[Column | str], rows_per_file: int
+def write_folders(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    order: Sequence[Column | str],
+    rows_per_file: int,
 ) -> DataFrame:
-    """Replace the export at ``path`` with a folder of files per ``bucket``, and read it back.
+    """Replace the export at ``path`` with a folder of files per partition, and read it back.
 
-    Every task sorts and writes its own rows, so a bucket of any size needs no shuffle.
+    Every task sorts and writes its own rows, so a partition of any size needs no shuffle.
     ``order`` holds within each file.
     """
-    (
-        rows.sortWithinPartitions("bucket", *order)
-        .write.mode("overwrite")
-        .options(**_DIALECT, partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file)
-        .partitionBy("bucket")
-        .csv(path)
-    )
+    writer = replacing(rows.sortWithinPartitions(*partition_by, *order), path)
+    writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).partitionBy(*partition_by).csv(path)
     return _read_back(rows, path)
 
 

@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from laneledger.filesystem import escape_glob
+from laneledger.errors import OutputError
+from laneledger.filesystem import entry_names, escape_glob
+
+# How the names of Spark's data files, partition folders and own bookkeeping begin.
+_SPARK_OUTPUT = re.compile(r"part-|\w+=|[_.]")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and return the stored table."""
-    write_parquet(rows, path, partition_by)
+    replacing(rows, path).partitionBy(*partition_by).parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
 def write_months(rows: DataFrame, path: str) -> DataFrame:
     """Replace those months of a table that ``rows`` has, and return the whole stored table."""
-    write_parquet(rows, path, ["billing_month"], keep_other_partitions=True)
+    writer = replacing(rows, path).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("billing_month").parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str], keep_other_partitions: bool = False
-) -> None:
-    """Write ``rows`` in place of what an earlier run wrote, whatever the session's default mode."""
-    mode = "dynamic" if keep_other_partitions else "static"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output takes the place of an earlier run's, whatever the session's defaults.
+
+    Raises:
+        OutputError: ``path`` holds something that Spark did not write, and which would be lost.
+    """
+    for name in entry_names(rows.sparkSession, path):
+        if not _SPARK_OUTPUT.match(name):
+            raise OutputError(f"{path} is not replaced, because it holds {name}")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

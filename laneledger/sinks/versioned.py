@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from laneledger.filesystem import file_names, folder_names, touch
-from laneledger.sinks.tables import read_stored, write_parquet
+from laneledger.filesystem import entry_names, touch
+from laneledger.sinks.tables import read_stored, replacing
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class VersionedStore:
 
     def next_version(self) -> int:
         """The number that the next step gets, which is 0 for a new store."""
-        markers = file_names(self.spark, f"{self.folder}/_commits")
+        markers = entry_names(self.spark, f"{self.folder}/_commits")
         return max((int(name) + 1 for name in markers if name.isdigit()), default=0)
 
     @contextmanager
@@ -49,7 +49,7 @@ class VersionedStore:
     def log(self, table: str, schema: StructType | str) -> DataFrame:
         """Read a table that every step adds to, with the ``version`` that added each row."""
         no_rows = self._no_rows(schema).withColumn("version", F.lit(0))
-        if not folder_names(self.spark, f"{self.folder}/{table}"):
+        if not entry_names(self.spark, f"{self.folder}/{table}"):
             return no_rows
         stored = read_stored(self.spark, f"{self.folder}/{table}", no_rows.schema)
         return stored.where(F.col("version") < self.next_version())
@@ -59,7 +59,8 @@ class VersionedStore:
         last_written = {
             folder.removeprefix("billing_month="): version
             for version in range(self.next_version())
-            for folder in folder_names(self.spark, f"{self.folder}/{table}/version={version}")
+            for folder in entry_names(self.spark, f"{self.folder}/{table}/version={version}")
+            if folder.startswith("billing_month=")
         }
         current = [f"{month} {version}" for month, version in last_written.items()]
         is_current = F.concat_ws(" ", "billing_month", "version").isin(current)
@@ -80,5 +81,5 @@ class Step:
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store this version's rows of a table, and return them as stored."""
         path = f"{self.store.folder}/{table}/version={self.version}"
-        write_parquet(rows, path, partition_by)
+        replacing(rows, path).partitionBy(*partition_by).parquet(path)
         return read_stored(self.store.spark, path, rows.schema)

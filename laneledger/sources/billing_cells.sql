@@ -7,7 +7,7 @@ WITH lines AS (
 SELECT *,
        list_transform(
            regexp_extract_all(
-               if(is_header AND starts_with(line_text, chr(65279)), line_text[2:], line_text) || ',',
+               if(is_header AND line_text[1] = chr(65279), line_text[2:], line_text) || ',',
                '("(?:[^"]|"")*"|[^,]*),', 1),
            lambda cell: if(starts_with(cell, '"'), replace(cell[2:-2], '""', '"'), cell)
        ) AS texts

@@ -43,9 +43,10 @@ def is_billing_file(file_name: Column) -> Column:
 def lines_from_table(billing_lines: DataFrame) -> CsvLines:
     """Take the billing files from a table that holds a folder's text, a record per row."""
     lines = billing_lines.where(is_billing_file(F.col("file_name")))
-    first = F.min(F.struct("line_no", "line_text")).alias("first")
-    headers = materialize(lines.groupBy("file_name").agg(first).select("file_name", "first.*"))
-    records = lines.join(broadcast_if_small(headers), ["file_name", "line_no"], "left_anti")
+    starts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    near_top = lines.where(F.col("line_no") <= starts.select(F.max("line_no")).scalar())
+    headers = materialize(near_top.join(starts, starts.columns, "left_semi"))
+    records = lines.join(broadcast_if_small(headers), starts.columns, "left_anti")
     return CsvLines(headers, records)
 
 

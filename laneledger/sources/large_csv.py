@@ -66,10 +66,9 @@ def _follow_quotes(physical_lines: DataFrame) -> DataFrame:
 
 def _split_starts(lines: DataFrame) -> DataFrame:
     """Per split, the ``case`` that holds and the number of records that ended before it."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        _both_cases(lambda case: F.max_by(F.col("open_after")[case], "serial")).alias("leaves_open"),
-        _both_cases(lambda case: F.max(F.col("records_ended")[case])).alias("records"),
-    )
+    last_state = _both_cases(lambda case: F.max_by(F.col("open_after")[case], "serial"))
+    records = _both_cases(lambda case: F.max(F.col("records_ended")[case]))
+    splits = lines.groupBy(*_SPLIT).agg(last_state.alias("leaves_open"), records.alias("records"))
     in_file = Window.partitionBy("file_name").orderBy("split")
     own_records = F.col("records")[F.col("case")]
     earlier = F.sum(own_records).over(in_file) - own_records
@@ -90,7 +89,9 @@ def _with_open_after(steps: DataFrame, sequence: WindowSpec) -> DataFrame:
     reversals = F.col("reversals")
     settled = F.when(from_outside == from_inside, from_outside.cast("int") - reversals)
     last_settled = F.last(settled, ignorenulls=True).over(sequence)
-    open_after = _both_cases(lambda case: (F.coalesce(last_settled, F.lit(case)) + reversals) % 2 == 1)
+    open_after = _both_cases(
+        lambda case: (F.coalesce(last_settled, F.lit(case)) + reversals) % 2 == 1
+    )
     counted = steps.withColumn("reversals", F.count_if(from_outside & ~from_inside).over(sequence))
     return counted.withColumn("open_after", open_after)
 

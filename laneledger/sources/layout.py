@@ -52,6 +52,7 @@ EXTRACT_COLUMNS = [name for _, name, _ in EXTRACT_LAYOUT]
 
 _LOADING = "row_id bigint, billing_month date, source_file string, received_at timestamp_ntz"
 _EXTRACT = ", ".join(f"{name} {data_type}" for _, name, data_type in EXTRACT_LAYOUT)
+_EDIT = "edit_id bigint, effective_at timestamp_ntz, edit_type string"
 _THRESHOLDS = ", ".join(f"{name} bigint" for name in THRESHOLD_COLUMNS)
 _LANE_RATES = ", ".join(f"{name} string" for name in (*LANE, *LANE_TERMS))
 
@@ -60,7 +61,7 @@ TABLE_SCHEMAS = {
     "region_map": "dest string, volume_region string",
     "volume_tiers": f"dest_island string, {_THRESHOLDS}",
     "lane_rates": _LANE_RATES,
-    "lane_rate_edits": f"edit_id bigint, effective_at timestamp_ntz, edit_type string, {_LANE_RATES}",
+    "lane_rate_edits": f"{_EDIT}, {_LANE_RATES}",
     "billing_lines": "file_name string, line_no bigint, line_text string",
     "lookup_sheets": "sheet_name string, row_no bigint, cells array<string>",
     "query_results": "result_id bigint, query_id bigint, retrieved_at timestamp_ntz, body string",

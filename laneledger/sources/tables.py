@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.errors import InputError
 from laneledger.filesystem import escape_glob
+from laneledger.sources.csv_lines import CsvLines, lines_from_table
 from laneledger.sources.layout import TABLE_SCHEMAS
 from laneledger.terms import STANDARD_POLICY, BillingPolicy, PricingTerms
 
@@ -28,6 +29,11 @@ def read_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shipments")
 
 
+def read_billing_files(spark: SparkSession, data_dir: str) -> CsvLines:
+    """Read the text of the billing files from the table that holds it."""
+    return lines_from_table(read_table(spark, data_dir, "billing_lines"))
+
+
 def read_terms(
     spark: SparkSession, data_dir: str, policy: BillingPolicy = STANDARD_POLICY
 ) -> PricingTerms:

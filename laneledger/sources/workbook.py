@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from laneledger.errors import InputError
 from laneledger.filesystem import escape_glob
 from laneledger.functions.csv_cells import split_cells
-from laneledger.functions.numbers import threshold_value
+from laneledger.functions.numbers import parse_integer
 from laneledger.functions.routing import run_together_lane
 from laneledger.functions.text import null_if_missing
 from laneledger.functions.tiers import THRESHOLD_COLUMNS
@@ -114,7 +114,7 @@ def volume_tiers_from(workbook: DataFrame) -> DataFrame:
     positions = _named_positions(header, TIERS_SHEET)
     others = [at for at in range(len(header)) if at not in positions.values()]
     positions |= zip(pass_through_names((header[at] for at in others), "sheet"), others)
-    thresholds = {name: threshold_value(F.col(name)) for name in THRESHOLD_COLUMNS}
+    thresholds = {name: parse_integer(F.col(name)) for name in THRESHOLD_COLUMNS}
     return values_at(sheet_body(workbook, TIERS_SHEET), positions).withColumns(thresholds)
 
 

@@ -18,10 +18,12 @@ from laneledger.workspace import output_path
 # Rows that agree in these columns, and have an id, are the same statement.
 _STATEMENT = ["tracking_id", "calculated_at", "status", "weight"]
 _STATEMENT_SCHEMA = (
-    f"tracking_id string, calculated_at timestamp_ntz, status string, weight {WEIGHT}, row_id bigint"
+    "tracking_id string, calculated_at timestamp_ntz, status string,"
+    f" weight {WEIGHT}, row_id bigint"
 )
 _DAILY_SCHEMA = (
-    f"created_on date, dest string, parcel_rows bigint, total_weight {WEIGHT_TOTAL}, late_rows bigint"
+    "created_on date, dest string, parcel_rows bigint,"
+    f" total_weight {WEIGHT_TOTAL}, late_rows bigint"
 )
 
 # State that grows with the parcels is kept on the executors' disks instead of in their memory.

@@ -12,13 +12,12 @@ from laneledger.functions.routing import LANE
 from laneledger.functions.weights import fully_rounded, weight_band
 from laneledger.operators.lanes import with_lane
 from laneledger.operators.pricing import (
-    apply_terms,
     heaviest_in,
     load_status,
+    price_loads,
     with_charges,
     with_rate,
 )
-from laneledger.operators.volumes import region_volumes, with_tier
 from laneledger.sinks.tables import read_stored
 from laneledger.sinks.versioned import Step, VersionedStore
 from laneledger.sources.tables import read_terms, stream_table
@@ -80,21 +79,18 @@ def start_running_bill(
     )
 
     def reprice(batch: DataFrame, step: Step) -> None:
-        step.write("totals", _price_loads(step.write("loads", batch), terms))
+        step.write("totals", _totals(step.write("loads", batch), terms))
 
     return start_steps(loads, folder, reprice, output_mode="complete", interval=interval)
 
 
-def _price_loads(loads: DataFrame, terms: PricingTerms) -> DataFrame:
-    counts = {"parcel_count": F.sum("counted")}
-    volumes = region_volumes(loads, terms.region_map, ["billing_month"], counts)
+def _totals(loads: DataFrame, terms: PricingTerms) -> DataFrame:
     # The month's heaviest parcel rounds either all the weights of a band or none of them.
     band = F.col("band")
     is_rounded = F.lit(terms.policy.round_heaviest) | (band <= heaviest_in(loads, monthly=True))
     billed = F.when(is_rounded, band * F.col("weighed_rows")).otherwise(F.col("total_weight"))
-    weighed = loads.withColumn("billed_weight", billed)
     return (
-        apply_terms(weighed, terms, with_tier(volumes, terms.volume_tiers), monthly=True)
+        price_loads(loads.withColumn("billed_weight", billed), terms, monthly=True)
         .where(is_charged())
         .groupBy("billing_month", "pricing_region")
         .agg(

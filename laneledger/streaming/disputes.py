@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.functions.weights import weight_band
+from laneledger.operators.joins import join_spreading_keys
 from laneledger.operators.reshaping import stack
 from laneledger.sinks.versioned import Step, VersionedStore
 from laneledger.sources.query_results import answer_records
 from laneledger.sources.tables import stream_table
 from laneledger.streaming.runner import finish, start_steps
 from laneledger.terms import STANDARD_POLICY, BillingPolicy
-from laneledger.workspace import output_path
+from laneledger.workspace import materialize, output_path
 
 # How far apart the two sides' times may be. It is also the length of a period.
 MATCH_WINDOW = timedelta(days=14)
@@ -55,7 +56,7 @@ def start_disputes(
         is_finance = F.col("row_id").isNotNull()
         billed = _weighings(batch.where(is_finance), "received_at", ["row_id"], policy)
         records = answer_records(batch.where(~is_finance))
-        seen = _weighings(records, "retrieved_at", ["result_id", "item_no"], policy).distinct()
+        seen = _weighings(records, "retrieved_at", ["result_id", "item_no"], policy)
         new_billed = step.write("finance", billed, partition_by=["period"])
         new_seen = step.write("operations", seen, partition_by=["period"])
         step.write("disputes", _new_disputes(new_billed, new_seen, step.store))
@@ -76,36 +77,42 @@ def _weighings(rows: DataFrame, time: str, key: list[str], policy: BillingPolicy
 
 
 def _new_disputes(new_billed: DataFrame, new_seen: DataFrame, store: VersionedStore) -> DataFrame:
+    """The disputes of which at least one side is new. A record that was seen before is not."""
     in_reach = _within_reach(new_billed.select("period").union(new_seen.select("period")))
     old_billed = store.log("finance", new_billed.schema).where(in_reach)
-    old_seen = store.log("operations", new_seen.schema).where(in_reach).drop("version")
-    first_seen = new_seen.join(old_seen, ["result_id", "item_no"], "left_anti")
-    all_seen = old_seen.union(new_seen).distinct()
-    return _disputes(new_billed, all_seen).union(_disputes(old_billed, first_seen))
-
-
-def _within_reach(periods: DataFrame) -> Column:
-    touched = [period for (period,) in periods.distinct().collect()]
-    return F.col("period").isin(*{period + step for period in touched for step in (-1, 0, 1)})
-
-
-def _disputes(billed: DataFrame, seen: DataFrame) -> DataFrame:
-    """Join through each parcel's distinct bands, so that rows which agree are never paired."""
-    finance = billed.withColumnsRenamed({"weight": "finance_weight", "band": "finance_band"})
-    operations = seen.withColumnsRenamed({"weight": "ops_weight", "band": "ops_band"})
-    gap = F.col("ops_band") - F.col("finance_band")
+    old_seen = store.log("operations", new_seen.schema).where(in_reach)
+    is_new = F.col("version").isNull()
+    records = (
+        stack([old_seen, new_seen])
+        .groupBy(*new_seen.columns)
+        .agg(F.bool_and(is_new).alias("is_new_record"))
+        .withColumnsRenamed({"weight": "ops_weight", "band": "ops_band"})
+    )
+    pairings = [(new_billed, records), (old_billed, records.where("is_new_record"))]
+    contested = materialize(stack(_contested(*sides) for sides in pairings))
     return (
-        finance.join(operations.select("tracking_id", "ops_band").distinct(), "tracking_id")
-        .where(gap != 0)
-        .join(operations, ["tracking_id", "ops_band"])
+        join_spreading_keys(contested, records, ["tracking_id", "ops_band"], "inner", "row_id")
+        .where(is_new | F.col("is_new_record"))
         .where(F.abs(F.col("retrieved_at") - F.col("received_at")) <= F.lit(MATCH_WINDOW))
         .select(
             "row_id",
             "result_id",
             "item_no",
             "tracking_id",
-            "finance_weight",
+            F.col("weight").alias("finance_weight"),
             "ops_weight",
-            gap.alias("band_gap"),
+            (F.col("ops_band") - F.col("band")).alias("band_gap"),
         )
     )
+
+
+def _within_reach(periods: DataFrame) -> Column:
+    touched = [period for (period,) in periods.distinct().collect()]
+    return F.col("period").isin(*{period + step for period in touched for step in (-1, 0, 1)})
+
+
+def _contested(billed: DataFrame, records: DataFrame) -> DataFrame:
+    """Each billed row with every other band of its id, so that rows which agree never pair up."""
+    bands = records.select("tracking_id", "ops_band").distinct()
+    paired = join_spreading_keys(billed, bands, ["tracking_id"], "inner", spread_by="row_id")
+    return paired.where(F.col("ops_band") != F.col("band"))

@@ -59,7 +59,7 @@ def stream_tier_alerts(
 def start_tier_alerts(
     shipments: DataFrame, terms: PricingTerms, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append to ``alerts`` once per month, region and tier, when its lowest threshold is reached."""
+    """Append to ``alerts`` once per month, region and tier, on reaching its lowest threshold."""
     thresholds = (
         positive_thresholds(terms.volume_tiers)
         .groupBy("volume_region", "tier")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from laneledger.operators.joins import BROADCAST_LIMIT
 from laneledger.session import build_session
 from tests.support import awkward, worked_example
 from tests.support.tables import write_tables
@@ -55,6 +56,12 @@ def many_tasks(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def no_broadcasts(configure, many_tasks) -> None:
+    """Take every join side to be too large for a broadcast."""
+    configure({BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -19,7 +19,8 @@ from tests.support.tables import APRIL, FEBRUARY, JANUARY, lane, thresholds
 
 ORIGINS = ["A", "AB", "Ubud", "Solo"]
 DESTS = ["C", "BC", "Ubud", "Solo", "Straße", "🌸 Bay", "A"]
-ODD_PLACES = [None, "", " ", "ubud", "Solo\N{NO-BREAK SPACE}", " Ubd", "STRASSE", "🌸 Bays", "Far Away"]
+MISSPELT = ["ubud", "Solo\N{NO-BREAK SPACE}", " Ubd", "STRASSE", "🌸 Bays"]
+ODD_PLACES = [None, "", " ", *MISSPELT, "Far Away"]
 REGIONS = ["Bali", "Bali", "West Java", "Papua", "Outer Isles", "Nusa", "blank", "bali", "", None]
 STATUSES = 3 * ["Completed", "Returned to Sender"] + [" returned to sender ", "Lost", "  ", None]
 WEIGHTS = ["-2", "0", "0.25", "1.25", "1.3", "1.300001", "1.4", "2.2", "2.3", "3.35", "5.3"]
@@ -118,7 +119,7 @@ def _volume_tiers(random: Random) -> list[dict]:
         return sorted(random.sample(range(1, 150), 5))
 
     odd = [random.choice([None, 0, -4, 20, 20, 45, 70]) for _ in range(5)]
-    rows = [thresholds(region, *sound()) for region in ("Bali", "Bali", "Outer Isles", "Unused", "")]
+    rows = [thresholds(name, *sound()) for name in ("Bali", "Bali", "Outer Isles", "Unused", "")]
     return [*rows, rows[2], thresholds("West Java", *odd), thresholds(None, *sound()), {}]
 
 
@@ -155,6 +156,9 @@ def _billing_record(random: Random, header: list[str]) -> list[str]:
         "From City": _place(random, ORIGINS),
         "L2 Name": _place(random, DESTS),
         "Customer Name": random.choice(NAMES),
+        "Create Time": random.choice([*map(str, TIMES), *odd_times]),
+        "Delivery Date": random.choice(["2025-03-10", "2025-02-30", "2025-3-1", *odd_times]),
+        "Delivery Fee": random.choice(["9001", "12500.555", *odd_weights]),
         "Last Calculated Date": random.choice([*map(str, TIMES[14:20]), *odd_times]),
     }
     cells = [values.get(name, random.choice(["007", "null", "x"])) or "" for name in header]
@@ -186,7 +190,7 @@ def _billing_lines(random: Random) -> list[dict]:
         "copy.csv": [first, *rest],
         "copy.txt": [first, *rest],
         "reversed.csv": [first, *reversed(rest)],
-        "marked.csv": ["\N{BYTE ORDER MARK}" + _csv_line(EXTRACT_HEADERS, quote_all=True), *rest[:5]],
+        "marked.csv": ["\N{BYTE ORDER MARK}" + _csv_line(EXTRACT_HEADERS, True), *rest[:5]],
         "header_only.csv": [first],
     }
     return [
@@ -202,9 +206,11 @@ def _sheet_row(sheet_name: str, row_no: int, cells: list[str | None]) -> dict:
 
 def _sheet_bodies(random: Random) -> list[dict]:
     def shown(count: int | None) -> str:
-        return random.choice(["tbd", "", "1" * 19] if count is None else [f" {count} ", f"{count},"])
+        junk = ["tbd", "", "1" * 19]
+        return random.choice(junk if count is None else [f" {count} ", f"{count},"])
 
-    rates = [["", *_lane(random).values(), "1"][: random.choice([4, 12, 12, 12])] for _ in range(50)]
+    widths = [4, 12, 12, 12]
+    rates = [["", *_lane(random).values(), "1"][: random.choice(widths)] for _ in range(50)]
     tiers = [
         ["NA", row.pop("dest_island", "#N/A"), *map(shown, row.values()), "1"]
         for row in _volume_tiers(random)
@@ -232,7 +238,8 @@ def _answers(random: Random) -> list[dict]:
         return random.choice(12 * [kept] + [None, 3, "text", [kept]])
 
     def answer(rows: object) -> str:
-        return json.dumps({"query_result": {"data": {"rows": rows}}}, indent=random.choice([None, 2]))
+        indent = random.choice([None, 2])
+        return json.dumps({"query_result": {"data": {"rows": rows}}}, indent=indent)
 
     whole = answer([{"tracking_id": "only in damaged answers"}])
     damaged = [None, "", "null", "<html>", whole[:-1], f"{whole} x", f"{whole},1", f"{whole}]"]

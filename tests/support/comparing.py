@@ -52,7 +52,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for row, expected_row in zip(rows_of(actual), rows_of(expected)):
-        assert row == tuple(
-            pytest.approx(v, rel=1e-9, abs=1e-7) if isinstance(v, float) else v for v in expected_row
-        )
+        assert row == tuple(map(_with_tolerance, expected_row))
     return actual.num_rows
+
+
+def _with_tolerance(value: object) -> object:
+    return pytest.approx(value, rel=1e-9, abs=1e-7) if isinstance(value, float) else value

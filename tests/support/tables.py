@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from laneledger.functions.tiers import RATE_COLUMNS, THRESHOLD_COLUMNS
 from laneledger.sources.layout import TABLE_SCHEMAS
 
-JANUARY, FEBRUARY, MARCH, APRIL = (date(2025, month, 1) for month in (1, 2, 3, 4))
+JANUARY, FEBRUARY, APRIL = (date(2025, month, 1) for month in (1, 2, 4))
 
 
 def shipments(*rows: Mapping) -> list[dict]:

@@ -50,7 +50,7 @@ def read_all(spark, folder):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_a_folder_gives_the_records_that_its_text_holds(spark, tmp_path, request, tables, either_way):
+def test_a_folder_gives_the_records_in_its_text(spark, tmp_path, request, tables, either_way):
     data_dir = request.getfixturevalue(tables)
     folder = write_files(tmp_path / "in", files_of(read_rows(data_dir, "billing_lines")))
     rows = ingest_folder(spark, folder, str(tmp_path / "out"))

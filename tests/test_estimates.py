@@ -33,7 +33,8 @@ def test_distinct_counts_are_within_five_percent(spark, any_dir):
 def test_stored_sketches_answer_for_any_set_of_months(spark, sample_dir, tmp_path):
     jobs.approx_distinct_volume(spark, sample_dir, str(tmp_path))
     sketches = spark.read.parquet(str(tmp_path / "volume_sketches"))
-    estimates = estimate_distinct(sketches.where(F.col("billing_month") != FEBRUARY), ["volume_region"])
+    chosen = sketches.where(F.col("billing_month") != FEBRUARY)
+    estimates = estimate_distinct(chosen, ["volume_region"])
     statement = (
         f"SELECT volume_region, {DISTINCT_COUNTS}"
         " FROM {{regional_rows}} WHERE month(billing_month) <> 2 GROUP BY volume_region"

@@ -6,13 +6,13 @@ from collections import Counter
 import pytest
 
 from laneledger import BillingPolicy, jobs
-from laneledger.errors import UnpricedParcelsError
+from laneledger.errors import OutputError, UnpricedParcelsError
 from laneledger.functions.tiers import RATE_COLUMNS, THRESHOLD_COLUMNS
 from laneledger.sources.layout import EXTRACT_COLUMNS
 from laneledger.specs import expand
 from tests.support import worked_example as example
 from tests.support.comparing import assert_matches_sql, rows_of
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, write_files
 
 TOTALS = ("bucket", "row_count", "surcharged_rows", "base_total", "return_total")
 TOTALS_SQL = expand("WITH priced AS {{priced_rows}} SELECT * FROM {{bucket_totals}}")
@@ -53,7 +53,8 @@ def test_the_worked_example_is_routed_and_laid_out_for_finance(spark, example_di
 def test_capped_files_are_ordered_and_keep_their_text(spark, awkward_dir, tmp_path):
     totals = jobs.write_row_capped(spark, awkward_dir, str(tmp_path), rows_per_file=40)
     assert_matches_sql(totals.select(*TOTALS), awkward_dir, TOTALS_SQL)
-    names = {row["row_id"]: row["customer_name"] or "" for row in read_rows(awkward_dir, "shipments")}
+    extract = read_rows(awkward_dir, "shipments")
+    names = {row["row_id"]: row["customer_name"] or "" for row in extract}
     sizes = {}
     for path, rows in read_files(tmp_path / "export").items():
         sizes.setdefault(path.parent.name.removeprefix("bucket="), []).append(len(rows))
@@ -101,3 +102,17 @@ def test_every_chunk_but_a_bucket_s_last_is_full(spark, example_dir):
         "blank/blank_1.csv": 1,
         "unrouted/unrouted_1.csv": 1,
     }
+
+
+def test_a_chunked_export_has_one_file_for_each_chunk(spark, example_dir, tmp_path, many_tasks):
+    jobs.export_in_chunks(spark, example_dir, str(tmp_path), policy=BillingPolicy(rows_per_file=2))
+    files = read_files(tmp_path / "chunked_export" / "bucket=Bali")
+    chunks = [(path.parent.name, [row["row_id"] for row in rows]) for path, rows in files.items()]
+    assert chunks == [("chunk_no=1", ["8", "6"]), ("chunk_no=2", ["7"])]
+
+
+def test_a_folder_with_someone_else_s_files_is_not_replaced(spark, example_dir, tmp_path):
+    write_files(tmp_path / "export", {"notes.txt": ["keep me"]})
+    with pytest.raises(OutputError, match="notes.txt"):
+        jobs.export_billing(spark, example_dir, str(tmp_path))
+    assert (tmp_path / "export" / "notes.txt").exists()

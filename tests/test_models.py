@@ -54,8 +54,8 @@ def test_the_forecast_is_about_as_good_as_one_common_growth_factor(spark, sized_
 def test_the_forecast_does_not_see_the_second_half_of_the_month(spark, sample_dir):
     parcels, terms = read_shipments(spark, sample_dir), read_terms(spark, sample_dir)
     mid_month = parcels.where(f"NOT {IS_APRIL} OR received_at < TIMESTAMP_NTZ '2025-04-16'")
-    whole, half = (forecast_volumes(rows, terms).drop("actual_count") for rows in (parcels, mid_month))
-    assert rows_of(whole) == rows_of(half)
+    whole, half = (forecast_volumes(rows, terms) for rows in (parcels, mid_month))
+    assert rows_of(whole.drop("actual_count")) == rows_of(half.drop("actual_count"))
 
 
 def test_without_history_the_forecast_is_what_has_been_seen(spark, example_dir):
@@ -77,9 +77,9 @@ def test_return_risk_beats_knowing_only_about_cash_on_delivery(spark, sized_dir)
     assert log_loss(scored.return_probability) < log_loss(baseline)
 
 
-def test_a_saved_risk_model_scores_parcels_from_what_is_known_at_creation(spark, awkward_dir, tmp_path):
+def test_a_saved_risk_model_needs_only_what_is_known_at_creation(spark, awkward_dir, tmp_path):
     scored = jobs.return_risk_model(spark, awkward_dir, str(tmp_path)).drop("returned")
-    known = ["shipper_id", "cod_value", "service_level", "delivery_type", "to_zone", "parcel_size_id"]
+    known = "shipper_id cod_value service_level delivery_type to_zone parcel_size_id".split()
     new_parcels = read_shipments(spark, awkward_dir).select("row_id", *known)
     rescored = ReturnRiskModel.load(spark, str(tmp_path / "return_risk_model")).score(new_parcels)
     assert set(rows_of(rescored, "row_id", "return_probability")) > set(rows_of(scored)) != set()
@@ -94,7 +94,8 @@ def test_estimated_weights_beat_the_median_of_the_size_class(spark, sized_dir):
     rows = extract(sized_dir).fillna({"parcel_size_id": -1})
     usable = rows[rows.weight > 0]
     past, now = usable[usable.billing_month < APRIL], usable[usable.billing_month == APRIL]
-    result = to_pandas(jobs.impute_missing_weights(spark, sized_dir)).set_index("row_id").sort_index()
+    result = to_pandas(jobs.impute_missing_weights(spark, sized_dir))
+    result = result.set_index("row_id").sort_index()
     assert result.query("row_role == 'check'").index.equals(now.index)
     assert result.query("row_role == 'imputed'").index.equals(rows.index.difference(usable.index))
     baseline = now.parcel_size_id.map(past.groupby("parcel_size_id").weight.median())
@@ -105,8 +106,8 @@ def test_estimated_weights_beat_the_median_of_the_size_class(spark, sized_dir):
 def test_an_estimated_weight_does_not_depend_on_the_parcel_s_own(spark, awkward_dir):
     parcels = read_shipments(spark, awkward_dir)
     examples, april = parcels.where(f"NOT {IS_APRIL}"), parcels.where(IS_APRIL)
-    weighed, unweighed = (estimate_weights(rows, examples) for rows in (april, april.drop("weight")))
-    assert rows_of(weighed.drop("weight")) == rows_of(unweighed)
+    unweighed = estimate_weights(april.drop("weight"), examples)
+    assert rows_of(estimate_weights(april, examples).drop("weight")) == rows_of(unweighed)
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "example_dir"])
@@ -122,7 +123,8 @@ def test_estimated_rates_fill_the_price_list_and_beat_the_product_of_means(spark
     known = lanes.dropna(subset="known_rate")
     assert not lanes.duplicated(["origin", "dest"]).any()
     assert len(known) < len(lanes) == known.origin.nunique() * known.dest.nunique()
-    by_origin, by_dest = (known.groupby(end).known_rate.transform("mean") for end in ("origin", "dest"))
+    by_origin = known.groupby("origin").known_rate.transform("mean")
+    by_dest = known.groupby("dest").known_rate.transform("mean")
 
     def error(estimate):
         return (estimate / known.known_rate - 1).abs().mean()

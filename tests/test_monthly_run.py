@@ -31,7 +31,7 @@ def test_a_run_replaces_all_that_a_stopped_run_left(spark, sample_dir, awkward_d
     assert {row.table_name for row in profile.collect()} == tables
 
 
-def test_a_strict_run_stops_after_the_tier_report_and_before_the_export(spark, awkward_dir, tmp_path):
+def test_a_strict_run_stops_between_the_tier_report_and_the_export(spark, awkward_dir, tmp_path):
     inputs, output = raw_inputs(awkward_dir, tmp_path / "in"), tmp_path / "out"
     with pytest.raises(UnpricedParcelsError):
         run_monthly_billing(spark, *inputs, str(output), BillingPolicy(strict=True))
@@ -45,7 +45,7 @@ def test_a_run_without_files_writes_nothing(spark, empty_dir, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_rows_that_go_missing_from_the_export_fail_the_run(spark, awkward_dir, tmp_path, monkeypatch):
+def test_rows_missing_from_the_export_fail_the_run(spark, awkward_dir, tmp_path, monkeypatch):
     write_export = monthly_run.write_export
     monkeypatch.setattr(
         monthly_run, "write_export", lambda *args: write_export(*args).where("line_no <> 2")

@@ -7,7 +7,8 @@ from re import fullmatch
 from string import ascii_lowercase, ascii_uppercase
 
 from laneledger import jobs
-from tests.support.comparing import in_order, rows_of
+from laneledger.specs import expand
+from tests.support.comparing import in_order, rows_of, run_sql
 from tests.support.tables import lane, read_rows, shipments, write_tables
 
 SPACES = " \N{NO-BREAK SPACE}"
@@ -17,9 +18,10 @@ def expected_relays(data_dir):
     legs = {}
     for row in read_rows(data_dir, "lane_rates"):
         origin, dest, text = row["origin"], row["dest"], (row["rate_0"] or "").replace(",", "")
-        if origin and dest and origin != dest and fullmatch(r" *\+?[0-9]{1,12} *", text) and int(text):
+        rate = int(text) if fullmatch(r" *[+-]?[0-9]{1,12} *", text) else 0
+        if origin and dest and origin != dest and rate > 0:
             onward = legs.setdefault(origin, {})
-            onward[dest] = min(int(text), onward.get(dest, int(text)))
+            onward[dest] = min(rate, onward.get(dest, rate))
     traffic = Counter((row["origin"], row["dest"]) for row in read_rows(data_dir, "shipments"))
     for origin, direct in legs.items():
         settled, queue = set(), [(0, 0, origin)]
@@ -75,12 +77,14 @@ def test_relays_are_the_cheapest_chains(spark, any_dir):
 
 def test_a_relay_may_have_many_legs_and_a_tie_goes_to_the_fewest(spark, tmp_path):
     ring = [lane(f"C{n}", f"C{(n + 1) % 21}", ["10"]) for n in range(21)]
-    folder = write_tables(tmp_path, lane_rates=[*ring, lane("C0", "C3", ["30"]), lane("C5", "C9", ["41"])])
+    shortcuts = [lane("C0", "C3", ["30"]), lane("C5", "C9", ["41"])]
+    folder = write_tables(tmp_path, lane_rates=ring + shortcuts)
     assert rows_of(jobs.cheapest_relay_rates(spark, folder)) == in_order(expected_relays(folder))
 
 
 def test_groups_are_the_shippers_that_payers_connect(spark, any_dir):
-    assert rows_of(jobs.shipper_account_groups(spark, any_dir)) == in_order(expected_groups(any_dir))
+    groups = jobs.shipper_account_groups(spark, any_dir)
+    assert rows_of(groups) == in_order(expected_groups(any_dir))
 
 
 def test_a_long_chain_and_a_payer_of_many_are_each_one_group(spark, tmp_path):
@@ -93,18 +97,42 @@ def test_a_long_chain_and_a_payer_of_many_are_each_one_group(spark, tmp_path):
 
 
 def test_suggestions_are_the_nearest_known_names(spark, any_dir):
-    assert rows_of(jobs.suggest_place_names(spark, any_dir)) == in_order(expected_suggestions(any_dir))
+    suggestions = jobs.suggest_place_names(spark, any_dir)
+    assert rows_of(suggestions) == in_order(expected_suggestions(any_dir))
 
 
 def test_no_near_name_is_missed_among_many_short_and_similar_ones(spark, tmp_path):
     random = Random(2)
 
     def name():
-        return "".join(random.choices("abB🌸ß" + SPACES, [4, 4, 1, 2, 1, 1, 1], k=random.randrange(10)))
+        frequencies = [4, 4, 1, 2, 1, 1, 1]
+        return "".join(random.choices("abB🌸ß" + SPACES, frequencies, k=random.randrange(10)))
 
     folder = write_tables(
         tmp_path,
         lane_rates=[lane(name(), name(), []) for _ in range(25)],
         shipments=shipments(*({"origin": name(), "dest": name()} for _ in range(600))),
     )
-    assert rows_of(jobs.suggest_place_names(spark, folder)) == in_order(expected_suggestions(folder))
+    suggestions = jobs.suggest_place_names(spark, folder)
+    assert rows_of(suggestions) == in_order(expected_suggestions(folder))
+
+
+def test_mending_equals_pricing_an_extract_that_was_corrected_by_hand(spark, any_dir, tmp_path):
+    suggestions = expected_suggestions(any_dir)
+    better = {(side, name): best for side, name, _, best, _ in suggestions if best}
+    corrected = [
+        row | {side: better.get((side, row[side]), row[side]) for side in ("origin", "dest")}
+        for row in read_rows(any_dir, "shipments")
+    ]
+    names = ("region_map", "volume_tiers", "lane_rates")
+    lookups = {name: read_rows(any_dir, name) for name in names}
+    corrected_dir = write_tables(tmp_path, shipments=corrected, **lookups)
+    charges = expand(
+        "SELECT pricing_region, count(*) AS charged, sum(amount) AS amount"
+        " FROM {{priced_rows}} WHERE base_charge IS NOT NULL GROUP BY pricing_region"
+    )
+    impact = jobs.mended_places_impact(spark, any_dir)
+    for run, data_dir in (("before", any_dir), ("after", corrected_dir)):
+        columns = ("pricing_region", f"rows_{run}", f"amount_{run}")
+        charged = rows_of(impact.where(f"rows_{run} > 0"), *columns)
+        assert charged == rows_of(run_sql(data_dir, charges))

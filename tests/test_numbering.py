@@ -21,7 +21,8 @@ def rows(spark):
 
 
 def numbered_by_window(rows, order):
-    return rows.withColumn("position", F.row_number().over(Window.partitionBy("kind").orderBy(order)))
+    window = Window.partitionBy("kind").orderBy(order)
+    return rows.withColumn("position", F.row_number().over(window))
 
 
 def test_rows_are_numbered_as_a_window_would(rows):
@@ -34,7 +35,8 @@ def test_rows_are_numbered_as_a_window_would(rows):
 
 def test_wanted_positions_are_found_and_others_give_no_row(spark, rows):
     named, order = rows.dropna(subset="kind"), [F.asc_nulls_last("size"), "id"]
-    positions = [(kind, at) for kind in ("hot", "1", "none") for at in (0, 1, 2, 150, 999, 2100, 2101)]
+    places = (0, 1, 2, 150, 999, 2100, 2101)
+    positions = [(kind, place) for kind in ("hot", "1", "none") for place in places]
     wanted = spark.createDataFrame(positions, "kind string, position bigint")
     found = rows_at(named, wanted, ["kind"], order, block=F.coalesce("size", F.lit(99)))
     expected = numbered_by_window(named, order).join(wanted, ["kind", "position"])

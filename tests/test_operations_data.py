@@ -1,4 +1,4 @@
-"""Saved queries and stored JSON answers. The hostile and damaged texts are made up for the tests."""
+"""Saved queries and stored JSON answers. The hostile and damaged texts are made up for tests."""
 
 from decimal import Decimal
 
@@ -37,7 +37,7 @@ def test_a_second_run_sees_the_current_rows(spark, tmp_path):
 def test_answers_give_their_records_or_are_set_aside(spark, tmp_path):
     listing = '{"query_result": {"data": {"rows": %s}}}'
     bodies = [
-        listing % '[{"weight": "1.5", "tracking_id": "\\u00e9 "}, {"tracking_id": 7, "weight": 2e0}]',
+        listing % '[{"weight":"1.5","tracking_id":"\\u00e9 "}, {"tracking_id":7,"weight":2e0}]',
         listing % '[{"note": 1, "note": 2, "tracking_id": "a repeated field is still JSON"}]',
         listing % "[]",
         listing % "[{}]" + " trailing text",

@@ -123,7 +123,8 @@ def test_loads_and_tariffs_agree_with_priced_rows_under_another_policy(spark, aw
 def test_the_profile_counts_every_column_as_stored(spark, any_dir):
     profile = jobs.profile_columns(spark, any_dir).collect()
     for table in ("shipments", "region_map", "volume_tiers", "lane_rates"):
-        rows, types = read_rows(any_dir, table), spark.read.parquet(f"{any_dir}/{table}.parquet").dtypes
+        rows = read_rows(any_dir, table)
+        types = spark.read.parquet(f"{any_dir}/{table}.parquet").dtypes
         assert {tuple(line) for line in profile if line.table_name == table} == {
             (table, name, number, kind, len(rows), sum(row[name] is not None for row in rows))
             for number, (name, kind) in enumerate(types, start=1)

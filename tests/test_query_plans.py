@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from laneledger import jobs
-from laneledger.operators.joins import broadcast_if_small
+from laneledger.operators.joins import BROADCAST_LIMIT, broadcast_if_small, join_spreading_keys
 from laneledger.sources.tables import read_shipments, read_table
+from tests.support.comparing import rows_of
 
 
 def physical_plan(result):
@@ -62,9 +64,21 @@ def test_the_parameters_of_a_saved_query_reach_the_files(spark, sample_dir, conf
         assert pushed in plan
 
 
-@pytest.mark.parametrize(("limit", "join"), [("20k", "BroadcastHashJoin"), ("100b", "SortMergeJoin")])
-def test_a_side_is_broadcast_only_if_what_bounds_it_is_small(spark, sample_dir, configure, limit, join):
-    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
-    parcels, region_map = read_shipments(spark, sample_dir), read_table(spark, sample_dir, "region_map")
-    summary = parcels.join(region_map, "dest").groupBy("dest").count()
-    assert join in parcel_path(parcels.join(broadcast_if_small(summary, [region_map]), "dest", "left"))
+@pytest.mark.parametrize(("limit", "join"), [(20_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_if_its_bound_is_small(spark, sample_dir, configure, limit, join):
+    configure({BROADCAST_LIMIT: str(limit)})
+    parcels = read_shipments(spark, sample_dir)
+    region_map = read_table(spark, sample_dir, "region_map")
+    counts = parcels.join(region_map, "dest").groupBy("dest").count()
+    summary = broadcast_if_small(counts, [region_map])
+    assert join in parcel_path(parcels.join(summary, "dest", "left"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_busy_key_is_spread_when_the_other_side_is_large(spark, no_broadcasts, how):
+    rows = spark.range(4_000).selectExpr("IF(id % 4 > 0, 7, nullif(id % 100, 0)) AS key", "id")
+    side = spark.range(100).selectExpr("id % 50 AS key", "id AS value")
+    joined = join_spreading_keys(rows, side, ["key"], how, spread_by="id")
+    assert rows_of(joined) == rows_of(rows.join(side, "key", how))
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4

@@ -16,6 +16,8 @@ JOIN_SHAPES = [
     "billed_vs_repriced",
     "tier_crossing_dates",
     "union_by_name",
+    "duplicate_tracking_ids",
+    "stream_weight_disputes",
 ]
 
 
@@ -39,6 +41,5 @@ def test_on_empty_tables(spark, name, empty_dir):
 
 
 @pytest.mark.parametrize("name", JOIN_SHAPES)
-def test_when_nothing_is_small_enough_to_broadcast(spark, name, awkward_dir, configure, many_tasks):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_when_nothing_is_small_enough_to_broadcast(spark, name, awkward_dir, no_broadcasts):
     assert check(spark, name, awkward_dir) > 0

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from laneledger import jobs
+from laneledger.errors import InputError
 from laneledger.operators.months import billing_months
 from laneledger.plans.history import backfill, parcels, rates
 from laneledger.sinks import versioned
@@ -62,9 +63,11 @@ def test_rerunning_a_month_replaces_that_month_only(spark, awkward_dir, tmp_path
 
     unmapped = shipments.withColumn("dest", F.lit("Nowhere"))
     stored = backfill.replace_months(unmapped, terms, str(tmp_path), [JANUARY])
-    assert {path.parent.name for path in before - data_files(tmp_path)} == {f"billing_month={JANUARY}"}
+    replaced = {path.parent.name for path in before - data_files(tmp_path)}
+    assert replaced == {f"billing_month={JANUARY}"}
     is_january = F.col("billing_month") == JANUARY
-    assert rows_of(stored.where(is_january), "row_id") == rows_of(shipments.where(is_january), "row_id")
+    january_ids = rows_of(shipments.where(is_january), "row_id")
+    assert rows_of(stored.where(is_january), "row_id") == january_ids
     report = spark.read.parquet(str(tmp_path / "tier_report"))
     assert rows_of(report.where(is_january), "volume_region") == [(None,)]
 
@@ -92,7 +95,9 @@ def test_months_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, t
     final = parcels.current_statements(store)
     assert_matches_sql(final, awkward_dir, sql_spec("upsert_recalculated_parcels"))
     set_aside = store.latest_months("untracked", shipments.schema)
-    assert rows_of(set_aside) == rows_of(shipments.where("tracking_id IS NULL"))
+    statement = ("row_id", "source_file", "billing_month", "status", "weight", "calculated_at")
+    untracked = shipments.where("tracking_id IS NULL")
+    assert rows_of(set_aside, *statement) == rows_of(untracked, *statement)
 
 
 def test_merging_a_folder_again_changes_no_value(spark, awkward_dir, tmp_path):
@@ -124,7 +129,7 @@ def test_edits_may_arrive_newest_first_and_twice(spark, awkward_dir, tmp_path):
     }
 
 
-def test_a_rerun_replaces_only_its_own_months_of_invoices(spark, awkward_dir, example_dir, tmp_path):
+def test_invoices_replace_only_their_own_months(spark, awkward_dir, example_dir, tmp_path):
     is_january = F.col("billing_month") == JANUARY
     others = rows_of(jobs.shipper_invoices(spark, awkward_dir, str(tmp_path)).where(~is_january))
     stored = jobs.shipper_invoices(spark, example_dir, str(tmp_path))
@@ -143,3 +148,25 @@ def test_every_row_is_either_clean_or_quarantined(spark, request, tables, tmp_pa
     both = clean.union(quarantine.drop("broken_rules"))
     assert rows_of(both) == rows_of(read_shipments(spark, data_dir))
     assert set(rows_of(quarantine, "row_id")) == set(rows_of(broken, "row_id"))
+
+
+def test_a_loaded_month_and_workbook_feed_the_other_jobs(spark, sample_dir, tmp_path):
+    jobs.load_region_map_sheet(spark, sample_dir, str(tmp_path))
+    jobs.load_volume_tier_sheet(spark, sample_dir, str(tmp_path))
+    jobs.load_lane_rate_sheet(spark, sample_dir, str(tmp_path))
+    jobs.load_billing_month(spark, sample_dir, str(tmp_path))
+    jobs.load_billing_month(spark, sample_dir, str(tmp_path), month="2025-05")
+    totals = jobs.export_billing(spark, str(tmp_path)).drop("file_count", "largest_file_rows")
+    assert_matches_sql(totals, sample_dir, sql_spec("raw_control_totals"))
+
+
+def test_the_month_must_be_given_if_no_record_is_dated(spark, tmp_path):
+    lines = [
+        {"file_name": "a.csv", "line_no": number, "line_text": text}
+        for number, text in enumerate(["Tracking ID", "T1"], start=1)
+    ]
+    data_dir = write_tables(tmp_path, billing_lines=lines)
+    with pytest.raises(InputError, match="month must be given"):
+        jobs.load_billing_month(spark, data_dir)
+    loaded = jobs.load_billing_month(spark, data_dir, month="2025-01")
+    assert rows_of(loaded, "row_id", "billing_month", "tracking_id") == [(1, JANUARY, "T1")]

@@ -94,14 +94,15 @@ def test_each_alert_is_raised_once_in_the_batch_that_reaches_it(replay):
     for alerts, so_far in replay(jobs.stream_tier_alerts):
         for *threshold, count in rows_of(run_sql(so_far, REACHED_THRESHOLDS_SQL)):
             expected.setdefault(tuple(threshold), count)
-        assert rows_of(alerts) == sorted((*threshold, count) for threshold, count in expected.items())
+        assert rows_of(alerts) == sorted((*alert, count) for alert, count in expected.items())
     assert len(set(expected.values())) > 3
 
 
 def test_each_statement_passes_once_however_late_its_repeats_come(replay):
     columns = ("tracking_id", "calculated_at", "status", "weight")
     for emitted, so_far in replay(jobs.stream_dedup_parcels):
-        sent = {row["row_id"]: tuple(map(row.get, columns)) for row in read_rows(so_far, "shipments")}
+        arrived = read_rows(so_far, "shipments")
+        sent = {row["row_id"]: tuple(map(row.get, columns)) for row in arrived}
         rows = rows_of(emitted)
         assert all(sent[row[-1]] == row[:-1] for row in rows)
         assert len({row[-1] for row in rows}) == len(rows)
@@ -137,7 +138,8 @@ def test_each_billing_file_is_appended_exactly_once(spark, awkward_dir, tmp_path
     watched = tmp_path / "watched [May]"
     run = partial(ingest_new_files, spark, str(watched), str(tmp_path), files_per_batch=4)
 
-    write_files(watched, {"empty.csv": [], "folder.csv/part.csv": ["a", "1"], "day=1/b.csv": ["a", "1"]})
+    nested = dict.fromkeys(["folder.csv/part.csv", "day=1/b.csv"], ["Tracking ID", "T1"])
+    write_files(watched, {"empty.csv": [], **nested})
     assert run().isEmpty()
     for landed, committed in ((files[:3], False), (files[3:], True)):
         write_files(watched, dict(landed))
