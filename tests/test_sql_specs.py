@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns exactly what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from laneledger import jobs
@@ -8,6 +10,10 @@ from tests.support.comparing import assert_matches_sql
 
 SPECIFIED = [name for name in jobs.__all__ if has_spec(name)]
 WHOLE_JOBS = [name for name in SPECIFIED if ".stages." not in getattr(jobs, name).__module__]
+CASES = [
+    *((name, "awkward_dir") for name in SPECIFIED),
+    *((name, tables) for name in WHOLE_JOBS for tables in ("sample_dir", "empty_dir")),
+]
 
 # One job for each way in which parcels are joined to something that is usually broadcast.
 JOIN_SHAPES = [
@@ -25,19 +31,25 @@ def check(spark, name, data_dir):
     return assert_matches_sql(getattr(jobs, name)(spark, data_dir), data_dir, sql_spec(name))
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_rows(spark, name, awkward_dir):
-    assert check(spark, name, awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_the_sample_tables(spark, name, sample_dir):
-    assert check(spark, name, sample_dir) > 0
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run a few at a time, since each alone leaves most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
+            for name, tables in sorted(selected)
+        }
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_a_job_returns_what_its_statement_does(comparisons, name, tables):
+    rows = comparisons[name, tables].result()
+    assert rows > 0 or tables == "empty_dir"
 
 
 @pytest.mark.parametrize("name", JOIN_SHAPES)
