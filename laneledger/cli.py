@@ -21,6 +21,12 @@ from laneledger.terms import STANDARD_POLICY, BillingPolicy
 
 _RAW_FILE_JOBS = (run_monthly_billing, ingest_folder, ingest_new_files)
 
+_POLICY_SWITCHES = {
+    "strict": "fail if a parcel has no rate",
+    "round_heaviest": "round every weight",
+    "finance_headings": "head exported columns as the extract and the workbook do",
+}
+
 # How the text of an option is read, by the type of its default value.
 _OPTION_TYPES = {int: int, Decimal: Decimal, datetime: datetime.fromisoformat}
 
@@ -30,11 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(argv))
     job, master, save_as = options.pop("job"), options.pop("master"), options.pop("save_as")
     if "policy" in inspect.signature(job).parameters:
-        options["policy"] = BillingPolicy(
-            strict=options.pop("strict"),
-            round_heaviest=options.pop("round_heaviest"),
-            rows_per_file=options.pop("rows_per_file"),
-        )
+        rules = {name: options.pop(name) for name in (*_POLICY_SWITCHES, "rows_per_file")}
+        options["policy"] = BillingPolicy(**rules)
     try:
         result = job(build_session(master), **options)
     except BillingError as error:
@@ -75,12 +78,16 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Data
             command.add_argument(name)
         else:
             read = _OPTION_TYPES.get(type(default), str)
-            option = f"--{name.replace('_', '-')}"
-            command.add_argument(option, type=read, default=default, help="default: %(default)s")
+            hint = None if default is None else "default: %(default)s"
+            command.add_argument(_option(name), type=read, default=default, help=hint)
 
 
 def _add_policy_arguments(command: argparse.ArgumentParser) -> None:
     policy = command.add_argument_group("billing policy")
-    policy.add_argument("--strict", action="store_true", help="fail if a parcel has no rate")
-    policy.add_argument("--round-heaviest", action="store_true", help="round every weight")
+    for name, effect in _POLICY_SWITCHES.items():
+        policy.add_argument(_option(name), action="store_true", help=effect)
     policy.add_argument("--rows-per-file", type=int, default=STANDARD_POLICY.rows_per_file)
+
+
+def _option(name: str) -> str:
+    return "--" + name.replace("_", "-")

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT = "spark.laneledger.broadcastLimit"
 _DEFAULT_BROADCAST_LIMIT = 16 * 2**20
 
+# Stored bytes can unpack into very many rows, so the rows of all but tiny sides are counted too.
+_TINY_BYTES = 2**20
+_MOST_BROADCAST_ROWS = 2_000_000
+
 # The rows of one key are spread over at most this many tasks.
 _SALTS = 1024
 
@@ -72,5 +76,12 @@ def with_counts(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> Data
 
 def _is_small(side: DataFrame, bounded_by: Sequence[DataFrame]) -> bool:
     limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    plans = (table._jdf.queryExecution().optimizedPlan() for table in bounded_by or [side])
-    return sum(int(str(plan.stats().sizeInBytes())) for plan in plans) <= limit
+    tables = bounded_by or [side]
+    size = sum(map(_size_in_bytes, tables))
+    if size > limit:
+        return False
+    return size <= _TINY_BYTES or sum(table.count() for table in tables) <= _MOST_BROADCAST_ROWS
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -7,9 +7,7 @@ batch of its own; otherwise all rows are one batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.errors import UnpricedParcelsError
@@ -19,23 +17,15 @@ from laneledger.functions.charges import (
     NO_TIER,
     charge_for,
     is_rejected,
-    is_return,
     surcharged_total,
 )
 from laneledger.functions.routing import LANE
 from laneledger.functions.tiers import rate_at
-from laneledger.functions.weights import fully_rounded, rounded_within_batch
+from laneledger.operators.batches import batch_keys, batch_tiers, with_billed_weight
 from laneledger.operators.joins import broadcast_if_small, join_nulls_equal
 from laneledger.operators.lanes import rows_per_lane, with_lane
-from laneledger.operators.volumes import (
-    earned_tiers,
-    region_pairs,
-    region_volumes,
-    with_region,
-    with_tier,
-)
-from laneledger.terms import RETURNED, BillingPolicy, PricingTerms
-from laneledger.workspace import materialize
+from laneledger.operators.volumes import region_pairs, with_region
+from laneledger.terms import BillingPolicy, PricingTerms
 
 # The columns that say what a priced row costs, and why.
 CHARGE_COLUMNS = (
@@ -76,95 +66,6 @@ def price_parcels(
     return priced
 
 
-def price_lanes(parcels: DataFrame, terms: PricingTerms, *, monthly: bool = False) -> DataFrame:
-    """Price the ``lane_loads`` in place of the parcels.
-
-    Charges are proportional to billed weight, so totals equal those of ``price_parcels``, while
-    only the loads meet the lookups.
-    """
-    loads = lane_loads(parcels, terms.policy, monthly=monthly)
-    return apply_terms(loads, terms, batch_tiers(parcels, terms, monthly=monthly), monthly=monthly)
-
-
-def price_loads(loads: DataFrame, terms: PricingTerms, *, monthly: bool = False) -> DataFrame:
-    """Price stored loads without their parcels. Each says in ``counted`` what it adds to volume."""
-    counts = {"parcel_count": F.sum("counted")}
-    volumes = region_volumes(loads, terms.region_map, batch_keys(monthly), counts)
-    return apply_terms(loads, terms, with_tier(volumes, terms.volume_tiers), monthly=monthly)
-
-
-def lane_loads(
-    parcels: DataFrame,
-    policy: BillingPolicy,
-    *,
-    monthly: bool = False,
-    aggregates: Sequence[Column] = (),
-) -> DataFrame:
-    """Add up each lane's returns into one load, and its other parcels into another.
-
-    A load has its summed ``billed_weight``, its number of ``parcel_rows``, the number of
-    ``weighed_rows`` among them, and any further ``aggregates``.
-    """
-    return (
-        with_billed_weight(parcels, policy, monthly=monthly)
-        .groupBy(*batch_keys(monthly), *LANE, load_status())
-        .agg(
-            F.count("*").alias("parcel_rows"),
-            F.count("weight").alias("weighed_rows"),
-            F.sum("billed_weight").alias("billed_weight"),
-            *aggregates,
-        )
-    )
-
-
-def load_status() -> Column:
-    """``status`` reduced to what matters for the price: returned, or null for all the rest."""
-    return F.when(is_return(), RETURNED).alias("status")
-
-
-def batch_keys(monthly: bool) -> list[str]:
-    """The columns that tell one batch from another."""
-    return ["billing_month"] if monthly else []
-
-
-def batch_tiers(parcels: DataFrame, terms: PricingTerms, *, monthly: bool = False) -> DataFrame:
-    """The tier report, made ready for joining back to the parcels."""
-    tiers = earned_tiers(parcels, terms, batch_keys(monthly))
-    if monthly:
-        return broadcast_if_small(materialize(tiers))
-    return broadcast_if_small(tiers, bounded_by=[terms.region_map, terms.volume_tiers])
-
-
-def heaviest_weights(parcels: DataFrame, *, monthly: bool = False) -> DataFrame:
-    """One row per batch, with its largest weight as ``heaviest``."""
-    return parcels.groupBy(*batch_keys(monthly)).agg(F.max("weight").alias("heaviest"))
-
-
-def heaviest_in(parcels: DataFrame, *, monthly: bool = False) -> Column:
-    """The largest weight in the current row's batch of ``parcels``."""
-    limits = heaviest_weights(parcels, monthly=monthly)
-    if not monthly:
-        return limits.scalar()
-    # The calendar bounds this map: it has one entry for each month.
-    by_month = F.map_from_entries(F.collect_list(F.struct("billing_month", "heaviest")))
-    return F.try_element_at(limits.select(by_month).scalar(), F.col("billing_month"))
-
-
-def billed_weight_in(parcels: DataFrame, policy: BillingPolicy, *, monthly: bool = False) -> Column:
-    """The current row's weight after rounding, as a member of its batch of ``parcels``."""
-    weight = F.col("weight")
-    if policy.round_heaviest:
-        return fully_rounded(weight, policy)
-    return rounded_within_batch(weight, heaviest_in(parcels, monthly=monthly), policy)
-
-
-def with_billed_weight(
-    parcels: DataFrame, policy: BillingPolicy, *, monthly: bool = False
-) -> DataFrame:
-    """Add ``billed_weight``, the weight after rounding."""
-    return parcels.withColumn("billed_weight", billed_weight_in(parcels, policy, monthly=monthly))
-
-
 def apply_terms(
     rows: DataFrame, terms: PricingTerms, tiers: DataFrame, *, monthly: bool = False
 ) -> DataFrame:
@@ -175,9 +76,10 @@ def apply_terms(
 def match_lookups(
     rows: DataFrame, terms: PricingTerms, tiers: DataFrame, *, monthly: bool = False
 ) -> DataFrame:
-    """Follow each row's origin and destination through the three lookups to its rate."""
+    """Follow each row's origin and destination to its rate. Its own columns stay in front."""
     matched = with_lane(with_region(rows, terms.region_map), terms.lane_rates)
-    return with_rate(with_earned_tier(matched, tiers, monthly=monthly))
+    rated = with_rate(with_earned_tier(matched, tiers, monthly=monthly))
+    return rated.select(*dict.fromkeys([*rows.columns, *rated.columns]))
 
 
 def with_match_counts(rows: DataFrame, terms: PricingTerms) -> DataFrame:

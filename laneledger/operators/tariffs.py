@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from laneledger.functions.charges import amount, is_rejected, is_return
 from laneledger.functions.numbers import AMOUNT_TOTAL
 from laneledger.functions.routing import LANE
+from laneledger.operators.batches import batch_keys
 from laneledger.operators.joins import broadcast_if_small
 from laneledger.operators.months import month_array
-from laneledger.operators.pricing import apply_terms, batch_keys
+from laneledger.operators.pricing import apply_terms
 from laneledger.operators.volumes import earned_tiers
 from laneledger.terms import COMPLETED, RETURNED, PricingTerms
 from laneledger.workspace import materialize

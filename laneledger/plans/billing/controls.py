@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from laneledger.filesystem import escape_glob
 from laneledger.functions.numbers import total
 from laneledger.functions.routing import LANE, UNPRICED, UNROUTED, bucket_of
+from laneledger.operators.batches import batch_tiers
 from laneledger.operators.lanes import rows_per_lane
-from laneledger.operators.pricing import batch_tiers, match_lookups, with_match_counts
+from laneledger.operators.pricing import match_lookups, with_match_counts
 from laneledger.operators.profiling import profile
 from laneledger.operators.volumes import earned_tiers
 from laneledger.sources.tables import read_shipments, read_terms, table_path

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.charges import is_surcharged
@@ -14,6 +14,7 @@ from laneledger.functions.tiers import RATE_COLUMNS
 from laneledger.operators.lanes import RATE_TEXT_COLUMNS
 from laneledger.operators.numbering import number_rows
 from laneledger.operators.reshaping import stack
+from laneledger.plans.billing.headings import headings_for
 from laneledger.plans.billing.pricing import priced_shipments
 from laneledger.sinks.csv_files import write_folders
 from laneledger.terms import STANDARD_POLICY, BillingPolicy
@@ -41,7 +42,7 @@ def write_export(
     Within a file, surcharged returns come first and ``input_order`` decides the rest.
     """
     order = [is_surcharged().desc(), *input_order]
-    return write_folders(export_rows(priced, policy), path, ["bucket"], order, policy.rows_per_file)
+    return _write(export_rows(priced, policy), path, ["bucket"], order, policy)
 
 
 def control_totals(written: DataFrame, policy: BillingPolicy) -> DataFrame:
@@ -109,9 +110,7 @@ def export_in_chunks(
     rows = export_rows(priced_shipments(spark, data_dir, policy), policy)
     chunks = number_chunks(rows, policy, carry=rows.drop("bucket").columns)
     chunk, path = ["bucket", "chunk_no"], output_path(spark, output_dir, "chunked_export")
-    written = write_folders(
-        chunks.repartition(*chunk), path, chunk, ["row_position"], policy.rows_per_file
-    )
+    written = _write(chunks.repartition(*chunk), path, chunk, ["row_position"], policy)
     return written.groupBy(*chunk).agg(
         F.count("*").alias("row_count"),
         F.count_if("surcharged").alias("surcharged_rows"),
@@ -129,3 +128,20 @@ def number_chunks(rows: DataFrame, policy: BillingPolicy, carry: Sequence[str])
     numbered = number_rows(routed, ["bucket"], [F.desc("surcharged"), "row_id"], "row_position")
     full_chunks_before = quotient(F.col("row_position") - 1, policy.rows_per_file)
     return numbered.withColumn("chunk_no", full_chunks_before + 1)
+
+
+def _write(
+    rows: DataFrame,
+    path: str,
+    folders: Sequence[str],
+    order: Sequence[Column | str],
+    policy: BillingPolicy,
+) -> DataFrame:
+    return write_folders(
+        rows,
+        path,
+        partition_by=folders,
+        order=order,
+        rows_per_file=policy.rows_per_file,
+        headings=headings_for(policy),
+    )

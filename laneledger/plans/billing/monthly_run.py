@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from laneledger.errors import ControlTotalError
 from laneledger.functions.charges import is_rejected
+from laneledger.operators.batches import with_billed_weight
 from laneledger.operators.joins import broadcast_if_small
-from laneledger.operators.pricing import apply_terms, require_all_priced, with_billed_weight
+from laneledger.operators.pricing import apply_terms, require_all_priced
 from laneledger.operators.profiling import profile
 from laneledger.plans.billing.export import control_totals, write_export
 from laneledger.plans.billing.pricing import publish_tier_report

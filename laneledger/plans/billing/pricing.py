@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.weights import fully_rounded
-from laneledger.operators.pricing import CHARGE_COLUMNS, price_parcels, with_billed_weight
+from laneledger.operators.batches import with_billed_weight
+from laneledger.operators.pricing import CHARGE_COLUMNS, price_parcels
 from laneledger.operators.volumes import earned_tiers
+from laneledger.plans.billing.headings import headings_for
 from laneledger.sinks.csv_files import write_report
 from laneledger.sources.tables import read_shipments, read_terms
 from laneledger.terms import STANDARD_POLICY, BillingPolicy, PricingTerms
@@ -39,7 +41,7 @@ def region_tiers(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def publish_tier_report(parcels: DataFrame, terms: PricingTerms, path: str) -> DataFrame:
     """Write the tier report as CSV in region order, and return it without counting again."""
     tiers = materialize(earned_tiers(parcels, terms))
-    write_report(tiers, path, TIER_REPORT_ORDER)
+    write_report(tiers, path, TIER_REPORT_ORDER, headings_for(terms.policy))
     return tiers
 
 

@@ -11,7 +11,7 @@ from laneledger.functions.charges import amount, is_charged
 from laneledger.functions.numbers import AMOUNT_TOTAL, amount_difference, total
 from laneledger.functions.routing import LANE
 from laneledger.operators.latest import latest_statements
-from laneledger.operators.pricing import lane_loads, price_lanes, price_loads
+from laneledger.operators.loads import lane_loads, price_lanes, price_loads
 from laneledger.operators.reshaping import stack
 from laneledger.plans.quality.places import place_suggestions
 from laneledger.sources.tables import read_shipments, read_terms

@@ -7,16 +7,10 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.numbers import quotient
 from laneledger.functions.routing import LANE
+from laneledger.operators.batches import batch_tiers, with_billed_weight
 from laneledger.operators.joins import broadcast_if_small, join_nulls_equal
 from laneledger.operators.lanes import LANE_TERMS, SET, is_valid_edit, parsed_lanes
-from laneledger.operators.pricing import (
-    CHARGE_COLUMNS,
-    batch_tiers,
-    with_billed_weight,
-    with_charges,
-    with_earned_tier,
-    with_rate,
-)
+from laneledger.operators.pricing import CHARGE_COLUMNS, with_charges, with_earned_tier, with_rate
 from laneledger.operators.reshaping import stack
 from laneledger.operators.volumes import with_region
 from laneledger.sources.tables import read_shipments, read_table, read_terms

@@ -15,8 +15,9 @@ from laneledger.functions.charges import (
 )
 from laneledger.functions.numbers import AMOUNT_TOTAL, BASE_TOTAL, WEIGHT_TOTAL, ratio, total
 from laneledger.functions.routing import LANE
+from laneledger.operators.loads import price_lanes
 from laneledger.operators.months import with_previous_month
-from laneledger.operators.pricing import price_lanes, price_parcels
+from laneledger.operators.pricing import price_parcels
 from laneledger.sources.tables import read_shipments, read_terms
 from laneledger.terms import WITHIN_AREA, PricingTerms
 

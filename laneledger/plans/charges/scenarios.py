@@ -13,8 +13,10 @@ from laneledger.functions.charges import charge_for, is_charged, surcharged_tota
 from laneledger.functions.numbers import AMOUNT_TOTAL, BASE_TOTAL, amount_difference, total
 from laneledger.functions.tiers import RATE_COLUMNS
 from laneledger.functions.weights import weight_band
+from laneledger.operators.batches import batch_tiers, billed_weight_in
 from laneledger.operators.lanes import with_lane
-from laneledger.operators.pricing import apply_terms, batch_tiers, billed_weight_in, lane_loads
+from laneledger.operators.loads import lane_loads
+from laneledger.operators.pricing import apply_terms
 from laneledger.operators.tariffs import at_tariff, lane_tariffs, with_tariff
 from laneledger.sources.tables import read_shipments, read_table, read_terms
 from laneledger.sources.workbook import terms_from

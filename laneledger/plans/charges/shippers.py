@@ -14,8 +14,9 @@ from laneledger.functions.numbers import (
     amount_sum,
     total,
 )
+from laneledger.operators.batches import with_billed_weight
 from laneledger.operators.joins import join_nulls_equal
-from laneledger.operators.pricing import price_parcels, with_billed_weight
+from laneledger.operators.pricing import price_parcels
 from laneledger.operators.tariffs import at_tariff, lane_tariffs, with_tariff
 from laneledger.sinks.tables import write_months
 from laneledger.sources.tables import read_shipments, read_terms

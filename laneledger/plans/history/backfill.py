@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from laneledger.filesystem import entry_names, touch
 from laneledger.functions.numbers import AMOUNT_TOTAL, BASE_TOTAL, total
 from laneledger.functions.routing import bucket_of
+from laneledger.operators.batches import batch_tiers
 from laneledger.operators.months import billing_months, in_months
-from laneledger.operators.pricing import batch_tiers, price_parcels
+from laneledger.operators.pricing import price_parcels
 from laneledger.plans.billing.pricing import PRICED_COLUMNS
 from laneledger.sinks.tables import write_months
 from laneledger.sinks.versioned import VersionedStore

@@ -14,12 +14,9 @@ from laneledger.functions.numbers import (
     total,
 )
 from laneledger.functions.routing import LANE
-from laneledger.operators.pricing import (
-    price_lanes,
-    price_parcels,
-    with_billed_weight,
-    with_match_counts,
-)
+from laneledger.operators.batches import with_billed_weight
+from laneledger.operators.loads import price_lanes
+from laneledger.operators.pricing import price_parcels, with_match_counts
 from laneledger.operators.tariffs import at_tariff, lane_tariffs, with_tariff
 from laneledger.sinks.tables import write_table
 from laneledger.sources.tables import read_shipments, read_terms

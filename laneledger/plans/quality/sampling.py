@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from laneledger.operators.batches import with_billed_weight
 from laneledger.operators.joins import broadcast_if_small
-from laneledger.operators.pricing import with_billed_weight
 from laneledger.operators.tariffs import at_tariff, lane_tariffs, with_tariff
 from laneledger.sources.tables import read_shipments, read_terms
 from laneledger.terms import PricingTerms

@@ -12,8 +12,8 @@ from laneledger.functions.numbers import rate_value, without_commas
 from laneledger.functions.routing import LANE, run_together_lane
 from laneledger.functions.tiers import rate_at
 from laneledger.functions.weights import in_weight_range
+from laneledger.operators.batches import billed_weight_in, heaviest_weights
 from laneledger.operators.lanes import LANE_TERMS, RATE_TEXT_COLUMNS, with_lane
-from laneledger.operators.pricing import billed_weight_in, heaviest_weights
 from laneledger.operators.reshaping import stack
 from laneledger.plans.billing.pricing import priced_shipments
 from laneledger.sources.tables import read_shipments, read_table

@@ -13,20 +13,12 @@ from laneledger.operators.volumes import (
     with_region,
     with_thresholds,
 )
+from laneledger.plans.billing.headings import FINANCE_HEADINGS
 from laneledger.plans.billing.pricing import TIER_REPORT_ORDER
 from laneledger.sinks.csv_files import write_report
 from laneledger.sources.tables import read_shipments, read_table, read_terms
-from laneledger.sources.workbook import TIERS_SHEET
 from laneledger.workspace import output_path
 
-# The headings under which finance knows the columns of the tier report.
-FINANCE_HEADINGS = {
-    "volume_region": "Region Group for Vol Tier",
-    "parcel_count": "Count TRID",
-    **TIERS_SHEET.headers,
-    "tier_label": "Set",
-}
-
 
 def select_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow the shipments to the columns that decide their price."""
@@ -70,7 +62,7 @@ def sort_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rename_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tier report under finance's headings."""
-    return _tiers(spark, data_dir).select(*FINANCE_HEADINGS).withColumnsRenamed(FINANCE_HEADINGS)
+    return _tiers(spark, data_dir).drop("tier").withColumnsRenamed(FINANCE_HEADINGS)
 
 
 def write_tier_report(

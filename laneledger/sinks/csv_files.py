@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from laneledger.filesystem import escape_glob
 from laneledger.sinks.tables import replacing
@@ -20,29 +20,38 @@ _DIALECT = {
 }
 
 
-def write_report(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
+def write_report(
+    rows: DataFrame, path: str, order: Sequence[str], headings: Mapping[str, str] | None = None
+) -> DataFrame:
     """Replace the CSV report at ``path`` with ``rows`` in ascending order, and read it back."""
-    replacing(rows.orderBy(*order), path).options(**_DIALECT).csv(path)
+    _writer(rows.orderBy(*order), path, headings).csv(path)
     return _read_back(rows, path)
 
 
 def write_folders(
     rows: DataFrame,
     path: str,
+    *,
     partition_by: Sequence[str],
     order: Sequence[Column | str],
     rows_per_file: int,
+    headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace the export at ``path`` with a folder of files per partition, and read it back.
 
     Every task sorts and writes its own rows, so a partition of any size needs no shuffle.
     ``order`` holds within each file.
     """
-    writer = replacing(rows.sortWithinPartitions(*partition_by, *order), path)
-    writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).partitionBy(*partition_by).csv(path)
+    writer = _writer(rows.sortWithinPartitions(*partition_by, *order), path, headings)
+    writer.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).csv(path)
     return _read_back(rows, path)
 
 
+def _writer(rows: DataFrame, path: str, headings: Mapping[str, str] | None) -> DataFrameWriter:
+    return replacing(rows.withColumnsRenamed(dict(headings or {})), path).options(**_DIALECT)
+
+
 def _read_back(written: DataFrame, path: str) -> DataFrame:
+    """Read the files by position, so that columns get their names back whatever their headings."""
     reader = written.sparkSession.read.schema(written.schema)
     return reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(escape_glob(path))

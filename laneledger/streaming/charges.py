@@ -10,14 +10,10 @@ from laneledger.functions.charges import amount, is_charged
 from laneledger.functions.numbers import AMOUNT_TOTAL, BASE_TOTAL, total
 from laneledger.functions.routing import LANE
 from laneledger.functions.weights import fully_rounded, weight_band
+from laneledger.operators.batches import heaviest_in
 from laneledger.operators.lanes import with_lane
-from laneledger.operators.pricing import (
-    heaviest_in,
-    load_status,
-    price_loads,
-    with_charges,
-    with_rate,
-)
+from laneledger.operators.loads import load_status, price_loads
+from laneledger.operators.pricing import with_charges, with_rate
 from laneledger.sinks.tables import read_stored
 from laneledger.sinks.versioned import Step, VersionedStore
 from laneledger.sources.tables import read_terms, stream_table

@@ -43,6 +43,8 @@ class BillingPolicy:
         return_factor: What a surcharged return costs, as a multiple of its base charge.
         export_regions: The regions that get an export folder of their own.
         rows_per_file: The most rows that one exported file may hold.
+        finance_headings: Head the exported columns as the extract and the workbook do, instead
+            of with their names in the tables.
         strict: Fail on parcels that cannot be priced, instead of giving them a reject reason.
     """
 
@@ -52,6 +54,7 @@ class BillingPolicy:
     return_factor: Decimal = Decimal("1.25")
     export_regions: tuple[str, ...] = EXPORT_REGIONS
     rows_per_file: int = 500_000
+    finance_headings: bool = False
     strict: bool = False
 
     def __post_init__(self) -> None:

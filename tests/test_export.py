@@ -8,7 +8,7 @@ import pytest
 from laneledger import BillingPolicy, jobs
 from laneledger.errors import OutputError, UnpricedParcelsError
 from laneledger.functions.tiers import RATE_COLUMNS, THRESHOLD_COLUMNS
-from laneledger.sources.layout import EXTRACT_COLUMNS
+from laneledger.sources.layout import EXTRACT_COLUMNS, EXTRACT_HEADERS
 from laneledger.specs import expand
 from tests.support import worked_example as example
 from tests.support.comparing import assert_matches_sql, rows_of
@@ -116,3 +116,12 @@ def test_a_folder_with_someone_else_s_files_is_not_replaced(spark, example_dir,
     with pytest.raises(OutputError, match="notes.txt"):
         jobs.export_billing(spark, example_dir, str(tmp_path))
     assert (tmp_path / "export" / "notes.txt").exists()
+
+
+def test_files_can_carry_the_headings_that_finance_knows(spark, example_dir, tmp_path):
+    policy = BillingPolicy(finance_headings=True)
+    totals = jobs.export_billing(spark, example_dir, str(tmp_path), policy=policy)
+    assert rows_of(totals.where("row_count > 0"), *TOTALS) == example.BUCKET_TOTALS
+    ((returned, *_),) = read_files(tmp_path / "export" / "bucket=Bali").values()
+    assert list(returned)[4:39] == EXTRACT_HEADERS
+    assert (returned["Set"], returned["weight_x_rate_rts"]) == ("Existing Rate", "75003.75000000")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from laneledger import BillingPolicy, earned_tiers, jobs, price_parcels
 from laneledger.errors import UnpricedParcelsError
 from laneledger.functions.charges import amount
-from laneledger.operators.pricing import price_lanes, with_billed_weight
+from laneledger.operators.batches import with_billed_weight
+from laneledger.operators.loads import price_lanes
 from laneledger.operators.tariffs import at_tariff, lane_tariffs, with_tariff
 from laneledger.plans.billing.controls import follow_row_counts
 from laneledger.plans.billing.pricing import compare_roundings

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from laneledger import jobs
 from laneledger.operators.joins import BROADCAST_LIMIT, broadcast_if_small, join_spreading_keys
 from laneledger.sources.tables import read_shipments, read_table
+from laneledger.workspace import materialize
 from tests.support.comparing import rows_of
 
 
@@ -82,3 +83,9 @@ def test_a_busy_key_is_spread_when_the_other_side_is_large(spark, no_broadcasts,
     assert rows_of(joined) == rows_of(rows.join(side, "key", how))
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < sum(per_task) / 4
+
+
+def test_a_side_that_is_small_only_while_compressed_is_not_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    side = materialize(spark.range(3_000_000).selectExpr("pmod(xxhash64(id), 200) AS id"))
+    assert "SortMergeJoin" in parcel_path(spark.range(9).join(broadcast_if_small(side), "id"))

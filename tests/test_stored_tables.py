@@ -13,7 +13,7 @@ from laneledger.sources.tables import read_shipments, read_table, read_terms
 from laneledger.specs import sql_spec
 from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.stopping import stopped_at
-from tests.support.tables import JANUARY, frame, read_rows
+from tests.support.tables import JANUARY, frame, read_rows, write_tables
 
 
 def data_files(folder):
