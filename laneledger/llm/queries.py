@@ -5,19 +5,75 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneledger.llm.corpus import read_benchmark, read_documents
+from laneledger.llm.corpus import is_held_out, read_benchmark, read_documents, read_labels
 from laneledger.llm.decontamination import find_leaks
+from laneledger.llm.jaccard_join import join_similar
+from laneledger.llm.language_id import identify_languages, train_language_model
+from laneledger.llm.line_dedup import find_repeated_lines
+from laneledger.llm.pieces import sample_segmentations
 from laneledger.llm.quality import judge_quality
 from laneledger.llm.secret_scan import RANDOM, find_secrets
 from laneledger.llm.sharding import record_size, write_shards
+from laneledger.llm.suffix_dedup import remove_repeats
+from laneledger.llm.toxicity import score_toxicity
+from laneledger.llm.vocabulary import Vocabulary
 from laneledger.workspace import output_path
 
+# Missing a toxic text costs more than losing a clean one, so the line is below one half.
+_TOXIC_FROM = 0.3
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it is kept."""
     return judge_quality(read_documents(spark, data_dir))
 
 
+def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Several distinct segmentations of each document, as SentencePiece ids."""
+    return sample_segmentations(read_documents(spark, data_dir), Vocabulary(model_path))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learnt from the labels that are not held out."""
+    labels = read_labels(spark, data_dir).where(~is_held_out())
+    return score_toxicity(read_documents(spark, data_dir), labels).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= _TOXIC_FROM).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its repeated lines, and where each of those was kept."""
+    cleaned = find_repeated_lines(read_documents(spark, data_dir))
+    return cleaned.withColumn("n_removed", F.size("removed").cast("long"))
+
+
+def similarity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and its number of links."""
+    return join_similar(read_documents(spark, data_dir))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from the documents that are not held out."""
+    docs = read_documents(spark, data_dir)
+    predictions = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
+    return predictions.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
 def shard_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 40
 ) -> DataFrame:
