@@ -85,7 +85,8 @@ class BlockMaxIndex:
                 found = self._score(queries, entries, lengths[active], blocks)
                 seats = blocks[:, None] * self._block_size + np.arange(self._block_size)
                 found[self._keys[seats] == keys[active, None]] = 0
-                seats, found = np.hstack((places[active], seats)), np.hstack((cosines[active], found))
+                seats = np.hstack((places[active], seats))
+                found = np.hstack((cosines[active], found))
                 best = np.lexsort((seats, -found))[:, :k]
                 places[active] = np.take_along_axis(seats, best, axis=1)
                 cosines[active] = np.take_along_axis(found, best, axis=1)

@@ -94,7 +94,8 @@ class ByteNetwork:
         at_peaks = np.flatnonzero(to_responses.any(axis=1))
         to_responses = to_responses[at_peaks]
         cells = grams[at_peaks, :, None].astype(np.int64) * _EMBEDDING + np.arange(_EMBEDDING)
-        to_embedding = np.bincount(cells.ravel(), (to_responses @ filters.T).ravel(), embedding.size)
+        to_inputs = to_responses @ filters.T
+        to_embedding = np.bincount(cells.ravel(), to_inputs.ravel(), embedding.size)
         return [
             to_embedding.reshape(embedding.shape),
             inputs[at_peaks].T @ to_responses * self._within_width,

@@ -25,6 +25,8 @@ from laneledger.llm.voronoi import JaccardSpace
 from laneledger.operators.graphs import connected_components
 from laneledger.operators.joins import broadcast_if_small, join_nulls_equal, join_spreading_keys
 
+_SIZES = "doc_id long, key long, n_shingles long"
+
 
 def join_similar(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
@@ -72,7 +74,7 @@ def _classified(docs: DataFrame, space: JaccardSpace) -> DataFrame:
     texts = docs.select(
         "doc_id", F.xxhash64("text").alias("key"), F.coalesce("text", F.lit("")).alias("text")
     )
-    rows = stored(texts.mapInArrow(partial(_sizes, space), "doc_id long, key long, n_shingles long"))
+    rows = stored(texts.mapInArrow(partial(_sizes, space), _SIZES))
     distinct = stored(
         rows.where("n_shingles > 0")
         .groupBy("key", "n_shingles")

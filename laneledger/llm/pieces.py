@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +75,7 @@ def _sample_batches(vocabulary: Vocabulary, k: int, sharpness: float, batches: B
         drawn = sample_without_replacement(lattice, batch["seed"].to_numpy(), k)
         counts = np.array([len(samples) for samples in drawn])
         rows = np.arange(len(batch)).repeat(counts)
-        paths, log_probs, log_inclusions = zip(*(one for some in drawn for one in some), strict=True)
+        paths, log_probs, log_inclusions = zip(*chain.from_iterable(drawn), strict=True)
         ids, offsets = np.concatenate(paths), offsets_of([len(path) for path in paths])
         yield pa.record_batch(
             {

@@ -116,7 +116,9 @@ def _parse(pieces: DataFrame, length: int, reach: int) -> DataFrame:
     n_snippets = 2 * n_windows // (reach + 1)
     produce = partial(_snippet_records, length, reach, key_mask(n_snippets))
     combine = partial(_collapse, _MOST_SNIPPETS if reach > 1 else np.inf)
-    ordered = pieces.select(*_DOCUMENT, "start", "bytes").sortWithinPartitions("tie", "doc", "start")
+    # Copies of a text have the same tie, so this order lets a task settle them at once.
+    place = ["tie", "doc", "start"]
+    ordered = pieces.select(*place, "bytes").sortWithinPartitions(*place)
     return stored(exchange(ordered, n_snippets, produce, combine, _snippet_rows, _SNIPPETS))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from laneledger.llm.arrays import binary_array, bytes_of, offsets_of, runs, slices
 from laneledger.llm.block_max import BlockMaxIndex, Neighbours, SparseRows
 from laneledger.llm.exchange import Batches
-from laneledger.llm.frames import stored
+from laneledger.llm.frames import let, over_windows, stored
 from laneledger.operators.joins import broadcast_if_small
 
 _STEM_LENGTHS = (4, 5, 6, 7)
@@ -50,8 +50,8 @@ class ToxicitySettings:
 
     most_examples: int = 20_000
     most_terms: int = 1024
-    least_evidence: float = 15.0
-    least_ratio: float = 6.0
+    least_evidence: float = 20.0
+    least_ratio: float = 4.0
     neighbours: int = 15
     shown: int = 3
 
@@ -83,8 +83,8 @@ def score_toxicity(
     for term, holders in vectors.select(F.explode("terms")).groupBy("col").count().collect():
         frequencies[term] = holders
     idf = np.log((1 + vectors.count()) / (1 + frequencies)) + 1
-    labelled = examples.mapInArrow(count_terms, _VECTORS).join(examples.drop("doc_id", "text"), "key")
-    labelled = pa.table(labelled.toArrow()).sort_by("key")
+    labelled = examples.mapInArrow(count_terms, _VECTORS)
+    labelled = labelled.join(examples.drop("doc_id", "text"), "key").toArrow().sort_by("key")
     trial = _Voters(labelled, idf * terms["found_without_aside"].to_numpy(), settings.neighbours)
     voters = _Voters(labelled, idf, settings.neighbours)
     aside = labelled.filter(labelled["aside"])
@@ -93,7 +93,11 @@ def score_toxicity(
 
 
 def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """Distinct labelled texts. A quarter is set ``aside`` to calibrate the votes on."""
+    """Labelled texts, of which a quarter is set ``aside`` to calibrate the votes on.
+
+    Near copies would make all the words of one toxic text look telling. Most of them agree on
+    their least or their greatest shingle hash, and only one text with each of those is taken.
+    """
     chosen = stored(
         labels.select("doc_id", "toxic")
         .dropna()
@@ -103,19 +107,24 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         .orderBy(F.xxhash64("doc_id"))
         .limit(most)
     )
-    return (
+    hashes = let(F.split("text", r"\s+"), lambda words: over_windows(words, 5, F.xxhash64))
+    examples = (
         texts.join(broadcast_if_small(chosen), "doc_id")
         .groupBy("key", "text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        .withColumn("aside", F.pmod("key", F.lit(4)) == 0)
     )
+    for extreme in (F.array_min, F.array_max):
+        alike = examples.groupBy(F.coalesce(extreme(hashes), "key"))
+        examples = alike.agg(F.min_by(F.struct("*"), "key").alias("one")).select("one.*")
+    return examples.withColumn("aside", F.pmod("key", F.lit(4)) == 0)
 
 
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """The terms, and whether each would have been found without the examples set aside."""
-    totals = {(toxic, aside): n for toxic, aside, n in examples.groupBy("toxic", "aside").count().collect()}
-    inside = [totals.get((toxic, False), 0) for toxic in (1, 0)]
-    in_all = [count + totals.get((toxic, True), 0) for toxic, count in zip((1, 0), inside, strict=True)]
+    kinds = (F.count_if(F.col("toxic") == label) for label in (1, 0))
+    totals = examples.groupBy("aside").agg(*kinds).collect()
+    in_all = [sum(row[kind] for row in totals) for kind in (1, 2)]
+    inside = [sum(row[kind] for row in totals if not row.aside) for kind in (1, 2)]
 
     def evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
         def fit(*counts: Column) -> Column:
@@ -163,7 +172,8 @@ class _Voters:
         terms = pc.list_flatten(texts["terms"]).to_numpy().astype(np.int64)
         weights = (1 + np.log(pc.list_flatten(texts["counts"]).to_numpy())) * self._idf[terms]
         rows, terms, weights = (column[weights > 0] for column in (rows, terms, weights))
-        return SparseRows(len(texts), rows, terms, weights / np.bincount(rows, weights**2)[rows] ** 0.5)
+        norms = np.sqrt(np.bincount(rows, weights**2))
+        return SparseRows(len(texts), rows, terms, weights / norms[rows])
 
 
 def _fit_calibration(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -182,7 +192,7 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _stems(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
-    """For each stem length: each word's row and its number among the distinct words; their stems."""
+    """For each stem length: every word's row, its number among the distinct, and their stems."""
     data, offsets = bytes_of(texts)
     words = pc.ascii_split_whitespace(binary_array(_SPACED[data], offsets).view(pa.large_string()))
     coded = words.values.dictionary_encode()
@@ -237,7 +247,8 @@ def _scores(voters: _Voters, calibration: np.ndarray, shown: int, batches: Batch
     for batch in batches:
         log_odds, nearest = voters.poll(pa.table(batch))
         is_found = nearest.cosines[:, :shown] > 0
-        examples, cosines = nearest.examples[:, :shown][is_found], nearest.cosines[:, :shown][is_found]
+        examples = nearest.examples[:, :shown][is_found]
+        cosines = nearest.cosines[:, :shown][is_found]
         evidence = pa.StructArray.from_arrays(
             [voters.ids[examples], cosines, voters.labels[examples]], ["doc_id", "cosine", "toxic"]
         )
