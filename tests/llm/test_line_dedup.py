@@ -8,7 +8,16 @@ import pytest
 
 from laneledger.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 from laneledger.llm.shingles import MinHashBands
-from tests.llm.support import bag, components, documents, edited, odd_rows, prose, shingles, words_of
+from tests.llm.support import (
+    bag,
+    components,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    shingles,
+    words_of,
+)
 
 
 def corpus():

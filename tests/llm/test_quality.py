@@ -59,7 +59,7 @@ def test_the_estimate_is_that_of_the_clean_points_alone(spark):
     covariance = np.array([[1.0, 0.6, 0.0], [0.6, 1.0, -0.3], [0.0, -0.3, 0.5]])
     clean = random.multivariate_normal([1, 2, 3], covariance, 4000)
     points = np.round(np.vstack([clean, random.normal(8, 0.5, (2000, 3))]) * 1024) / 1024
-    rows = spark.createDataFrame([(0, p) for p in points.tolist()], "group int, point array<double>")
+    rows = spark.createDataFrame([(0, point) for point in points.tolist()], ["group", "point"])
     fit = fit_mcd(rows, [0.05] * 3).first()
     assert fit.members == 6000
     assert fit.centre == pytest.approx([1, 2, 3], abs=0.06)

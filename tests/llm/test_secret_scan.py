@@ -11,8 +11,8 @@ from laneledger.llm.randomness import ALPHABETS, passing_for_random, with_random
 from laneledger.llm.secret_scan import find_secrets
 from tests.llm.support import bag, documents, odd_rows
 
-ASSIGNMENT = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-FORMS = [("assign", ASSIGNMENT, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
+ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+FORMS = [("assign", ASSIGN, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
 
 
 def known_spans(text):
@@ -66,7 +66,7 @@ def test_random_keys_are_added_and_long_words_are_not(spark):
 
 @pytest.mark.parametrize("encoding", ["hex", "base64"])
 def test_p_values_of_random_tokens_are_about_uniform(spark, encoding):
-    tokens = spark.createDataFrame([(drawn(encoding, 400, n),) for n in range(1000)], "token string")
+    tokens = spark.createDataFrame([(drawn(encoding, 400, n),) for n in range(1000)], ["token"])
     tested = with_randomness(tokens).collect()
     assert {row.encoding for row in tested} == {encoding}
     for level in (0.05, 0.5):

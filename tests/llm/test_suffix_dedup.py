@@ -32,7 +32,8 @@ def without_repeats(rows, length):
 def test_every_lane_is_sorted(lanes):
     symbols, expected = [], []
     for lane in lanes:
-        expected += [len(symbols) + at for at in sorted(range(len(lane) + 1), key=lambda i: lane[i:])]
+        suffixes = sorted((lane[at:], at) for at in range(len(lane) + 1))
+        expected += [len(symbols) + at for _, at in suffixes]
         symbols += [*lane, 0]
     assert suffix_arrays(np.array(symbols, np.uint16)).tolist() == expected
 
