@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame
 from laneledger import jobs
 from laneledger.errors import BillingError
 from laneledger.plans.billing.monthly_run import run_monthly_billing
+from laneledger.plans.intake.archive import archive_folder
 from laneledger.plans.intake.billing_folder import ingest_folder
 from laneledger.session import build_session
 from laneledger.streaming.billing_folder import ingest_new_files
 from laneledger.terms import STANDARD_POLICY, BillingPolicy
 
-_RAW_FILE_JOBS = (run_monthly_billing, ingest_folder, ingest_new_files)
+_RAW_FILE_JOBS = (run_monthly_billing, ingest_folder, archive_folder, ingest_new_files)
 
 _POLICY_SWITCHES = {
-    "strict": "fail if a parcel has no rate",
+    "strict": "fail if a parcel has no rate or a record cannot be read",
+    "few_files": "shuffle the export into as few files as its size allows",
     "round_heaviest": "round every weight",
     "finance_headings": "head exported columns as the extract and the workbook do",
 }

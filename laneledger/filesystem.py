@@ -1,12 +1,15 @@
-"""Folder listings and marker files on any file system that Spark can reach."""
+"""Folder listings and small file operations on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+from laneledger.errors import OutputError
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds ``path``, and the path in Hadoop's form."""
@@ -14,27 +17,75 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as Spark reports it: absolute, and with its file system's scheme."""
+def locate_unchecked(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Like ``locate``, but without checksum files, which cannot go with a name that has a colon."""
     file_system, hadoop_path = locate(spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
+    checked = "org.apache.hadoop.fs.ChecksumFileSystem"
+    if is_instance_of(spark.sparkContext._gateway, file_system, checked):
+        return file_system.getRawFileSystem(), hadoop_path
+    return file_system, hadoop_path
+
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.exists(hadoop_path)
 
-def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size in bytes of each file directly in ``folder``. An absent folder has none."""
-    files = (entry for entry in _entries(spark, folder) if entry.isFile())
-    return {file.getPath().getName(): file.getLen() for file in files}
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.isDirectory(hadoop_path)
 
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """Name the files and folders directly in ``folder``. An absent folder has none."""
-    return [entry.getPath().getName() for entry in _entries(spark, folder)]
+    return _listing(spark, folder)[0]
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Name the files directly in ``folder``, hidden ones included."""
+    return [name for name, entry in zip(*_listing(spark, folder)) if entry.isFile()]
+
+
+def walk_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The path within ``folder``, the size and the time of last change of every file below it."""
+    for name, entry in zip(*_listing(spark, folder)):
+        if entry.isFile():
+            yield name, entry.getLen(), entry.getModificationTime()
+        else:
+            for inner, size, changed in walk_files(spark, f"{folder}/{name}"):
+                yield f"{name}/{inner}", size, changed
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file and the folders above it. Fails if the file exists."""
+def paths_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The whole paths of all that matches a wildcard pattern within ``folder``."""
+    file_system, glob = locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return _paths(spark, file_system.globStatus(glob))
+
+
+def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file and the folders above it. Fails if the file exists."""
     file_system, hadoop_path = locate(spark, path)
-    file_system.create(hadoop_path, False).close()
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path on the same file system, and create the folders above it."""
+    file_system, new_path = locate(spark, target)
+    file_system.mkdirs(new_path.getParent())
+    if not file_system.rename(locate(spark, source)[1], new_path):
+        raise OutputError(f"{source} could not be moved to {target}")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file of any name."""
+    ends = (*locate_unchecked(spark, source), *locate_unchecked(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
 def escape_glob(path: str) -> str:
@@ -42,6 +93,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _entries(spark: SparkSession, folder: str) -> list[JavaObject]:
+def _listing(spark: SparkSession, folder: str) -> tuple[list[str], list[JavaObject]]:
     file_system, path = locate(spark, folder)
-    return list(file_system.listStatus(path)) if file_system.exists(path) else []
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return [whole.rpartition("/")[2] for whole in _paths(spark, entries)], entries
+
+
+def _paths(spark: SparkSession, entries: list[JavaObject] | None) -> list[str]:
+    """The entries' paths, fetched from the JVM in one call however many there are."""
+    if not entries:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+    return sequence.mkString("\0").split("\0")

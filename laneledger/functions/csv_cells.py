@@ -1,4 +1,4 @@
-"""Expressions that take CSV text apart into records and cells.
+"""Expressions that take CSV records apart into cells.
 
 Billing files are judged by how many cells a record has, which Spark's CSV reader does not
 tell. A quote is special only at the start of a cell; elsewhere it is an ordinary character.
@@ -13,23 +13,10 @@ from laneledger.functions.text import matches, null_if_missing
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"'
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_CELL = rf'(?:{_QUOTED}|(?!")[^,]*+)'
+_CELLS_WITH_COMMAS = rf"(?:{_CELL},)*+"
 
-_RECORD = rf'(?!\z)((?:[^"\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?|")*+)\n?'
-
-
-def split_records(file_text: Column) -> Column:
-    """A file's records. Bytes that are not UTF-8 stay as they are, in their own record."""
-    text, pattern = _without_byte_order_mark(file_text), F.lit(_RECORD)
-    bytewise = F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), pattern)
-    return F.when(F.is_valid_utf8(file_text), F.regexp_extract_all(text, pattern)).otherwise(
-        F.transform(bytewise, lambda record: F.encode(record, "ISO-8859-1").cast("string"))
-    )
-
-
-def first_record(file_text: Column) -> Column:
-    """A file's first record."""
-    return F.regexp_extract(_without_byte_order_mark(file_text), _RECORD, 1)
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def without_carriage_return(record: Column) -> Column:
@@ -48,7 +35,7 @@ def split_cells(record: Column) -> Column:
 
 def header_cells(record: Column) -> Column:
     """The column names in a file's first record."""
-    return split_cells(_without_byte_order_mark(record))
+    return split_cells(without_byte_order_mark(record))
 
 
 def value_cells(record: Column) -> Column:
@@ -63,12 +50,17 @@ def has_no_value(cells: Column) -> Column:
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text that begins a record stops in the middle of a quoted cell."""
-    whole_cells = rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+'
-    return text.contains('"') & matches(text, rf'{whole_cells}"{_INSIDE_QUOTES}')
+    return text.contains('"') & matches(text, rf'{_CELLS_WITH_COMMAS}"{_INSIDE_QUOTES}')
+
+
+def has_sound_quotes(record: Column) -> Column:
+    """Whether every quoted cell is closed, right before a comma or the end of the record."""
+    return ~record.contains('"') | matches(record, _CELLS_WITH_COMMAS + _CELL)
 
 
-def _without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+def without_byte_order_mark(text: Column) -> Column:
+    """A file's first record without the mark that may stand before it."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def _unquote(cell: Column) -> Column:

@@ -68,3 +68,8 @@ def parse_time(text: Column) -> Column:
     """A valid wall-clock time written like ``2025-05-07 10:08:14``; otherwise null."""
     well_formed = matches(text, r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")
     return F.when(well_formed, text.try_cast("timestamp_ntz"))
+
+
+def decoded_path(path: Column) -> Column:
+    """A path from a scan's metadata, which Spark percent-encodes except for plus signs."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laneledger.errors import ControlTotalError
 from laneledger.functions.charges import is_surcharged
 from laneledger.functions.numbers import AMOUNT_TOTAL, BASE_TOTAL, quotient, total
 from laneledger.functions.routing import bucket_names, bucket_of, run_together_lane
@@ -42,7 +43,10 @@ def write_export(
     Within a file, surcharged returns come first and ``input_order`` decides the rest.
     """
     order = [is_surcharged().desc(), *input_order]
-    return _write(export_rows(priced, policy), path, ["bucket"], order, policy)
+    rows = export_rows(priced, policy)
+    if policy.few_files:
+        rows = rows.hint("rebalance", "bucket")
+    return _write(rows, path, ["bucket"], order, policy)
 
 
 def control_totals(written: DataFrame, policy: BillingPolicy) -> DataFrame:
@@ -67,12 +71,23 @@ def control_totals(written: DataFrame, policy: BillingPolicy) -> DataFrame:
     )
 
 
+def require_complete_export(totals: DataFrame, priced_rows: int) -> None:
+    """Fail unless the buckets' row counts add up to the number of priced rows."""
+    exported_rows = totals.agg(F.sum("row_count")).first()[0]
+    if exported_rows != priced_rows:
+        raise ControlTotalError(f"{priced_rows} rows were priced, but {exported_rows} exported")
+
+
 def export_rows(priced: DataFrame, policy: BillingPolicy) -> DataFrame:
     """Lay priced rows out as finance receives them, each with its ``bucket``.
 
     The six rates appear as the sheet spells them. The region mapping and the tier report both
-    have a ``volume_region``; these are told apart by the suffixes ``_x`` and ``_y``.
+    have a ``volume_region``; these are told apart by the suffixes ``_x`` and ``_y``. Under
+    finance's headings the rounded weight takes the place of the extract's own.
     """
+    if policy.finance_headings:
+        swap = {"weight": "billed_weight", "billed_weight": "weight"}
+        priced = priced.select(*(swap.get(name, name) for name in priced.columns))
     names = {"volume_region": "volume_region_x", "tier_region": "volume_region_y"}
     return (
         priced.drop("has_lane", *RATE_COLUMNS)
@@ -92,10 +107,15 @@ def assign_chunks(
     """Give every exported row its exact position and numbered file within its bucket."""
     priced = priced_shipments(spark, data_dir, policy)
     chunks = number_chunks(export_rows(priced, policy), policy, carry=["row_id"])
-    file_name = F.format_string("%s/%s_%d.csv", "bucket", "bucket", "chunk_no").alias("file_name")
+    file_name = chunk_file_name()
     return chunks.select("bucket", "row_position", "row_id", "surcharged", "chunk_no", file_name)
 
 
+def chunk_file_name() -> Column:
+    """The ``file_name`` by which finance knows a chunk, as in ``Bali/Bali_1.csv``."""
+    return F.format_string("%s/%s_%d.csv", "bucket", "bucket", "chunk_no").alias("file_name")
+
+
 def export_in_chunks(
     spark: SparkSession,
     data_dir: str,
@@ -106,12 +126,14 @@ def export_in_chunks(
     """Write each bucket as numbered files that are full but for the last, and list the files.
 
     Unlike ``export_billing`` this sorts all rows, and so always puts a row in the same file.
+    Each is listed with its ``file_name``, and the ``folder`` of ``output_dir`` that holds only it.
     """
     rows = export_rows(priced_shipments(spark, data_dir, policy), policy)
     chunks = number_chunks(rows, policy, carry=rows.drop("bucket").columns)
     chunk, path = ["bucket", "chunk_no"], output_path(spark, output_dir, "chunked_export")
     written = _write(chunks.repartition(*chunk), path, chunk, ["row_position"], policy)
-    return written.groupBy(*chunk).agg(
+    folder = F.format_string("chunked_export/bucket=%s/chunk_no=%d", *chunk).alias("folder")
+    return written.groupBy(*chunk, chunk_file_name(), folder).agg(
         F.count("*").alias("row_count"),
         F.count_if("surcharged").alias("surcharged_rows"),
         F.min("row_position").alias("first_position"),
@@ -123,9 +145,11 @@ def number_chunks(rows: DataFrame, policy: BillingPolicy, carry: Sequence[str])
 
     Args:
         carry: The columns to keep. ``row_id``, which gives the input order, must be among them.
+            If ``rate_used`` is, it orders the rows of one parcel.
     """
     routed = rows.select("bucket", is_surcharged().alias("surcharged"), *carry)
-    numbered = number_rows(routed, ["bucket"], [F.desc("surcharged"), "row_id"], "row_position")
+    order = [F.desc("surcharged"), *(name for name in ("row_id", "rate_used") if name in carry)]
+    numbered = number_rows(routed, ["bucket"], order, "row_position")
     full_chunks_before = quotient(F.col("row_position") - 1, policy.rows_per_file)
     return numbered.withColumn("chunk_no", full_chunks_before + 1)
 

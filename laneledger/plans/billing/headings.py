@@ -14,6 +14,9 @@ FINANCE_HEADINGS = {
     **dict(zip(EXTRACT_COLUMNS, EXTRACT_HEADERS)),
     **{name: RATES_SHEET.headers[name] for name in LANE_TERMS},
     **TIERS_SHEET.headers,
+    # Finance checks that this heading times the rate is the charge, so it is the rounded weight.
+    "billed_weight": "Billing Weight",
+    "weight": "unrounded_weight",
     "volume_region": "Region Group for Vol Tier",
     "volume_region_x": "Region Group for Vol Tier_x",
     "volume_region_y": "Region Group for Vol Tier_y",

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from laneledger.errors import ControlTotalError
 from laneledger.functions.charges import is_rejected
 from laneledger.operators.batches import with_billed_weight
 from laneledger.operators.joins import broadcast_if_small
 from laneledger.operators.pricing import apply_terms, require_all_priced
 from laneledger.operators.profiling import profile
-from laneledger.plans.billing.export import control_totals, write_export
+from laneledger.plans.billing.export import control_totals, require_complete_export, write_export
 from laneledger.plans.billing.pricing import publish_tier_report
-from laneledger.plans.intake.billing_folder import ingest_folder
+from laneledger.plans.intake.billing_folder import ingest_folder, require_empty_quarantine
 from laneledger.sinks.csv_files import write_report
 from laneledger.sinks.tables import write_table
 from laneledger.sources.workbook import read_workbook, terms_from
@@ -34,13 +33,15 @@ def run_monthly_billing(
     The results are written under ``output_dir`` in this order: ``extract``,
     ``quarantined_records``, ``input_profile``, ``tier_report``, ``unpriced_parcels``, ``export``
     and ``control_totals``. Each replaces its earlier self, so a stopped run is simply run again.
+    Cells under headers that the extract does not have are exported as JSON, in ``other_columns``.
 
     Args:
         input_dir: The folder of billing CSV files.
         workbook: The lookup workbook, in either form that ``read_workbook`` takes.
 
     Raises:
-        InputError: There is no CSV file, or a sheet is not laid out as expected.
+        InputError: There is no CSV file, or a sheet is not laid out as expected, or the policy
+            is strict and a record is in quarantine. Nothing is exported.
         UnpricedParcelsError: The policy is strict and a parcel has no rate. Nothing is exported.
         ControlTotalError: The exported files do not hold every priced row exactly once.
     """
@@ -54,21 +55,17 @@ def run_monthly_billing(
     unpriced = write_table(rejected, f"{output_dir}/unpriced_parcels")
     if policy.strict:
         require_all_priced(unpriced)
+        require_empty_quarantine(spark, output_dir)
 
+    tally, others = Observation(), F.nullif(F.to_json("other_columns"), F.lit("{}"))
+    priced = priced.withColumn("other_columns", others).observe(tally, F.count("*").alias("rows"))
     written = write_export(priced, f"{output_dir}/export", _INPUT_ORDER, policy)
     counted = control_totals(written, policy)
     totals = write_report(counted, f"{output_dir}/control_totals", order=["bucket"])
-    require_complete_export(totals, priced.count())
+    require_complete_export(totals, tally.get["rows"])
     return totals.drop("file_count", "largest_file_rows")
 
 
-def require_complete_export(totals: DataFrame, priced_rows: int) -> None:
-    """Fail unless the buckets' row counts add up to the number of priced rows."""
-    exported_rows = totals.agg(F.sum("row_count")).first()[0]
-    if exported_rows != priced_rows:
-        raise ControlTotalError(f"{priced_rows} rows were priced, but {exported_rows} exported")
-
-
 def _report_inputs(parcels: DataFrame, terms: PricingTerms, path: str) -> None:
     inputs = {
         "extract": parcels,

@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.sinks.tables import write_table
+from laneledger.errors import InputError
+from laneledger.sinks.tables import read_stored, write_table
 from laneledger.sources.csv_lines import read_csv_folder
-from laneledger.sources.extract import (
-    accepted_records,
-    align_records,
-    faulty_records,
-    spread_other_columns,
-)
+from laneledger.sources.extract import accepted_records, align_records, faulty_records
 
 
 def ingest_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -19,12 +15,19 @@ def ingest_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
 
     The text is parsed once, into ``extract``, which is divided by ``verdict``. The records
     that are not accepted, being overlong or unreadable, are listed in ``quarantined_records``.
+    Cells under headers that the extract does not have are kept in the map ``other_columns``.
 
     Raises:
         InputError: The folder has no CSV file.
     """
-    lines = read_csv_folder(spark, input_dir)
-    aligned = spread_other_columns(align_records(lines), lines)
+    aligned = align_records(read_csv_folder(spark, input_dir))
     stored = write_table(aligned, f"{output_dir}/extract", partition_by=["verdict"])
     write_table(faulty_records(stored), f"{output_dir}/quarantined_records")
     return accepted_records(stored)
+
+
+def require_empty_quarantine(spark: SparkSession, output_dir: str) -> None:
+    """Fail if ``ingest_folder`` had to set a record aside."""
+    path = f"{output_dir}/quarantined_records"
+    if count := read_stored(spark, path, "verdict string").count():
+        raise InputError(f"{count} records cannot be read. They are listed in {path}")

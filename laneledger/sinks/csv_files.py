@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -16,16 +17,18 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+_TIME = "timestamp_ntz"
+
 
 def write_report(
     rows: DataFrame, path: str, order: Sequence[str], headings: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Replace the CSV report at ``path`` with ``rows`` in ascending order, and read it back."""
-    _writer(rows.orderBy(*order), path, headings).csv(path)
-    return _read_back(rows, path)
+    csv_writer(rows.orderBy(*order), path, headings).csv(path)
+    return read_back(rows, path)
 
 
 def write_folders(
@@ -42,16 +45,26 @@ def write_folders(
     Every task sorts and writes its own rows, so a partition of any size needs no shuffle.
     ``order`` holds within each file.
     """
-    writer = _writer(rows.sortWithinPartitions(*partition_by, *order), path, headings)
+    writer = csv_writer(rows.sortWithinPartitions(*partition_by, *order), path, headings)
     writer.option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_by).csv(path)
-    return _read_back(rows, path)
+    return read_back(rows, path)
 
 
-def _writer(rows: DataFrame, path: str, headings: Mapping[str, str] | None) -> DataFrameWriter:
-    return replacing(rows.withColumnsRenamed(dict(headings or {})), path).options(**_DIALECT)
+def csv_writer(
+    rows: DataFrame,
+    path: str,
+    headings: Mapping[str, str] | None,
+    renamed: re.Pattern | None = None,
+) -> DataFrameWriter:
+    """A writer of this dialect that is ``replacing`` the earlier files at ``path``."""
+    # A cast shows fractions of a second only where there are any, which no format can do.
+    times = {name: rows[name].cast("string") for name, kind in rows.dtypes if kind == _TIME}
+    headed = rows.withColumns(times).withColumnsRenamed(dict(headings or {}))
+    return replacing(headed, path, renamed).options(**_DIALECT)
 
 
-def _read_back(written: DataFrame, path: str) -> DataFrame:
+def read_back(written: DataFrame, path: str, pattern: str = "") -> DataFrame:
     """Read the files by position, so that columns get their names back whatever their headings."""
     reader = written.sparkSession.read.schema(written.schema)
-    return reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(escape_glob(path))
+    reader = reader.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(escape_glob(path) + pattern)

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from laneledger.errors import OutputError
-from laneledger.filesystem import entry_names, escape_glob
+from laneledger.filesystem import entry_names, escape_glob, is_directory
 
-# How the names of Spark's data files, partition folders and own bookkeeping begin.
-_SPARK_OUTPUT = re.compile(r"part-|\w+=|[_.]")
+# The names of Spark's data files, of its own bookkeeping, and of partition folders.
+_DATA_FILE = re.compile(r"part-\d+-[0-9a-f-]{36}[-.]c\d+(\.\w+)+")
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|\.spark-staging-[0-9a-f-]{36}")
+_PARTITION = re.compile(r"\w+=.*")
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -23,20 +25,50 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_months(rows: DataFrame, path: str) -> DataFrame:
     """Replace those months of a table that ``rows`` has, and return the whole stored table."""
+    return write_partitions(rows, path, "billing_month")
+
+
+def write_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Replace those partitions of a table that ``rows`` has, and return the whole stored table.
+
+    Raises:
+        OutputError: The table is not divided, so Spark would no longer see its earlier rows.
+    """
+    if is_undivided(rows.sparkSession, path):
+        raise OutputError(f"{path} is not divided by {column}, so no part of it can be replaced")
     writer = replacing(rows, path).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("billing_month").parquet(path)
+    writer.partitionBy(column).parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def is_undivided(spark: SparkSession, path: str) -> bool:
+    """Whether a table has data outside of partition folders."""
+    visible = (name for name in entry_names(spark, path) if not name.startswith((".", "_")))
+    return not all(map(_PARTITION.fullmatch, visible))
+
+
+def replacing(rows: DataFrame, path: str, renamed: re.Pattern | None = None) -> DataFrameWriter:
     """A writer whose output takes the place of an earlier run's, whatever the session's defaults.
 
+    Args:
+        renamed: Matches the paths within ``path`` to which the job moves what Spark has written.
+            Those of folders end with a slash.
+
     Raises:
-        OutputError: ``path`` holds something that Spark did not write, and which would be lost.
+        OutputError: ``path`` holds something that no job wrote, and which would be lost.
     """
-    for name in entry_names(rows.sparkSession, path):
-        if not _SPARK_OUTPUT.match(name):
-            raise OutputError(f"{path} is not replaced, because it holds {name}")
+    folders = [""]
+    for folder in folders:
+        for name in entry_names(rows.sparkSession, f"{path}/{folder}"):
+            if _DATA_FILE.fullmatch(name) or _BOOKKEEPING.fullmatch(name):
+                continue
+            is_folder = is_directory(rows.sparkSession, f"{path}/{folder}{name}")
+            entry = folder + name + "/" * is_folder
+            is_partition = is_folder and _PARTITION.fullmatch(name)
+            if not (is_partition or (renamed and renamed.fullmatch(entry))):
+                raise OutputError(f"{path} is not replaced, because it holds {entry}")
+            if is_folder:
+                folders.append(entry)
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

@@ -8,6 +8,7 @@ versions are never changed or removed. A store has one writer at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from laneledger.filesystem import entry_names, touch
+from laneledger.filesystem import entry_names, paths_matching, touch
 from laneledger.sinks.tables import read_stored, replacing
 
 
@@ -56,16 +57,32 @@ class VersionedStore:
 
     def latest_months(self, table: str, schema: StructType | str) -> DataFrame:
         """Read a table divided by ``billing_month``, each month as it was last written."""
-        last_written = {
-            folder.removeprefix("billing_month="): version
-            for version in range(self.next_version())
-            for folder in entry_names(self.spark, f"{self.folder}/{table}/version={version}")
-            if folder.startswith("billing_month=")
-        }
-        current = [f"{month} {version}" for month, version in last_written.items()]
+        current = [f"{month} {version}" for month, version in dict(self._months(table)).items()]
         is_current = F.concat_ws(" ", "billing_month", "version").isin(current)
         return self.log(table, schema).where(is_current).drop("version")
 
+    def superseded_snapshots(self, table: str) -> list[str]:
+        """The folders that ``snapshot`` will never read again, and which may be expired."""
+        current = self.next_version() - 1
+        names = entry_names(self.spark, f"{self.folder}/{table}")
+        versions = sorted(int(name.removeprefix("version=")) for name in names)
+        return [f"{self.folder}/{table}/version={old}" for old in versions if old < current]
+
+    def superseded_months(self, table: str) -> list[str]:
+        """The folders that ``latest_months`` will never read again, and which may be expired."""
+        written = self._months(table)
+        return [
+            f"{self.folder}/{table}/version={version}/billing_month={month}"
+            for month, version in sorted(set(written) - dict(written).items())
+        ]
+
+    def _months(self, table: str) -> list[tuple[str, int]]:
+        """Each committed writing of a month, as the month and the version, oldest first."""
+        paths = paths_matching(self.spark, f"{self.folder}/{table}", "version=*/billing_month=*")
+        found = (re.search(r"(\d+)/billing_month=([^/]*)\Z", path) for path in paths)
+        uncommitted = self.next_version()
+        return sorted((match[2], int(match[1])) for match in found if int(match[1]) < uncommitted)
+
     def _no_rows(self, schema: StructType | str) -> DataFrame:
         # The limit lets the optimizer see that there are no rows, and drop the branch.
         return self.spark.createDataFrame([], schema).limit(0)

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.errors import InputError
-from laneledger.filesystem import escape_glob, file_sizes
-from laneledger.functions.csv_cells import first_record, split_records, without_carriage_return
+from laneledger.filesystem import copy, escape_glob, file_names, locate
+from laneledger.functions.text import decoded_path
 from laneledger.operators.joins import broadcast_if_small
-from laneledger.operators.reshaping import stack
-from laneledger.sources.large_csv import records_from_splits
-from laneledger.workspace import materialize
-
-# A file of up to this many bytes is read by one task. A larger one is split among many.
-WHOLE_FILE_BYTES = 64 * 2**20
+from laneledger.sources.csv_records import records_from_splits
+from laneledger.workspace import materialize, scratch_folder
 
 _SUFFIX = ".csv"
 
+# The paths that Spark's readers pass over as hidden or unfinished, or cannot open.
+_OUT_OF_REACH = re.compile(r"(?:^|/)[._]|:|\._COPYING_\Z")
+
 
 @dataclass(frozen=True)
 class CsvLines:
@@ -50,54 +50,49 @@ def lines_from_table(billing_lines: DataFrame) -> CsvLines:
     return CsvLines(headers, records)
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> CsvLines:
-    """Read every CSV file directly in ``folder``, hidden ones apart, and fail if there is none."""
-    sizes = file_sizes(spark, folder)
-    names = [name for name in sizes if name.endswith(_SUFFIX) and not name.startswith(".")]
-    if not names:
-        raise InputError(f"There is no CSV file in {folder}")
-    if skipped := [name for name in names if name.startswith("_")]:
-        raise InputError(f"Spark reads no file whose name starts with '_'. Rename {skipped}")
-    return read_csv_files(spark, {f"{folder}/{name}": sizes[name] for name in names})
-
+def csv_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Name the CSV files directly in ``folder``."""
+    return sorted(name for name in file_names(spark, folder) if name.endswith(_SUFFIX))
 
-def read_csv_files(spark: SparkSession, sizes: Mapping[str, int]) -> CsvLines:
-    """Read UTF-8 files whose names differ and whose lines end in LF or CRLF.
-
-    Args:
-        sizes: The size in bytes of each file, by its path.
-    """
-    parts = []
-    if small := [path for path, size in sizes.items() if size <= WHOLE_FILE_BYTES]:
-        parts.append(_read_whole(spark, small))
-    if large := [path for path, size in sizes.items() if size > WHOLE_FILE_BYTES]:
-        parts.append(_read_in_splits(spark, large))
-    bare = without_carriage_return(F.col("line_text"))
-    return CsvLines(
-        headers=materialize(stack(part.headers for part in parts).withColumn("line_text", bare)),
-        records=stack(part.records for part in parts).withColumn("line_text", bare),
-    )
 
+def read_csv_folder(spark: SparkSession, folder: str) -> CsvLines:
+    """Read every CSV file directly in ``folder``, and fail if there is none."""
+    if not (names := csv_file_names(spark, folder)):
+        raise InputError(f"There is no CSV file in {folder}")
+    return read_csv_files(spark, folder, names)
 
-def _read_whole(spark: SparkSession, paths: Sequence[str]) -> CsvLines:
-    files, text = _scan(spark, paths, wholetext=True), F.col("text")
-    headers = files.select("file_name", F.lit(0).alias("at"), first_record(text).alias("line_text"))
-    records = files.select("file_name", F.posexplode(split_records(text)).alias("at", "line_text"))
-    columns = ["file_name", (F.col("at") + 1).cast("bigint").alias("line_no"), "line_text"]
-    return CsvLines(headers.select(*columns), records.where(F.col("at") > 0).select(*columns))
 
+def read_csv_files(spark: SparkSession, folder: str, names: Sequence[str]) -> CsvLines:
+    """Read some files of a folder, and set their headers apart."""
+    records, is_header = read_records(spark, folder, names), F.col("line_no") == 1
+    return CsvLines(materialize(records.where(is_header)), records.where(~is_header))
 
-def _read_in_splits(spark: SparkSession, paths: Sequence[str]) -> CsvLines:
-    records = records_from_splits(_scan(spark, paths, wholetext=False))
-    is_header = F.col("line_no") == 1
-    return CsvLines(records.where(is_header), records.where(~is_header))
 
+def read_records(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """Read UTF-8 files whose lines end in LF or CRLF, by their paths within ``folder``.
 
-def _scan(spark: SparkSession, paths: Sequence[str], wholetext: bool) -> DataFrame:
-    # Spark percent-encodes the name, but leaves a plus sign as it is.
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return spark.read.text(list(map(escape_glob, paths)), wholetext, lineSep="\n").select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("text"),
+    A file that Spark cannot reach by its own name is read from a copy in the scratch space.
+    """
+    hidden = [name for name in names if _OUT_OF_REACH.search(name)]
+    aliases = scratch_folder(spark)
+    paths = [f"{folder}/{name}" for name in names if not _OUT_OF_REACH.search(name)]
+    for number, name in enumerate(hidden):
+        paths.append(f"{aliases}/{number}")
+        copy(spark, f"{folder}/{name}", paths[-1])
+
+    path = decoded_path(F.col("path"))
+    file_system, root = locate(spark, folder)
+    prefix = file_system.makeQualified(root).toUri().getPath().rstrip("/")
+    own_name = F.substr(F.regexp_replace(path, "^[^:]+:(//[^/]*)?", ""), F.lit(len(prefix) + 2))
+    number = F.regexp_extract(path, rf"{aliases.rpartition('/')[2]}/(\d+)\z", 1).try_cast("int")
+    true_name = F.coalesce(F.get(F.lit(hidden).cast("array<string>"), number), own_name)
+    lines = spark.read.text(list(map(escape_glob, paths)), lineSep="\n", recursiveFileLookup=True)
+    return records_from_splits(
+        lines.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("value").alias("text"),
+        ),
+        true_name,
     )

@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.csv_cells import (
-    ends_inside_quotes,
-    has_no_value,
-    header_cells,
-    value_cells,
-)
+from laneledger.functions.csv_cells import has_no_value, has_sound_quotes, header_cells, value_cells
 from laneledger.functions.numbers import WEIGHT, weight_value
 from laneledger.operators.joins import broadcast_if_small
 from laneledger.operators.reshaping import computed_once
 from laneledger.sources.csv_lines import CsvLines
-from laneledger.sources.layout import EXTRACT_COLUMNS, EXTRACT_HEADERS, pass_through_names
+from laneledger.sources.layout import EXTRACT_COLUMNS, EXTRACT_HEADERS
 
 # Only this many of a file's leading columns are kept.
 KEPT_COLUMNS = 36
@@ -78,7 +73,7 @@ def align_records(lines: CsvLines) -> DataFrame:
         keeps its ``line_text``.
     """
     text, cells = F.col("line_text"), F.col("cells")
-    is_unreadable = ends_inside_quotes(text) | ~F.is_valid_utf8(text)
+    is_unreadable = ~has_sound_quotes(text) | ~F.is_valid_utf8(text)
     values = {
         name: F.get(cells, F.col("positions")[index]) for index, name in enumerate(EXTRACT_COLUMNS)
     }
@@ -111,14 +106,3 @@ def faulty_records(aligned: DataFrame) -> DataFrame:
     """The rows of ``align_records`` that belong in quarantine, as they were written."""
     faulty = aligned.where(F.col("verdict") != ACCEPTED)
     return faulty.select("file_name", "line_no", "verdict", "line_text")
-
-
-def spread_other_columns(aligned: DataFrame, lines: CsvLines) -> DataFrame:
-    """Replace the ``other_columns`` map by a column ``extra_<header>`` for each such header."""
-    other_headers = file_layouts(lines.headers).select(F.explode(F.map_keys("other_positions")))
-    headers = sorted(header for (header,) in other_headers.distinct().collect())
-    extras = {
-        name: F.try_element_at("other_columns", F.lit(header))
-        for name, header in zip(pass_through_names(headers, "extra"), headers)
-    }
-    return aligned.withColumns(extras).drop("other_columns")

@@ -63,6 +63,7 @@ TABLE_SCHEMAS = {
     "lane_rates": _LANE_RATES,
     "lane_rate_edits": f"{_EDIT}, {_LANE_RATES}",
     "billing_lines": "file_name string, line_no bigint, line_text string",
+    "billing_file_arrivals": "file_name string, received_at timestamp_ntz",
     "lookup_sheets": "sheet_name string, row_no bigint, cells array<string>",
     "query_results": "result_id bigint, query_id bigint, retrieved_at timestamp_ntz, body string",
 }

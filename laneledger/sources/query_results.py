@@ -10,7 +10,10 @@ from laneledger.operators.reshaping import computed_once
 
 # An answer lists its records at query_result.data.rows. Their fields keep their JSON types.
 _RECORD = "struct<tracking_id: variant, status: variant, weight: variant, dest: variant>"
-_ANSWER = f"query_result: struct<data: struct<rows: array<{_RECORD}>>>"
+_SEALED = "array<struct<query_result: struct<data: struct<rows: array<{}>>>, seal: bigint>>"
+
+_IN_STRING = r'(?:[^"\\]++|\\.)*+'
+_FIELD_NAME_OR_TEXT = rf'"(?:({_IN_STRING})"(?=\s*+:)|{_IN_STRING}")'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ANSWER_COLUMNS = ["result_id", "query_id", "retrieved_at"]
@@ -44,19 +47,44 @@ def _parsed(answers: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("body")
     sealed = F.concat(F.lit("["), "body", F.format_string(',{"seal": %d}]', seal))
-    shape = f"array<struct<{_ANSWER}, seal: bigint>>"
+    shape = _SEALED.format(_RECORD)
     # The first parser gives up on a repeated field name, the second on a record that is no object.
+    lenient = F.from_json(sealed, shape, _STRICT_JSON)
     parts = F.coalesce(
-        F.try_parse_json(sealed).try_cast(shape), F.from_json(sealed, shape, _STRICT_JSON)
+        F.try_parse_json(sealed).try_cast(shape),
+        F.when(_rows(F.get(lenient, 0)).isNotNull(), lenient),
+        _record_by_record(sealed),
     )
-    records = F.get("parts", 0)["query_result"]["data"]["rows"]
     return (
         answers.withColumn("parts", computed_once(parts))
         .withColumn("is_json", F.get("parts", 1)["seal"] == seal)
-        .withColumn("records", F.when(F.col("is_json"), records))
+        .withColumn("records", F.when(F.col("is_json"), _rows(F.get("parts", 0))))
     )
 
 
+def _record_by_record(sealed: Column) -> Column:
+    """The slow way, which copes with any JSON: cut out each record's text, and parse that alone.
+
+    A record that is a string comes out unquoted, and could pass for an object. A copy of the body
+    in which all strings but field names are emptied shows which records really are objects.
+    """
+
+    def parse(text: Column, emptied: Column) -> Column:
+        return F.when(emptied.startswith("{"), F.from_json(text, _RECORD))
+
+    def with_records(part: Column, emptied: Column) -> Column:
+        records = F.zip_with(_rows(part), _rows(emptied), parse)
+        return part.withField("query_result.data.rows", records)
+
+    copies = sealed, F.regexp_replace(sealed, _FIELD_NAME_OR_TEXT, '"$1"')
+    as_texts = (F.from_json(copy, _SEALED.format("string"), _STRICT_JSON) for copy in copies)
+    return F.zip_with(*as_texts, with_records)
+
+
+def _rows(answer: Column) -> Column:
+    return answer["query_result"]["data"]["rows"]
+
+
 def _text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 

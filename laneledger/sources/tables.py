@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laneledger.errors import InputError
-from laneledger.filesystem import escape_glob
+from laneledger.filesystem import escape_glob, exists
+from laneledger.operators.reshaping import local_table
 from laneledger.sources.csv_lines import CsvLines, lines_from_table
 from laneledger.sources.layout import TABLE_SCHEMAS
 from laneledger.terms import STANDARD_POLICY, BillingPolicy, PricingTerms
@@ -24,6 +26,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(escape_glob(table_path(data_dir, name)))
 
 
+def read_table_if_any(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that may not have been written yet, and then has no rows."""
+    if exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return local_table(spark, [], TABLE_SCHEMAS[name])
+
+
+def first_arrivals(arrival_log: DataFrame) -> DataFrame:
+    """Each ``file_name`` in a log of arrivals, with the earliest time that it was received at."""
+    return arrival_log.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+
+
 def read_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the finance extract."""
     return read_table(spark, data_dir, "shipments")

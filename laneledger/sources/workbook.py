@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from laneledger.errors import InputError
 from laneledger.filesystem import escape_glob
-from laneledger.functions.csv_cells import split_cells
+from laneledger.functions.csv_cells import split_cells, without_byte_order_mark
 from laneledger.functions.numbers import parse_integer
 from laneledger.functions.routing import run_together_lane
 from laneledger.functions.text import null_if_missing
@@ -81,8 +81,9 @@ def read_workbook(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(TABLE_SCHEMAS["lookup_sheets"]).parquet(escape_glob(path))
     lines = read_csv_folder(spark, path)
+    headers = lines.headers.withColumn("line_text", without_byte_order_mark(F.col("line_text")))
     return materialize(
-        lines.headers.unionByName(lines.records).select(
+        headers.unionByName(lines.records).select(
             F.regexp_replace("file_name", r"\.csv\z", "").alias("sheet_name"),
             F.col("line_no").alias("row_no"),
             split_cells(F.col("line_text")).alias("cells"),

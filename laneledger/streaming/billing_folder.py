@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+from threading import Thread
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from laneledger.filesystem import escape_glob, qualified
+from laneledger.filesystem import escape_glob, exists
 from laneledger.functions.numbers import WEIGHT_TOTAL, total
+from laneledger.operators.reshaping import local_table
+from laneledger.sinks.tables import read_stored
 from laneledger.sinks.versioned import Step, VersionedStore
-from laneledger.sources.csv_lines import read_csv_files
+from laneledger.sources.csv_lines import csv_file_names, read_csv_files
 from laneledger.sources.extract import (
     ALIGNED_SCHEMA,
     accepted_records,
@@ -20,7 +25,8 @@ from laneledger.sources.tables import NEVER_TOO_OLD
 from laneledger.streaming.runner import finish, start_steps
 
 _FILES_PER_BATCH = 1_000
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ANNOUNCEMENT = "file_name string"
+_SECONDS_BETWEEN_LISTINGS = 5
 
 
 def ingest_new_files(
@@ -42,18 +48,27 @@ def start_folder_ingest(
 ) -> StreamingQuery:
     """Watch ``input_dir`` for whole CSV files, and store their rows and their faulty records.
 
-    A CSV stream has one layout for all files. So the stream carries only the names of new
-    files, and each batch of them is read by its own headers.
+    A CSV stream has one layout for all files, and passes over those with some kinds of names. So
+    the stream carries only the names of new files, and each batch of them is read by its own
+    headers. With an ``interval``, the folder is listed again every few seconds.
     """
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, **NEVER_TOO_OLD)
-        .load(f"{escape_glob(input_dir)}/*.csv")
-    )
-    is_directly_inside = F.regexp_replace("path", "/[^/]*$", "") == qualified(spark, input_dir)
-    files = arrivals.where(is_directly_inside).select("path", "length")
-    return start_steps(files, folder, _append_files, interval=interval)
+    announcements = f"{folder}/announced_files"
+    announce = partial(_announce_new_files, spark, input_dir, announcements, files_per_batch)
+    announce()
+    reader = spark.readStream.schema(_ANNOUNCEMENT).options(maxFilesPerTrigger=1, **NEVER_TOO_OLD)
+    names = reader.parquet(escape_glob(announcements))
+    query = start_steps(names, folder, partial(_append_files, input_dir), interval=interval)
+
+    def keep_announcing() -> None:
+        try:
+            while not query.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
+                announce()
+        finally:
+            query.stop()
+
+    if interval:
+        Thread(target=keep_announcing, daemon=True).start()
+    return query
 
 
 def ingested_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,9 +87,17 @@ def totals_by_file(rows: DataFrame) -> DataFrame:
     )
 
 
-def _append_files(arrivals: DataFrame, step: Step) -> None:
-    # By path, as Spark lists a batch's files again for each name with a wildcard character.
-    if sizes := dict(arrivals.collect()):
-        aligned = align_records(read_csv_files(step.store.spark, sizes))
+def _announce_new_files(spark: SparkSession, input_dir: str, path: str, per_file: int) -> None:
+    names = local_table(spark, zip(csv_file_names(spark, input_dir)), _ANNOUNCEMENT)
+    if exists(spark, path):
+        names = names.join(read_stored(spark, path, _ANNOUNCEMENT), "file_name", "left_anti")
+        if names.isEmpty():
+            return
+    names.coalesce(1).write.mode("append").option("maxRecordsPerFile", per_file).parquet(path)
+
+
+def _append_files(input_dir: str, arrivals: DataFrame, step: Step) -> None:
+    if names := sorted({name for (name,) in arrivals.collect()}):
+        aligned = align_records(read_csv_files(step.store.spark, input_dir, names))
         stored = step.write("extract", aligned, partition_by=["verdict"])
         step.write("quarantined_records", faulty_records(stored))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from laneledger.sinks.versioned import Step, VersionedStore
+from laneledger.workspace import short_lived_scratch
 
 
 def start_steps(
@@ -33,7 +34,7 @@ def start_steps(
             # Stored just before a stop that Spark did not see. Only the state has to catch up.
             batch.write.format("noop").mode("append").save()
             return
-        with store.step() as step:
+        with short_lived_scratch(store.spark), store.step() as step:
             write_step(batch, step)
 
     return _start(stream.writeStream.outputMode(output_mode).foreachBatch(commit), folder, interval)

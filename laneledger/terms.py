@@ -43,9 +43,12 @@ class BillingPolicy:
         return_factor: What a surcharged return costs, as a multiple of its base charge.
         export_regions: The regions that get an export folder of their own.
         rows_per_file: The most rows that one exported file may hold.
+        few_files: Shuffle the exported rows by bucket first, so that small splits of the input do
+            not each give a file per bucket.
         finance_headings: Head the exported columns as the extract and the workbook do, instead
             of with their names in the tables.
-        strict: Fail on parcels that cannot be priced, instead of giving them a reject reason.
+        strict: Fail on parcels that cannot be priced, instead of giving them a reject reason. The
+            monthly run then also fails on records that cannot be read.
     """
 
     weight_tolerance: Decimal = Decimal("0.3")
@@ -54,6 +57,7 @@ class BillingPolicy:
     return_factor: Decimal = Decimal("1.25")
     export_regions: tuple[str, ...] = EXPORT_REGIONS
     rows_per_file: int = 500_000
+    few_files: bool = False
     finance_headings: bool = False
     strict: bool = False
 

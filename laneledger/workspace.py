@@ -5,7 +5,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -20,9 +22,13 @@ from laneledger.sinks.tables import write_table
 # For each shared folder, the subfolder that this process made in it.
 _own_folders: dict[str, str] = {}
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder under ``spark.checkpoint.dir`` that lasts until this process ends."""
+    if short_lived := _short_lived_folder.get():
+        return f"{short_lived}/{uuid4().hex}"
     shared = _shared_folder(spark)
     if shared not in _own_folders:
         _own_folders[shared] = f"{shared.rstrip('/')}/laneledger-{uuid4().hex}"
@@ -32,6 +38,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_own_folders[shared]}/{uuid4().hex}"
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that the block makes as soon as it ends."""
+    folder = scratch_folder(spark)
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        _remove_own_folder(*locate(spark, folder))
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """Where a job keeps the result ``name``: in ``output_dir``, or else in a scratch folder."""
     return f"{output_dir or scratch_folder(spark)}/{name}"

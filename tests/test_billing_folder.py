@@ -1,19 +1,28 @@
 """Reading real folders of CSV files. The damaged files here are made up for the tests."""
 
+import re
+from datetime import datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 
+from laneledger import jobs
 from laneledger.errors import InputError
+from laneledger.plans.intake.archive import archive_folder
 from laneledger.plans.intake.billing_folder import ingest_folder
-from laneledger.sources import csv_lines
 from laneledger.sources.csv_lines import read_csv_folder
+from laneledger.sources.extract import accepted_records, align_records
 from laneledger.sources.layout import EXTRACT_COLUMNS
+from laneledger.sources.tables import read_billing_files
 from laneledger.specs import sql_spec
+from laneledger.streaming.billing_folder import ingest_new_files, ingested_rows
 from tests.support.comparing import assert_matches_sql, rows_of
-from tests.support.tables import files_of, read_rows, write_files
+from tests.support.tables import files_of, read_rows, write_files, write_tables
 
 HEADER = "Tracking ID,Billing Weight,Customer Name"
+ODD_NAMES = [".b.csv", "_c.csv", "may 10:08.csv", "100% [a+b]#?.csv"]
+
 TRICKY_RECORDS = [
     '"a header\nof two lines",b',
     "plain,1",
@@ -25,17 +34,6 @@ TRICKY_RECORDS = [
 ]
 
 
-@pytest.fixture
-def in_splits(monkeypatch):
-    monkeypatch.setattr(csv_lines, "WHOLE_FILE_BYTES", 0)
-
-
-@pytest.fixture(params=["whole", "in_splits"])
-def either_way(request):
-    if request.param == "in_splits":
-        request.getfixturevalue("in_splits")
-
-
 def numbered(files):
     return [
         (name, number, text)
@@ -50,7 +48,7 @@ def read_all(spark, folder):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_a_folder_gives_the_records_in_its_text(spark, tmp_path, request, tables, either_way):
+def test_a_folder_gives_the_records_in_its_text(spark, tmp_path, request, tables):
     data_dir = request.getfixturevalue(tables)
     folder = write_files(tmp_path / "in", files_of(read_rows(data_dir, "billing_lines")))
     rows = ingest_folder(spark, folder, str(tmp_path / "out"))
@@ -60,7 +58,7 @@ def test_a_folder_gives_the_records_in_its_text(spark, tmp_path, request, tables
 
 @pytest.mark.parametrize(("split_bytes", "repeats"), [(7, 1), (131, 4), (10**6, 4)])
 def test_records_come_out_whole_wherever_files_are_split(
-    spark, tmp_path, configure, in_splits, split_bytes, repeats
+    spark, tmp_path, configure, split_bytes, repeats
 ):
     configure(
         {
@@ -73,7 +71,7 @@ def test_records_come_out_whole_wherever_files_are_split(
     assert rows_of(read_all(spark, write_files(tmp_path, files))) == numbered(files)
 
 
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure, in_splits, many_tasks):
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure, many_tasks):
     configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.shuffle.partitions": "200"})
     folder = write_files(tmp_path, {"a.csv": [HEADER, *1_000 * ['T,1,"a\nb"']]})
     records = read_csv_folder(spark, folder).records
@@ -81,7 +79,7 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, configure, in_spl
     assert max(count for _, count in per_task.collect()) < 150
 
 
-def test_windows_line_ends_are_not_part_of_the_last_cell(spark, tmp_path, either_way):
+def test_windows_line_ends_are_not_part_of_the_last_cell(spark, tmp_path):
     files = {"a.csv": TRICKY_RECORDS}
     assert rows_of(read_all(spark, write_files(tmp_path, files, "\r\n"))) == numbered(files)
 
@@ -92,11 +90,12 @@ def test_files_are_aligned_by_header_and_other_columns_are_kept(spark, tmp_path)
         "b.csv": ["Note,Billing Weight,Tracking ID,note", "hello,2 kg,T2,again"],
     }
     rows = ingest_folder(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
-    assert rows_of(rows, "tracking_id", "weight", "extra_note", "extra_note_again") == [
-        ("00123", Decimal("1.5"), None, None),
-        ("T2", None, "hello", "again"),
-        ("short", None, None, None),
+    assert rows_of(rows, "tracking_id", "weight", "other_columns") == [
+        ("00123", Decimal("1.5"), []),
+        ("T2", None, [("Note", "hello"), ("note", "again")]),
+        ("short", None, []),
     ]
+    assert rows.columns == ["file_name", "line_no", *EXTRACT_COLUMNS, "other_columns"]
 
 
 def test_a_value_in_a_cropped_column_keeps_an_otherwise_blank_record(spark, tmp_path):
@@ -105,7 +104,7 @@ def test_a_value_in_a_cropped_column_keeps_an_otherwise_blank_record(spark, tmp_
     assert rows_of(rows, "line_no", "tracking_id") == [(2, None)]
 
 
-def test_faulty_records_are_quarantined_with_their_place(spark, tmp_path, either_way):
+def test_faulty_records_are_quarantined_with_their_place(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.csv": [HEADER, "T1,1,A", "T2,1,B,", 'T3,1,"cut off']})
     (tmp_path / "in" / "b.csv").write_bytes(HEADER.encode() + b"\nT4,1,\xff\nT5,1,no line end")
     (tmp_path / "in" / "empty.csv").touch()
@@ -125,6 +124,74 @@ def test_a_folder_without_a_csv_file_is_refused(spark, tmp_path, names):
         read_csv_folder(spark, write_files(tmp_path / "in", dict.fromkeys(names, [HEADER])))
 
 
-def test_a_file_that_spark_would_pass_over_is_not_lost_silently(spark, tmp_path):
-    with pytest.raises(InputError, match="_late.csv"):
-        read_csv_folder(spark, write_files(tmp_path, {"a.csv": [HEADER], "_late.csv": [HEADER]}))
+def test_batch_stream_and_table_agree_on_odd_names_and_a_stray_quote(spark, tmp_path):
+    good = [f"T{number},1,A" for number in range(1_000)]
+    files = {name: [HEADER, "T,2,B"] for name in ODD_NAMES}
+    files["stray.csv"] = [HEADER, 'B,"open,1', *good]
+    folder, archive = write_files(tmp_path / "in + out", files), str(tmp_path / "archive")
+    batch = ingest_folder(spark, folder, str(tmp_path / "batch"))
+    ingest_new_files(spark, folder, str(tmp_path / "stream"), files_per_batch=3)
+    streamed = ingested_rows(spark, str(tmp_path / "stream" / "arrived_files"))
+    archive_folder(spark, folder, archive)
+    from_table = accepted_records(align_records(read_billing_files(spark, archive)))
+    expected = [(name, 2) for name in ODD_NAMES] + [("stray.csv", n) for n in range(3, 1_003)]
+    for rows in (batch, streamed, from_table):
+        assert rows_of(rows, "file_name", "line_no") == sorted(expected)
+
+
+def records_one_by_one(text):
+    cell = r'(?:"(?:[^"]|"")*+"|(?!")[^,\n]*?)'
+    record, at = re.compile(rf"{cell}(?:,{cell})*?(?=\r?\n)"), 0
+    while at < len(text):
+        sound = record.match(text, at + text.startswith("\ufeff", at))
+        end = text.index("\n", sound.end() if sound else at)
+        yield text[at:end].removesuffix("\r"), bool(sound)
+        at = end + 1
+
+
+@pytest.mark.parametrize("split_bytes", [23, 10**6])
+def test_any_mix_of_quotes_is_archived_as_a_plain_reader_would(
+    spark, tmp_path, configure, split_bytes
+):
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": str(split_bytes),
+            "spark.sql.files.maxPartitionNum": "16",
+        }
+    )
+    random, parts = Random(0), ['"', ',"', '",', '""', "a", "é", ",", "\n", "\n", "a\nb\n", "\r\n"]
+    texts = {
+        f"in/{number}.txt": "\ufeff" * (number % 2) + "".join(random.choices(parts, k=4 * number))
+        for number in range(30)
+    }
+    folder = write_files(tmp_path / "all", {name: [text] for name, text in texts.items()})
+    stored = archive_folder(spark, folder, str(tmp_path / "out")).drop("received_at")
+    assert rows_of(stored) == [
+        (name, number, *record)
+        for name, text in sorted(texts.items())
+        for number, record in enumerate(records_one_by_one(text + "\n"), start=1)
+    ]
+
+
+def test_an_archive_takes_in_new_and_changed_files_only(spark, tmp_path):
+    files = {name: [HEADER, "T1,1,A", "T2,1,B"] for name in ("same.csv", "cut.csv", "emptied.csv")}
+    folder, output = write_files(tmp_path / "in", files), tmp_path / "out"
+    logged = [{"file_name": "same.csv", "received_at": datetime(2025, 5, day)} for day in (9, 2)]
+    log = write_tables(tmp_path / "log", billing_file_arrivals=logged)
+    archive_folder(spark, folder, str(output), arrival_log=f"{log}/billing_file_arrivals.parquet")
+    before = set((output / "billing_lines.parquet").rglob("part-*.parquet"))
+
+    changes = {"cut.csv": [HEADER, "T3,1,C"], "emptied.csv": [], "_old/new.txt": ["note"]}
+    stored = archive_folder(spark, write_files(tmp_path / "in", changes), str(output))
+    assert rows_of(stored, "file_name", "line_no", "line_text") == numbered(files | changes)
+    assert len(before & set(output.rglob("part-*.parquet"))) == 1
+    times = dict(rows_of(stored, "file_name", "received_at"))
+    assert (times["same.csv"], times["cut.csv"]) == (datetime(2025, 5, 2), datetime(2025, 6, 30))
+    audit = jobs.billing_file_audit(spark, str(output))
+    assert rows_of(audit, "file_name", "is_read", "record_count") == [
+        ("_old/new.txt", False, 0),
+        ("cut.csv", True, 1),
+        ("same.csv", True, 2),
+    ]
+    assert jobs.load_billing_month(spark, str(output), str(output), month="2025-05").count() == 3
+    assert jobs.merge_billing_folder(spark, str(output)).count() == 3

@@ -52,3 +52,12 @@ def test_rows_missing_from_the_export_fail_the_run(spark, awkward_dir, tmp_path,
     )
     with pytest.raises(ControlTotalError):
         run_monthly_billing(spark, *raw_inputs(awkward_dir, tmp_path / "in"), str(tmp_path / "out"))
+
+
+def test_a_strict_run_stops_at_a_record_that_cannot_be_read(spark, awkward_dir, tmp_path):
+    folder = write_files(tmp_path / "in", {"a.csv": ["Tracking ID,L2 Name", 'T1,"cut off']})
+    inputs = folder, f"{awkward_dir}/lookup_sheets.parquet", str(tmp_path / "out")
+    with pytest.raises(InputError, match="1 records cannot be read"):
+        run_monthly_billing(spark, *inputs, BillingPolicy(strict=True))
+    assert not (tmp_path / "out" / "export").exists()
+    assert set(rows_of(run_monthly_billing(spark, *inputs), "row_count")) == {(0,)}

@@ -59,3 +59,15 @@ def test_answers_give_their_records_or_are_set_aside(spark, tmp_path):
         (5, "unreadable"),
         (6, "no_record_list"),
     ]
+
+
+def test_odd_elements_do_not_cost_the_others_their_rows(spark, tmp_path):
+    rows = r'[1, {"tracking_id": "b", "x": 1, "x": 2, "weight": 1.5}, "{\"dest\": \"c\"}", null]'
+    answer = {"result_id": 1, "body": '{"query_result": {"data": {"rows": %s}}}' % rows}
+    records = jobs.json_result_rows(spark, write_tables(tmp_path, query_results=[answer]))
+    assert rows_of(records, "item_no", "tracking_id", "weight", "dest") == [
+        (1, None, None, None),
+        (2, "b", Decimal("1.5"), None),
+        (3, None, None, None),
+        (4, None, None, None),
+    ]

@@ -3,8 +3,10 @@
 from collections import Counter
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 from random import Random
 from shutil import copy
+from time import monotonic
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,8 +17,9 @@ from laneledger.sinks import versioned
 from laneledger.sinks.versioned import VersionedStore
 from laneledger.sources.tables import read_terms, stream_table
 from laneledger.specs import expand, sql_spec
-from laneledger.streaming.billing_folder import ingest_new_files, ingested_rows
+from laneledger.streaming.billing_folder import ingest_new_files, ingested_rows, start_folder_ingest
 from laneledger.streaming.tiers import start_tier_report
+from laneledger.workspace import scratch_folder
 from tests.support.comparing import assert_matches_sql, rows_of, run_sql
 from tests.support.stopping import stopped_at
 from tests.support.tables import arrow_table, files_of, read_rows, write_files
@@ -153,3 +156,21 @@ def test_each_billing_file_is_appended_exactly_once(spark, awkward_dir, tmp_path
     quarantine = VersionedStore(spark, folder).log("quarantined_records", "line_text string")
     overlong = expand("SELECT line_text FROM {{billing_records}} WHERE len(cells) > len(header)")
     assert assert_matches_sql(quarantine.drop("version"), awkward_dir, overlong) > 0
+
+
+def test_a_running_stream_takes_in_a_hidden_file_and_keeps_no_scratch(spark, tmp_path):
+    scratch = Path(scratch_folder(spark)).parent
+    before = set(scratch.iterdir())
+    lines, folder = ["Tracking ID", "T1"], str(tmp_path / "out")
+    watched = write_files(tmp_path / "in", {"a.csv": lines, "b.csv": lines})
+    query = start_folder_ingest(spark, watched, folder, files_per_batch=1, interval="0 seconds")
+    try:
+        write_files(tmp_path / "in", {".c.csv": lines})
+        deadline = monotonic() + 120
+        while VersionedStore(spark, folder).next_version() < 3 and monotonic() < deadline:
+            query.awaitTermination(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert ingested_rows(spark, folder).count() == 3
+    assert set(scratch.iterdir()) == before
