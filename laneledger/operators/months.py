@@ -30,6 +30,18 @@ def in_months(rows: DataFrame, months: Sequence[date]) -> DataFrame:
     return rows.where(F.col("billing_month").isin(*months))
 
 
+def month_fingerprints(
+    rows: DataFrame, columns: Sequence[str], aggregates: Sequence[Column] = ()
+) -> DataFrame:
+    """A ``fingerprint`` of each month, which changes if any row's ``columns`` do.
+
+    ``row_id`` must be among them, so that no two rows cancel each other out. Further
+    ``aggregates`` come in the same pass.
+    """
+    digest = F.xxhash64(*(part for name in columns for part in (F.isnull(name), name)))
+    return rows.groupBy("billing_month").agg(F.bit_xor(digest).alias("fingerprint"), *aggregates)
+
+
 def with_previous_month(
     report: DataFrame, parcels: DataFrame, region: str, measures: Sequence[str]
 ) -> DataFrame:

@@ -7,17 +7,28 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.charges import amount
 from laneledger.functions.numbers import AMOUNT_TOTAL, amount_difference, total
-from laneledger.operators.months import billing_months, in_months
+from laneledger.functions.weights import fully_rounded, rounded_within_batch
+from laneledger.operators.joins import broadcast_if_small
+from laneledger.operators.months import billing_months, in_months, month_fingerprints
 from laneledger.operators.pricing import CHARGE_COLUMNS, price_parcels
 from laneledger.operators.reshaping import stack
+from laneledger.operators.tariffs import at_tariff, lane_tariffs, with_tariff
 from laneledger.sinks.versioned import Step, VersionedStore
 from laneledger.sources.tables import read_shipments, read_terms
-from laneledger.terms import PricingTerms
+from laneledger.terms import BillingPolicy, PricingTerms
 from laneledger.workspace import output_path
 
 # A month is closed when this day of the next month begins.
 CLOSING_DAY = 4
 
+# What a row's price can depend on, and what an adjustment says about its row.
+_FACTS = ["row_id", "tracking_id", "status", "weight", "origin", "dest"]
+_PARCEL = ["row_id", "billing_month", "is_late"]
+
+_RUNS_SCHEMA = (
+    "billing_month date, fingerprint bigint, received_until timestamp_ntz, heaviest decimal(18,6)"
+)
+
 
 def reprice_after_late_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -39,34 +50,75 @@ def is_late() -> Column:
 def close_months(parcels: DataFrame, terms: PricingTerms, ledger: VersionedStore) -> None:
     """Store the first priced rows of the parcels' months."""
     with ledger.step() as step:
-        _store_priced(parcels, terms, step)
+        _store_run(parcels, terms, step)
 
 
 def reprice_months(parcels: DataFrame, terms: PricingTerms, ledger: VersionedStore) -> DataFrame:
-    """Price whole months anew, and return the adjustments against what the ledger held.
+    """Price the months that have changed anew, and return the adjustments against the ledger.
 
     Late rows can move a tier or the rounding limit, so punctual parcels are adjusted too. The
     new priced rows and the adjustments are committed together; a repeat finds nothing to adjust.
+
+    If a month has only gained rows since its last run, a parcel's two amounts follow from the two
+    runs' tariffs, and no parcel is shuffled. Only a month whose earlier rows have been altered is
+    compared row by row.
     """
+    runs = ledger.latest_months("runs", _RUNS_SCHEMA)
+    booked = runs.select("billing_month", "fingerprint")
+    months = billing_months(month_fingerprints(parcels, _FACTS).subtract(booked))
+    changed = in_months(parcels, months)
+    earlier_rows = changed.join(broadcast_if_small(runs), "billing_month").where(_was_in_run())
+    altered = billing_months(
+        in_months(booked, months).subtract(month_fingerprints(earlier_rows, _FACTS))
+    )
     with ledger.step() as step:
-        after = _store_priced(parcels, terms, step)
-        before = in_months(ledger.latest_months("priced", after.schema), billing_months(after))
-        return step.write("adjustments", _adjustments(before, after))
-
-
-def _store_priced(parcels: DataFrame, terms: PricingTerms, step: Step) -> DataFrame:
-    priced = price_parcels(parcels, terms, monthly=True)
-    rows = priced.select("row_id", "billing_month", is_late().alias("is_late"), *CHARGE_COLUMNS)
-    return step.write("priced", rows, partition_by=["billing_month"])
+        new_runs, tariffs, priced = _store_run(changed, terms, step)
+        old_tariffs = in_months(ledger.latest_months("tariffs", tariffs.schema), months)
+        grown = in_months(parcels, [month for month in months if month not in altered])
+        grown = _with_amount(grown, "first_amount", runs, old_tariffs, terms.policy)
+        grown = _with_amount(grown, "final_amount", new_runs, tariffs, terms.policy)
+        old_priced = ledger.latest_months("priced", priced.schema)
+        compared = _compare_rows(in_months(old_priced, altered), in_months(priced, altered))
+        amounts = compared.union(grown.withColumn("is_late", is_late()).select(*compared.columns))
+        first, final = F.col("first_amount"), F.col("final_amount")
+        adjustments = amounts.withColumn("adjustment", amount_difference(final, first))
+        return step.write("adjustments", adjustments.where(first != final))
+
+
+def _store_run(parcels: DataFrame, terms: PricingTerms, step: Step) -> list[DataFrame]:
+    """Store which rows each month was priced with, its tariffs, and the priced rows."""
+    limits = [F.max("received_at").alias("received_until"), F.max("weight").alias("heaviest")]
+    tariffs = lane_tariffs(parcels, terms, monthly=True)
+    priced = price_parcels(parcels, terms, monthly=True).withColumn("is_late", is_late())
+    tables = {
+        "runs": month_fingerprints(parcels, _FACTS, limits),
+        "tariffs": tariffs.select("billing_month", "origin", "dest", "returned", "unit_price"),
+        "priced": priced.select(*_PARCEL, *CHARGE_COLUMNS),
+    }
+    return [step.write(name, rows, partition_by=["billing_month"]) for name, rows in tables.items()]
+
+
+def _was_in_run() -> Column:
+    return F.col("received_at") <= F.col("received_until")
+
+
+def _with_amount(
+    parcels: DataFrame, name: str, runs: DataFrame, tariffs: DataFrame, policy: BillingPolicy
+) -> DataFrame:
+    """Add what a run charged for each parcel, which is 0 if the parcel was not in it."""
+    weight = F.col("weight")
+    within_batch = rounded_within_batch(weight, F.col("heaviest"), policy)
+    billed = fully_rounded(weight, policy) if policy.round_heaviest else within_batch
+    dated = parcels.join(broadcast_if_small(runs), "billing_month", "left")
+    rated = with_tariff(dated.withColumn("billed_weight", billed), tariffs, monthly=True)
+    charged = F.coalesce(F.when(_was_in_run(), at_tariff()), F.lit(0))
+    return rated.select(*parcels.columns, charged.alias(name))
 
 
-def _adjustments(before: DataFrame, after: DataFrame) -> DataFrame:
-    parcel = ["row_id", "billing_month", "is_late"]
+def _compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     runs = {"first_amount": before, "final_amount": after}
     return (
-        stack(priced.select(*parcel, amount().alias(name)) for name, priced in runs.items())
-        .groupBy(*parcel)
+        stack(priced.select(*_PARCEL, amount().alias(name)) for name, priced in runs.items())
+        .groupBy(*_PARCEL)
         .agg(*(total(name, AMOUNT_TOTAL).alias(name) for name in runs))
-        .where(F.col("first_amount") != F.col("final_amount"))
-        .withColumn("adjustment", amount_difference(F.col("final_amount"), F.col("first_amount")))
     )

@@ -9,19 +9,20 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.text import parse_time
 from laneledger.operators.latest import greatest_row, latest_statements
-from laneledger.operators.months import billing_months, in_months
+from laneledger.operators.months import billing_months, in_months, month_fingerprints
 from laneledger.sinks.versioned import VersionedStore
 from laneledger.sources.csv_lines import CsvLines
 from laneledger.sources.extract import accepted_records, align_records, faulty_records
-from laneledger.sources.tables import read_billing_files, read_shipments
+from laneledger.sources.tables import read_billing_files, read_shipments, read_table_if_any
 from laneledger.workspace import materialize, output_path
 
 # A statement's columns. Compared in this order, the later statement is the greater.
 _STATEMENT = ["calculated_at", "row_id", "billing_month", "status", "weight", "total_fee"]
 _STATEMENTS_SCHEMA = (
     "tracking_id string, row_id bigint, billing_month date, status string, weight decimal(18,6),"
-    " total_fee decimal(18,2), calculated_at timestamp_ntz, rows_by_month map<date,bigint>"
+    " total_fee decimal(18,2), calculated_at timestamp_ntz, statements bigint"
 )
+_MERGED_SCHEMA = "billing_month date, fingerprint bigint"
 
 _HISTORY_VALUES = ["status", "weight", "calculated_at"]
 _HISTORY_SCHEMA = (
@@ -32,10 +33,14 @@ _HISTORY_SCHEMA = (
 def upsert_recalculated_parcels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the shipments month by month into a table of each parcel's latest statement."""
+    """Merge the shipments month by month into a table of each parcel's latest statement.
+
+    Months that have been merged before, and have not changed since, are left out.
+    """
     shipments = read_shipments(spark, data_dir)
     store = VersionedStore(spark, output_path(spark, output_dir, "latest_statements"))
-    for month in billing_months(shipments):
+    merged = store.latest_months("merged", _MERGED_SCHEMA)
+    for month in billing_months(_fingerprints(shipments).subtract(merged)):
         merge_month(store, shipments, month)
     return current_statements(store)
 
@@ -43,39 +48,30 @@ def upsert_recalculated_parcels(
 def merge_month(store: VersionedStore, shipments: DataFrame, month: date) -> None:
     """Insert a month's new parcels, update the restated ones, and set aside rows without an id.
 
-    Each parcel's rows are counted per month, so merging a month again replaces its count.
+    Only the month's own latest statements are written, in place of any that it had before. They
+    meet those of other months when the table is read, so a merge costs no more as history grows.
     """
     extract = in_months(shipments, [month]).select("source_file", "tracking_id", *_STATEMENT)
-    statement = F.struct(*_STATEMENT)
-    incoming = latest_statements(extract, _STATEMENT[2:], [F.count("*").alias("rows")]).select(
-        "tracking_id", statement.alias("incoming"), "rows"
-    )
-    stored = store.snapshot("statements", _STATEMENTS_SCHEMA).select(
-        "tracking_id", statement.alias("stored"), "rows_by_month"
-    )
-    this_month = F.create_map(F.lit(month), "rows")
-    other_months = F.map_filter("rows_by_month", lambda key, _: key != F.lit(month))
-    rows_by_month = (
-        F.when(F.col("incoming").isNull(), F.col("rows_by_month"))
-        .when(F.col("stored").isNull(), this_month)
-        .otherwise(F.map_concat(other_months, this_month))
-    )
-    merged = (
-        stored.join(incoming, "tracking_id", "full")
-        .withColumn("latest", F.greatest("stored", "incoming"))
-        .select("tracking_id", "latest.*", rows_by_month.alias("rows_by_month"))
-    )
+    count = F.count("*").alias("statements")
+    tables = {
+        "statements": latest_statements(extract, _STATEMENT[2:], [count]),
+        "untracked": _untracked(extract),
+        "merged": _fingerprints(extract),
+    }
     with store.step() as step:
-        step.write("statements", merged)
-        step.write("untracked", _untracked(extract), partition_by=["billing_month"])
+        for name, rows in tables.items():
+            step.write(name, rows, partition_by=["billing_month"])
 
 
 def current_statements(store: VersionedStore) -> DataFrame:
     """Each parcel's latest statement, and the number of ``statements`` it has had."""
-    counts = F.map_values("rows_by_month")
-    statements = F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, rows: so_far + rows)
-    stored = store.snapshot("statements", _STATEMENTS_SCHEMA)
-    return stored.withColumn("statements", statements).drop("rows_by_month")
+    monthly = store.latest_months("statements", _STATEMENTS_SCHEMA)
+    in_all = F.sum("statements").alias("statements")
+    return latest_statements(monthly, _STATEMENT[2:], [in_all]).select(*monthly.columns)
+
+
+def _fingerprints(shipments: DataFrame) -> DataFrame:
+    return month_fingerprints(shipments, ["tracking_id", *_STATEMENT])
 
 
 def merge_billing_folder(
@@ -84,7 +80,7 @@ def merge_billing_folder(
     """Merge a month's raw files into the parcel history, which starts out as the shipments."""
     history = VersionedStore(spark, output_path(spark, output_dir, "parcel_history"))
     if history.next_version() == 0:
-        start_history(history, read_shipments(spark, data_dir))
+        start_history(history, read_table_if_any(spark, data_dir, "shipments"))
     return merge_raw_files(history, read_billing_files(spark, data_dir))
 
 

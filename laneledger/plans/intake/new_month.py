@@ -7,15 +7,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneledger.errors import InputError
+from laneledger.errors import InputError, OutputError
+from laneledger.filesystem import is_directory
 from laneledger.functions.numbers import FEE, decimal_value, parse_integer
 from laneledger.functions.text import parse_date, parse_time
+from laneledger.operators.joins import broadcast_if_small
 from laneledger.operators.numbering import number_rows
-from laneledger.sinks.tables import write_months
+from laneledger.operators.reshaping import stack
+from laneledger.sinks.tables import is_undivided, write_months
 from laneledger.sources.extract import accepted_records, align_records
 from laneledger.sources.layout import EXTRACT_COLUMNS, EXTRACT_LAYOUT
-from laneledger.sources.tables import read_billing_files, read_shipments
-from laneledger.workspace import materialize, output_path
+from laneledger.sources.tables import (
+    first_arrivals,
+    read_billing_files,
+    read_shipments,
+    read_table_if_any,
+    table_path,
+)
+from laneledger.workspace import materialize, scratch_folder
 
 # How a cell is read, by the type of its column.
 _READERS = {
@@ -31,18 +40,34 @@ def load_billing_month(
 ) -> DataFrame:
     """Store the billing files as one month of a shipments table, and return that month's rows.
 
+    The table's other months stay, and row ids go on from the highest in it or in ``data_dir``.
+    Rows are received when ``billing_file_arrivals`` says that their file first was.
+
     Args:
         month: The billing month, as in ``2025-05``. The default is the month in which most of
             the parcels were created.
+
+    Raises:
+        OutputError: The table is one file, or has the month already and is not divided by month.
     """
     records = accepted_records(align_records(read_billing_files(spark, data_dir)))
     typed = materialize(with_types(records))
     first_day = date.fromisoformat(f"{month}-01") if month else _busiest_month(typed)
     is_this_month = F.col("billing_month") == first_day
-    other_months = read_shipments(spark, data_dir).where(~is_this_month)
-    loaded = as_shipments(typed, first_day, other_months.agg(F.max("row_id")).first()[0] or 0)
-    stored = write_months(loaded, output_path(spark, output_dir, "shipments.parquet"))
-    return stored.where(is_this_month)
+    output_dir = output_dir or scratch_folder(spark)
+    known = stack(read_table_if_any(spark, root, "shipments") for root in {data_dir, output_dir})
+    last_row_id = known.where(~is_this_month).agg(F.max("row_id")).first()[0] or 0
+    arrival_log = read_table_if_any(spark, data_dir, "billing_file_arrivals")
+    loaded = as_shipments(typed, first_day, last_row_id, arrival_log)
+
+    path = table_path(output_dir, "shipments")
+    if not is_undivided(spark, path):
+        return write_months(loaded, path).where(is_this_month)
+    is_new = read_shipments(spark, output_dir).where(is_this_month).isEmpty()
+    if not (is_new and is_directory(spark, path)):
+        raise OutputError(f"{path} cannot take the month {first_day} without being rewritten")
+    loaded.write.mode("append").parquet(path)
+    return read_shipments(spark, output_dir).where(is_this_month)
 
 
 def with_types(records: DataFrame) -> DataFrame:
@@ -52,14 +77,24 @@ def with_types(records: DataFrame) -> DataFrame:
     )
 
 
-def as_shipments(typed: DataFrame, month: date | None, last_row_id: int) -> DataFrame:
-    """Number typed records on from ``last_row_id`` in file order, as received at month's end."""
+def as_shipments(
+    typed: DataFrame, month: date | None, last_row_id: int, arrival_log: DataFrame
+) -> DataFrame:
+    """Number typed records on from ``last_row_id`` in file order, and say when they came.
+
+    A file that is not in the log came as soon as it can have: with the last time that it names.
+    """
+    last_named = F.max(F.greatest("calculated_at", "created_at")).alias("last_named")
+    files = typed.groupBy("file_name").agg(last_named)
+    files = materialize(files.join(first_arrivals(arrival_log), "file_name", "left"))
+    month_start = F.col("billing_month").cast("timestamp_ntz")
     dated = typed.withColumn("billing_month", F.lit(month).cast("date"))
-    return number_rows(dated, ["billing_month"], ["file_name", "line_no"], "position").select(
+    numbered = number_rows(dated, ["billing_month"], ["file_name", "line_no"], "position")
+    return numbered.join(broadcast_if_small(files), "file_name").select(
         (F.col("position") + last_row_id).alias("row_id"),
         "billing_month",
         F.col("file_name").alias("source_file"),
-        F.add_months("billing_month", 1).cast("timestamp_ntz").alias("received_at"),
+        F.coalesce("received_at", "last_named", month_start).alias("received_at"),
         *EXTRACT_COLUMNS,
     )
 

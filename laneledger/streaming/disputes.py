@@ -2,7 +2,8 @@
 
 Either side may arrive any time after the other, so a watermark would lose matches, and a
 stream-stream join without one would hold every row as state. Instead both sides are stored in
-tables divided by period, and each batch is joined only to the periods that it can match.
+tables divided by period. A batch reads only the periods that it can match, and shuffles only
+those of their rows that have one of its own tracking ids.
 """
 
 from __future__ import annotations
@@ -78,9 +79,16 @@ def _weighings(rows: DataFrame, time: str, key: list[str], policy: BillingPolicy
 
 def _new_disputes(new_billed: DataFrame, new_seen: DataFrame, store: VersionedStore) -> DataFrame:
     """The disputes of which at least one side is new. A record that was seen before is not."""
-    in_reach = _within_reach(new_billed.select("period").union(new_seen.select("period")))
-    old_billed = store.log("finance", new_billed.schema).where(in_reach)
-    old_seen = store.log("operations", new_seen.schema).where(in_reach)
+    arrived = stack(side.select("tracking_id", "period") for side in (new_billed, new_seen))
+    arrived = materialize(arrived.distinct())
+    in_reach, ids = _within_reach(arrived.select("period")), arrived.select("tracking_id")
+
+    def history(table: str, new: DataFrame, spread_by: str) -> DataFrame:
+        rows = store.log(table, new.schema).where(in_reach)
+        return join_spreading_keys(rows, ids, ["tracking_id"], "left_semi", spread_by, [arrived])
+
+    old_billed = history("finance", new_billed, "row_id")
+    old_seen = history("operations", new_seen, "result_id")
     is_new = F.col("version").isNull()
     records = (
         stack([old_seen, new_seen])

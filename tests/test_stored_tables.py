@@ -1,19 +1,25 @@
 """Stored tables under reruns, stops and any order of arrival."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from laneledger import jobs
-from laneledger.errors import InputError
+from laneledger.errors import InputError, OutputError
 from laneledger.operators.months import billing_months
-from laneledger.plans.history import backfill, parcels, rates
+from laneledger.plans.history import backfill, late_files, parcels, rates
 from laneledger.sinks import versioned
+from laneledger.sinks.tables import write_table
 from laneledger.sinks.versioned import VersionedStore
 from laneledger.sources.tables import read_shipments, read_table, read_terms
 from laneledger.specs import sql_spec
+from tests.support import worked_example as example
 from tests.support.comparing import assert_matches_sql, rows_of
 from tests.support.stopping import stopped_at
-from tests.support.tables import JANUARY, frame, read_rows, write_tables
+from tests.support.tables import APRIL, JANUARY, frame, read_rows, write_files, write_tables
+
+MAY_RECORD = "T1,Denpasar,2025-05-02 00:00:00"
 
 
 def data_files(folder):
@@ -170,3 +176,80 @@ def test_the_month_must_be_given_if_no_record_is_dated(spark, tmp_path):
         jobs.load_billing_month(spark, data_dir)
     loaded = jobs.load_billing_month(spark, data_dir, month="2025-01")
     assert rows_of(loaded, "row_id", "billing_month", "tracking_id") == [(1, JANUARY, "T1")]
+
+
+def one_file(folder, **tables):
+    lines = [
+        {"file_name": "a.csv", "line_no": number, "line_text": text}
+        for number, text in enumerate(["Tracking ID,L2 Name,Create Time", *2 * [MAY_RECORD]], 1)
+    ]
+    return write_tables(folder, billing_lines=lines, **tables)
+
+
+@pytest.mark.parametrize("divided_by", [[], ["billing_month"]])
+def test_loads_keep_the_earlier_months_and_never_reuse_a_row_id(spark, tmp_path, divided_by):
+    data_dir, output = one_file(tmp_path / "in"), str(tmp_path / "out")
+    write_table(example.parcels(spark), f"{output}/shipments.parquet", divided_by)
+    for month in ("2025-05", "2025-06"):
+        jobs.load_billing_month(spark, data_dir, output, month=month)
+    months = 10 * [JANUARY] + 2 * [date(2025, 5, 1)] + 2 * [date(2025, 6, 1)]
+    stored = read_shipments(spark, output)
+    assert rows_of(stored, "row_id", "billing_month") == list(enumerate(months, start=1))
+
+
+def test_a_load_that_would_hide_or_double_rows_is_refused(spark, tmp_path):
+    data_dir, output = one_file(tmp_path / "in"), str(tmp_path / "out")
+    write_table(example.parcels(spark), f"{output}/shipments.parquet")
+    for table_dir in (data_dir, output):
+        with pytest.raises(OutputError):
+            jobs.load_billing_month(spark, data_dir, table_dir, month="2025-01")
+
+
+@pytest.mark.parametrize(("logged", "day"), [([], 2), ([7, 5], 5)])
+def test_the_forecast_sees_loaded_rows_from_when_they_arrived(spark, tmp_path, logged, day):
+    log = [{"file_name": "a.csv", "received_at": datetime(2025, 5, day)} for day in logged]
+    loaded = jobs.load_billing_month(spark, one_file(tmp_path / "in", billing_file_arrivals=log))
+    assert set(rows_of(loaded, "received_at")) == {(datetime(2025, 5, day),)}
+    tables = example.TABLES | {"shipments": loaded.toArrow().to_pylist()}
+    forecast = jobs.forecast_month_end_volume(spark, write_tables(tmp_path / "out", **tables))
+    assert rows_of(forecast, "volume_region", "seen_count") == [("Bali", 2)]
+
+
+def test_a_merge_writes_only_the_months_that_are_new(spark, awkward_dir, tmp_path):
+    shipments = read_shipments(spark, awkward_dir)
+    store = VersionedStore(spark, str(tmp_path / "latest_statements"))
+    parcels.merge_month(store, shipments.where("row_id % 2 = 0"), JANUARY)
+    for _ in range(2):
+        final = jobs.upsert_recalculated_parcels(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(final, awkward_dir, sql_spec("upsert_recalculated_parcels"))
+    written = store.log("statements", "tracking_id string, billing_month date").where("version > 0")
+    each_once = shipments.select("tracking_id", "billing_month").dropna().distinct()
+    assert rows_of(written.drop("version")) == rows_of(each_once)
+    replaced = f"{store.folder}/statements/version=0"
+    assert store.superseded_months("statements") == [f"{replaced}/billing_month={JANUARY}"]
+    assert store.superseded_snapshots("statements")[0] == replaced
+
+
+def test_only_months_that_changed_are_priced_again(spark, tmp_path):
+    ledger, terms = VersionedStore(spark, str(tmp_path)), example.terms(spark)
+    january = example.parcels(spark)
+    april = january.withColumns({"billing_month": F.lit(APRIL), "row_id": F.col("row_id") + 10})
+    late_files.close_months(january.union(april), terms, ledger)
+
+    # A fourth counted parcel lifts West Java to tier 3, where every unit costs 500 less.
+    arrival = {"row_id": F.lit(21), "received_at": F.lit("2025-02-04").cast("timestamp_ntz")}
+    grown = january.union(january.where("row_id = 1").withColumns(arrival)).union(april)
+    credits = [(1, -500), (2, -500), (3, -1000), (4, -1000), (5, -1500)]
+    adjustments = late_files.reprice_months(grown, terms, ledger)
+    assert rows_of(adjustments, "row_id", "adjustment") == [*credits, (21, 8500)]
+    rewritten = {path.parent.name for path in data_files(tmp_path / "priced" / "version=1")}
+    assert rewritten == {f"billing_month={JANUARY}"}
+
+    withdrawn = late_files.reprice_months(grown.where("row_id <> 16"), terms, ledger)
+    assert rows_of(withdrawn, "row_id", "adjustment") == [(16, -20001)]
+
+
+@pytest.mark.parametrize("name", [".git/HEAD", "_notes.txt", "part-time.xlsx", "a=1/mine.txt"])
+def test_a_folder_with_anything_but_spark_output_is_not_replaced(spark, tmp_path, name):
+    with pytest.raises(OutputError, match="not replaced"):
+        write_table(spark.range(1), write_files(tmp_path, {name: ["mine"]}))
