@@ -37,9 +37,9 @@ def is_charged() -> Column:
     return F.col("rate_used").isNotNull() & F.col("billed_weight").isNotNull()
 
 
-def charge_for(weight: Column, rate: Column) -> Column:
+def charge_for(weight: Column, rate: Column, result_type: str = BASE_CHARGE) -> Column:
     """Weight times rate, exactly."""
-    return (weight * rate.cast(RATE)).cast(BASE_CHARGE)
+    return (weight * rate.cast(RATE)).cast(result_type)
 
 
 def surcharged_total(base: Column, policy: BillingPolicy) -> Column:

@@ -13,6 +13,9 @@ RATE = "decimal(12,0)"
 FEE = "decimal(18,2)"
 BASE_CHARGE = "decimal(31,6)"
 
+# The widest charge that keeps all eight places when it is surcharged and then compared.
+LOAD_CHARGE = "decimal(33,6)"
+
 FEE_TOTAL = "decimal(38,2)"
 WEIGHT_TOTAL = "decimal(38,6)"
 BASE_TOTAL = "decimal(38,6)"

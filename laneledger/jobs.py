@@ -1,6 +1,7 @@
 """Every job that runs on a folder of loaded tables, under its own name."""
 
 from laneledger.plans.billing.controls import profile_columns, reconcile_counts
+from laneledger.plans.billing.delivery import deliver_finance_files
 from laneledger.plans.billing.export import assign_chunks, export_billing, export_in_chunks
 from laneledger.plans.billing.pricing import price_shipments, region_tiers, round_weight
 from laneledger.plans.charges.cleanups import mended_places_impact, repeated_statements_impact
@@ -21,6 +22,7 @@ from laneledger.plans.charges.shippers import billed_vs_repriced, shipper_invoic
 from laneledger.plans.history.backfill import backfill_monthly_billing
 from laneledger.plans.history.late_files import reprice_after_late_files
 from laneledger.plans.history.parcels import merge_billing_folder, upsert_recalculated_parcels
+from laneledger.plans.history.rate_versions import lane_rate_history
 from laneledger.plans.history.rates import apply_lane_rate_edits, merge_rate_sheet
 from laneledger.plans.intake.lookup_sheets import (
     load_lane_rate_sheet,
@@ -37,6 +39,7 @@ from laneledger.plans.models.tariffs import estimate_missing_lane_rates, fit_bil
 from laneledger.plans.models.volume_forecast import forecast_month_end_volume
 from laneledger.plans.networks.accounts import shipper_account_groups
 from laneledger.plans.networks.relays import cheapest_relay_rates
+from laneledger.plans.quality.drift import new_month_drift
 from laneledger.plans.quality.extract import (
     duplicate_tracking_ids,
     reconcile_with_query_results,
@@ -132,6 +135,7 @@ __all__ = [
     "export_billing",
     "assign_chunks",
     "export_in_chunks",
+    "deliver_finance_files",
     "region_tiers",
     "price_shipments",
     "round_weight",
@@ -149,11 +153,13 @@ __all__ = [
     "merge_billing_folder",
     "merge_rate_sheet",
     "apply_lane_rate_edits",
+    "lane_rate_history",
     # Data quality
     "validate_shipments",
     "duplicate_tracking_ids",
     "reconcile_with_query_results",
     "billing_file_audit",
+    "new_month_drift",
     "validate_lane_rates",
     "validate_region_lookups",
     "uncounted_parcels",

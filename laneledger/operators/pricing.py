@@ -19,6 +19,7 @@ from laneledger.functions.charges import (
     is_rejected,
     surcharged_total,
 )
+from laneledger.functions.numbers import BASE_CHARGE, LOAD_CHARGE, ROUNDED_WEIGHT, WEIGHT
 from laneledger.functions.routing import LANE
 from laneledger.functions.tiers import rate_at
 from laneledger.operators.batches import batch_keys, batch_tiers, with_billed_weight
@@ -114,7 +115,10 @@ def with_rate(rows: DataFrame) -> DataFrame:
 
 def with_charges(rows: DataFrame, policy: BillingPolicy) -> DataFrame:
     """Add ``base_charge``, and ``return_charge`` for surcharged returns."""
-    based = rows.withColumn("base_charge", charge_for(F.col("billed_weight"), F.col("rate_used")))
+    is_parcel = dict(rows.dtypes)["billed_weight"] in (WEIGHT, ROUNDED_WEIGHT)
+    result_type = BASE_CHARGE if is_parcel else LOAD_CHARGE
+    base = charge_for(F.col("billed_weight"), F.col("rate_used"), result_type)
+    based = rows.withColumn("base_charge", base)
     return based.withColumn("return_charge", surcharged_total(F.col("base_charge"), policy))
 
 

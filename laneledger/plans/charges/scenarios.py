@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.charges import charge_for, is_charged, surcharged_total
-from laneledger.functions.numbers import AMOUNT_TOTAL, BASE_TOTAL, amount_difference, total
+from laneledger.functions.numbers import (
+    AMOUNT_TOTAL,
+    BASE_TOTAL,
+    LOAD_CHARGE,
+    amount_difference,
+    total,
+)
 from laneledger.functions.tiers import RATE_COLUMNS
 from laneledger.functions.weights import weight_band
 from laneledger.operators.batches import batch_tiers, billed_weight_in
@@ -50,7 +56,7 @@ def tier_values(parcels: DataFrame, terms: PricingTerms) -> DataFrame:
 
 
 def _amount_at(rate: Column, policy: BillingPolicy) -> Column:
-    base = charge_for(F.col("billed_weight"), rate)
+    base = charge_for(F.col("billed_weight"), rate, LOAD_CHARGE)
     return F.coalesce(surcharged_total(base, policy), base)
 
 
@@ -74,7 +80,7 @@ def try_tolerances(
             )
         )
     loads = lane_loads(parcels, terms.policy, aggregates=[F.array(*trials).alias("trials")])
-    trial_charge = charge_for(F.col("trial_weight"), F.col("rate_used"))
+    trial_charge = charge_for(F.col("trial_weight"), F.col("rate_used"), LOAD_CHARGE)
     return (
         apply_terms(loads, terms, batch_tiers(parcels, terms))
         .where(is_charged())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.numbers import ratio
 from laneledger.functions.routing import LANE
+from laneledger.operators.joins import broadcast_if_small
 from laneledger.operators.lanes import lowest_existing_rates, with_traffic
 from laneledger.sources.tables import read_shipments, read_table
 from laneledger.workspace import materialize
@@ -51,14 +52,12 @@ def estimate_rates(lane_rates: DataFrame) -> DataFrame:
 
 
 def _all_lanes(known: DataFrame, lane_rates: DataFrame) -> DataFrame:
-    """The complete price list: each known origin to each region, and so to each of its cities."""
+    """The complete price list: every known origin with every known destination."""
     usual_region = F.coalesce(F.mode("pricing_region", deterministic=True), F.lit(""))
     rated = lane_rates.join(known, "dest", "left_semi")
     destinations = rated.groupBy("dest").agg(usual_region.alias("region"))
-    regions = destinations.select(F.collect_set("region")).scalar()
-    origins = known.select("origin").distinct().withColumn("regions", regions)
-    to_regions = origins.select("origin", F.explode("regions").alias("region"))
-    return to_regions.join(destinations, "region")
+    origins = known.select("origin").distinct()
+    return origins.crossJoin(broadcast_if_small(destinations, [lane_rates]))
 
 
 def _mean_of_others(name: str, sharing: Sequence[str]) -> Column:

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from laneledger.functions.charges import is_return, sum_of_fees
 from laneledger.functions.numbers import FEE_TOTAL
 from laneledger.functions.text import is_blank, loose_key
-from laneledger.operators.joins import join_spreading_keys
 from laneledger.operators.latest import greatest_row, latest_statements
 from laneledger.operators.reshaping import names_that_hold
 from laneledger.sinks.tables import write_table
 from laneledger.sources.query_results import answer_records
 from laneledger.sources.tables import read_shipments, read_table
 from laneledger.terms import RETURNED
-from laneledger.workspace import materialize, output_path
+from laneledger.workspace import output_path
 
 # Two rows of one parcel are identical if they agree in these columns.
 _BILLED_FACTS = ("status", "weight", "origin", "dest", "total_fee", "calculated_at")
@@ -63,12 +62,13 @@ def duplicate_tracking_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_parcels(shipments: DataFrame) -> DataFrame:
     """Describe each id that comes more than once, apart from case and outer spaces.
 
-    The repeated ids are found first, by their hash alone, so that only their rows pay for the
-    distinct counts. Those rows are added up per file before they are compared across files.
+    Rows are added up per id and file before they are compared across files, so one scan will do
+    and an id of any frequency comes down to a row for each file.
     """
     facts, fee = F.struct(*_BILLED_FACTS), F.coalesce("total_fee", F.lit(0))
     per_file = (
-        _rows_of_repeated_ids(shipments)
+        shipments.where(~is_blank(F.col("tracking_id")))
+        .withColumn("parcel_key", loose_key(F.col("tracking_id")))
         .groupBy("parcel_key", "tracking_id", "source_file", "billing_month")
         .agg(
             F.count("*").alias("rows"),
@@ -82,9 +82,9 @@ def repeated_parcels(shipments: DataFrame) -> DataFrame:
     all_agree = F.min("least_facts") == F.max("greatest_facts")
     described = per_file.groupBy("parcel_key").agg(
         F.sum("rows").alias("row_count"),
-        F.count_distinct("tracking_id").alias("spellings"),
-        F.count_distinct("source_file").alias("files"),
-        F.count_distinct("billing_month").alias("months"),
+        _variety("tracking_id").alias("spellings"),
+        _variety("source_file").alias("files"),
+        _variety("billing_month").alias("months"),
         F.min("row_id").alias("first_row_id"),
         F.when(all_agree, "identical").otherwise("restated").alias("kind"),
         (F.sum("fees") - F.min_by("first_fee", "row_id")).cast(FEE_TOTAL).alias("extra_fee"),
@@ -92,15 +92,9 @@ def repeated_parcels(shipments: DataFrame) -> DataFrame:
     return described.where(F.col("row_count") > 1)
 
 
-def _rows_of_repeated_ids(shipments: DataFrame) -> DataFrame:
-    """Every row of every repeated ``parcel_key``, and the odd one that only shares its hash."""
-    keyed = (
-        shipments.where(~is_blank(F.col("tracking_id")))
-        .withColumn("parcel_key", loose_key(F.col("tracking_id")))
-        .withColumn("key_hash", F.xxhash64("parcel_key"))
-    )
-    repeated = materialize(keyed.groupBy("key_hash").count().where(F.col("count") > 1))
-    return join_spreading_keys(keyed, repeated, ["key_hash"], "left_semi", spread_by="row_id")
+def _variety(name: str) -> Column:
+    """A distinct count of few values, which unlike several ``count_distinct`` copies no rows."""
+    return F.size(F.collect_set(name)).cast("bigint")
 
 
 def reconcile_with_query_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from laneledger.operators.joins import broadcast_if_small
 from laneledger.operators.tariffs import at_tariff, lane_tariffs, with_tariff
 from laneledger.sources.tables import read_shipments, read_terms
 from laneledger.terms import PricingTerms
+from laneledger.workspace import materialize
+
+_BANDS_PER_DOUBLING = 4
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,19 +25,28 @@ def draw_sample(
 ) -> DataFrame:
     """Each region's first ``size`` charged parcels, in the order of a hash of their row ids.
 
-    A smaller sample is the start of a larger one. Spark applies the limit in every task before
-    it shuffles, for sizes up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    A smaller sample is the start of a larger one. Counting the parcels in bands of their hashes
+    shows which bands the sample reaches, so only about ``size`` parcels of a region are ranked.
     """
     tariffs = lane_tariffs(parcels, terms, per=["pricing_region"]).dropna(subset="unit_price")
     charged = with_tariff(with_billed_weight(parcels, terms.policy), tariffs).where(
         F.col("unit_price").isNotNull() & F.col("weight").isNotNull()
     )
-    populations = charged.groupBy("pricing_region").agg(F.count("*").alias("region_parcels"))
     lot = F.md5(F.concat_ws(":", F.lit(seed), "row_id"))
-    draw_no = F.row_number().over(Window.partitionBy("pricing_region").orderBy(lot, "row_id"))
+    magnitude = F.log2(F.conv(F.substring(lot, 1, 13), 16, 10).cast("double") + 1)
+    banded = charged.withColumn("band", F.floor(magnitude * _BANDS_PER_DOUBLING))
+    region = Window.partitionBy("pricing_region")
+    reached = materialize(
+        banded.groupBy("pricing_region", "band")
+        .count()
+        .withColumn("region_parcels", F.sum("count").over(region))
+        .withColumn("before", F.sum("count").over(region.orderBy("band")) - F.col("count"))
+        .where(F.col("before") < size)
+    )
     return (
-        charged.withColumn("draw_no", draw_no)
+        banded.join(broadcast_if_small(reached), ["pricing_region", "band"])
+        .withColumn("draw_no", F.row_number().over(region.orderBy(lot, "row_id")))
         .where(F.col("draw_no") <= size)
-        .select("pricing_region", "draw_no", "row_id", at_tariff().alias("amount"))
-        .join(broadcast_if_small(populations, bounded_by=[terms.lane_rates]), "pricing_region")
+        .withColumn("amount", at_tariff())
+        .select("pricing_region", "draw_no", "row_id", "amount", "region_parcels")
     )

@@ -7,10 +7,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions.numbers import WEIGHT, WEIGHT_TOTAL, ratio, total
+from laneledger.functions.numbers import WEIGHT_TOTAL, ratio, total
 from laneledger.functions.weights import in_weight_range, weight_band
+from laneledger.operators.joins import broadcast_if_small, join_nulls_equal
 from laneledger.sources.tables import read_shipments
 from laneledger.terms import STANDARD_POLICY, BillingPolicy
+from laneledger.workspace import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -84,21 +86,19 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_quantiles(parcels: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Each estimate is a real weight, off its true rank by at most 1 in ``accuracy``.
 
-    The summaries hold doubles, which keep the first 15 digits of a weight.
+    The summaries hold doubles, which keep only 15 digits. A second pass therefore looks up the
+    weight that each estimate stands for.
     """
-    heaviest = F.col("max_weight")
-    sketch = F.percentile_approx(F.col("weight").cast("double"), [*_QUANTILES.values()], accuracy)
-    estimates = (
-        F.least(F.col("estimates")[index].try_cast(WEIGHT), heaviest).alias(name)
+    weighed = parcels.select("dest", "weight").dropna(subset="weight")
+    rough = F.col("weight").cast("double")
+    sketch = F.percentile_approx(rough, [*_QUANTILES.values()], accuracy).alias("estimates")
+    estimates = broadcast_if_small(materialize(weighed.groupBy("dest").agg(sketch)))
+    exact = (
+        F.min(F.when(rough == F.col("estimates")[index], F.col("weight"))).alias(name)
         for index, name in enumerate(_QUANTILES)
     )
     return (
-        parcels.where(F.col("weight").isNotNull())
+        join_nulls_equal(weighed, estimates, ["dest"])
         .groupBy("dest")
-        .agg(
-            F.count("*").alias("weighed_rows"),
-            sketch.alias("estimates"),
-            F.max("weight").alias("max_weight"),
-        )
-        .select("dest", "weighed_rows", *estimates, heaviest)
+        .agg(F.count("*").alias("weighed_rows"), *exact, F.max("weight").alias("max_weight"))
     )
