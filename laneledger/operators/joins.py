@@ -74,14 +74,15 @@ def with_counts(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(counts, list(keys), "left").select(*rows.columns, *filled)
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a stored one is that of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _is_small(side: DataFrame, bounded_by: Sequence[DataFrame]) -> bool:
     limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
     tables = bounded_by or [side]
-    size = sum(map(_size_in_bytes, tables))
+    size = sum(map(size_in_bytes, tables))
     if size > limit:
         return False
     return size <= _TINY_BYTES or sum(table.count() for table in tables) <= _MOST_BROADCAST_ROWS
-
-
-def _size_in_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
