@@ -2,13 +2,15 @@
 
 One suffix array of a corpus would not fit any task, so the corpus is first parsed into snippets.
 Each window of ``length`` bytes has a minimizer, the shorter string in it with the least hash, and
-a snippet is a run of windows with the same minimizer. Equal windows have equal minimizers, so the
-snippets of one minimizer, a lane, can be searched alone.
-
-As in prefix-free parsing, a lane holds each distinct snippet once, since the later copies of one
-are repeats from end to end. In the lane's suffix array equal windows are neighbours, and all but
-the earliest are repeats. A minimizer with too many distinct snippets for a lane, as at the edge
-of a very common passage, is parsed again into snippets of one window each.
+a snippet is a run of windows with the same minimizer. Equal windows have equal minimizers, so a
+minimizer that occurs once holds no repeat, and the snippets of any other can be searched alone.
+They are sent to the lane of the stretch of text where that minimizer first occurs, and there they
+grow together again. In a lane's suffix array equal windows are neighbours, and all but the
+earliest are repeats.
+
+Hot minimizers are thinned out before any shuffle, so that lanes stay small. The later copies of a
+snippet, known by their fingerprints, are repeats from end to end. If too many distinct snippets
+are left, as at the edge of a very common passage, they are cut into snippets of one window each.
 """
 
 from __future__ import annotations
@@ -40,7 +42,10 @@ from laneledger.llm.suffix_array import suffix_arrays
 from laneledger.operators.joins import broadcast_if_small
 
 _MOST_WINDOWS = 64
-_MOST_SNIPPETS = 32
+_HOT_FROM = 9
+_MOST_SNIPPETS = 24
+_LANE_BITS = 8
+_STRETCH_BITS = 11
 _PIECE_BYTES = 2**18
 _POSITION_BITS = 24
 
@@ -49,7 +54,7 @@ _OPEN, _CROWD_MARK, _REPEAT, _CROWDED, _IN_LANE = range(5)
 
 _DOCUMENT = ["doc", "tie"]
 _WINDOWS = "doc long, tie long, start long, count long"
-_SNIPPETS = f"{_WINDOWS}, state long, lane long, lane_size long"
+_SNIPPETS = f"{_WINDOWS}, state long, lane long"
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -59,7 +64,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     also start earlier: in a document with a smaller id, or earlier in the same one. Spans are the
     longest removed runs, as ``start`` and ``end``, and may cut through a character. Null ids come
     last and different texts with one id are ordered by a hash. Rows with the same id and text are
-    one document, and get the same result.
+    one document, and get the same result. Texts of any length are searched whole, no rows give no
+    rows, and other columns are ignored.
     """
     if not 0 < length <= _PIECE_BYTES:
         raise ValueError(f"The length must be from 1 to {_PIECE_BYTES}, not {length}")
@@ -71,13 +77,14 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     )
     reach = min(_MOST_WINDOWS, (2 * length + 2) // 3)
     snippets = _parse(_pieces(texts, length), length, reach)
-    fetched = stored(_with_bytes(snippets.where(F.col("state") != _REPEAT), texts, length))
+    stretches = _stretches(snippets.where(F.col("state") != _REPEAT))
+    fetched = stored(_with_bytes(stretches, texts, length))
     single_windows = _parse(fetched.where(F.col("state") == _CROWDED), length, 1)
     in_lanes = (
         fetched.where(F.col("state") == _IN_LANE)
         .distinct()
-        .repartition("lane")
-        .sortWithinPartitions("lane_size", "lane", *_DOCUMENT, "start")
+        .withColumn("lane_bytes", F.sum(F.octet_length("bytes")).over(Window.partitionBy("lane")))
+        .sortWithinPartitions("lane_bytes", "lane", *_DOCUMENT, "start")
         .mapInArrow(partial(_search_lanes, length), _WINDOWS)
     )
     copies = snippets.union(single_windows).where(F.col("state") == _REPEAT)
@@ -115,16 +122,28 @@ def _parse(pieces: DataFrame, length: int, reach: int) -> DataFrame:
     n_windows = pieces.agg(F.sum(F.octet_length("bytes") - (length - 1))).first()[0] or 0
     n_snippets = 2 * n_windows // (reach + 1)
     produce = partial(_snippet_records, length, reach, key_mask(n_snippets))
-    combine = partial(_collapse, _MOST_SNIPPETS if reach > 1 else np.inf)
+    combine = partial(_thin_out, *((_HOT_FROM, _MOST_SNIPPETS) if reach > 1 else (2, np.inf)))
     # Copies of a text have the same tie, so this order lets a task settle them at once.
     place = ["tie", "doc", "start"]
     ordered = pieces.select(*place, "bytes").sortWithinPartitions(*place)
     return stored(exchange(ordered, n_snippets, produce, combine, _snippet_rows, _SNIPPETS))
 
 
-def _with_bytes(snippets: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    described = F.struct(*snippets.drop(*_DOCUMENT).columns)
-    wanted = stored(snippets.groupBy(*_DOCUMENT).agg(F.collect_list(described).alias("wanted")))
+def _stretches(snippets: DataFrame) -> DataFrame:
+    """Join the snippets that are near each other and go to the same lane, since they overlap."""
+    first, end = F.min("start"), F.max(F.col("start") + F.col("count"))
+    near = F.when(F.col("state") == _IN_LANE, F.shiftright("start", _STRETCH_BITS))
+    return (
+        snippets.repartition(*_DOCUMENT)
+        .groupBy(*_DOCUMENT, "state", "lane", near.otherwise(F.col("start")).alias("near"))
+        .agg(first.alias("start"), (end - first).alias("count"))
+        .drop("near")
+    )
+
+
+def _with_bytes(stretches: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    described = F.struct(*stretches.drop(*_DOCUMENT).columns)
+    wanted = stretches.groupBy(*_DOCUMENT).agg(F.collect_list(described).alias("wanted"))
 
     def cut(data: Column) -> Column:
         return F.transform(
@@ -134,7 +153,7 @@ def _with_bytes(snippets: DataFrame, texts: DataFrame, length: int) -> DataFrame
             ),
         )
 
-    joined = texts.join(broadcast_if_small(wanted), _DOCUMENT)
+    joined = texts.join(stored(wanted), _DOCUMENT)
     return joined.select(*_DOCUMENT, F.inline(let(F.col("bytes"), cut)))
 
 
@@ -202,16 +221,17 @@ def _leftmost_minima(hashes: np.ndarray, reach: int) -> np.ndarray:
     return (least & positions).view(np.int64)
 
 
-def _collapse(most_snippets: float, records: np.ndarray) -> np.ndarray:
-    """Settle the later copies of a snippet, and all snippets of a crowded minimizer.
+def _thin_out(hot_from: int, most_snippets: float, records: np.ndarray) -> np.ndarray:
+    """Settle the later copies of a hot minimizer's snippets, and all snippets of a crowded one.
 
     Settled records go on by scattered routes, so a common passage burdens no task.
     """
     records = records.compress(starts_run(*records), axis=1)
     is_settled = records[4] >> 32 >= _REPEAT
     settled, records = records.compress(is_settled, axis=1), records.compress(~is_settled, axis=1)
-    is_first = starts_run(records[0], records[1], records[4])
-    repeats, records = records.compress(~is_first, axis=1), records.compress(is_first, axis=1)
+    _, lengths = runs(records[0])
+    stays = starts_run(records[0], records[1], records[4]) | (lengths < hot_from).repeat(lengths)
+    repeats, records = records.compress(~stays, axis=1), records.compress(stays, axis=1)
     starts, lengths = runs(records[0])
     is_marked = np.logical_or.reduceat(records[4] >> 32 == _CROWD_MARK, starts)
     is_crowd = is_marked | (lengths > most_snippets)
@@ -229,24 +249,27 @@ def _collapse(most_snippets: float, records: np.ndarray) -> np.ndarray:
 def _snippet_rows(records: np.ndarray) -> pa.RecordBatch:
     minimizer, _, doc, place, info = records.view(np.int64)
     state = info >> 32
-    _, lengths = runs(minimizer, state)
-    lane_size = lengths.repeat(lengths)
-    in_lane = (state == _OPEN) & (lane_size > 1)
+    doc = doc ^ np.int64(-(2**63))
+    starts, lengths = runs(minimizer, state)
+    in_lane = (state == _OPEN) & (lengths > 1).repeat(lengths)
     state[in_lane] = _IN_LANE
+    first_doc = np.minimum.reduceat(doc, starts)
+    in_first_doc = np.where(doc == first_doc.repeat(lengths), place, 2**63 - 1)
+    first_place = np.minimum.reduceat(in_first_doc, starts)
+    lanes = mix(first_doc.view(np.uint64)).view(np.int64) ^ (first_place >> _LANE_BITS)
     columns = {
-        "doc": doc ^ np.int64(-(2**63)),
+        "doc": doc,
         "tie": place >> 32 & 0xFFFFFFFF,
         "start": place & 0xFFFFFFFF,
         "count": info & 0xFFFFFFFF,
         "state": state,
-        "lane": minimizer * in_lane,
-        "lane_size": lane_size * in_lane,
+        "lane": lanes.repeat(lengths) * in_lane,
     }
     return pa.record_batch(columns).filter(state >= _REPEAT)
 
 
 def _search_lanes(length: int, batches: Batches) -> Batches:
-    """The runs of repeated windows. A lane's snippets arrive in the order of the corpus."""
+    """The runs of repeated windows. A lane's stretches arrive in the order of the corpus."""
     for batch in group_slices(batches, "lane", "bytes", 2 * _PIECE_BYTES):
         data, offsets = bytes_of(batch["bytes"])
         firsts, sizes = runs(batch["lane"].to_numpy())
