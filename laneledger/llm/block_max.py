@@ -44,9 +44,10 @@ class BlockMaxIndex:
         """``keys`` names each example, so that a query can leave itself out."""
         # Examples with the same heaviest term share blocks, which keeps the bounds tight.
         by_weight = np.lexsort((examples.terms, examples.weights))
-        heaviest = np.full(examples.count, -1)
+        heaviest, its_weight = np.full(examples.count, -1), np.zeros(examples.count)
         heaviest[examples.rows[by_weight]] = examples.terms[by_weight]
-        indexed = np.lexsort((keys, heaviest))[np.count_nonzero(heaviest < 0) :]
+        np.maximum.at(its_weight, examples.rows, examples.weights)
+        indexed = np.lexsort((keys, its_weight, heaviest))[np.count_nonzero(heaviest < 0) :]
         self._block_size, self._n_blocks = block_size, len(indexed) // block_size + 1
         self._examples, self._keys = np.zeros((2, self._n_blocks * block_size), np.int64)
         self._examples[: len(indexed)], self._keys[: len(indexed)] = indexed, keys[indexed]

@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples, which also serve as the evidence.
 
 Texts are compared by the cosine of their TF-IDF vectors. Over all words that would measure topic
-and language, since abuse is a few words in hundreds, so the vectors have only those terms that
-the labels show to be telling. Terms are the beginnings of words, which lets one inflection of a
-word stand for the others.
+and language, since abuse is a few words in hundreds. So only the terms that the labels show to be
+telling have a coordinate each, and all other words share one, which keeps a stray word in a long
+text apart from a tirade. Terms are the beginnings of words, which lets one inflection of a word
+stand for the others.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ _PUNCTUATION = string.punctuation.encode()
 _SPACED = np.frombuffer(bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)), np.uint8)
 _OUTER_MARKS = "¡¿«»‹›„“”‘’…–—、。"
 
+# Words that are nearly all different have a joint length of about the root of their number.
+_OTHER_WORDS_WEIGHT = 0.5
+
 _COUNTS = "term string, toxic long, clean long, toxic_aside long, clean_aside long"
-_VECTORS = "doc_id long, key long, terms array<int>, counts array<int>"
+_VECTORS = "doc_id long, key long, n_words long, terms array<int>, counts array<int>"
 _SCORES = "doc_id long, score double, evidence array<struct<doc_id:long,cosine:double,toxic:int>>"
 
 
@@ -50,7 +54,7 @@ class ToxicitySettings:
 
     most_examples: int = 20_000
     most_terms: int = 1024
-    least_evidence: float = 20.0
+    least_evidence: float = 16.0
     least_ratio: float = 4.0
     neighbours: int = 15
     shown: int = 3
@@ -63,7 +67,9 @@ def score_toxicity(
 
     A score depends on the whole text alone, and examples with that very text do not vote on it.
     A text without telling terms (null and empty too) scores as such examples did. Document
-    frequencies are those of all ``docs``. With no labels, every score is near 0.
+    frequencies are those of all ``docs``. With no labels, every score is near 0. Ids may be null
+    or repeated, equally near examples are taken in a fixed order, no rows give no rows, and other
+    columns are ignored.
 
     Args:
         labels: ``doc_id`` and ``toxic``. Rows with a null are ignored. Where rows disagree about
@@ -155,7 +161,7 @@ class _Voters:
         self.ids, self.labels = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
         self._idf, self._k = idf, k
         vectors = self._weigh(examples)
-        self._index = BlockMaxIndex(vectors, examples["key"].to_numpy(), len(idf))
+        self._index = BlockMaxIndex(vectors, examples["key"].to_numpy(), len(idf) + 1)
         without_terms = np.delete(self.labels, vectors.rows)
         self._base_rate = (without_terms.sum() + 0.02) / (len(without_terms) + 1)
 
@@ -170,8 +176,12 @@ class _Voters:
     def _weigh(self, texts: pa.Table) -> SparseRows:
         rows = np.arange(len(texts)).repeat(pc.list_value_length(texts["terms"]).to_numpy())
         terms = pc.list_flatten(texts["terms"]).to_numpy().astype(np.int64)
-        weights = (1 + np.log(pc.list_flatten(texts["counts"]).to_numpy())) * self._idf[terms]
+        weights = pc.list_flatten(texts["counts"]).to_numpy() * self._idf[terms]
         rows, terms, weights = (column[weights > 0] for column in (rows, terms, weights))
+        starts, _ = runs(rows)
+        others = _OTHER_WORDS_WEIGHT * np.sqrt(texts["n_words"].to_numpy()[rows[starts]])
+        rows, weights = np.insert(rows, starts, rows[starts]), np.insert(weights, starts, others)
+        terms = np.insert(terms, starts, len(self._idf))
         norms = np.sqrt(np.bincount(rows, weights**2))
         return SparseRows(len(texts), rows, terms, weights / norms[rows])
 
@@ -234,11 +244,17 @@ def _term_vectors(vocabulary: pa.Array, batches: Batches) -> Batches:
         for rows, numbers, stems in _stems(batch["text"]):
             terms = pc.index_in(stems, vocabulary).fill_null(-1).to_numpy()[numbers]
             hits.append((rows[terms >= 0], terms[terms >= 0]))
+        n_words = np.bincount(rows, minlength=len(batch))
         rows, terms, counts = _pairs(*np.hstack(hits))
         offsets = rows.searchsorted(np.arange(len(batch) + 1)).astype(np.int32)
-        lists = (pa.ListArray.from_arrays(offsets, values) for values in (terms, counts))
         yield pa.record_batch(
-            [batch["doc_id"], batch["key"], *lists], ["doc_id", "key", "terms", "counts"]
+            {
+                "doc_id": batch["doc_id"],
+                "key": batch["key"],
+                "n_words": n_words,
+                "terms": pa.ListArray.from_arrays(offsets, terms),
+                "counts": pa.ListArray.from_arrays(offsets, counts),
+            }
         )
 
 
