@@ -2,7 +2,8 @@
 
 They take a DataFrame with a long ``doc_id`` and a string ``text``. An operator that describes
 documents ignores all other columns and returns a row for each input row. One that filters or
-rewrites documents returns its input's own columns, whatever they are called.
+rewrites documents returns its input's own columns, whatever they are called. A table without rows
+gives a result without rows. Each operator says what it makes of nulls and of repeated rows.
 """
 
 import sys

@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.filesystem import escape_glob
+from laneledger.operators.joins import size_in_bytes
 from laneledger.sources.tables import table_path
 
+# A lone file of fewer bytes cannot be split, and would leave all cores but one idle.
+_ONE_ROW_GROUP = 2**26
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return _read(spark, data_dir, "documents")
+    docs = _read(spark, data_dir, "documents")
+    if size_in_bytes(docs) < _ONE_ROW_GROUP and len(docs.inputFiles()) == 1:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:

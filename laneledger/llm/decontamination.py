@@ -46,7 +46,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     """For each document: ``contaminated``, the ``item_ids`` in it and their best ``containment``.
 
     A document or item without words (null and empty too) matches nothing. Repeated rows get the
-    same answer, null ids are carried along, and texts of any length are searched whole.
+    same answer, null ids are carried along, and texts of any length are searched whole. No rows
+    give no rows, and other columns are ignored whatever their names.
 
     Args:
         items: The benchmark, as ``item_id`` and ``text``.

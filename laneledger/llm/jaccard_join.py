@@ -35,7 +35,8 @@ def join_similar(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> Da
     ``threshold`` or more. The component is the least ``doc_id`` that links lead to, and
     ``n_links`` counts the other rows that a row is linked to. A to Z count as lower case, and a
     text with fewer words is one shingle. One without words (null too) is linked to nothing.
-    Repeated rows are linked like any copies, and a null id never names a component.
+    Repeated rows are linked like any copies, and a null id never names a component. Texts of any
+    length are compared whole, no rows give no rows, and other columns are ignored.
     """
     space = _space(threshold, width, count_links=True)
     return _classified(docs, space).select("doc_id", "n_shingles", "component_id", "n_links")

@@ -68,7 +68,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's mean probability over all windows of the whole text, weighted by
     their bytes, so a text of mixed languages scores lower. A tie goes to the first language by
     name. A text that is null or has no letter is ``und`` with score 0, as is every text if the
-    model knows no language. Ids play no part, and may be null or repeated.
+    model knows no language. Ids play no part, and may be null or repeated. No rows give no rows,
+    and other columns are ignored.
     """
     text = F.when(_has_letter() & F.lit(bool(model.languages)), F.col("text")).otherwise("")
     texts = docs.select(F.col("doc_id").cast("long"), text.cast("binary").alias("text"))

@@ -45,7 +45,7 @@ def find_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Data
     line that stands for its component. That is the first by id (nulls last, ties by a hash of the
     text) and then by line number. Lines end at line feeds and may have any length; those of only
     white space always stay, and a null text stays null. Rows with the same id and text are one
-    document, and get the same result.
+    document, and get the same result. No rows give no rows, and other columns are ignored.
     """
     return _cleaned(docs, rules).select(
         "record.doc_id", "text", F.coalesce("removed", F.array()).alias("removed")

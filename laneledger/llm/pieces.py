@@ -37,7 +37,8 @@ def sample_segmentations(
 
     Samples depend only on the seed, the id (null too) and the text, so repeated rows and repeated
     tasks get the same ones. A text of any length is encoded whole. One with fewer segmentations
-    gives them all: a null or empty text has one, without pieces.
+    gives them all: a null or empty text has one, without pieces. No rows give no rows, and other
+    columns are ignored.
 
     Args:
         sharpness: The power to which probabilities are raised. At 0, all segmentations are alike.

@@ -50,7 +50,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Returns ``doc_id``, the text's counts, ``base_failed``, ``kept`` and ``distance``. A text that
     fails outright, as a null or empty one does, has no distance and does not shape the estimates.
     A null language or source is a group like any other, repeated rows all count and get the same
-    verdict, and a text of any length is read whole.
+    verdict, and a text of any length is read whole. No rows give no rows, and other columns are
+    ignored whatever their names.
     """
     return _verdicts(docs, rules).select("doc_id", *_COUNTS, "base_failed", "kept", "distance")
 

@@ -44,7 +44,7 @@ def shuffle_into_shards(
 
     The order depends on the ids, the bucket count and the seed, not on how the input is divided.
     Every row is placed, also one with a null or repeated id or a null text. All columns are kept,
-    except that an earlier ``shard`` or ``slot`` is replaced.
+    except that an earlier ``shard`` or ``slot`` is replaced. No rows give no rows.
 
     Args:
         bucket_rows: The rows that a bucket should hold on average, at most.
