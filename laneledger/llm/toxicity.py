@@ -34,7 +34,7 @@ _OUTER_MARKS = "¡¿«»‹›„“”‘’…–—、。"
 # Words that are nearly all different have a joint length of about the root of their number.
 _OTHER_WORDS_WEIGHT = 0.5
 
-_COUNTS = "term string, toxic long, clean long, toxic_aside long, clean_aside long"
+_COUNTS = "term string, toxic long, clean long, toxic_in_trial long, clean_in_trial long"
 _VECTORS = "doc_id long, key long, n_words long, terms array<int>, counts array<int>"
 _SCORES = "doc_id long, score double, evidence array<struct<doc_id:long,cosine:double,toxic:int>>"
 
@@ -126,11 +126,15 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The terms, and whether each would have been found without the examples set aside."""
-    kinds = (F.count_if(F.col("toxic") == label) for label in (1, 0))
-    totals = examples.groupBy("aside").agg(*kinds).collect()
-    in_all = [sum(row[kind] for row in totals) for kind in (1, 2)]
-    inside = [sum(row[kind] for row in totals if not row.aside) for kind in (1, 2)]
+    """The terms, and whether each would have been found without the examples set aside.
+
+    A term's holders are weighed against those of all terms, and not against the number of texts,
+    or else ordinary words would look telling whenever the toxic texts are the longer ones.
+    """
+    holders = examples.mapInArrow(_count_holders, _COUNTS)
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in holders.columns[1:]]
+    counts = stored(holders.groupBy("term").agg(*sums))
+    totals = counts.agg(*sums).first()
 
     def evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
         def fit(*counts: Column) -> Column:
@@ -141,10 +145,10 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> DataFrame
         is_typical = toxic * n_clean >= settings.least_ratio * clean * n_toxic
         return F.when(is_typical, 2 * (apart - fit(F.lit(n_toxic), F.lit(n_clean)))).otherwise(0)
 
-    counts = examples.mapInArrow(_count_holders, _COUNTS)
-    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
-    overall = evidence(F.col("toxic"), F.col("clean"), *in_all)
-    trial = evidence(F.expr("toxic - toxic_aside"), F.expr("clean - clean_aside"), *inside)
+    overall, trial = (
+        evidence(F.col(toxic), F.col(clean), totals[toxic], totals[clean])
+        for toxic, clean in (("toxic", "clean"), ("toxic_in_trial", "clean_in_trial"))
+    )
     return (
         counts.withColumn("evidence", overall)
         .where(F.col("evidence") >= settings.least_evidence)
@@ -227,7 +231,7 @@ def _count_holders(batches: Batches) -> Batches:
         toxic = batch["toxic"].to_numpy() > 0
         aside = batch["aside"].to_numpy(zero_copy_only=False)
         kinds = {"toxic": toxic, "clean": ~toxic}
-        kinds |= {f"{name}_aside": chosen & aside for name, chosen in kinds.items()}
+        kinds |= {f"{name}_in_trial": chosen & ~aside for name, chosen in kinds.items()}
         for rows, numbers, stems in _stems(batch["text"]):
             coded = stems.dictionary_encode()
             rows, terms, _ = _pairs(rows, coded.indices.fill_null(-1).to_numpy()[numbers])
