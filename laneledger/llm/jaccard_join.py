@@ -28,7 +28,9 @@ from laneledger.operators.joins import broadcast_if_small, join_nulls_equal, joi
 _SIZES = "doc_id long, key long, n_shingles long"
 
 
-def join_similar(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+def join_similar(
+    docs: DataFrame, threshold: float = 0.75, width: int = 5, count_links: bool = True
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Two rows are linked if their sets of ``width``-word shingles have a Jaccard similarity of
@@ -37,9 +39,13 @@ def join_similar(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> Da
     text with fewer words is one shingle. One without words (null too) is linked to nothing.
     Repeated rows are linked like any copies, and a null id never names a component. Texts of any
     length are compared whole, no rows give no rows, and other columns are ignored.
+
+    Args:
+        count_links: Without it there is no ``n_links``, and texts that are connected through a
+            pivot are not compared, which saves most of the work in a large group of near copies.
     """
-    space = _space(threshold, width, count_links=True)
-    return _classified(docs, space).select("doc_id", "n_shingles", "component_id", "n_links")
+    columns = ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links]
+    return _classified(docs, _space(threshold, width, count_links)).select(*columns)
 
 
 def drop_similar(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
