@@ -49,7 +49,8 @@ _STRETCH_BITS = 11
 _PIECE_BYTES = 2**18
 _POSITION_BITS = 24
 
-# A record is (minimizer, fingerprint, doc, tie and start, state and count of windows).
+# A record is (minimizer, fingerprint, doc, tie, extent). The last byte of the extent is the count
+# of windows, the one before it is one of these states, and the others are the start.
 _OPEN, _CROWD_MARK, _REPEAT, _CROWDED, _IN_LANE = range(5)
 
 _DOCUMENT = ["doc", "tie"]
@@ -72,7 +73,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = docs.select(
         "doc_id",
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
-        F.shiftrightunsigned(F.xxhash64("text"), 32).alias("tie"),
+        F.shiftrightunsigned(F.xxhash64("text"), 1).alias("tie"),
         F.coalesce("text", F.lit("")).cast("binary").alias("bytes"),
     )
     reach = min(_MOST_WINDOWS, (2 * length + 2) // 3)
@@ -203,8 +204,8 @@ def _snippet_records(
             mix(hashes[minimizers[starts]]) & mask,
             for_fingerprints.load(data).between(starts, starts + counts + length - 1),
             doc ^ np.int64(-(2**63)),
-            tie << 32 | (start + starts - offsets[rows]),
-            _OPEN << 32 | counts,
+            tie,
+            (start + starts - offsets[rows]) << 16 | _OPEN << 8 | counts,
         )
         yield np.stack([field.view(np.uint64) for field in fields])
 
@@ -227,41 +228,44 @@ def _thin_out(hot_from: int, most_snippets: float, records: np.ndarray) -> np.nd
     Settled records go on by scattered routes, so a common passage burdens no task.
     """
     records = records.compress(starts_run(*records), axis=1)
-    is_settled = records[4] >> 32 >= _REPEAT
+    is_settled = _states(records) >= _REPEAT
     settled, records = records.compress(is_settled, axis=1), records.compress(~is_settled, axis=1)
     _, lengths = runs(records[0])
-    stays = starts_run(records[0], records[1], records[4]) | (lengths < hot_from).repeat(lengths)
+    stays = starts_run(*records[:2], _states(records)) | (lengths < hot_from).repeat(lengths)
     repeats, records = records.compress(~stays, axis=1), records.compress(stays, axis=1)
     starts, lengths = runs(records[0])
-    is_marked = np.logical_or.reduceat(records[4] >> 32 == _CROWD_MARK, starts)
+    is_marked = np.logical_or.reduceat(_states(records) == _CROWD_MARK, starts)
     is_crowd = is_marked | (lengths > most_snippets)
     marks = np.zeros((len(records), np.count_nonzero(is_crowd)), np.uint64)
-    marks[0], marks[4] = records[0, starts[is_crowd]], _CROWD_MARK << 32
+    marks[0], marks[4] = records[0, starts[is_crowd]], _CROWD_MARK << 8
     in_crowd = is_crowd.repeat(lengths)
-    crowded = records.compress(in_crowd & (records[4] >> 32 == _OPEN), axis=1)
+    crowded = records.compress(in_crowd & (_states(records) == _OPEN), axis=1)
     for newly_settled, state in ((repeats, _REPEAT), (crowded, _CROWDED)):
-        newly_settled[0] = mix(mix(newly_settled[2]) ^ newly_settled[3]) >> 32 << 32
-        newly_settled[1] = 0
-        newly_settled[4] |= np.uint64(state << 32)
+        route, fingerprint, doc, tie, extent = newly_settled
+        route[:], fingerprint[:] = mix(mix(doc) ^ tie ^ extent) >> 32 << 32, 0
+        extent |= np.uint64(state << 8)
     return np.hstack((records.compress(~in_crowd, axis=1), marks, settled, repeats, crowded))
 
 
+def _states(records: np.ndarray) -> np.ndarray:
+    return records[4].view(np.int64) >> 8 & 0xFF
+
+
 def _snippet_rows(records: np.ndarray) -> pa.RecordBatch:
-    minimizer, _, doc, place, info = records.view(np.int64)
-    state = info >> 32
+    minimizer, _, doc, tie, extent = records.view(np.int64)
+    state, start = _states(records), extent >> 16
     doc = doc ^ np.int64(-(2**63))
     starts, lengths = runs(minimizer, state)
     in_lane = (state == _OPEN) & (lengths > 1).repeat(lengths)
     state[in_lane] = _IN_LANE
-    first_doc = np.minimum.reduceat(doc, starts)
-    in_first_doc = np.where(doc == first_doc.repeat(lengths), place, 2**63 - 1)
-    first_place = np.minimum.reduceat(in_first_doc, starts)
-    lanes = mix(first_doc.view(np.uint64)).view(np.int64) ^ (first_place >> _LANE_BITS)
+    # Any of a minimizer's places could name its lane. Neighbours agree most often on the first.
+    firsts = np.lexsort((start, tie, doc, starts.repeat(lengths)))[starts]
+    lanes = tie[firsts] + (start[firsts] >> _LANE_BITS)
     columns = {
         "doc": doc,
-        "tie": place >> 32 & 0xFFFFFFFF,
-        "start": place & 0xFFFFFFFF,
-        "count": info & 0xFFFFFFFF,
+        "tie": tie,
+        "start": start,
+        "count": extent & 0xFF,
         "state": state,
         "lane": lanes.repeat(lengths) * in_lane,
     }
