@@ -79,18 +79,8 @@ def _leaks(docs: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     index = stored(_index(items, rules))
     texts = docs.select(_doc_key().alias("doc_key"), "text")
     candidates = stored(_candidates(texts, index))
-    shared = F.size(F.array_intersect(_shingles(_tokens(), F.col("width")), "shingles"))
-    verdict = let(
-        shared,
-        lambda count: F.when(
-            count >= share_of(F.size("shingles"), exact_share(rules.threshold)),
-            F.array(count / F.size("shingles")),
-        ),
-    )
-    return (
-        texts.join(broadcast_if_small(candidates), "doc_key")
-        .join(broadcast_if_small(index.drop("signature"), [index]), "item_key")
-        .select("doc_key", "item_id", F.explode(verdict).alias("containment"))
+    return _verified(candidates, texts, index).where(
+        F.col("count") >= share_of(F.col("size"), exact_share(rules.threshold))
     )
 
 
@@ -105,6 +95,7 @@ def _index(items: DataFrame, rules: LeakRules) -> DataFrame:
     return (
         items.select("item_id", F.xxhash64("item_id", "text").alias("item_key"), _tokens())
         .where(F.size("tokens") > 0)
+        .dropDuplicates(["item_key"])
         .withColumn("width", F.least(F.size("tokens"), F.lit(rules.width)))
         .withColumn("shingles", _shingles(F.col("tokens"), F.col("width")))
         .select("item_id", "item_key", "width", "shingles", signature.alias("signature"))
@@ -126,7 +117,28 @@ def _candidates(texts: DataFrame, index: DataFrame) -> DataFrame:
         .select("doc_key", F.explode(F.array(*map(sketched, ceilings))).alias("hash"))
     )
     hits = sketches.join(broadcast_if_small(postings), "hash")
-    return hits.select("doc_key", "item_key").distinct()
+    return hits.select("doc_key", "item_key", "width").distinct()
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Each candidate's exact containment. A text is shingled once, however many items it holds."""
+    listed = index.select(
+        "item_key", "item_id", F.size("shingles").alias("size"), F.explode("shingles")
+    )
+    listed = broadcast_if_small(stored(listed.withColumnRenamed("col", "shingle")))
+    suspects = broadcast_if_small(candidates.select("doc_key", "width").distinct(), [candidates])
+    present = (
+        texts.join(suspects, "doc_key")
+        .select("doc_key", F.explode(_shingles(_tokens(), F.col("width"))).alias("shingle"))
+        .join(listed, "shingle", "left_semi")
+    )
+    return (
+        candidates.join(listed, "item_key")
+        .join(present, ["doc_key", "shingle"], "left_semi")
+        .groupBy("doc_key", "item_key", "item_id", "size")
+        .count()
+        .withColumn("containment", F.col("count") / F.col("size"))
+    )
 
 
 def _doc_key() -> Column:
