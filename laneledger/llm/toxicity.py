@@ -44,7 +44,7 @@ class ToxicitySettings:
     """How the model is built.
 
     Attributes:
-        most_examples: The labelled rows that are learnt from, chosen by a hash of their ids. With
+        most_examples: The labelled texts that are learnt from, chosen by their hashes. With
             ``most_terms`` it bounds the index, which every task gets a copy of.
         least_evidence: The G statistic of term and label from which a term is telling.
         least_ratio: How many times as often it must occur in toxic texts as in clean ones.
@@ -109,16 +109,14 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         .dropna()
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
-        .join(texts.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
+        .join(texts.select("doc_id", "key").distinct(), "doc_id")
+        .groupBy("key")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+        .orderBy("key")
         .limit(most)
     )
     hashes = let(F.split("text", r"\s+"), lambda words: over_windows(words, 5, F.xxhash64))
-    examples = (
-        texts.join(broadcast_if_small(chosen), "doc_id")
-        .groupBy("key", "text")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-    )
+    examples = texts.join(broadcast_if_small(chosen), ["doc_id", "key"])
     for extreme in (F.array_min, F.array_max):
         alike = examples.groupBy(F.coalesce(extreme(hashes), "key"))
         examples = alike.agg(F.min_by(F.struct("*"), "key").alias("one")).select("one.*")
