@@ -18,7 +18,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few rows from the driver. As an Arrow table they need no Python on the executors."""
+    """A few rows from Python. As an Arrow table they need no Python on the executors."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from laneledger import jobs
 from laneledger.operators.joins import BROADCAST_LIMIT, broadcast_if_small, join_spreading_keys
-from laneledger.sources.tables import read_shipments, read_table
+from laneledger.plans.quality.sampling import draw_sample
+from laneledger.sources.tables import read_shipments, read_table, read_terms
 from laneledger.workspace import materialize
 from tests.support.comparing import rows_of
 
@@ -53,6 +54,16 @@ def test_a_sample_is_cut_down_before_it_is_shuffled(spark, sample_dir):
     assert path[path.index("Exchange") + 1] == "WindowGroupLimit"
 
 
+def test_a_large_sample_is_thinned_before_it_is_ranked(spark, sample_dir):
+    parcels, terms = read_shipments(spark, sample_dir), read_terms(spark, sample_dir)
+    large = draw_sample(parcels, terms, size=1_200)
+    path = parcel_path(large)
+    assert path[path.index("Exchange") :].count("BroadcastHashJoin") == 2
+    everything = draw_sample(parcels, terms, size=10**9)
+    assert rows_of(large) == rows_of(everything.where("draw_no <= 1200"))
+    assert large.count() < everything.count()
+
+
 def test_counting_reads_two_columns(spark, sample_dir):
     plan = physical_plan(jobs.count_by_region(spark, sample_dir)).toString()
     assert "ReadSchema: struct<tracking_id:string,dest:string>" in plan

@@ -17,12 +17,21 @@ from laneledger.sinks import versioned
 from laneledger.sinks.versioned import VersionedStore
 from laneledger.sources.tables import read_terms, stream_table
 from laneledger.specs import expand, sql_spec
+from laneledger.streaming import disputes
 from laneledger.streaming.billing_folder import ingest_new_files, ingested_rows, start_folder_ingest
 from laneledger.streaming.tiers import start_tier_report
 from laneledger.workspace import scratch_folder
 from tests.support.comparing import assert_matches_sql, rows_of, run_sql
 from tests.support.stopping import stopped_at
-from tests.support.tables import arrow_table, files_of, read_rows, write_files
+from tests.support.tables import (
+    arrow_table,
+    files_of,
+    parcel,
+    read_rows,
+    shipments,
+    write_files,
+    write_tables,
+)
 
 REACHED_THRESHOLDS_SQL = expand("""
     SELECT billing_month, volume_region, t.tier, min(threshold) AS threshold, parcel_count
@@ -174,3 +183,22 @@ def test_a_running_stream_takes_in_a_hidden_file_and_keeps_no_scratch(spark, tmp
         query.stop()
     assert ingested_rows(spark, folder).count() == 3
     assert set(scratch.iterdir()) == before
+
+
+def test_a_small_batch_meets_only_its_own_ids_of_the_history(spark, tmp_path, monkeypatch):
+    data_dir, table = write_tables(tmp_path / "in"), tmp_path / "billed" / "shipments.parquet"
+    rows = shipments(*(parcel(f"T{number % 500}", "1", "Bogor") for number in range(501)))
+    contested, compared = disputes._contested, []
+
+    def counting(billed, records):
+        compared.append(billed.count())
+        return contested(billed, records)
+
+    monkeypatch.setattr(disputes, "_contested", counting)
+    table.mkdir(parents=True)
+    for number, batch in enumerate([rows[:500], rows[500:]]):
+        pq.write_table(arrow_table("shipments", batch), table / f"{number}.parquet")
+        billed = stream_table(spark, str(table.parent), "shipments")
+        answers = stream_table(spark, data_dir, "query_results")
+        disputes.start_disputes(billed, answers, str(tmp_path / "out")).awaitTermination()
+    assert compared == [500, 0, 1, 1]
