@@ -37,5 +37,10 @@ SELECT row_number() OVER (ORDER BY file_name, line_no)
            + (SELECT coalesce(max(row_id), 0) FROM shipments WHERE billing_month <> first_day)
            AS row_id,
        first_day AS billing_month, file_name AS source_file,
-       first_day + INTERVAL 1 MONTH AS received_at, typed.* EXCLUDE (file_name, line_no)
+       coalesce(
+           (SELECT min(received_at) FROM billing_file_arrivals WHERE file_name = typed.file_name),
+           max(greatest(calculated_at, created_at)) OVER (PARTITION BY file_name),
+           first_day
+       ) AS received_at,
+       typed.* EXCLUDE (file_name, line_no)
 FROM typed, busiest
