@@ -81,6 +81,9 @@ class LocalJoin:
         """Join a region, whose most central member comes first. Mask bits from ``bit`` are free."""
         if len(members) < 2 or np.bitwise_and.reduce(masks):
             return
+        if len(members) == 2:
+            self._join_pair(members)
+            return
         stride = max(MOST_PIVOTS, -(-len(members) // MOST_PIVOTS))
         candidates = dict(zip(members[::stride], masks[::stride], strict=True))
         cells = list(self.split(candidates, members, masks, bit))
@@ -157,6 +160,14 @@ class LocalJoin:
         common = np.add.reduceat(is_common, sizes.cumsum() - sizes, dtype=np.int64)
         return common, len(own) + sizes - common
 
+    def _join_pair(self, members: np.ndarray) -> None:
+        """Most regions are this small, and would cost more to split than to measure."""
+        hashes = np.sort(self._hashes(members))
+        common = np.count_nonzero(hashes[1:] == hashes[:-1])
+        if self._are_similar(common, len(hashes) - common):
+            self._n_links[members] += self._copies[members[::-1]]
+            self._links.append((members[:1], members[1:]))
+
     def _join_leaf(self, members: np.ndarray, masks: np.ndarray) -> None:
         """Measure a region that pivots cannot divide, by multiplying its incidence matrix."""
         hashes, sizes = self._hashes(members), self._sizes[members]
