@@ -41,11 +41,16 @@ from laneledger.llm.shingles import RangeHasher
 from laneledger.llm.suffix_array import suffix_arrays
 from laneledger.operators.joins import broadcast_if_small
 
+# The windows in a snippet; the occurrences that make a minimizer hot; its snippets in a lane.
 _MOST_WINDOWS = 64
 _HOT_FROM = 9
 _MOST_SNIPPETS = 24
+
+# As powers of two: the bytes whose minimizers share a lane, and those within which snippets join.
 _LANE_BITS = 8
 _STRETCH_BITS = 11
+
+# Texts are parsed in pieces, so that a position within a few of them fits these bits.
 _PIECE_BYTES = 2**18
 _POSITION_BITS = 24
 
@@ -273,7 +278,10 @@ def _snippet_rows(records: np.ndarray) -> pa.RecordBatch:
 
 
 def _search_lanes(length: int, batches: Batches) -> Batches:
-    """The runs of repeated windows. A lane's stretches arrive in the order of the corpus."""
+    """The runs of repeated windows. A lane's stretches arrive in the order of the corpus.
+
+    A stretch may include windows of other lanes, so a match counts only within its own lane.
+    """
     for batch in group_slices(batches, "lane", "bytes", 2 * _PIECE_BYTES):
         data, offsets = bytes_of(batch["bytes"])
         firsts, sizes = runs(batch["lane"].to_numpy())
@@ -285,7 +293,9 @@ def _search_lanes(length: int, batches: Batches) -> Batches:
         suffixes = suffix_arrays(symbols)
         suffixes = suffixes[is_window[suffixes]]
         windows = sliding_window_view(symbols.astype(np.uint8), length)[suffixes]
-        heads, equals = runs_from(np.append(True, (windows[1:] != windows[:-1]).any(axis=1)))
+        is_new = starts_run(np.cumsum(symbols == 0)[suffixes])
+        is_new[1:] |= (windows[1:] != windows[:-1]).any(axis=1)
+        heads, equals = runs_from(is_new)
         earliest = np.minimum.reduceat(suffixes, heads).repeat(equals)
         repeats = np.sort(suffixes[suffixes != earliest])
 

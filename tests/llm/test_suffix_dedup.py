@@ -49,7 +49,7 @@ def test_exactly_the_repeated_bytes_go(spark, either_scale):
     assert bag(remove_repeats(documents(spark, rows))) == without_repeats(rows, 100)
 
 
-@pytest.mark.parametrize("length", [1, 14])
+@pytest.mark.parametrize("length", [1, 3, 14])
 def test_other_lengths_over_two_letters(spark, length):
     rows = [(n, "".join(Random(n).choices("ab", k=n))) for n in range(80)]
     assert bag(remove_repeats(documents(spark, rows), length)) == without_repeats(rows, length)
