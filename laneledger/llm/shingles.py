@@ -18,6 +18,9 @@ Hashes = tuple[np.ndarray, np.ndarray]
 
 _NO_VALUE = np.uint32(2**32 - 1)
 
+# The shifts and multipliers of MurmurHash3's 32-bit finalizer.
+_NARROW_MIX = (16, np.uint32(0x85EBCA6B)), (13, np.uint32(0xC2B2AE35))
+
 
 class RangeHasher:
     """Polynomial hashes of any ranges of a byte string, each in constant time."""
@@ -65,7 +68,7 @@ def word_shingle_sets(texts: pa.Array, width: int) -> Hashes:
 
 def character_shingle_sets(texts: pa.Array, width: int) -> Hashes:
     """The sorted, distinct shingles of code points. A shorter text is one shingle."""
-    return _as_sets(*_character_shingles(texts, width))
+    return _as_sets(*_character_shingles(texts, width, np.uint64))
 
 
 class MinHashBands:
@@ -92,12 +95,17 @@ class MinHashBands:
         return mix(keys.ravel()), np.arange(len(texts) + 1) * self._bands
 
     def _signatures(self, texts: pa.Array) -> np.ndarray:
-        hashes, offsets = _character_shingles(texts, self._width)
+        # 32 bits are enough to choose candidates, and are hashed several times as fast.
+        hashes, offsets = _character_shingles(texts, self._width, np.uint32)
+        for shift, multiplier in _NARROW_MIX:
+            hashes ^= hashes >> shift
+            hashes *= multiplier
+        hashes ^= hashes >> 16
         cells = (np.arange(len(texts)) * self._bins).repeat(np.diff(offsets))
-        cells += hashes.view(np.int64) & (self._bins - 1)
-        hashes >>= 33
+        cells += hashes & (self._bins - 1)
+        hashes >>= 1
         sparse = np.full(len(texts) * self._bins, _NO_VALUE)
-        np.minimum.at(sparse, cells, hashes.astype(np.uint32))
+        np.minimum.at(sparse, cells, hashes)
         dense, empty = sparse.copy(), np.flatnonzero(sparse == _NO_VALUE)
         for detour in self._detours:
             if not len(empty):
@@ -107,30 +115,31 @@ class MinHashBands:
         return dense.reshape(len(texts), self._bins)
 
 
-def _character_shingles(texts: pa.Array, width: int) -> Hashes:
+def _character_shingles(texts: pa.Array, width: int, unsigned: type[np.unsignedinteger]) -> Hashes:
     wide = str(bytes_of(texts)[0].data, "utf-8").encode("utf-32-le")
     offsets = offsets_of(pc.utf8_length(texts).to_numpy())
-    return _shingles(np.frombuffer(wide, np.uint32) + np.uint64(1), offsets, width)
+    return _shingles(np.frombuffer(wide, np.uint32) + unsigned(1), offsets, width)
 
 
 def _shingles(symbols: np.ndarray, offsets: np.ndarray, width: int) -> Hashes:
-    """One hash per symbol. Where no whole shingle starts, the text's first one is repeated."""
-    hashes = symbols.copy()
+    """One unmixed hash per symbol. Where no whole shingle starts, the text's first is repeated."""
+    hashes, base = symbols.copy(), GOLDEN.astype(symbols.dtype)
     for step in range(1, width):
-        hashes *= GOLDEN
+        hashes *= base
         hashes[:-step] += symbols[step:]
     lengths = np.diff(offsets)
     short = np.flatnonzero((lengths > 0) & (lengths < width))
     hashes[offsets[short]] = 0
     for step in range(width - 1):
         firsts = offsets[short[lengths[short] > step]]
-        hashes[firsts] = hashes[firsts] * GOLDEN + symbols[firsts + step]
+        hashes[firsts] = hashes[firsts] * base + symbols[firsts + step]
     spare = np.clip(lengths - 1, 0, width - 1)
     hashes[ranges(offsets[1:] - spare, spare)] = hashes[offsets[:-1].repeat(spare)]
-    return mix(hashes), offsets
+    return hashes, offsets
 
 
 def _as_sets(hashes: np.ndarray, offsets: np.ndarray) -> Hashes:
+    hashes = mix(hashes)
     for start, end in pairwise(offsets.tolist()):
         hashes[start:end].sort()
     is_new = starts_run(hashes)
