@@ -72,7 +72,7 @@ def exchange(
         return (finish(combine(_sorted(records))) for records in _unpack(batches))
 
     def first_source(batches: Batches) -> Iterator[np.ndarray]:
-        return _in_loads(produce(batches), load)
+        return in_loads(produce(batches), load)
 
     source = first_source
     while spread:
@@ -83,7 +83,8 @@ def exchange(
     return rows.mapInArrow(receive, schema)
 
 
-def _in_loads(parts: Iterable[np.ndarray], load: int) -> Iterator[np.ndarray]:
+def in_loads(parts: Iterable[np.ndarray], load: int) -> Iterator[np.ndarray]:
+    """Put matrices of records side by side until they hold ``load`` records or more."""
     held, count = [], 0
     for part in parts:
         held.append(part)
@@ -137,4 +138,4 @@ def _opened(parcel: dict) -> np.ndarray:
     fields, count = parcel["fields"], parcel["records"]
     data = pa.decompress(parcel["data"], fields * count * 8, "lz4_raw", asbytes=True)
     planes = np.frombuffer(data, np.uint8).reshape(fields, 8, count)
-    return planes.transpose(0, 2, 1).copy().view(np.uint64).reshape(fields, count)
+    return np.stack(planes.swapaxes(0, 1), axis=2).view(np.uint64).reshape(fields, count)

@@ -127,7 +127,8 @@ def _regions(texts: DataFrame, distinct: DataFrame, space: JaccardSpace) -> Data
     skipped = F.floor(needed / 10)
     onwards = F.col("in_all") - F.col("so_far") + F.col("n_keys")
     attached = stored(
-        shared.withColumnRenamed("holder", "key")
+        shared.groupBy(F.col("holder").alias("key"), "size", "anchor")
+        .agg(F.sum("n_keys").alias("n_keys"))
         .join(distinct.select("key", "n_shingles"), "key")
         .withColumn("so_far", F.sum("n_keys").over(of_text.orderBy("size", "anchor")))
         .withColumn("in_all", F.sum("n_keys").over(of_text))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.llm.arrays import mix, runs, slices, starts_run
+from laneledger.llm.arrays import mix, ranges, runs, slices, starts_run
 from laneledger.llm.exchange import Batches, exchange, key_mask
 from laneledger.llm.frames import stored
 from laneledger.operators.joins import join_spreading_keys
@@ -32,9 +32,10 @@ def sharing_groups(texts: DataFrame, keys_of: Hashing, n_keys: int) -> DataFrame
     """Describe the keys that each text shares with other texts.
 
     A shared key has a ``size``, the number of its holders, and an ``anchor``, one of them. The
-    result counts as ``n_keys`` each ``holder``'s keys with the same size and anchor. All holders
-    of a key see the same size and anchor, so none of them is lost. Errors go the other way: two
-    keys may rarely be taken for one, and copies of a text may add to the figures of crowded keys.
+    result counts as ``n_keys`` each ``holder``'s keys with the same size and anchor, in several
+    rows that add up. All holders of a key see the same size and anchor, so none of them is lost.
+    Errors go the other way: two keys may rarely be taken for one, and copies of a text may add to
+    the figures of crowded keys.
 
     Args:
         texts: ``text``, not null, and its hash as ``holder``. Rows may repeat.
@@ -56,8 +57,7 @@ def sharing_groups(texts: DataFrame, keys_of: Hashing, n_keys: int) -> DataFrame
     plain, tallies, riders = (found.where(f"kind = {kind}") for kind in (_PLAIN, _TALLY, _RIDER))
     tallies = stored(tallies.select("key", "size", "anchor"))
     riders = join_spreading_keys(riders.drop("size", "anchor"), tallies, ["key"], "inner", "holder")
-    groups = plain.unionByName(riders).groupBy("holder", "size", "anchor")
-    return groups.agg(F.sum("n_keys").alias("n_keys"))
+    return plain.unionByName(riders).select("holder", "size", "anchor", "n_keys")
 
 
 def _records(route: np.ndarray, *fields: np.ndarray) -> np.ndarray:
@@ -75,20 +75,25 @@ def _holder_counts(records: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _thin_crowds(records: np.ndarray) -> np.ndarray:
     is_new = starts_run(*records) | (records[3] == _TALLY)
     is_rider = records[3] >= _RIDER
-    riders, records = (records.compress(is_new & side, axis=1) for side in (is_rider, ~is_rider))
-    _, lengths = runs(records[0])
-    is_crowded = (lengths >= _CROWD).repeat(lengths)
-    crowds = records.compress(is_crowded, axis=1)
+    counted = np.flatnonzero(is_new & ~is_rider)
+    starts, lengths = runs(records[0][counted])
+    is_crowded = lengths >= _CROWD
+    crowded = counted[ranges(starts[is_crowded], lengths[is_crowded])]
+    is_new[crowded] = False
+    crowds = records.take(crowded, axis=1)
     starts, _ = runs(crowds[0])
     tallies = _records(*crowds[:2, starts], _holder_counts(crowds, starts), _TALLY)
     key, holder, weight, _ = crowds.compress(crowds[3] == _PLAIN, axis=1)
     new_riders = _records(mix(key ^ holder), holder, weight, key | _RIDER)
-    return np.hstack((records.compress(~is_crowded, axis=1), tallies, riders, new_riders))
+    return np.hstack((records.compress(is_new, axis=1), tallies, new_riders))
 
 
 def _findings(records: np.ndarray) -> pa.RecordBatch:
     is_rider = records[3] >= _RIDER
-    riders, records = records.compress(is_rider, axis=1), records.compress(~is_rider, axis=1)
+    is_first = starts_run(records[0])
+    is_lone = is_first & np.append(is_first[1:], True) & (records[3] == _PLAIN)
+    riders = records.compress(is_rider, axis=1)
+    records = records.compress(~is_rider & ~is_lone, axis=1)
     key, holder, weight, tag = records
     starts, lengths = runs(key)
     size = _holder_counts(records, starts).repeat(lengths)
