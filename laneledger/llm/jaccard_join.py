@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from laneledger.llm.arrays import slices
 from laneledger.llm.exchange import Batches
 from laneledger.llm.frames import exact_share, share_of, stored
-from laneledger.llm.metric_join import link_similar, merge_findings
+from laneledger.llm.metric_join import link_similar
 from laneledger.llm.sharing import sharing_groups
 from laneledger.llm.shingles import word_shingle_sets
+from laneledger.llm.union_find import unite
 from laneledger.llm.voronoi import JaccardSpace
-from laneledger.operators.graphs import connected_components
 from laneledger.operators.joins import broadcast_if_small, join_nulls_equal, join_spreading_keys
 
 _SIZES = "doc_id long, key long, n_shingles long"
@@ -93,7 +93,7 @@ def _classified(docs: DataFrame, space: JaccardSpace) -> DataFrame:
 
     with_others = findings.groupBy("key").agg(F.sum("n_links").alias("n_links"))
     distinct = stored(
-        distinct.join(merge_findings(findings), "key", "left")
+        distinct.join(unite(findings), "key", "left")
         .join(with_others, "key", "left")
         .withColumn("root", F.coalesce("root", "key"))
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
@@ -138,10 +138,7 @@ def _regions(texts: DataFrame, distinct: DataFrame, space: JaccardSpace) -> Data
         .select("key", "anchor", "centrality")
         .distinct()
     )
-    edges = attached.where("key != anchor").select(
-        F.greatest("key", "anchor").alias("node"), F.least("key", "anchor").alias("root")
-    )
-    roots = connected_components(edges.distinct()).withColumnRenamed("node", "key")
+    roots = unite(attached.withColumnRenamed("anchor", "root"))
     members = attached.select("key", "centrality").distinct().join(roots, "key", "left")
     return members.select("key", F.coalesce("root", "key").alias("region"), "centrality")
 

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.llm.frames import WORD, exact_share, let, stored
-from laneledger.llm.metric_join import link_similar, merge_findings
+from laneledger.llm.metric_join import link_similar
 from laneledger.llm.sharing import sharing_groups
 from laneledger.llm.shingles import MinHashBands, character_shingle_sets
+from laneledger.llm.union_find import unite
 from laneledger.llm.voronoi import JaccardSpace
 from laneledger.operators.joins import broadcast_if_small, join_spreading_keys
 
@@ -106,7 +107,7 @@ def _components(lines: DataFrame, n_lines: int, rules: LineRules) -> DataFrame:
     members = texts.join(broadcast_if_small(regions), "key")
     sets_of = partial(character_shingle_sets, width=rules.width)
     space = JaccardSpace(sets_of, exact_share(rules.threshold), count_links=False)
-    return merge_findings(link_similar(members.withColumn("copies", F.lit(1).cast("long")), space))
+    return unite(link_similar(members.withColumn("copies", F.lit(1).cast("long")), space))
 
 
 def _removals(places: DataFrame, roots: DataFrame) -> DataFrame:

@@ -25,7 +25,6 @@ from laneledger.llm.voronoi import (
     JaccardSpace,
     LocalJoin,
 )
-from laneledger.operators.graphs import connected_components
 from laneledger.operators.joins import broadcast_if_small
 
 # The session setting for the most texts in a region that one task joins.
@@ -64,7 +63,7 @@ def link_similar(members: DataFrame, space: JaccardSpace) -> DataFrame:
     bounded, findings = [], []
     for level in range(_LEVELS + 1):
         regions = regions.withColumn("load", F.greatest(by_size, F.lit(1 / most_rows)))
-        large = stored(_large_regions(regions, is_last=level == _LEVELS))
+        large = stored(_large_regions(regions, level))
         stuck, divisible = large.where("stuck"), large.where("NOT stuck")
         bounded.append(regions.join(broadcast_if_small(large), "region", "left_anti"))
         if not stuck.isEmpty():
@@ -90,19 +89,13 @@ def link_similar(members: DataFrame, space: JaccardSpace) -> DataFrame:
     return stored(reduce(DataFrame.union, findings, joined))
 
 
-def merge_findings(findings: DataFrame) -> DataFrame:
-    """Unite the tasks' forests: each ``key``'s least connected ``root``. Roots have no row."""
-    edges = findings.where("key != root").select(F.col("key").alias("node"), "root").distinct()
-    return connected_components(edges).withColumnRenamed("node", "key")
-
-
-def _large_regions(regions: DataFrame, is_last: bool) -> DataFrame:
-    with_siblings = F.sum("total").over(Window.partitionBy("parent"))
+def _large_regions(regions: DataFrame, level: int) -> DataFrame:
+    with_siblings = F.sum("total").over(Window.partitionBy("parent")) if level else F.col("total")
     stuck = (
         (F.col("total") > LEAST_SHRINKAGE * F.col("parent_load"))
         | (with_siblings > MOST_GROWTH * F.col("parent_load"))
         | (F.col("common_bits") != 0)
-        | F.lit(is_last)
+        | F.lit(level == _LEVELS)
     )
     return (
         regions.groupBy("region", "parent", "parent_load")

@@ -22,6 +22,7 @@ import pyarrow as pa
 
 from laneledger.llm.arrays import offsets_of, runs
 from laneledger.llm.sharing import Hashing
+from laneledger.llm.union_find import union_find
 
 MOST_PIVOTS = 8
 
@@ -188,14 +189,3 @@ class LocalJoin:
         np.fill_diagonal(linked, False)
         self._n_links[members] += linked @ self._copies[members]
         self._links.append((members, members[union_find(len(members), *np.triu(linked).nonzero())]))
-
-
-def union_find(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least node that each of ``size`` nodes is connected to by the given links."""
-    parents = np.arange(size)
-    while (apart := parents[left] != parents[right]).any():
-        left, right = parents[left[apart]], parents[right[apart]]
-        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
-        while ((above := parents[parents]) != parents).any():
-            parents = above
-    return parents

@@ -4,6 +4,7 @@ import pytest
 
 from laneledger.llm.exchange import FAN_OUT, RECORDS_PER_BUCKET
 from laneledger.llm.metric_join import REGION_ROWS
+from laneledger.llm.union_find import LINKS_PER_BLOCK
 from laneledger.operators.joins import BROADCAST_LIMIT
 
 
@@ -17,6 +18,7 @@ def as_if_huge(configure) -> None:
             RECORDS_PER_BUCKET: "6000",
             FAN_OUT: "4",
             REGION_ROWS: "12",
+            LINKS_PER_BLOCK: "20",
         }
     )
 
