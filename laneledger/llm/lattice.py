@@ -23,9 +23,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from laneledger.llm.arrays import GOLDEN, binary_array, bytes_of, mix, ranges
+from laneledger.llm.arrays import GOLDEN, binary_array, bytes_of, cuts, mix, ranges
 from laneledger.llm.vocabulary import SEPARATOR, Vocabulary
 
+# Nodes are built in blocks that fit the processor's cache.
+_NODES_AT_ONCE = 2**16
+
 
 class Sample(NamedTuple):
     """A segmentation, its log probability, and that of its being among the samples."""
@@ -80,12 +83,14 @@ class Lattice:
         bounds += np.arange(len(bounds))
         self._shifts = bounds[words.indices.to_numpy()] - self._borders[:-1]
         self._is_inner = nodes != SEPARATOR
-        self._longest = vocabulary.longest_pieces(nodes)
-        self._to_go = np.zeros(len(nodes))
-        self._sum_backwards(bounds[1:] - 1)
-        inner = np.flatnonzero(self._is_inner)
-        self._chance_of_longest = np.zeros(len(nodes))
-        self._chance_of_longest[inner] = np.exp(self._log_chance(inner, self._longest[inner]))
+        self._longest = np.zeros(len(nodes), np.int64)
+        self._to_go, self._chance_of_longest = np.zeros((2, len(nodes)))
+        for first, last in cuts(np.diff(bounds), _NODES_AT_ONCE):
+            block = slice(bounds[first], bounds[last])
+            self._longest[block] = vocabulary.longest_pieces(nodes[block])
+            self._sum_backwards(bounds[first + 1 : last + 1] - 1)
+            inner = np.flatnonzero(self._is_inner[block]) + block.start
+            self._chance_of_longest[inner] = np.exp(self._log_chance(inner, self._longest[inner]))
 
     def forks(self, ids: np.ndarray, position: int) -> Iterator[tuple[int, int, float]]:
         """Follow pieces from a byte: the index, byte and log probability of each with a rival."""
@@ -113,7 +118,8 @@ class Lattice:
     ) -> Iterator[tuple[np.ndarray, float]]:
         """Draw the pieces of each range of bytes, and give the log probability of that draw.
 
-        The draw at a byte depends on nothing but its range's seed and its distance from the end.
+        Ranges come in ascending order. The draw at a byte depends on nothing but its range's seed
+        and its distance from the end.
         """
         firsts = self._borders.searchsorted(starts, "right") - 1
         counts = self._borders.searchsorted(ends) - firsts
@@ -121,21 +127,20 @@ class Lattice:
         positions = np.maximum(self._borders[words], starts.repeat(counts))
         nodes = positions + self._shifts[words]
         totals = np.bincount(np.arange(len(starts)).repeat(counts), self._to_go[nodes], len(starts))
+        positions, starts, ends = (places - starts[0] for places in (positions, starts, ends))
         streams = (seeds - ends).repeat(counts)
-        chosen = np.zeros(self.offsets[-1], np.int32)
-        is_chosen = np.zeros(self.offsets[-1], bool)
+        chosen = np.full(ends[-1], -1, np.int32)
         while len(nodes):
-            lots = mix((streams + positions).view(np.uint64) * GOLDEN) * 2.0**-64
-            pieces = self._choose(nodes, lots)
-            chosen[positions], is_chosen[positions] = pieces, True
+            bits = mix((streams + positions).view(np.uint64) * GOLDEN) >> 11
+            chosen[positions] = pieces = self._choose(nodes, bits.view(np.int64) * 2.0**-53)
             lengths = self._lengths[pieces]
             nodes += lengths
             positions += lengths
             going = np.flatnonzero(self._is_inner[nodes])
             nodes, positions, streams = nodes[going], positions[going], streams[going]
-        positions = np.flatnonzero(is_chosen)
+        positions = np.flatnonzero(chosen >= 0)
         ids = chosen[positions]
-        scores = self._scores[ids]
+        scores = self._scores.take(ids)
         bounds = positions.searchsorted(starts).tolist(), positions.searchsorted(ends).tolist()
         for first, last, total in zip(*bounds, totals.tolist(), strict=True):
             yield ids[first:last], float(scores[first:last].sum()) - total
@@ -166,17 +171,23 @@ class Lattice:
                 self._to_go[some] = np.logaddexp(self._to_go[some], self._weight(some, pieces))
 
 
-def sample_without_replacement(lattice: Lattice, seeds: np.ndarray, k: int) -> list[list[Sample]]:
-    """For each text, ``k`` distinct segmentations in the order drawn, or all if it has fewer."""
-    bounds = lattice.offsets.tolist()
+def sample_without_replacement(
+    lattice: Lattice, seeds: np.ndarray, k: int, first: int = 0
+) -> list[list[Sample]]:
+    """For each text, ``k`` distinct segmentations in the order drawn, or all if it has fewer.
+
+    Args:
+        seeds: One for each text that is to be sampled, from the lattice's text ``first`` onwards.
+    """
+    bounds = lattice.offsets[first : first + len(seeds) + 1].tolist()
     searches = list(map(_Search, [lattice] * len(seeds), bounds, bounds[1:], seeds.tolist()))
-    for _ in range(k):
+    for drawn in range(1, k + 1):
         running = [search for search in searches if search.turn]
         if not running:
             break
         descents = [(one.turn.position, one.end, one.random.getrandbits(62)) for one in running]
         for search, leaf in zip(running, lattice.descend(*np.array(descents).T), strict=True):
-            search.reach_leaf(*leaf)
+            search.reach_leaf(*leaf, is_last=drawn == k)
     return [search.samples() for search in searches]
 
 
@@ -191,8 +202,11 @@ class _Search:
         self._agenda: list[tuple[float, int, _Turn | _Stretch]] = []
         self._leaves: list[tuple[np.ndarray, float]] = []
 
-    def reach_leaf(self, rest: np.ndarray, log_prob: float) -> None:
-        """Complete the turn with the pieces of its descent, and search on for the next one."""
+    def reach_leaf(self, rest: np.ndarray, log_prob: float, is_last: bool) -> None:
+        """Complete the turn with the pieces of its descent, and search on for the next one.
+
+        After the last leaf only the next turn's priority matters, which is that of its stretch.
+        """
         start, position, log_mass = self.turn
         ids = np.concatenate((start, rest))
         self._leaves.append((ids, log_mass + log_prob))
@@ -203,6 +217,8 @@ class _Search:
             if isinstance(entry, _Turn):
                 self.turn = entry
                 return
+            if is_last and self._has_fork(entry):
+                return
             self._expand(entry)
         self.turn, self._priority = None, -inf
 
@@ -213,6 +229,9 @@ class _Search:
             for ids, log_prob in self._leaves
         ]
 
+    def _has_fork(self, stretch: _Stretch) -> bool:
+        return any(self._lattice.forks(stretch.ids[stretch.first : stretch.last], stretch.position))
+
     def _expand(self, stretch: _Stretch) -> None:
         """Draw the fork at which the best of a stretch leaves it, and split the stretch there."""
         ids, first, last, start, log_mass, at_last = stretch

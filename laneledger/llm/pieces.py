@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.llm.arrays import offsets_of, ranges, slices
+from laneledger.llm.arrays import cuts, offsets_of, ranges, slices
 from laneledger.llm.exchange import Batches
-from laneledger.llm.lattice import Lattice, sample_without_replacement
+from laneledger.llm.lattice import Lattice, Sample, sample_without_replacement
 from laneledger.llm.vocabulary import Vocabulary
 
 _SAMPLES = (
@@ -21,8 +21,10 @@ _SAMPLES = (
     " round_trips boolean"
 )
 
-# Longer slices have a smaller share of distinct words, and need more memory.
-_SLICE_BYTES = 2**20
+# The more text shares a lattice, the smaller its share of distinct words. Drawing takes far more
+# memory a byte, so it is done for less at a time.
+_LATTICE_BYTES = 2**20
+_DRAW_BYTES = 2**18
 
 
 def sample_segmentations(
@@ -70,21 +72,29 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _sample_batches(vocabulary: Vocabulary, k: int, sharpness: float, batches: Batches) -> Batches:
-    for batch in slices(batches, "text", _SLICE_BYTES):
+    for batch in slices(batches, "text", _LATTICE_BYTES):
         texts = pa.array(map(vocabulary.normalize, batch["text"].to_pylist()), pa.large_binary())
         lattice = Lattice(texts, vocabulary, sharpness)
-        drawn = sample_without_replacement(lattice, batch["seed"].to_numpy(), k)
-        counts = np.array([len(samples) for samples in drawn])
-        rows = np.arange(len(batch)).repeat(counts)
-        paths, log_probs, log_inclusions = zip(*chain.from_iterable(drawn), strict=True)
-        ids, offsets = np.concatenate(paths), offsets_of([len(path) for path in paths])
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "sample_no": ranges(0, counts).astype(np.int32),
-                "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids),
-                "log_prob": log_probs,
-                "log_inclusion": log_inclusions,
-                "round_trips": pc.equal(vocabulary.spell(ids, offsets), texts.take(rows)),
-            }
-        )
+        seeds = batch["seed"].to_numpy()
+        for first, end in cuts(np.diff(lattice.offsets) + 16, _DRAW_BYTES):
+            drawn = sample_without_replacement(lattice, seeds[first:end], k, first)
+            yield _sample_rows(batch["doc_id"][first:end], texts[first:end], drawn, vocabulary)
+
+
+def _sample_rows(
+    doc_ids: pa.Array, texts: pa.Array, drawn: list[list[Sample]], vocabulary: Vocabulary
+) -> pa.RecordBatch:
+    counts = np.array([len(samples) for samples in drawn])
+    rows = np.arange(len(drawn)).repeat(counts)
+    paths, log_probs, log_inclusions = zip(*chain.from_iterable(drawn), strict=True)
+    ids, offsets = np.concatenate(paths), offsets_of([len(path) for path in paths])
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows),
+            "sample_no": ranges(0, counts).astype(np.int32),
+            "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids),
+            "log_prob": log_probs,
+            "log_inclusion": log_inclusions,
+            "round_trips": pc.equal(vocabulary.spell(ids, offsets), texts.take(rows)),
+        }
+    )

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from itertools import chain
 from math import exp
 
 import numpy as np
@@ -71,6 +72,23 @@ def test_draws_follow_sampling_without_replacement(library, vocabulary):
     assert np.mean(masses) == pytest.approx(1, abs=0.02)
 
 
+def test_asking_for_as_many_as_exist_includes_each_for_certain(library, vocabulary):
+    k = len(chances(library, vocabulary, "at 1", 0.5))
+    drawn = draw(vocabulary, "at 1", 50, k, 0.5)
+    assert {one.log_inclusion for samples in drawn for one in samples} == {0.0}
+
+
+def test_a_text_is_sampled_alike_whatever_shares_its_lattice(vocabulary):
+    letters = np.random.default_rng(0).choice(list("aeinrst "), 200_000)
+    texts = pa.array(map(vocabulary.normalize, ["".join(letters), "", prose(1), "", prose(2)]))
+    seeds = np.arange(3)
+    together = sample_without_replacement(Lattice(texts, vocabulary, 0.5), seeds, 3, first=1)
+    apart = sample_without_replacement(Lattice(texts[1:4], vocabulary, 0.5), seeds, 3)
+    for one, other in zip(chain(*together), chain(*apart), strict=True):
+        assert one.ids.tolist() == other.ids.tolist()
+        assert one[1:] == pytest.approx(other[1:])
+
+
 def test_samples_are_distinct_repeatable_and_decode_to_their_text(spark, library, vocabulary):
     rows = [(n, prose(0, 30, lang)) for n, lang in enumerate(["aa", "aa", "bb", "cc"])]
     rows += [(4, "  <s> </s> <0x41> 𝔘\t"), (5, "a" * 3000), *odd_rows()]
