@@ -232,33 +232,42 @@ def _thin_out(hot_from: int, most_snippets: float, records: np.ndarray) -> np.nd
 
     Settled records go on by scattered routes, so a common passage burdens no task.
     """
-    records = records.compress(starts_run(*records), axis=1)
-    is_settled = _states(records) >= _REPEAT
-    settled, records = records.compress(is_settled, axis=1), records.compress(~is_settled, axis=1)
-    _, lengths = runs(records[0])
-    stays = starts_run(*records[:2], _states(records)) | (lengths < hot_from).repeat(lengths)
-    repeats, records = records.compress(~stays, axis=1), records.compress(stays, axis=1)
-    starts, lengths = runs(records[0])
-    is_marked = np.logical_or.reduceat(_states(records) == _CROWD_MARK, starts)
+    states, is_distinct = _states(records), starts_run(*records)
+    settled = np.flatnonzero(is_distinct & (states >= _REPEAT))
+    rest = np.flatnonzero(is_distinct & (states < _REPEAT))
+    minimizers = records[0][rest]
+    _, lengths = runs(minimizers)
+    stays = starts_run(minimizers, records[1][rest], states[rest])
+    stays |= (lengths < hot_from).repeat(lengths)
+    later, rest = rest[~stays], rest[stays]
+    starts, lengths = runs(minimizers[stays])
+    is_marked = np.logical_or.reduceat(states[rest] == _CROWD_MARK, starts)
     is_crowd = is_marked | (lengths > most_snippets)
-    marks = np.zeros((len(records), np.count_nonzero(is_crowd)), np.uint64)
-    marks[0], marks[4] = records[0, starts[is_crowd]], _CROWD_MARK << 8
     in_crowd = is_crowd.repeat(lengths)
-    crowded = records.compress(in_crowd & (_states(records) == _OPEN), axis=1)
+    members = rest[in_crowd & (states[rest] == _OPEN)]
+
+    parts = rest[~in_crowd], rest[starts[is_crowd]], settled, later, members
+    thinned = records.take(np.concatenate(parts), axis=1)
+    borders = np.cumsum([len(part) for part in parts[:-1]])
+    _, marks, _, repeats, crowded = np.split(thinned, borders, axis=1)
+    marks[1:4], marks[4] = 0, _CROWD_MARK << 8
     for newly_settled, state in ((repeats, _REPEAT), (crowded, _CROWDED)):
         route, fingerprint, doc, tie, extent = newly_settled
         route[:], fingerprint[:] = mix(mix(doc) ^ tie ^ extent) >> 32 << 32, 0
         extent |= np.uint64(state << 8)
-    return np.hstack((records.compress(~in_crowd, axis=1), marks, settled, repeats, crowded))
+    return thinned
 
 
 def _states(records: np.ndarray) -> np.ndarray:
-    return records[4].view(np.int64) >> 8 & 0xFF
+    return records[4].astype(np.uint16) >> 8
 
 
 def _snippet_rows(records: np.ndarray) -> pa.RecordBatch:
+    """The settled snippets, and those that share a minimizer, each with its lane."""
+    _, lengths = runs(records[0])
+    records = records.compress((lengths > 1).repeat(lengths) | (_states(records) != _OPEN), axis=1)
     minimizer, _, doc, tie, extent = records.view(np.int64)
-    state, start = _states(records), extent >> 16
+    state, start = _states(records).astype(np.int64), extent >> 16
     doc = doc ^ np.int64(-(2**63))
     starts, lengths = runs(minimizer, state)
     in_lane = (state == _OPEN) & (lengths > 1).repeat(lengths)
