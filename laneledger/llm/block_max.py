@@ -2,8 +2,12 @@
 
 The postings of a term are cut into blocks of consecutive examples, and each block's greatest
 weight is kept (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011).
-These bound a query's cosine with any example of a block. Blocks are scored from the highest bound
-down, until the next bound is below the k-th best cosine. Many queries take each step together.
+These bound a query's cosine with any example of a block. The block with the highest bound is scored
+first, and each other one only if its bound reaches the k-th best cosine so far. Many queries take
+each step together.
+
+Terms that many examples of a block hold are kept as a matrix, which is faster to multiply than
+their postings are to walk.
 """
 
 from __future__ import annotations
@@ -12,11 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 
-from laneledger.llm.arrays import cuts, offsets_of, ranges
+from laneledger.llm.arrays import cuts, offsets_of, ranges, runs
 
-_ENTRIES_AT_ONCE = 8192
+_ENTRIES_AT_ONCE = 2**19
+_POSTINGS_AT_ONCE = 2**15
 _ROUNDING = 1e-12
 
+# A term goes into a block's matrix if it is shared by this part of all pairs of text and member.
+_COMMON = 1 / 200
+_SEATS_AT_ONCE = 256
+
+# Sums of products of such multiples are exact, so a matrix product is the same in any order.
+_GRAIN = 2.0**-24
+
 
 class SparseRows(NamedTuple):
     """The non-zero entries of ``count`` vectors, in order of their rows."""
@@ -26,6 +38,18 @@ class SparseRows(NamedTuple):
     terms: np.ndarray
     weights: np.ndarray
 
+    def offsets(self) -> np.ndarray:
+        """Where each vector's entries start, and where the last one's end."""
+        return self.rows.searchsorted(np.arange(self.count + 1, dtype=self.rows.dtype))
+
+    def take(self, chosen: np.ndarray) -> SparseRows:
+        """Some of the vectors, numbered anew."""
+        offsets = self.offsets()
+        lengths = offsets[chosen + 1] - offsets[chosen]
+        entries, rows = ranges(offsets[chosen], lengths), np.arange(len(chosen)).repeat(lengths)
+        weights = self.weights.take(entries).astype(np.float64, copy=False)
+        return SparseRows(len(chosen), rows, self.terms.take(entries), weights)
+
 
 class Neighbours(NamedTuple):
     """For each query, examples and their cosines, best first. Unfilled places have cosine 0."""
@@ -43,64 +67,115 @@ class BlockMaxIndex:
     ) -> None:
         """``keys`` names each example, so that a query can leave itself out."""
         # Examples with the same heaviest term share blocks, which keeps the bounds tight.
-        by_weight = np.lexsort((examples.terms, examples.weights))
-        heaviest, its_weight = np.full(examples.count, -1), np.zeros(examples.count)
-        heaviest[examples.rows[by_weight]] = examples.terms[by_weight]
+        heaviest = np.full(examples.count, -1, examples.terms.dtype)
+        its_weight = np.zeros(examples.count, examples.weights.dtype)
         np.maximum.at(its_weight, examples.rows, examples.weights)
+        is_heaviest = examples.weights == its_weight[examples.rows]
+        np.maximum.at(heaviest, examples.rows[is_heaviest], examples.terms[is_heaviest])
         indexed = np.lexsort((keys, its_weight, heaviest))[np.count_nonzero(heaviest < 0) :]
-        self._block_size, self._n_blocks = block_size, len(indexed) // block_size + 1
-        self._examples, self._keys = np.zeros((2, self._n_blocks * block_size), np.int64)
+        self._block_size, n_blocks = block_size, len(indexed) // block_size + 1
+        self._examples, self._keys = np.zeros((2, n_blocks * block_size), np.int64)
         self._examples[: len(indexed)], self._keys[: len(indexed)] = indexed, keys[indexed]
 
-        places = np.zeros(examples.count, np.int64)
-        places[indexed] = np.arange(len(indexed))
-        blocks, seats = np.divmod(places[examples.rows], block_size)
-        lists = examples.terms * self._n_blocks + blocks
-        order = lists.argsort(kind="stable")
-        self._seats, self._weights = seats[order], examples.weights[order]
-        self._offsets = offsets_of(np.bincount(lists, minlength=n_terms * self._n_blocks))
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima, (examples.terms, blocks), examples.weights)
+        self._blocks, self._maxima = [], np.zeros((n_blocks, n_terms), np.float32)
+        shares = np.zeros(n_terms)
+        np.add.at(shares, examples.terms, 1 / max(examples.count, 1))
+        for number, maxima in enumerate(self._maxima):
+            members = examples.take(indexed[number * block_size :][:block_size])
+            rounded_up = np.nextafter(members.weights.astype(np.float32), np.float32(np.inf))
+            np.maximum.at(maxima, members.terms, rounded_up)
+            self._blocks.append(_Block(members, shares, block_size))
 
     def search(self, queries: SparseRows, keys: np.ndarray, k: int) -> Neighbours:
         """The ``k`` examples nearest to each query, among those with another key than its own."""
         places, cosines = np.zeros((queries.count, k), np.int64), np.zeros((queries.count, k))
-        lengths = np.bincount(queries.rows, minlength=queries.count)
-        offsets, scored = offsets_of(lengths), 0
-        for first, end in cuts(lengths + 1, _ENTRIES_AT_ONCE):
-            own = slice(offsets[first], offsets[end])
-            bounds = np.zeros((end - first, self._n_blocks))
-            shares = queries.weights[own, None] * self._maxima[queries.terms[own]]
-            np.add.at(bounds, queries.rows[own] - first, shares)
-            active = np.arange(first, end)
-            while True:
-                blocks = bounds[active - first].argmax(axis=1)
-                bound = bounds[active - first, blocks]
-                promising = (bound > 0) & (bound + _ROUNDING >= cosines[active, -1])
-                active, blocks = active[promising], blocks[promising]
+        lengths, scored = np.diff(queries.offsets()), 0
+        for first, end in cuts(lengths + self._block_size // 8, _ENTRIES_AT_ONCE):
+            bounds = self._bounds(queries.take(np.arange(first, end)))
+            is_highest = np.arange(len(bounds))[:, None] == bounds.argmax(axis=0)
+            for block, bound in (*enumerate(bounds * is_highest), *enumerate(bounds * ~is_highest)):
+                promising = (bound > 0) & (bound + _ROUNDING >= cosines[first:end, -1])
+                active = first + np.flatnonzero(promising)
                 if not len(active):
-                    break
-                bounds[active - first, blocks] = 0
+                    continue
                 scored += len(active)
-                entries = ranges(offsets[active], lengths[active])
-                found = self._score(queries, entries, lengths[active], blocks)
-                seats = blocks[:, None] * self._block_size + np.arange(self._block_size)
+                found = self._blocks[block].score(queries.take(active))
+                seats = block * self._block_size + np.arange(self._block_size)
                 found[self._keys[seats] == keys[active, None]] = 0
-                seats = np.hstack((places[active], seats))
-                found = np.hstack((cosines[active], found))
-                best = np.lexsort((seats, -found))[:, :k]
-                places[active] = np.take_along_axis(seats, best, axis=1)
-                cosines[active] = np.take_along_axis(found, best, axis=1)
+                best = _merged(places[active], cosines[active], seats, found)
+                places[active], cosines[active] = best
         return Neighbours(self._examples[places], cosines, scored)
 
-    def _score(
-        self, queries: SparseRows, entries: np.ndarray, lengths: np.ndarray, blocks: np.ndarray
-    ) -> np.ndarray:
-        """The cosines of some queries with all the examples of one block each."""
-        owners = np.arange(len(blocks)).repeat(lengths)
-        lists = queries.terms[entries] * self._n_blocks + blocks[owners]
-        counts = self._offsets[lists + 1] - self._offsets[lists]
-        postings = ranges(self._offsets[lists], counts)
-        cells = owners.repeat(counts) * self._block_size + self._seats[postings]
-        products = queries.weights[entries].repeat(counts) * self._weights[postings]
-        return np.bincount(cells, products, len(blocks) * self._block_size).reshape(len(blocks), -1)
+    def _bounds(self, queries: SparseRows) -> np.ndarray:
+        """For each block and query, a cosine that none of the block's examples exceeds."""
+        bounds, (starts, _) = np.zeros((len(self._blocks), queries.count)), runs(queries.rows)
+        for bound, maxima in zip(bounds, self._maxima, strict=True):
+            shares = queries.weights * maxima.take(queries.terms)
+            bound[queries.rows[starts]] = np.add.reduceat(shares, starts)
+        return bounds
+
+
+class _Block:
+    """Some examples: a matrix of their common terms, and the postings of all the others."""
+
+    def __init__(self, members: SparseRows, shares: np.ndarray, size: int) -> None:
+        """``shares`` tells for each term what part of all the index's examples hold it."""
+        terms, holders = np.unique(members.terms, return_counts=True)
+        pairs = shares[terms] * holders / size
+        n_common = np.count_nonzero(pairs > _COMMON)
+        # The commonest terms rank first, and the last rank stands for those that no member holds.
+        self._ranks = np.full(len(shares), len(terms), np.int32)
+        self._ranks[terms[(-pairs).argsort(kind="stable")]] = np.arange(len(terms))
+        ranks = self._ranks[members.terms]
+        common, rare = np.flatnonzero(ranks < n_common), np.flatnonzero(ranks >= n_common)
+        self._matrix = np.zeros((size, n_common), np.float32)
+        self._matrix[members.rows[common], ranks[common]] = _grained(members.weights[common])
+        rare = rare[ranks[rare].argsort(kind="stable")]
+        self._seats = members.rows[rare].astype(np.min_scalar_type(size))
+        self._weights = members.weights[rare].astype(np.float32)
+        self._offsets = offsets_of(np.bincount(ranks[rare], minlength=len(terms) + 1))
+
+    def score(self, queries: SparseRows) -> np.ndarray:
+        """The cosines of the queries with all the examples."""
+        size, n_common = self._matrix.shape
+        ranks = self._ranks.take(queries.terms)
+        common, rare = np.flatnonzero(ranks < n_common), np.flatnonzero(ranks >= n_common)
+        dense = np.zeros((queries.count, n_common))
+        dense[queries.rows[common], ranks[common]] = _grained(queries.weights[common])
+        found = np.empty((queries.count, size))
+        for first in range(0, size, _SEATS_AT_ONCE):
+            seats = slice(first, first + _SEATS_AT_ONCE)
+            np.matmul(dense, self._matrix[seats].astype(np.float64).T, out=found[:, seats])
+
+        rows, ranks, weights = queries.rows[rare], ranks[rare], queries.weights[rare]
+        starts = self._offsets.take(ranks)
+        counts = self._offsets.take(ranks + 1) - starts
+        for first, end in cuts(counts, _POSTINGS_AT_ONCE):
+            own = slice(first, end)
+            postings = ranges(starts[own], counts[own])
+            cells = (rows[own] * size).repeat(counts[own]) + self._seats.take(postings)
+            products = weights[own].repeat(counts[own]) * self._weights.take(postings)
+            np.add.at(found.reshape(-1), cells, products)
+        return found
+
+
+def _grained(weights: np.ndarray) -> np.ndarray:
+    return np.floor(weights / _GRAIN) * _GRAIN
+
+
+def _merged(
+    places: np.ndarray, cosines: np.ndarray, seats: np.ndarray, found: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best of the neighbours so far and of a block's examples. Ties go to the lower place."""
+    count, k = cosines.shape
+    least = cosines[:, -1].copy()
+    if len(seats) > k:
+        unfilled = least == 0
+        least[unfilled] = np.partition(found[unfilled], -k)[:, -k]
+    is_near = found >= np.maximum(least, np.finfo(float).tiny)[:, None]
+    rows, columns = np.divmod(np.flatnonzero(is_near), len(seats))
+    owners = np.append(np.arange(count).repeat(k), rows)
+    places, cosines = np.append(places, seats[columns]), np.append(cosines, found[rows, columns])
+    order = np.lexsort((places, -cosines, owners))
+    best = order[offsets_of(np.bincount(owners))[:-1, None] + np.arange(k)]
+    return places[best], cosines[best]

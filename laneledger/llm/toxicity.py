@@ -1,23 +1,27 @@
 """Toxicity scores from the nearest labelled examples, which also serve as the evidence.
 
-Texts are compared by the cosine of their TF-IDF vectors. Over all words that would measure topic
-and language, since abuse is a few words in hundreds. So only the terms that the labels show to be
-telling have a coordinate each, and all other words share one, which keeps a stray word in a long
-text apart from a tirade. Terms are the beginnings of words, which lets one inflection of a word
-stand for the others.
+Texts are compared by the cosine of their TF-IDF vectors, over every term of the examples. Plain
+weights would measure topic and language, since abuse is a few words in hundreds. So a term weighs
+the more, the better the labels show it to be telling, but never nothing. All the terms of a text
+share one unit of length, so that no number of ordinary words drowns abuse, and clearly telling
+ones count in full on top of that. They are set against one more coordinate for the text's length,
+which keeps a stray word in a long text apart from a tirade. Terms are the beginnings of words,
+which lets one inflection of a word stand for the others.
 """
 
 from __future__ import annotations
 
+import pickle
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.llm.arrays import binary_array, bytes_of, offsets_of, runs, slices
@@ -32,29 +36,36 @@ _SPACED = np.frombuffer(bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)),
 _OUTER_MARKS = "¡¿«»‹›„“”‘’…–—、。"
 
 # Words that are nearly all different have a joint length of about the root of their number.
-_OTHER_WORDS_WEIGHT = 0.5
+_LENGTH_WEIGHT = 0.5
+
+# Every term is credited with this G statistic on top of its own, so that none is ignored.
+_GRANTED_EVIDENCE = 2.0
+
+_BLOCK_SIZE = 2048
 
 _COUNTS = "term string, toxic long, clean long, toxic_in_trial long, clean_in_trial long"
-_VECTORS = "doc_id long, key long, n_words long, terms array<int>, counts array<int>"
 _SCORES = "doc_id long, score double, evidence array<struct<doc_id:long,cosine:double,toxic:int>>"
 
+# Holders are counted in so many whole parts, whose sum does not depend on their order.
+_PARTS = 1024
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """How the model is built.
 
     Attributes:
-        most_examples: The labelled texts that are learnt from, chosen by their hashes. With
-            ``most_terms`` it bounds the index, which every task gets a copy of.
-        least_evidence: The G statistic of term and label from which a term is telling.
-        least_ratio: How many times as often it must occur in toxic texts as in clean ones.
+        most_examples: The labelled texts that are learnt from, chosen by their hashes. It bounds
+            the index, which every worker gets a copy of.
+        half_evidence: The G statistic of term and label at which a term has half its full weight.
+        least_ratio: How many times as often it must occur in toxic texts as in clean ones to
+            weigh more than an ordinary term.
         neighbours: The examples that vote.
         shown: The nearest of them that are returned as evidence.
     """
 
     most_examples: int = 20_000
-    most_terms: int = 1024
-    least_evidence: float = 16.0
+    half_evidence: float = 32.0
     least_ratio: float = 4.0
     neighbours: int = 15
     shown: int = 3
@@ -66,10 +77,10 @@ def score_toxicity(
     """For each row: ``doc_id``, a ``score`` from 0 to 1, and the nearest examples as ``evidence``.
 
     A score depends on the whole text alone, and examples with that very text do not vote on it.
-    A text without telling terms (null and empty too) scores as such examples did. Document
-    frequencies are those of all ``docs``. With no labels, every score is near 0. Ids may be null
-    or repeated, equally near examples are taken in a fixed order, no rows give no rows, and other
-    columns are ignored.
+    Only a text that shares no term with any example (null and empty too) has no neighbours, and it
+    scores as the examples without words did. Document frequencies are those of all ``docs``. With
+    no labels, every score is near 0. Ids may be null or repeated, equally near examples are taken
+    in a fixed order, no rows give no rows, and other columns are ignored.
 
     Args:
         labels: ``doc_id`` and ``toxic``. Rows with a null are ignored. Where rows disagree about
@@ -81,21 +92,21 @@ def score_toxicity(
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     )
     examples = stored(_examples(texts, labels, settings.most_examples))
-    terms = _telling_terms(examples, settings).toArrow()
-    count_terms = partial(_term_vectors, terms["term"].combine_chunks())
-    vectors = stored(texts.mapInArrow(count_terms, _VECTORS))
+    terms = _term_evidence(examples, settings).toArrow().sort_by("term")
+    vocabulary = terms["term"].combine_chunks()
 
+    holders = texts.select("text").mapInArrow(partial(_frequencies, vocabulary), "term int, n long")
+    holders = holders.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(len(terms))
-    for term, holders in vectors.select(F.explode("terms")).groupBy("col").count().collect():
-        frequencies[term] = holders
-    idf = np.log((1 + vectors.count()) / (1 + frequencies)) + 1
-    labelled = examples.mapInArrow(count_terms, _VECTORS)
-    labelled = labelled.join(examples.drop("doc_id", "text"), "key").toArrow().sort_by("key")
-    trial = _Voters(labelled, idf * terms["found_without_aside"].to_numpy(), settings.neighbours)
-    voters = _Voters(labelled, idf, settings.neighbours)
+    frequencies[holders["term"].to_numpy()] = holders["n"].to_numpy()
+    idf = np.log((1 + texts.count()) / (1 + frequencies)) + 1
+
+    labelled = examples.toArrow().sort_by("key")
+    voters_by = partial(_Voters, labelled, vocabulary, idf, settings)
     aside = labelled.filter(labelled["aside"])
-    calibration = _fit_calibration(trial.poll(aside)[0], aside["toxic"].to_numpy())
-    return vectors.mapInArrow(partial(_scores, voters, calibration, settings.shown), _SCORES)
+    calibration = _calibrate(voters_by(terms["evidence_without_aside"].to_numpy()), aside)
+    voters = _shipped(docs.sparkSession, voters_by(terms["evidence"].to_numpy()))
+    return texts.mapInArrow(partial(_scores, voters, calibration, settings.shown), _SCORES)
 
 
 def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -123,8 +134,8 @@ def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return examples.withColumn("aside", F.pmod("key", F.lit(4)) == 0)
 
 
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The terms, and whether each would have been found without the examples set aside.
+def _term_evidence(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """Every term and its G statistic, with and without the examples set aside.
 
     A term's holders are weighed against those of all terms, and not against the number of texts,
     or else ordinary words would look telling whenever the toxic texts are the longer ones.
@@ -132,9 +143,9 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> DataFrame
     holders = examples.mapInArrow(_count_holders, _COUNTS)
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in holders.columns[1:]]
     counts = stored(holders.groupBy("term").agg(*sums))
-    totals = counts.agg(*sums).first()
+    totals = {name: total / _PARTS for name, total in counts.agg(*sums).first().asDict().items()}
 
-    def evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    def evidence(toxic: Column, clean: Column, n_toxic: float, n_clean: float) -> Column:
         def fit(*counts: Column) -> Column:
             total = sum(counts)
             return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in counts)
@@ -144,48 +155,87 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> DataFrame
         return F.when(is_typical, 2 * (apart - fit(F.lit(n_toxic), F.lit(n_clean)))).otherwise(0)
 
     overall, trial = (
-        evidence(F.col(toxic), F.col(clean), totals[toxic], totals[clean])
+        evidence(F.col(toxic) / _PARTS, F.col(clean) / _PARTS, totals[toxic], totals[clean])
         for toxic, clean in (("toxic", "clean"), ("toxic_in_trial", "clean_in_trial"))
     )
-    return (
-        counts.withColumn("evidence", overall)
-        .where(F.col("evidence") >= settings.least_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(settings.most_terms)
-        .select("term", (trial >= settings.least_evidence).alias("found_without_aside"))
-    )
+    return counts.select("term", overall.alias("evidence"), trial.alias("evidence_without_aside"))
 
 
 class _Voters:
-    """The indexed examples. Terms whose ``idf`` is 0 are left out."""
-
-    def __init__(self, examples: pa.Table, idf: np.ndarray, k: int) -> None:
+    """The indexed examples. Every term of the vocabulary has a weight above 0."""
+
+    def __init__(
+        self,
+        examples: pa.Table,
+        vocabulary: pa.Array,
+        idf: np.ndarray,
+        settings: ToxicitySettings,
+        evidence: np.ndarray,
+    ) -> None:
         self.ids, self.labels = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
-        self._idf, self._k = idf, k
-        vectors = self._weigh(examples)
-        self._index = BlockMaxIndex(vectors, examples["key"].to_numpy(), len(idf) + 1)
-        without_terms = np.delete(self.labels, vectors.rows)
-        self._base_rate = (without_terms.sum() + 0.02) / (len(without_terms) + 1)
+        self._vocabulary, self._idf, self._k = vocabulary, idf, settings.neighbours
+        evidence = evidence + _GRANTED_EVIDENCE
+        self._weights = evidence / (evidence + settings.half_evidence)
+        # G is twice a log likelihood ratio, so this is the chance that a term is truly telling.
+        self._certainties = _logistic((evidence - settings.half_evidence) / 2)
+        vectors, keys = self._weigh(examples), examples["key"].to_numpy()
+        self._index = BlockMaxIndex(vectors, keys, len(idf) + 1, _BLOCK_SIZE)
+        self._base_rate, self._rate_without_terms = (
+            (labels.sum() + 0.02) / (len(labels) + 1)
+            for labels in (self.labels, self.labels[np.diff(vectors.offsets()) == 0])
+        )
 
     def poll(self, texts: pa.Table) -> tuple[np.ndarray, Neighbours]:
         """The log odds of the votes. Nearer examples weigh more, and the base rate weighs 1."""
         nearest = self._index.search(self._weigh(texts), texts["key"].to_numpy(), self._k)
         weights = nearest.cosines**2 / (1.1 - nearest.cosines)
         in_favour = (weights * np.append(self.labels, 0)[nearest.examples]).sum(axis=1)
-        shares = (in_favour + self._base_rate) / (weights.sum(axis=1) + 1)
+        base_rates = np.where(weights.any(axis=1), self._base_rate, self._rate_without_terms)
+        shares = (in_favour + base_rates) / (weights.sum(axis=1) + 1)
         return np.log(shares / (1 - shares)), nearest
 
     def _weigh(self, texts: pa.Table) -> SparseRows:
-        rows = np.arange(len(texts)).repeat(pc.list_value_length(texts["terms"]).to_numpy())
-        terms = pc.list_flatten(texts["terms"]).to_numpy().astype(np.int64)
-        weights = pc.list_flatten(texts["counts"]).to_numpy() * self._idf[terms]
-        rows, terms, weights = (column[weights > 0] for column in (rows, terms, weights))
-        starts, _ = runs(rows)
-        others = _OTHER_WORDS_WEIGHT * np.sqrt(texts["n_words"].to_numpy()[rows[starts]])
-        rows, weights = np.insert(rows, starts, rows[starts]), np.insert(weights, starts, others)
-        terms = np.insert(terms, starts, len(self._idf))
-        norms = np.sqrt(np.bincount(rows, weights**2))
-        return SparseRows(len(texts), rows, terms, weights / norms[rows])
+        # These grow in place, so the entries of many texts are never held twice.
+        all_rows, all_terms, all_weights, done = bytearray(), bytearray(), bytearray(), 0
+        for batch in slices(texts.to_batches(), "text", 2**22):
+            rows, terms, counts, n_words = _count_terms(self._vocabulary, batch["text"])
+            plain, certainties = counts * self._idf[terms], self._certainties[terms]
+            shared = _unit_length(rows, plain * self._weights[terms])
+            starts, _ = runs(rows)
+            length = _LENGTH_WEIGHT * np.sqrt(n_words[rows[starts]])
+            length *= np.maximum.reduceat(certainties, starts)
+            weights = np.insert(shared + plain * certainties, starts, length)
+            rows = np.insert(rows, starts, rows[starts])
+            all_rows += (done + rows).astype("i4").tobytes()
+            all_terms += np.insert(terms, starts, len(self._idf)).tobytes()
+            all_weights += _unit_length(rows, weights).astype("f4").tobytes()
+            done += len(batch)
+        columns = map(np.frombuffer, (all_rows, all_terms, all_weights), ("i4", "i4", "f4"))
+        return SparseRows(len(texts), *columns)
+
+
+def _unit_length(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+
+
+def _shipped(spark: SparkSession, voters: _Voters) -> Callable[[], _Voters]:
+    """Broadcast the voters' arrays compressed, since every executor keeps a copy on its disk."""
+    buffers: list[pickle.PickleBuffer] = []
+    outline = cloudpickle.dumps(voters, protocol=5, buffer_callback=buffers.append)
+    packed = spark.sparkContext.broadcast(
+        [(pa.compress(one.raw(), "zstd", asbytes=True), len(one.raw())) for one in buffers]
+    )
+
+    def load() -> _Voters:
+        arrays = [pa.decompress(data, size, "zstd", asbytes=True) for data, size in packed.value]
+        return pickle.loads(outline, buffers=arrays)
+
+    return load
+
+
+def _calibrate(trial: _Voters, aside: pa.Table) -> np.ndarray:
+    polls = [trial.poll(pa.table(batch))[0] for batch in slices(aside.to_batches(), "text", 2**22)]
+    return _fit_calibration(np.concatenate([[], *polls]), aside["toxic"].to_numpy())
 
 
 def _fit_calibration(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -225,6 +275,7 @@ def _pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _count_holders(batches: Batches) -> Batches:
+    """A text that holds a term n times counts 1 + ln n times, so a few tirades can teach it."""
     for batch in slices(batches, "text", 2**22):
         toxic = batch["toxic"].to_numpy() > 0
         aside = batch["aside"].to_numpy(zero_copy_only=False)
@@ -232,37 +283,37 @@ def _count_holders(batches: Batches) -> Batches:
         kinds |= {f"{name}_in_trial": chosen & ~aside for name, chosen in kinds.items()}
         for rows, numbers, stems in _stems(batch["text"]):
             coded = stems.dictionary_encode()
-            rows, terms, _ = _pairs(rows, coded.indices.fill_null(-1).to_numpy()[numbers])
+            rows, terms, counts = _pairs(rows, coded.indices.fill_null(-1).to_numpy()[numbers])
+            parts = np.rint(_PARTS * (1 + np.log(counts)))
             holders = {
-                name: np.bincount(terms[chosen[rows]], minlength=len(coded.dictionary))
+                name: np.bincount(terms, parts * chosen[rows], len(coded.dictionary)).astype("i8")
                 for name, chosen in kinds.items()
             }
             yield pa.record_batch({"term": coded.dictionary, **holders})
 
 
-def _term_vectors(vocabulary: pa.Array, batches: Batches) -> Batches:
+def _count_terms(vocabulary: pa.Array, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The pairs of row and known term with their counts, and each row's number of words."""
+    (rows, *_), (numbers, *_), stems = zip(*_stems(texts), strict=True)
+    known = pc.index_in(pa.concat_arrays(stems), vocabulary).fill_null(-1).to_numpy()
+    terms = known.reshape(len(stems), -1).take(numbers, axis=1).ravel()
+    return *_pairs(np.tile(rows, len(stems)), terms), np.bincount(rows, minlength=len(texts))
+
+
+def _frequencies(vocabulary: pa.Array, batches: Batches) -> Batches:
+    holders = np.zeros(len(vocabulary), np.int64)
     for batch in slices(batches, "text", 2**22):
-        hits = []
-        for rows, numbers, stems in _stems(batch["text"]):
-            terms = pc.index_in(stems, vocabulary).fill_null(-1).to_numpy()[numbers]
-            hits.append((rows[terms >= 0], terms[terms >= 0]))
-        n_words = np.bincount(rows, minlength=len(batch))
-        rows, terms, counts = _pairs(*np.hstack(hits))
-        offsets = rows.searchsorted(np.arange(len(batch) + 1)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "key": batch["key"],
-                "n_words": n_words,
-                "terms": pa.ListArray.from_arrays(offsets, terms),
-                "counts": pa.ListArray.from_arrays(offsets, counts),
-            }
-        )
+        holders += np.bincount(_count_terms(vocabulary, batch["text"])[1], minlength=len(holders))
+    terms = np.flatnonzero(holders)
+    yield pa.record_batch({"term": terms.astype(np.int32), "n": holders[terms]})
 
 
-def _scores(voters: _Voters, calibration: np.ndarray, shown: int, batches: Batches) -> Batches:
+def _scores(
+    load_voters: Callable[[], _Voters], calibration: np.ndarray, shown: int, batches: Batches
+) -> Batches:
+    voters = load_voters()
     slope, offset = calibration
-    for batch in batches:
+    for batch in slices(batches, "text", 2**22):
         log_odds, nearest = voters.poll(pa.table(batch))
         is_found = nearest.cosines[:, :shown] > 0
         examples = nearest.examples[:, :shown][is_found]

@@ -6,7 +6,7 @@ import pytest
 from laneledger.llm.block_max import BlockMaxIndex, SparseRows
 from laneledger.llm.queries import toxicity_scores
 from laneledger.llm.toxicity import score_toxicity
-from tests.llm.support import bag, documents, odd_rows, prose
+from tests.llm.support import bag, documents, edited, odd_rows, prose
 
 
 def unit_vectors(random, count, terms=300):
@@ -41,6 +41,32 @@ def test_the_index_finds_the_exact_neighbours_without_scoring_every_block():
     assert nearest.blocks_scored < 0.2 * len(queries) * 3000 / 32
 
 
+def test_common_terms_give_exact_neighbours_however_the_queries_are_batched():
+    random = np.random.default_rng(1)
+    vectors = random.random((700, 400)) * (random.random((700, 400)) < 4 / np.arange(4, 404))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    examples, queries, keys = vectors[:600], vectors[600:], np.full(100, -1)
+    index = BlockMaxIndex(sparse(examples), np.arange(600), 400, block_size=128)
+    nearest = index.search(sparse(queries), keys, 5)
+    assert (nearest.examples == np.argsort(-queries @ examples.T)[:, :5]).all()
+    assert nearest.cosines == pytest.approx(-np.sort(-queries @ examples.T)[:, :5])
+    assert (index.search(sparse(queries[7:8]), keys[:1], 5).cosines == nearest.cosines[7]).all()
+
+
+def test_a_near_copy_of_a_lone_toxic_example_is_caught(spark):
+    lone = prose("lone", lang="cc")
+    rows = [(n, abusive(n) if n % 5 == 0 else prose(n)) for n in range(300)]
+    rows += [(n, prose(n, lang="cc")) for n in range(300, 320)]
+    rows += [(400, lone), (401, edited(lone, 3, 0))]
+    known = [(n, int(n % 5 == 0 and n < 300)) for n in range(315)] + [(400, 1)]
+    scored = score_toxicity(documents(spark, rows), labels(spark, known)).collect()
+    by_id = {row.doc_id: row for row in scored}
+    assert all(row.evidence for row in scored)
+    assert by_id[401].evidence[0].doc_id == 400
+    assert by_id[401].score >= 0.3
+    assert all(by_id[n].score < 0.3 for n in range(315, 320))
+
+
 def test_unseen_abuse_is_caught_wherever_it_stands_and_the_evidence_shows_why(spark):
     rows = [(n, abusive(n) if n % 5 == 0 else prose(n)) for n in range(400)]
     rows += [(500, f"{prose('long', 50_000)} «GROBNIKS»"), *odd_rows()]
@@ -66,3 +92,12 @@ def test_held_out_rows_of_the_sample_table(spark, sample_dir):
     held_out = toxicity_scores(spark, sample_dir).where("held_out").join(truth, "doc_id")
     outcomes = bag(held_out.select("toxic", "predicted"))
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) > 0.7
+
+
+def test_held_out_abuse_is_recalled_in_each_language(spark, sample_dir):
+    truth = spark.read.parquet(f"{sample_dir}/labels.parquet").where("toxic = 1")
+    languages = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "lang")
+    held_out = toxicity_scores(spark, sample_dir).where("held_out").join(truth, "doc_id")
+    recall = dict(held_out.join(languages, "doc_id").groupBy("lang").avg("predicted").collect())
+    assert set(recall) == {"de", "en", "fr"}
+    assert min(recall.values()) >= 0.5, recall
