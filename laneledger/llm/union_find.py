@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +20,16 @@ _DEFAULT_LINKS_PER_BLOCK = 2**21
 def unite(links: DataFrame) -> DataFrame:
     """Each ``key``'s least connected ``root``, stored. Roots have no row.
 
-    Every block of links shrinks to a forest of stars before any is shuffled. If the links fill
-    more than one block, the forests are then merged by large and small stars.
+    Within each partition, every block of links shrinks to a forest of stars before any is
+    shuffled. The forests are then merged by large and small stars.
 
     Args:
         links: Stored pairs of ``key`` and ``root``, in either order. They may repeat.
     """
     block = int(links.sparkSession.conf.get(LINKS_PER_BLOCK, str(_DEFAULT_LINKS_PER_BLOCK)))
     links = links.where("key != root").select("key", "root")
-    n_blocks = max(ceil(links.count() / block), 1)
-    forests = links.coalesce(n_blocks).mapInArrow(partial(_forests, block), "node long, root long")
-    merged = stored(forests) if n_blocks == 1 else connected_components(forests)
-    return merged.withColumnRenamed("node", "key")
+    forests = links.mapInArrow(partial(_forests, block), "node long, root long")
+    return connected_components(forests).withColumnRenamed("node", "key")
 
 
 def union_find(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

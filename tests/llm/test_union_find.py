@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from laneledger.llm.union_find import LINKS_PER_BLOCK, unite
+from laneledger.operators.graphs import connected_components
 
 
 def least_connected(links):
@@ -26,5 +27,18 @@ def test_components_do_not_depend_on_the_blocks(spark, configure, block):
     assert sorted(map(tuple, found.collect())) == least_connected(links)
 
 
+def test_even_few_links_stay_in_their_partitions_until_they_are_merged(spark, monkeypatch):
+    partitions = []
+
+    def merge(forests):
+        partitions.append(forests.rdd.getNumPartitions())
+        return connected_components(forests)
+
+    monkeypatch.setattr("laneledger.llm.union_find.connected_components", merge)
+    found = unite(spark.range(0, 12, 1, 4).selectExpr("id AS key", "id + 1 AS root"))
+    assert sorted(map(tuple, found.collect())) == [(key, 0) for key in range(1, 13)]
+    assert partitions == [4]
+
+
 def test_no_links_give_no_rows(spark):
     assert unite(spark.createDataFrame([], "key long, root long")).collect() == []
