@@ -17,7 +17,7 @@ FORMS = [("assign", ASSIGN, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0
 
 def known_spans(text):
     found = sorted(
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, least) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -47,6 +47,14 @@ def test_known_forms_are_found_at_their_code_points(spark, tmp_path):
     assert bag(found) == bag((row[0], *digest(row[1])) for row in rows)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    rows = [(1, '🌸 Token = "0123456789abcdef"'), (2, "password = elevenchars")]
+    assert dict(find_secrets(documents(spark, rows)).collect()) == {
+        1: [("assign", 2, 27), ("hex", 11, 27)],
+        2: [],
+    }
+
+
 def test_random_keys_are_added_and_long_words_are_not(spark):
     keys = [drawn(name, 32, n) for name in ("base32", "base62", "base64") for n in range(100)]
     words = [
