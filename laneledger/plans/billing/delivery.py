@@ -18,11 +18,13 @@ from laneledger.plans.billing.export import (
     all_buckets,
     chunk_file_name,
     export_rows,
-    number_chunks,
+    list_chunks,
     require_complete_export,
+    whole_chunks,
 )
 from laneledger.plans.billing.headings import FINANCE_HEADINGS
 from laneledger.plans.billing.pricing import priced_shipments
+from laneledger.session import required_settings
 from laneledger.sinks.csv_files import csv_writer, read_back
 from laneledger.sinks.tables import write_table
 from laneledger.terms import STANDARD_POLICY, BillingPolicy
@@ -30,6 +32,9 @@ from laneledger.workspace import materialize, scratch_folder
 
 _CHUNK = ["bucket", "chunk_no"]
 
+# A task holds one file's rows. Allowed to open more files than that, it does not sort them again.
+_KEEPING_ORDER = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 # A bucket's folder, or a numbered file in it.
 _DELIVERED = re.compile(r"[^/]+/|([^/]+)/\1_\d+\.csv")
 
@@ -59,18 +64,18 @@ def deliver(priced: DataFrame, output_dir: str, policy: BillingPolicy) -> DataFr
     spark, folder = priced.sparkSession, f"{output_dir}/delivery"
     rows = export_rows(priced, replace(policy, finance_headings=True))
     layout = rows.drop("bucket", "row_id")
-    chunks = number_chunks(rows, policy, carry=["row_id", *layout.columns])
-    sizes = with_counts(all_buckets(spark, policy), chunks.groupBy("bucket").count(), ["bucket"])
+    chunks = list_chunks(rows, policy)
+    counts = chunks.groupBy("bucket").agg(F.sum("count").alias("count"))
+    sizes = with_counts(all_buckets(spark, policy), counts, ["bucket"])
     numbers = F.sequence(F.lit(1), quotient(F.col("count"), policy.rows_per_file) + 1)
     files = sizes.withColumn("chunk_no", F.explode(numbers))
     files = materialize(files.select(chunk_file_name(), *_CHUNK, "count"))
 
     file_key = F.md5(chunk_file_name())
-    in_order = chunks.withColumn("file_key", file_key).repartition("file_key")
-    in_order = in_order.sortWithinPartitions("file_key", "row_position")
-    content = in_order.select("file_key", *layout.columns)
-    writer = csv_writer(content, folder, FINANCE_HEADINGS, _DELIVERED)
-    writer.option("maxRecordsPerFile", 0).partitionBy("file_key").csv(folder)
+    with whole_chunks(rows, chunks, policy) as in_order, required_settings(spark, _KEEPING_ORDER):
+        content = in_order.select(file_key.alias("file_key"), *layout.columns)
+        writer = csv_writer(content, folder, FINANCE_HEADINGS, _DELIVERED)
+        writer.option("maxRecordsPerFile", 0).partitionBy("file_key").csv(folder)
     _name_files(spark, folder, dict(files.select(file_key, "file_name").collect()), layout.columns)
 
     manifest = _manifest(files.drop("count"), read_back(layout, folder, "/*/*.csv"))

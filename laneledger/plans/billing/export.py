@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laneledger.errors import ControlTotalError
@@ -12,14 +13,18 @@ from laneledger.functions.charges import is_surcharged
 from laneledger.functions.numbers import AMOUNT_TOTAL, BASE_TOTAL, quotient, total
 from laneledger.functions.routing import bucket_names, bucket_of, run_together_lane
 from laneledger.functions.tiers import RATE_COLUMNS
+from laneledger.operators.joins import broadcast_if_small
 from laneledger.operators.lanes import RATE_TEXT_COLUMNS
 from laneledger.operators.numbering import number_rows
+from laneledger.operators.portions import in_numbered_tasks
 from laneledger.operators.reshaping import stack
 from laneledger.plans.billing.headings import headings_for
 from laneledger.plans.billing.pricing import priced_shipments
 from laneledger.sinks.csv_files import write_folders
 from laneledger.terms import STANDARD_POLICY, BillingPolicy
-from laneledger.workspace import output_path
+from laneledger.workspace import materialize, output_path
+
+_INPUT_ORDER = ("row_id", "rate_used")
 
 
 def export_billing(
@@ -148,10 +153,88 @@ def number_chunks(rows: DataFrame, policy: BillingPolicy, carry: Sequence[str])
             If ``rate_used`` is, it orders the rows of one parcel.
     """
     routed = rows.select("bucket", is_surcharged().alias("surcharged"), *carry)
-    order = [F.desc("surcharged"), *(name for name in ("row_id", "rate_used") if name in carry)]
-    numbered = number_rows(routed, ["bucket"], order, "row_position")
-    full_chunks_before = quotient(F.col("row_position") - 1, policy.rows_per_file)
-    return numbered.withColumn("chunk_no", full_chunks_before + 1)
+    numbered = number_rows(routed, ["bucket"], _chunk_order(carry), "row_position")
+    return numbered.withColumn("chunk_no", _chunk_at(F.col("row_position"), policy))
+
+
+def list_chunks(rows: DataFrame, policy: BillingPolicy) -> DataFrame:
+    """One stored row for each chunk of ``export_rows``, found by numbering their sort keys alone.
+
+    A chunk has ``count`` rows and begins with the sort key ``start``. Rows can tie in that key,
+    and the first of them has the position ``tied_from``, which may be in an earlier chunk.
+    """
+    numbered = number_chunks(rows, policy, carry=_INPUT_ORDER).withColumn("start", _sort_key())
+    is_first = (F.col("row_position") - 1) % policy.rows_per_file == 0
+    starts = materialize(numbered.where(is_first).select("bucket", "chunk_no", "start"))
+    ties = numbered.join(broadcast_if_small(starts), ["bucket", "start"], "left_semi")
+    ties = ties.groupBy("bucket", "start").agg(F.min("row_position").alias("tied_from"))
+    sizes = numbered.groupBy("bucket", "chunk_no").count()
+    return materialize(starts.join(ties, ["bucket", "start"]).join(sizes, ["bucket", "chunk_no"]))
+
+
+@contextmanager
+def whole_chunks(rows: DataFrame, chunks: DataFrame, policy: BillingPolicy) -> Iterator[DataFrame]:
+    """Within the block, each of ``list_chunks`` is a task's only rows, in order.
+
+    They have the columns that ``number_chunks`` gives when it carries all, but are not shuffled.
+    """
+    tasks, carry = max(chunks.count(), 1), rows.drop("bucket").columns
+    routed = rows.select("bucket", is_surcharged().alias("surcharged"), *carry)
+    placed = _with_chunk_no(routed, chunks, tasks, policy)
+    task, order = F.col("_before") + F.col("chunk_no") - 1, ["bucket", "chunk_no", *_chunk_order()]
+    with in_numbered_tasks(placed, task, tasks, order) as in_order:
+        # The lower 33 bits of this id count a task's rows.
+        place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+        position = (F.col("chunk_no") - 1) * policy.rows_per_file + place
+        yield in_order.select(*routed.columns, position.alias("row_position"), "chunk_no")
+
+
+def _with_chunk_no(
+    routed: DataFrame, chunks: DataFrame, most_chunks: int, policy: BillingPolicy
+) -> DataFrame:
+    """Add ``chunk_no``, and as ``_before`` the number of chunks in the buckets before the row's."""
+    own = F.size("_starts")
+    buckets = (
+        chunks.groupBy("bucket")
+        .agg(
+            F.sort_array(F.collect_list("start")).alias("_starts"),
+            F.sort_array(F.collect_list("tied_from")).alias("_tied_from"),
+        )
+        .withColumn("_before", F.sum(own).over(Window.orderBy("bucket")) - own)
+    )
+
+    def advance(at: Column, step: Column) -> Column:
+        is_reached = F.try_element_at("_starts", at + step) <= _sort_key()
+        return F.when(is_reached, at + step).otherwise(at)
+
+    # A binary search for the last chunk that does not start after the row.
+    steps = F.lit([2**power for power in reversed(range(most_chunks.bit_length()))])
+    located, at = routed.join(broadcast_if_small(materialize(buckets)), "bucket"), F.col("chunk_no")
+    located = located.withColumn("chunk_no", F.aggregate(steps, F.lit(1), advance))
+    kept = [*routed.columns, "_before"]
+    if chunks.where(_chunk_at(F.col("tied_from"), policy) < at).isEmpty():
+        return located.select(*kept, at.cast("long"))
+
+    # Rows that tie across the border of two chunks are counted off.
+    tied_from, is_tied = F.element_at("_tied_from", at), F.element_at("_starts", at) == _sort_key()
+    straddles = is_tied & (_chunk_at(tied_from, policy) < at)
+    tie = Window.partitionBy("bucket", "_first").orderBy(*_INPUT_ORDER)
+    counted = _chunk_at(F.col("_first") + F.row_number().over(tie) - 1, policy)
+    tied = located.where(straddles).select(*kept, tied_from.alias("_first")).select(*kept, counted)
+    return located.where(~straddles).select(*kept, at.cast("long")).union(tied)
+
+
+def _chunk_order(known: Sequence[str] = _INPUT_ORDER) -> list[Column | str]:
+    return [F.desc("surcharged"), *(name for name in _INPUT_ORDER if name in known)]
+
+
+def _sort_key() -> Column:
+    """One value that ascends along ``_chunk_order``."""
+    return F.struct((~F.col("surcharged")).alias("plain"), *_INPUT_ORDER)
+
+
+def _chunk_at(position: Column, policy: BillingPolicy) -> Column:
+    return quotient(position - 1, policy.rows_per_file) + 1
 
 
 def _write(
