@@ -134,9 +134,9 @@ def export_in_chunks(
     Each is listed with its ``file_name``, and the ``folder`` of ``output_dir`` that holds only it.
     """
     rows = export_rows(priced_shipments(spark, data_dir, policy), policy)
-    chunks = number_chunks(rows, policy, carry=rows.drop("bucket").columns)
     chunk, path = ["bucket", "chunk_no"], output_path(spark, output_dir, "chunked_export")
-    written = _write(chunks.repartition(*chunk), path, chunk, ["row_position"], policy)
+    with whole_chunks(rows, list_chunks(rows, policy), policy) as chunks:
+        written = _write(chunks, path, chunk, _chunk_order(), policy)
     folder = F.format_string("chunked_export/bucket=%s/chunk_no=%d", *chunk).alias("folder")
     return written.groupBy(*chunk, chunk_file_name(), folder).agg(
         F.count("*").alias("row_count"),

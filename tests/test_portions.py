@@ -37,6 +37,11 @@ def test_chunks_are_whole_even_where_rows_tie_across_their_borders(spark, many_t
     assert not spark.sql("SHOW TABLES LIKE 'laneledger_*'").collect()
 
 
+def test_a_chunked_export_shuffles_only_sort_keys(spark, example_dir, shuffled_columns):
+    jobs.export_in_chunks(spark, example_dir)
+    assert shuffled_columns == {"bucket", "surcharged", "row_id", "rate_used"}
+
+
 def test_a_delivery_shuffles_only_sort_keys(spark, example_dir, shuffled_columns):
     jobs.deliver_finance_files(spark, example_dir)
     assert shuffled_columns == {"bucket", "surcharged", "row_id", "rate_used"}
