@@ -14,13 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.session import default_settings, required_settings
+from laneledger.sinks.tables import read_stored
 from laneledger.workspace import scratch_folder, short_lived_scratch
 
+# The session setting for the most rows that a task sorts. A priced row takes about a kilobyte.
+SORT_LIMIT = "spark.laneledger.rowsPerSort"
+_DEFAULT_SORT_LIMIT = 500_000
+
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 # With a file open for each folder, a task need not sort its rows by folder.
 _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.files.openCostInBytes": "1g",
+}
+
 _TASK_PER_BUCKET = {
     "spark.sql.sources.bucketing.enabled": "true",
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
@@ -28,6 +38,31 @@ _TASK_PER_BUCKET = {
 }
 
 
+@contextmanager
+def in_portions(
+    rows: DataFrame, partition_by: Sequence[str], rows_per_file: int
+) -> Iterator[DataFrame]:
+    """Within the block, give a task at most ``SORT_LIMIT`` rows, or one file's if that is more.
+
+    Small splits usually see to that. An input that cannot be split so finely, as with large row
+    groups, is stored first, in portions that each fill whole files of one partition.
+    """
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(SORT_LIMIT, str(_DEFAULT_SORT_LIMIT)))
+    most = max(limit // rows_per_file, 1) * rows_per_file
+    with default_settings(spark, _SMALL_SPLITS | _WITHOUT_SORTING):
+        per_task = rows.select(F.lit(0)).groupBy(F.spark_partition_id()).count()
+        if per_task.where(F.col("count") > most).isEmpty():
+            yield rows
+            return
+        with short_lived_scratch(spark):
+            path = scratch_folder(spark)
+            writer = rows.write.options(compression="zstd", maxRecordsPerFile=most)
+            writer.partitionBy(*partition_by).parquet(path)
+            with required_settings(spark, _TASK_PER_FILE):
+                yield read_stored(spark, path, rows.schema)
+
+
 @contextmanager
 def in_numbered_tasks(
     rows: DataFrame, task: Column, tasks: int, order: Sequence[Column | str]

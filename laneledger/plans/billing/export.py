@@ -16,7 +16,7 @@ from laneledger.functions.tiers import RATE_COLUMNS
 from laneledger.operators.joins import broadcast_if_small
 from laneledger.operators.lanes import RATE_TEXT_COLUMNS
 from laneledger.operators.numbering import number_rows
-from laneledger.operators.portions import in_numbered_tasks
+from laneledger.operators.portions import in_numbered_tasks, in_portions
 from laneledger.operators.reshaping import stack
 from laneledger.plans.billing.headings import headings_for
 from laneledger.plans.billing.pricing import priced_shipments
@@ -50,8 +50,9 @@ def write_export(
     order = [is_surcharged().desc(), *input_order]
     rows = export_rows(priced, policy)
     if policy.few_files:
-        rows = rows.hint("rebalance", "bucket")
-    return _write(rows, path, ["bucket"], order, policy)
+        return _write(rows.hint("rebalance", "bucket"), path, ["bucket"], order, policy)
+    with in_portions(rows, ["bucket"], policy.rows_per_file) as portions:
+        return _write(portions, path, ["bucket"], order, policy)
 
 
 def control_totals(written: DataFrame, policy: BillingPolicy) -> DataFrame:

@@ -1,12 +1,51 @@
 """Exports keep wide rows out of shuffles, and sort no more of them at once than fit in memory."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from laneledger import BillingPolicy, jobs
+from laneledger.operators.portions import SORT_LIMIT, in_portions
 from laneledger.plans.billing import export
+from laneledger.plans.stages import routing
+from tests.support import worked_example as example
 from tests.support.comparing import rows_of
 
 
+def largest_task(rows):
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.fixture
+def sort_sizes(monkeypatch, configure):
+    """For each export, the most rows that one task sorts when two are allowed."""
+    configure({SORT_LIMIT: "2"})
+    sizes, write = [], export.write_folders
+
+    def watched(rows, *args, **options):
+        sizes.append(largest_task(rows))
+        return write(rows, *args, **options)
+
+    monkeypatch.setattr(export, "write_folders", watched)
+    return sizes
+
+
+def test_an_input_that_cannot_be_split_is_cut_into_portions(spark, configure):
+    configure({SORT_LIMIT: "100", "spark.sql.files.maxPartitionBytes": "64m"})
+    rows = spark.range(1000, numPartitions=1).selectExpr("IF(id < 9, '01', 'a/b') AS bucket", "id")
+    with in_portions(rows, ["bucket"], rows_per_file=30) as portions:
+        assert largest_task(portions) == 90
+        assert rows_of(portions) == rows_of(rows)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+
+
+def test_regional_files_in_portions_hold_every_row(spark, example_dir, sort_sizes, monkeypatch):
+    monkeypatch.setattr(routing, "STANDARD_POLICY", BillingPolicy(rows_per_file=2))
+    written = jobs.write_by_region(spark, example_dir)
+    expected = rows_of(jobs.bucket_label(spark, example_dir), "bucket", "row_id")
+    assert rows_of(written, "bucket", "row_id") == expected
+    assert sort_sizes == [2]
+
+
 @pytest.fixture
 def shuffled_columns(monkeypatch):
     """The columns that go through the shuffle which numbers the rows."""
