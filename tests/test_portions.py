@@ -46,6 +46,13 @@ def test_regional_files_in_portions_hold_every_row(spark, example_dir, sort_size
     assert sort_sizes == [2]
 
 
+def test_portions_fill_capped_files(spark, example_dir, sort_sizes):
+    totals = jobs.write_row_capped(spark, example_dir, rows_per_file=3)
+    sizes = totals.where("bucket = 'West_Java'")
+    assert rows_of(sizes, "row_count", "file_count", "largest_file_rows") == [(5, 2, 3)]
+    assert sort_sizes == [3]
+
+
 @pytest.fixture
 def shuffled_columns(monkeypatch):
     """The columns that go through the shuffle which numbers the rows."""
