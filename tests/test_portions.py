@@ -38,6 +38,13 @@ def test_an_input_that_cannot_be_split_is_cut_into_portions(spark, configure):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
 
 
+def test_an_export_in_portions_has_the_same_totals(spark, example_dir, sort_sizes):
+    totals = jobs.export_billing(spark, example_dir, policy=BillingPolicy(rows_per_file=2))
+    filled = totals.where("row_count > 0").drop("file_count", "largest_file_rows")
+    assert rows_of(filled) == example.BUCKET_TOTALS
+    assert sort_sizes == [2]
+
+
 def test_regional_files_in_portions_hold_every_row(spark, example_dir, sort_sizes, monkeypatch):
     monkeypatch.setattr(routing, "STANDARD_POLICY", BillingPolicy(rows_per_file=2))
     written = jobs.write_by_region(spark, example_dir)
