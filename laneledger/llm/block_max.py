@@ -7,11 +7,13 @@ first, and each other one only if its bound reaches the k-th best cosine so far.
 each step together.
 
 Terms that many examples of a block hold are kept as a matrix, which is faster to multiply than
-their postings are to walk.
+their postings are to walk. It is multiplied in single precision, and again exactly for the examples
+that could be among the nearest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +26,7 @@ _ROUNDING = 1e-12
 
 # A term goes into a block's matrix if it is shared by this part of all pairs of text and member.
 _COMMON = 1 / 200
-_SEATS_AT_ONCE = 256
+_PAIRS_AT_ONCE = 32
 
 # Sums of products of such multiples are exact, so a matrix product is the same in any order.
 _GRAIN = 2.0**-24
@@ -66,29 +68,33 @@ class BlockMaxIndex:
         self, examples: SparseRows, keys: np.ndarray, n_terms: int, block_size: int = 32
     ) -> None:
         """``keys`` names each example, so that a query can leave itself out."""
-        # Examples with the same heaviest term share blocks, which keeps the bounds tight.
-        heaviest = np.full(examples.count, -1, examples.terms.dtype)
-        its_weight = np.zeros(examples.count, examples.weights.dtype)
-        np.maximum.at(its_weight, examples.rows, examples.weights)
-        is_heaviest = examples.weights == its_weight[examples.rows]
-        np.maximum.at(heaviest, examples.rows[is_heaviest], examples.terms[is_heaviest])
-        indexed = np.lexsort((keys, its_weight, heaviest))[np.count_nonzero(heaviest < 0) :]
-        self._block_size, n_blocks = block_size, len(indexed) // block_size + 1
-        self._examples, self._keys = np.zeros((2, n_blocks * block_size), np.int64)
+        indexed = seating(keys, *heaviest_terms(examples))
+        shares = np.bincount(examples.terms, minlength=n_terms) / max(examples.count, 1)
+        members = np.split(indexed, range(block_size, len(indexed), block_size))
+        blocks = (Block.of(examples.take(chosen), shares, block_size) for chosen in members)
+        self._assemble(blocks, indexed, keys, block_size)
+
+    @classmethod
+    def of_blocks(
+        cls, blocks: Iterable[Block], indexed: np.ndarray, keys: np.ndarray, block_size: int
+    ) -> BlockMaxIndex:
+        """Put together blocks that were built apart, from the ``seating`` given as ``indexed``."""
+        index = cls.__new__(cls)
+        index._assemble(blocks, indexed, keys, block_size)
+        return index
+
+    def _assemble(
+        self, blocks: Iterable[Block], indexed: np.ndarray, keys: np.ndarray, block_size: int
+    ) -> None:
+        self._blocks, self._block_size = list(blocks), block_size
+        self._examples, self._keys = np.zeros((2, len(self._blocks) * block_size + 1), np.int64)
         self._examples[: len(indexed)], self._keys[: len(indexed)] = indexed, keys[indexed]
 
-        self._blocks, self._maxima = [], np.zeros((n_blocks, n_terms), np.float32)
-        shares = np.zeros(n_terms)
-        np.add.at(shares, examples.terms, 1 / max(examples.count, 1))
-        for number, maxima in enumerate(self._maxima):
-            members = examples.take(indexed[number * block_size :][:block_size])
-            rounded_up = np.nextafter(members.weights.astype(np.float32), np.float32(np.inf))
-            np.maximum.at(maxima, members.terms, rounded_up)
-            self._blocks.append(_Block(members, shares, block_size))
-
     def search(self, queries: SparseRows, keys: np.ndarray, k: int) -> Neighbours:
         """The ``k`` examples nearest to each query, among those with another key than its own."""
         places, cosines = np.zeros((queries.count, k), np.int64), np.zeros((queries.count, k))
+        if not self._blocks:
+            return Neighbours(places, cosines, 0)
         lengths, scored = np.diff(queries.offsets()), 0
         for first, end in cuts(lengths + self._block_size // 8, _ENTRIES_AT_ONCE):
             bounds = self._bounds(queries.take(np.arange(first, end)))
@@ -99,64 +105,119 @@ class BlockMaxIndex:
                 if not len(active):
                     continue
                 scored += len(active)
-                found = self._blocks[block].score(queries.take(active))
-                seats = block * self._block_size + np.arange(self._block_size)
-                found[self._keys[seats] == keys[active, None]] = 0
-                best = _merged(places[active], cosines[active], seats, found)
+                start = block * self._block_size
+                is_own = self._keys[start : start + self._block_size] == keys[active, None]
+                rows, seats, found = self._blocks[block].contenders(
+                    queries.take(active), is_own, cosines[active, -1], k
+                )
+                best = _merged(places[active], cosines[active], rows, start + seats, found)
                 places[active], cosines[active] = best
         return Neighbours(self._examples[places], cosines, scored)
 
     def _bounds(self, queries: SparseRows) -> np.ndarray:
         """For each block and query, a cosine that none of the block's examples exceeds."""
         bounds, (starts, _) = np.zeros((len(self._blocks), queries.count)), runs(queries.rows)
-        for bound, maxima in zip(bounds, self._maxima, strict=True):
-            shares = queries.weights * maxima.take(queries.terms)
+        for bound, block in zip(bounds, self._blocks, strict=True):
+            shares = queries.weights * block.maxima.take(queries.terms)
             bound[queries.rows[starts]] = np.add.reduceat(shares, starts)
         return bounds
 
 
-class _Block:
+def heaviest_terms(examples: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's heaviest term, or -1 if it has none, and that term's weight."""
+    heaviest = np.full(examples.count, -1, examples.terms.dtype)
+    its_weight = np.zeros(examples.count, examples.weights.dtype)
+    np.maximum.at(its_weight, examples.rows, examples.weights)
+    is_heaviest = examples.weights == its_weight[examples.rows]
+    np.maximum.at(heaviest, examples.rows[is_heaviest], examples.terms[is_heaviest])
+    return heaviest, its_weight
+
+
+def seating(keys: np.ndarray, heaviest: np.ndarray, its_weight: np.ndarray) -> np.ndarray:
+    """The examples that have terms, in the order in which they fill the blocks."""
+    # Examples with the same heaviest term share blocks, which keeps the bounds tight.
+    return np.lexsort((keys, its_weight, heaviest))[np.count_nonzero(heaviest < 0) :]
+
+
+class Block(NamedTuple):
     """Some examples: a matrix of their common terms, and the postings of all the others."""
 
-    def __init__(self, members: SparseRows, shares: np.ndarray, size: int) -> None:
+    maxima: np.ndarray
+    ranks: np.ndarray
+    matrix: np.ndarray
+    offsets: np.ndarray
+    seats: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, members: SparseRows, shares: np.ndarray, size: int) -> Block:
         """``shares`` tells for each term what part of all the index's examples hold it."""
+        maxima, weights = np.zeros(len(shares), np.float32), members.weights.astype(np.float32)
+        np.maximum.at(maxima, members.terms, np.nextafter(weights, np.float32(np.inf)))
         terms, holders = np.unique(members.terms, return_counts=True)
         pairs = shares[terms] * holders / size
         n_common = np.count_nonzero(pairs > _COMMON)
         # The commonest terms rank first, and the last rank stands for those that no member holds.
-        self._ranks = np.full(len(shares), len(terms), np.int32)
-        self._ranks[terms[(-pairs).argsort(kind="stable")]] = np.arange(len(terms))
-        ranks = self._ranks[members.terms]
+        rank_of = np.full(len(shares), len(terms), np.int32)
+        rank_of[terms[(-pairs).argsort(kind="stable")]] = np.arange(len(terms))
+        ranks = rank_of[members.terms]
         common, rare = np.flatnonzero(ranks < n_common), np.flatnonzero(ranks >= n_common)
-        self._matrix = np.zeros((size, n_common), np.float32)
-        self._matrix[members.rows[common], ranks[common]] = _grained(members.weights[common])
+        matrix = np.zeros((size, n_common), np.float32)
+        matrix[members.rows[common], ranks[common]] = _grained(members.weights[common])
         rare = rare[ranks[rare].argsort(kind="stable")]
-        self._seats = members.rows[rare].astype(np.min_scalar_type(size))
-        self._weights = members.weights[rare].astype(np.float32)
-        self._offsets = offsets_of(np.bincount(ranks[rare], minlength=len(terms) + 1))
-
-    def score(self, queries: SparseRows) -> np.ndarray:
-        """The cosines of the queries with all the examples."""
-        size, n_common = self._matrix.shape
-        ranks = self._ranks.take(queries.terms)
+        offsets = offsets_of(np.bincount(ranks[rare], minlength=len(terms) + 1))
+        seats = members.rows[rare].astype(np.min_scalar_type(size))
+        return cls(maxima, rank_of, matrix, offsets, seats, weights[rare])
+
+    def contenders(
+        self, queries: SparseRows, is_own: np.ndarray, least: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, seat and cosine of every pair that could be among the query's ``k`` best.
+
+        Args:
+            is_own: For each query and seat, whether that example is left out.
+            least: Each query's k-th best cosine so far.
+        """
+        size, n_common = self.matrix.shape
+        ranks = self.ranks.take(queries.terms)
         common, rare = np.flatnonzero(ranks < n_common), np.flatnonzero(ranks >= n_common)
-        dense = np.zeros((queries.count, n_common))
+        dense = np.zeros((queries.count, n_common), np.float32)
         dense[queries.rows[common], ranks[common]] = _grained(queries.weights[common])
-        found = np.empty((queries.count, size))
-        for first in range(0, size, _SEATS_AT_ONCE):
-            seats = slice(first, first + _SEATS_AT_ONCE)
-            np.matmul(dense, self._matrix[seats].astype(np.float64).T, out=found[:, seats])
-
-        rows, ranks, weights = queries.rows[rare], ranks[rare], queries.weights[rare]
-        starts = self._offsets.take(ranks)
-        counts = self._offsets.take(ranks + 1) - starts
+        entries = (queries.rows[rare], ranks[rare], queries.weights[rare])
+        by_rare = self._walk(SparseRows(queries.count, *entries))
+        rough = dense @ self.matrix.T
+        rough += by_rare.astype(np.float32)
+        rough[is_own] = 0
+
+        # No summand is negative, so each rounding errs by at most a grain's part of the whole sum.
+        slack, least = max(1 - 4 * (n_common + 4) * _GRAIN, 0), least.astype(np.float32)
+        if size > k:
+            unfilled = least == 0
+            least[unfilled] = np.partition(rough[unfilled], -k)[:, -k]
+        floor = np.maximum(least * slack, np.finfo(np.float32).smallest_subnormal)
+        rows, seats = np.divmod(np.flatnonzero(rough >= floor[:, None]), size)
+        cosines = by_rare[rows, seats]
+        for first in range(0, len(rows), _PAIRS_AT_ONCE):
+            own = slice(first, first + _PAIRS_AT_ONCE)
+            pair = dense[rows[own]], self.matrix[seats[own]]
+            cosines[own] += np.einsum("ij,ij->i", *pair, dtype=np.float64)
+        return rows, seats, cosines
+
+    def _walk(self, queries: SparseRows) -> np.ndarray:
+        """The products with all the examples, for queries whose terms are ranks with postings."""
+        size = len(self.matrix)
+        found = np.zeros(queries.count * size)
+        starts = self.offsets.take(queries.terms)
+        counts = self.offsets.take(queries.terms + 1) - starts
         for first, end in cuts(counts, _POSTINGS_AT_ONCE):
             own = slice(first, end)
             postings = ranges(starts[own], counts[own])
-            cells = (rows[own] * size).repeat(counts[own]) + self._seats.take(postings)
-            products = weights[own].repeat(counts[own]) * self._weights.take(postings)
-            np.add.at(found.reshape(-1), cells, products)
-        return found
+            cells = (queries.rows[own] * size).repeat(counts[own])
+            cells += self.seats.take(postings)
+            products = queries.weights[own].repeat(counts[own])
+            products *= self.weights.take(postings)
+            np.add.at(found, cells, products)
+        return found.reshape(queries.count, size)
 
 
 def _grained(weights: np.ndarray) -> np.ndarray:
@@ -164,18 +225,12 @@ def _grained(weights: np.ndarray) -> np.ndarray:
 
 
 def _merged(
-    places: np.ndarray, cosines: np.ndarray, seats: np.ndarray, found: np.ndarray
+    places: np.ndarray, cosines: np.ndarray, rows: np.ndarray, seats: np.ndarray, found: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best of the neighbours so far and of a block's examples. Ties go to the lower place."""
     count, k = cosines.shape
-    least = cosines[:, -1].copy()
-    if len(seats) > k:
-        unfilled = least == 0
-        least[unfilled] = np.partition(found[unfilled], -k)[:, -k]
-    is_near = found >= np.maximum(least, np.finfo(float).tiny)[:, None]
-    rows, columns = np.divmod(np.flatnonzero(is_near), len(seats))
     owners = np.append(np.arange(count).repeat(k), rows)
-    places, cosines = np.append(places, seats[columns]), np.append(cosines, found[rows, columns])
+    places, cosines = np.append(places, seats), np.append(cosines, found)
     order = np.lexsort((places, -cosines, owners))
     best = order[offsets_of(np.bincount(owners))[:-1, None] + np.arange(k)]
     return places[best], cosines[best]

@@ -16,16 +16,24 @@ import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.llm.arrays import binary_array, bytes_of, offsets_of, runs, slices
-from laneledger.llm.block_max import BlockMaxIndex, Neighbours, SparseRows
+from laneledger.llm.block_max import (
+    Block,
+    BlockMaxIndex,
+    Neighbours,
+    SparseRows,
+    heaviest_terms,
+    seating,
+)
 from laneledger.llm.exchange import Batches
 from laneledger.llm.frames import let, over_windows, stored
 from laneledger.operators.joins import broadcast_if_small
@@ -44,6 +52,9 @@ _GRANTED_EVIDENCE = 2.0
 _BLOCK_SIZE = 2048
 
 _COUNTS = "term string, toxic long, clean long, toxic_in_trial long, clean_in_trial long"
+_OUTLINE = "key long, doc_id long, toxic int, heaviest int, weight float"
+_BLOCKS = "block long, data binary, size long"
+_POLLS = "key long, toxic int, log_odds double"
 _SCORES = "doc_id long, score double, evidence array<struct<doc_id:long,cosine:double,toxic:int>>"
 
 # Holders are counted in so many whole parts, whose sum does not depend on their order.
@@ -91,22 +102,23 @@ def score_toxicity(
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    examples = stored(_examples(texts, labels, settings.most_examples))
+    spark, examples = docs.sparkSession, stored(_examples(texts, labels, settings.most_examples))
     terms = _term_evidence(examples, settings).toArrow().sort_by("term")
-    vocabulary = terms["term"].combine_chunks()
+    vocabulary = _shipped(spark, terms["term"].combine_chunks())
 
-    holders = texts.select("text").mapInArrow(partial(_frequencies, vocabulary), "term int, n long")
-    holders = holders.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(len(terms))
-    frequencies[holders["term"].to_numpy()] = holders["n"].to_numpy()
-    idf = np.log((1 + texts.count()) / (1 + frequencies)) + 1
+    frequencies, holders = (_holders(rows, vocabulary, len(terms)) for rows in (texts, examples))
+    idf = _shipped(spark, np.log((1 + texts.count()) / (1 + frequencies)) + 1)
 
-    labelled = examples.toArrow().sort_by("key")
-    voters_by = partial(_Voters, labelled, vocabulary, idf, settings)
-    aside = labelled.filter(labelled["aside"])
-    calibration = _calibrate(voters_by(terms["evidence_without_aside"].to_numpy()), aside)
-    voters = _shipped(docs.sparkSession, voters_by(terms["evidence"].to_numpy()))
-    return texts.mapInArrow(partial(_scores, voters, calibration, settings.shown), _SCORES)
+    def model_by(column: str) -> _Model:
+        evidence = _shipped(spark, terms[column].to_numpy())
+        weighting = partial(_Weighting, vocabulary, idf, settings, evidence)
+        return _indexed(examples, weighting, holders, settings.neighbours)
+
+    trial = model_by("evidence_without_aside")
+    calibration = _calibrate(trial, examples.where("aside"))
+    trial.blocks.destroy()
+    model = model_by("evidence")
+    return texts.mapInArrow(partial(_scores, model, calibration, settings.shown), _SCORES)
 
 
 def _examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -161,40 +173,43 @@ def _term_evidence(examples: DataFrame, settings: ToxicitySettings) -> DataFrame
     return counts.select("term", overall.alias("evidence"), trial.alias("evidence_without_aside"))
 
 
-class _Voters:
-    """The indexed examples. Every term of the vocabulary has a weight above 0."""
+def _packed(value: object) -> tuple[bytes, int]:
+    data = pickle.dumps(value, protocol=5)
+    return pa.compress(data, "zstd", asbytes=True), len(data)
+
+
+def _unpacked(data: bytes, size: int) -> Any:
+    return pickle.loads(pa.decompress(data, size, "zstd", asbytes=True))
+
+
+def _shipped(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value compressed, since every executor keeps a copy on its disk."""
+    return spark.sparkContext.broadcast(_packed(value))
+
+
+def _holders(texts: DataFrame, vocabulary: Broadcast, n_terms: int) -> np.ndarray:
+    """For each term, the number of texts that hold it."""
+    counts = texts.select("text").mapInArrow(partial(_frequencies, vocabulary), "term int, n long")
+    counts = stored(counts.groupBy("term").agg(F.sum("n").alias("n"))).toArrow()
+    holders = np.zeros(n_terms)
+    holders[counts["term"].to_numpy()] = counts["n"].to_numpy()
+    return holders
+
+
+class _Weighting:
+    """Turns texts into unit vectors. Every term of the vocabulary has a weight above 0."""
 
     def __init__(
-        self,
-        examples: pa.Table,
-        vocabulary: pa.Array,
-        idf: np.ndarray,
-        settings: ToxicitySettings,
-        evidence: np.ndarray,
+        self, vocabulary: Broadcast, idf: Broadcast, settings: ToxicitySettings, evidence: Broadcast
     ) -> None:
-        self.ids, self.labels = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
-        self._vocabulary, self._idf, self._k = vocabulary, idf, settings.neighbours
-        evidence = evidence + _GRANTED_EVIDENCE
+        self._vocabulary, self._idf = _unpacked(*vocabulary.value), _unpacked(*idf.value)
+        evidence = _unpacked(*evidence.value) + _GRANTED_EVIDENCE
         self._weights = evidence / (evidence + settings.half_evidence)
         # G is twice a log likelihood ratio, so this is the chance that a term is truly telling.
         self._certainties = _logistic((evidence - settings.half_evidence) / 2)
-        vectors, keys = self._weigh(examples), examples["key"].to_numpy()
-        self._index = BlockMaxIndex(vectors, keys, len(idf) + 1, _BLOCK_SIZE)
-        self._base_rate, self._rate_without_terms = (
-            (labels.sum() + 0.02) / (len(labels) + 1)
-            for labels in (self.labels, self.labels[np.diff(vectors.offsets()) == 0])
-        )
 
-    def poll(self, texts: pa.Table) -> tuple[np.ndarray, Neighbours]:
-        """The log odds of the votes. Nearer examples weigh more, and the base rate weighs 1."""
-        nearest = self._index.search(self._weigh(texts), texts["key"].to_numpy(), self._k)
-        weights = nearest.cosines**2 / (1.1 - nearest.cosines)
-        in_favour = (weights * np.append(self.labels, 0)[nearest.examples]).sum(axis=1)
-        base_rates = np.where(weights.any(axis=1), self._base_rate, self._rate_without_terms)
-        shares = (in_favour + base_rates) / (weights.sum(axis=1) + 1)
-        return np.log(shares / (1 - shares)), nearest
-
-    def _weigh(self, texts: pa.Table) -> SparseRows:
+    def weigh(self, texts: pa.Table) -> SparseRows:
+        """The vector of each ``text``. Its length is the term after the vocabulary's last."""
         # These grow in place, so the entries of many texts are never held twice.
         all_rows, all_terms, all_weights, done = bytearray(), bytearray(), bytearray(), 0
         for batch in slices(texts.to_batches(), "text", 2**22):
@@ -218,24 +233,87 @@ def _unit_length(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
-def _shipped(spark: SparkSession, voters: _Voters) -> Callable[[], _Voters]:
-    """Broadcast the voters' arrays compressed, since every executor keeps a copy on its disk."""
-    buffers: list[pickle.PickleBuffer] = []
-    outline = cloudpickle.dumps(voters, protocol=5, buffer_callback=buffers.append)
-    packed = spark.sparkContext.broadcast(
-        [(pa.compress(one.raw(), "zstd", asbytes=True), len(one.raw())) for one in buffers]
-    )
+class _Model(NamedTuple):
+    """What a task needs to poll the examples. The blocks stay compressed until they reach it."""
 
-    def load() -> _Voters:
-        arrays = [pa.decompress(data, size, "zstd", asbytes=True) for data, size in packed.value]
-        return pickle.loads(outline, buffers=arrays)
+    weighting: Callable[[], _Weighting]
+    examples: pa.Table
+    indexed: np.ndarray
+    blocks: Broadcast
+    neighbours: int
 
-    return load
+
+class _Voters:
+    """The indexed examples, unpacked for one task."""
+
+    def __init__(self, model: _Model) -> None:
+        self.ids, self.labels, keys = (
+            model.examples[name].to_numpy() for name in ("doc_id", "toxic", "key")
+        )
+        self._weighting, self._k = model.weighting(), model.neighbours
+        blocks = (
+            Block(*pickle.loads(pa.decompress(data, size, "zstd")))
+            for data, size in model.blocks.value
+        )
+        self._index = BlockMaxIndex.of_blocks(blocks, model.indexed, keys, _BLOCK_SIZE)
+        self._base_rate, self._rate_without_terms = (
+            (labels.sum() + 0.02) / (len(labels) + 1)
+            for labels in (self.labels, np.delete(self.labels, model.indexed))
+        )
+
+    def poll(self, texts: pa.Table) -> tuple[np.ndarray, Neighbours]:
+        """The log odds of the votes. Nearer examples weigh more, and the base rate weighs 1."""
+        nearest = self._index.search(self._weighting.weigh(texts), texts["key"].to_numpy(), self._k)
+        weights = nearest.cosines**2 / (1.1 - nearest.cosines)
+        in_favour = (weights * np.append(self.labels, 0)[nearest.examples]).sum(axis=1)
+        base_rates = np.where(weights.any(axis=1), self._base_rate, self._rate_without_terms)
+        shares = (in_favour + base_rates) / (weights.sum(axis=1) + 1)
+        return np.log(shares / (1 - shares)), nearest
 
 
-def _calibrate(trial: _Voters, aside: pa.Table) -> np.ndarray:
-    polls = [trial.poll(pa.table(batch))[0] for batch in slices(aside.to_batches(), "text", 2**22)]
-    return _fit_calibration(np.concatenate([[], *polls]), aside["toxic"].to_numpy())
+def _indexed(
+    examples: DataFrame, weighting: Callable[[], _Weighting], holders: np.ndarray, neighbours: int
+) -> _Model:
+    """Index the examples block by block in tasks, so that no process holds all their vectors."""
+    spark = examples.sparkSession
+    outline = examples.mapInArrow(partial(_outline, weighting), _OUTLINE).toArrow().sort_by("key")
+    keys, heaviest, weights = (outline[name].to_numpy() for name in ("key", "heaviest", "weight"))
+    indexed = seating(keys, heaviest, weights)
+    shares = _shipped(spark, np.append(holders, len(indexed)) / max(len(outline), 1))
+    places = np.arange(len(indexed))
+    seats = pa.table({"key": keys[indexed], "place": places, "block": places // _BLOCK_SIZE})
+
+    def build(members: pa.Table) -> pa.Table:
+        vectors = weighting().weigh(members.sort_by("place"))
+        data, size = _packed(tuple(Block.of(vectors, _unpacked(*shares.value), _BLOCK_SIZE)))
+        return pa.table({"block": members["block"][:1], "data": [data], "size": [size]})
+
+    built = []
+    if len(indexed):
+        seated = examples.join(F.broadcast(spark.createDataFrame(seats)), "key")
+        built = stored(seated.groupBy("block").applyInArrow(build, _BLOCKS)).toLocalIterator()
+    blocks = spark.sparkContext.broadcast([(data, size) for _, data, size in sorted(built)])
+    return _Model(weighting, outline, indexed, blocks, neighbours)
+
+
+def _outline(weighting: Callable[[], _Weighting], batches: Batches) -> Batches:
+    weigh = weighting().weigh
+    for batch in slices(batches, "text", 2**22):
+        heaviest, weight = heaviest_terms(weigh(pa.table(batch)))
+        named = {name: batch[name] for name in ("key", "doc_id", "toxic")}
+        yield pa.record_batch({**named, "heaviest": heaviest, "weight": weight})
+
+
+def _calibrate(trial: _Model, aside: DataFrame) -> np.ndarray:
+    polls = aside.mapInArrow(partial(_polls, trial), _POLLS).toArrow().sort_by("key")
+    return _fit_calibration(polls["log_odds"].to_numpy(), polls["toxic"].to_numpy())
+
+
+def _polls(model: _Model, batches: Batches) -> Batches:
+    voters = _Voters(model)
+    for batch in slices(batches, "text", 2**22):
+        log_odds, _ = voters.poll(pa.table(batch))
+        yield pa.record_batch({"key": batch["key"], "toxic": batch["toxic"], "log_odds": log_odds})
 
 
 def _fit_calibration(log_odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -300,7 +378,8 @@ def _count_terms(vocabulary: pa.Array, texts: pa.Array) -> tuple[np.ndarray, ...
     return *_pairs(np.tile(rows, len(stems)), terms), np.bincount(rows, minlength=len(texts))
 
 
-def _frequencies(vocabulary: pa.Array, batches: Batches) -> Batches:
+def _frequencies(shipped: Broadcast, batches: Batches) -> Batches:
+    vocabulary = _unpacked(*shipped.value)
     holders = np.zeros(len(vocabulary), np.int64)
     for batch in slices(batches, "text", 2**22):
         holders += np.bincount(_count_terms(vocabulary, batch["text"])[1], minlength=len(holders))
@@ -308,10 +387,8 @@ def _frequencies(vocabulary: pa.Array, batches: Batches) -> Batches:
     yield pa.record_batch({"term": terms.astype(np.int32), "n": holders[terms]})
 
 
-def _scores(
-    load_voters: Callable[[], _Voters], calibration: np.ndarray, shown: int, batches: Batches
-) -> Batches:
-    voters = load_voters()
+def _scores(model: _Model, calibration: np.ndarray, shown: int, batches: Batches) -> Batches:
+    voters = _Voters(model)
     slope, offset = calibration
     for batch in slices(batches, "text", 2**22):
         log_odds, nearest = voters.poll(pa.table(batch))

@@ -53,6 +53,31 @@ def test_common_terms_give_exact_neighbours_however_the_queries_are_batched():
     assert (index.search(sparse(queries[7:8]), keys[:1], 5).cosines == nearest.cosines[7]).all()
 
 
+def test_neighbours_too_close_for_single_precision_are_told_apart():
+    random = np.random.default_rng(2)
+    vectors = (2**20 - random.integers(0, 3, (301, 256))) / 2**24
+    examples, query = vectors[:300], vectors[300:]
+    index = BlockMaxIndex(sparse(examples), np.arange(300), 256, block_size=128)
+    nearest = index.search(sparse(query), np.array([-1]), 5)
+    assert (nearest.cosines == -np.sort(-query @ examples.T)[:, :5]).all()
+
+
+def test_examples_are_indexed_without_collecting_their_texts(spark, monkeypatch):
+    rows = [(n, prose(n, 30)) for n in range(2500)]
+    rows += [(10_000 + n, edited(text, 1, n)) for n, text in rows[::25]]
+    docs, collected = documents(spark, rows), set()
+
+    def watched(fetch):
+        return lambda frame: collected.update(frame.columns) or fetch(frame)
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(docs), name, watched(getattr(type(docs), name)))
+    scored = score_toxicity(docs, labels(spark, [(n, 0) for n in range(2500)]))
+    nearest = dict(scored.where("doc_id >= 10000").select("doc_id", "evidence.doc_id").collect())
+    assert "text" not in collected
+    assert [nearest[10_000 + n][0] for n in range(0, 2500, 25)] == list(range(0, 2500, 25))
+
+
 def test_a_near_copy_of_a_lone_toxic_example_is_caught(spark):
     lone = prose("lone", lang="cc")
     rows = [(n, abusive(n) if n % 5 == 0 else prose(n)) for n in range(300)]
