@@ -8,17 +8,20 @@ each step together.
 
 Terms that many examples of a block hold are kept as a matrix, which is faster to multiply than
 their postings are to walk. It is multiplied in single precision, and again exactly for the examples
-that could be among the nearest.
+that could be among the nearest. Consecutive terms with the same postings in a block, such as the
+stems of one word, are kept and scored as one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from laneledger.llm.arrays import cuts, offsets_of, ranges, runs
+from laneledger.llm.arrays import binary_array, cuts, offsets_of, ranges, runs, starts_run
 
 _ENTRIES_AT_ONCE = 2**19
 _POSTINGS_AT_ONCE = 2**15
@@ -31,6 +34,9 @@ _PAIRS_AT_ONCE = 32
 # Sums of products of such multiples are exact, so a matrix product is the same in any order.
 _GRAIN = 2.0**-24
 
+# A posting is a single-precision weight as a double, with the seat in the bits that it leaves free.
+_SEAT_BITS = 2**29 - 1
+
 
 class SparseRows(NamedTuple):
     """The non-zero entries of ``count`` vectors, in order of their rows."""
@@ -47,10 +53,12 @@ class SparseRows(NamedTuple):
     def take(self, chosen: np.ndarray) -> SparseRows:
         """Some of the vectors, numbered anew."""
         offsets = self.offsets()
-        lengths = offsets[chosen + 1] - offsets[chosen]
-        entries, rows = ranges(offsets[chosen], lengths), np.arange(len(chosen)).repeat(lengths)
-        weights = self.weights.take(entries).astype(np.float64, copy=False)
-        return SparseRows(len(chosen), rows, self.terms.take(entries), weights)
+        rows = np.arange(len(chosen)).repeat(offsets[chosen + 1] - offsets[chosen])
+        terms, weights = (
+            _joined(_lists(each, offsets), chosen, each.dtype)
+            for each in (self.terms, self.weights)
+        )
+        return SparseRows(len(chosen), rows, terms, weights.astype(np.float64, copy=False))
 
 
 class Neighbours(NamedTuple):
@@ -108,7 +116,7 @@ class BlockMaxIndex:
                 start = block * self._block_size
                 is_own = self._keys[start : start + self._block_size] == keys[active, None]
                 rows, seats, found = self._blocks[block].contenders(
-                    queries.take(active), is_own, cosines[active, -1], k
+                    queries.take(active), is_own, cosines[active]
                 )
                 best = _merged(places[active], cosines[active], rows, start + seats, found)
                 places[active], cosines[active] = best
@@ -146,78 +154,118 @@ class Block(NamedTuple):
     ranks: np.ndarray
     matrix: np.ndarray
     offsets: np.ndarray
-    seats: np.ndarray
-    weights: np.ndarray
+    postings: np.ndarray
 
     @classmethod
     def of(cls, members: SparseRows, shares: np.ndarray, size: int) -> Block:
         """``shares`` tells for each term what part of all the index's examples hold it."""
-        maxima, weights = np.zeros(len(shares), np.float32), members.weights.astype(np.float32)
-        np.maximum.at(maxima, members.terms, np.nextafter(weights, np.float32(np.inf)))
-        terms, holders = np.unique(members.terms, return_counts=True)
-        pairs = shares[terms] * holders / size
-        n_common = np.count_nonzero(pairs > _COMMON)
-        # The commonest terms rank first, and the last rank stands for those that no member holds.
-        rank_of = np.full(len(shares), len(terms), np.int32)
-        rank_of[terms[(-pairs).argsort(kind="stable")]] = np.arange(len(terms))
-        ranks = rank_of[members.terms]
-        common, rare = np.flatnonzero(ranks < n_common), np.flatnonzero(ranks >= n_common)
-        matrix = np.zeros((size, n_common), np.float32)
-        matrix[members.rows[common], ranks[common]] = _grained(members.weights[common])
-        rare = rare[ranks[rare].argsort(kind="stable")]
-        offsets = offsets_of(np.bincount(ranks[rare], minlength=len(terms) + 1))
-        seats = members.rows[rare].astype(np.min_scalar_type(size))
-        return cls(maxima, rank_of, matrix, offsets, seats, weights[rare])
+        order = np.sort(members.terms.astype(np.int64) << 32 | np.arange(len(members.terms)))
+        order &= 2**32 - 1
+        seats, terms, weights = (column.take(order) for column in members[1:])
+        maxima = np.zeros(len(shares), np.float32)
+        np.maximum.at(maxima, terms, np.nextafter(weights.astype(np.float32), np.float32(np.inf)))
+        starts, holders = runs(terms)
+        terms = terms[starts]
+        is_common = shares[terms] * holders / size > _COMMON
+        is_new = _differs_from_previous(holders, seats, weights, is_common.repeat(holders))
+        common, rare = is_new & is_common, is_new & ~is_common
+        n_common = np.count_nonzero(common)
+        # Common terms rank first, and the last rank stands for those that no member holds.
+        ranks = np.full(len(shares), np.count_nonzero(is_new), np.int32)
+        ranks[terms] = np.where(is_common, common.cumsum(), n_common + rare.cumsum()) - 1
+        matrix, own = np.zeros((size, n_common), np.float32), common.repeat(holders)
+        matrix[seats[own], np.arange(n_common).repeat(holders[common])] = _grained(weights[own])
+        own = rare.repeat(holders)
+        postings = weights[own].astype(np.float32).astype(np.float64).view(np.int64) | seats[own]
+        return cls(maxima, ranks, matrix, offsets_of(holders[rare]), postings)
 
     def contenders(
-        self, queries: SparseRows, is_own: np.ndarray, least: np.ndarray, k: int
+        self, queries: SparseRows, is_own: np.ndarray, best: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, seat and cosine of every pair that could be among the query's ``k`` best.
+        """The query, seat and cosine of every pair that could be among the query's k best.
 
         Args:
             is_own: For each query and seat, whether that example is left out.
-            least: Each query's k-th best cosine so far.
+            best: Each query's k best cosines so far.
         """
-        size, n_common = self.matrix.shape
+        (size, n_common), k = self.matrix.shape, best.shape[1]
         ranks = self.ranks.take(queries.terms)
-        common, rare = np.flatnonzero(ranks < n_common), np.flatnonzero(ranks >= n_common)
-        dense = np.zeros((queries.count, n_common), np.float32)
-        dense[queries.rows[common], ranks[common]] = _grained(queries.weights[common])
-        entries = (queries.rows[rare], ranks[rare], queries.weights[rare])
-        by_rare = self._walk(SparseRows(queries.count, *entries))
-        rough = dense @ self.matrix.T
+        common = np.flatnonzero(ranks < n_common)
+        cells = queries.rows.take(common) * n_common + ranks.take(common)
+        dense = np.zeros((queries.count, n_common))
+        np.add.at(dense.ravel(), cells, _grained(queries.weights.take(common)))
+        rare = np.flatnonzero((ranks >= n_common) & (ranks < n_common + len(self.offsets) - 1))
+        entries = queries.rows.take(rare), ranks.take(rare) - n_common, queries.weights.take(rare)
+        by_rare = self._walk(_summed(SparseRows(queries.count, *entries)))
+        rough = dense.astype(np.float32) @ self.matrix.T
         rough += by_rare.astype(np.float32)
         rough[is_own] = 0
 
+        least = best[:, -1].astype(np.float32)
+        improved = np.flatnonzero(rough.max(axis=1) > least)
+        rivals = np.hstack((rough[improved], best[improved]), dtype=np.float32)
+        rivals.partition(-k)
+        least[improved] = rivals[:, -k]
         # No summand is negative, so each rounding errs by at most a grain's part of the whole sum.
-        slack, least = max(1 - 4 * (n_common + 4) * _GRAIN, 0), least.astype(np.float32)
-        if size > k:
-            unfilled = least == 0
-            least[unfilled] = np.partition(rough[unfilled], -k)[:, -k]
+        slack = max(1 - 4 * (n_common + 5) * _GRAIN, 0)
         floor = np.maximum(least * slack, np.finfo(np.float32).smallest_subnormal)
         rows, seats = np.divmod(np.flatnonzero(rough >= floor[:, None]), size)
         cosines = by_rare[rows, seats]
         for first in range(0, len(rows), _PAIRS_AT_ONCE):
             own = slice(first, first + _PAIRS_AT_ONCE)
-            pair = dense[rows[own]], self.matrix[seats[own]]
-            cosines[own] += np.einsum("ij,ij->i", *pair, dtype=np.float64)
+            cosines[own] += np.vecdot(dense[rows[own]], self.matrix[seats[own]])
         return rows, seats, cosines
 
     def _walk(self, queries: SparseRows) -> np.ndarray:
-        """The products with all the examples, for queries whose terms are ranks with postings."""
-        size = len(self.matrix)
-        found = np.zeros(queries.count * size)
-        starts = self.offsets.take(queries.terms)
-        counts = self.offsets.take(queries.terms + 1) - starts
-        for first, end in cuts(counts, _POSTINGS_AT_ONCE):
-            own = slice(first, end)
-            postings = ranges(starts[own], counts[own])
-            cells = (queries.rows[own] * size).repeat(counts[own])
-            cells += self.seats.take(postings)
-            products = queries.weights[own].repeat(counts[own])
-            products *= self.weights.take(postings)
-            np.add.at(found, cells, products)
-        return found.reshape(queries.count, size)
+        """The products with all the examples, for queries whose terms number the postings."""
+        size, lists = len(self.matrix), _lists(self.postings, self.offsets)
+        found, entries = np.empty((queries.count, size)), queries.offsets()
+        terms, counts = pa.array(queries.terms), np.diff(self.offsets).take(queries.terms)
+        borders = offsets_of(counts)[entries]
+        for first, end in cuts(np.diff(borders), _POSTINGS_AT_ONCE):
+            own = slice(entries[first], entries[end])
+            postings = _joined(lists, terms[own], self.postings.dtype)
+            seats = postings & _SEAT_BITS
+            products = (postings ^ seats).view(np.float64)
+            products *= queries.weights[own].repeat(counts[own])
+            spans = pairwise((borders[first : end + 1] - borders[first]).tolist())
+            for row, (start, stop) in enumerate(spans, first):
+                found[row] = np.bincount(seats[start:stop], products[start:stop], size)
+        return found
+
+
+def _differs_from_previous(lengths: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """For lists of these ``lengths`` laid end to end, whether each differs from the one before."""
+    differs = np.diff(lengths, prepend=0) != 0
+    alike = np.flatnonzero(~differs)
+    entries = ranges(offsets_of(lengths)[alike], lengths[alike])
+    owners = alike.repeat(lengths[alike])
+    earlier = entries - lengths[owners]
+    for column in columns:
+        differs[owners[column.take(entries) != column.take(earlier)]] = True
+    return differs
+
+
+def _summed(vectors: SparseRows) -> SparseRows:
+    """Add up the consecutive entries of a vector that have the same term."""
+    is_new = starts_run(vectors.rows, vectors.terms)
+    starts = np.flatnonzero(is_new)
+    weights = np.zeros(len(starts) + 1)
+    np.add.at(weights, is_new.cumsum(), vectors.weights)
+    rows, terms = vectors.rows.take(starts), vectors.terms.take(starts)
+    return SparseRows(vectors.count, rows, terms, weights[1:])
+
+
+def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of values as strings of bytes, which are copied whole instead of value by value."""
+    return binary_array(np.ascontiguousarray(values), offsets * values.itemsize)
+
+
+def _joined(lists: pa.Array, chosen: pa.Array | np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """The values of some ``_lists``, one list after the other."""
+    taken = lists.take(chosen)
+    count = taken.total_values_length // dtype.itemsize
+    return np.frombuffer(taken.buffers()[2] or b"", dtype, count)
 
 
 def _grained(weights: np.ndarray) -> np.ndarray:

@@ -19,13 +19,13 @@ from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.llm.arrays import binary_array, bytes_of, offsets_of, runs, slices
+from laneledger.llm.arrays import binary_array, bytes_of, mix, offsets_of, runs, slices
 from laneledger.llm.block_max import (
     Block,
     BlockMaxIndex,
@@ -36,11 +36,12 @@ from laneledger.llm.block_max import (
 )
 from laneledger.llm.exchange import Batches
 from laneledger.llm.frames import let, over_windows, stored
+from laneledger.llm.side_tables import SideTable
 from laneledger.operators.joins import broadcast_if_small
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _PUNCTUATION = string.punctuation.encode()
-_SPACED = np.frombuffer(bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION)), np.uint8)
+_SPACED = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 _OUTER_MARKS = "¡¿«»‹›„“”‘’…–—、。"
 
 # Words that are nearly all different have a joint length of about the root of their number.
@@ -102,21 +103,15 @@ def score_toxicity(
         F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    spark, examples = docs.sparkSession, stored(_examples(texts, labels, settings.most_examples))
-    terms = _term_evidence(examples, settings).toArrow().sort_by("term")
-    vocabulary = _shipped(spark, terms["term"].combine_chunks())
-
-    frequencies, holders = (_holders(rows, vocabulary, len(terms)) for rows in (texts, examples))
-    idf = _shipped(spark, np.log((1 + texts.count()) / (1 + frequencies)) + 1)
+    examples = stored(_examples(texts, labels, settings.most_examples))
+    terms = SideTable.of(_term_evidence(examples, settings).orderBy("term"))
+    frequencies, holders = (_holders(rows, terms) for rows in (texts, examples))
+    weighting = partial(_Weighting, terms, frequencies, texts.count(), settings)
 
     def model_by(column: str) -> _Model:
-        evidence = _shipped(spark, terms[column].to_numpy())
-        weighting = partial(_Weighting, vocabulary, idf, settings, evidence)
-        return _indexed(examples, weighting, holders, settings.neighbours)
+        return _indexed(examples, partial(weighting, column), holders, settings.neighbours)
 
-    trial = model_by("evidence_without_aside")
-    calibration = _calibrate(trial, examples.where("aside"))
-    trial.blocks.destroy()
+    calibration = _calibrate(model_by("evidence_without_aside"), examples.where("aside"))
     model = model_by("evidence")
     return texts.mapInArrow(partial(_scores, model, calibration, settings.shown), _SCORES)
 
@@ -182,28 +177,59 @@ def _unpacked(data: bytes, size: int) -> Any:
     return pickle.loads(pa.decompress(data, size, "zstd", asbytes=True))
 
 
-def _shipped(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast a value compressed, since every executor keeps a copy on its disk."""
-    return spark.sparkContext.broadcast(_packed(value))
+def _holders(texts: DataFrame, terms: SideTable) -> SideTable:
+    """For the place of each ``term``, the number ``n`` of texts that hold it."""
+    counts = texts.select("text").mapInArrow(partial(_frequencies, terms), "term int, n long")
+    return SideTable.of(counts.groupBy("term").agg(F.sum("n").alias("n")))
+
+
+def _by_term(holders: SideTable, n_terms: int) -> np.ndarray:
+    counts = holders.read("term", "n")
+    return np.bincount(counts["term"].to_numpy(), counts["n"].to_numpy(), n_terms)
+
 
+class _Vocabulary:
+    """Finds terms by their bytes. Short ones are hashed once for a task, not for every batch."""
 
-def _holders(texts: DataFrame, vocabulary: Broadcast, n_terms: int) -> np.ndarray:
-    """For each term, the number of texts that hold it."""
-    counts = texts.select("text").mapInArrow(partial(_frequencies, vocabulary), "term int, n long")
-    counts = stored(counts.groupBy("term").agg(F.sum("n").alias("n"))).toArrow()
-    holders = np.zeros(n_terms)
-    holders[counts["term"].to_numpy()] = counts["n"].to_numpy()
-    return holders
+    def __init__(self, terms: pa.Array) -> None:
+        short, codes, long = _as_numbers(terms)
+        self.size, self._short, self._long = len(terms), np.append(short, -1), np.append(long, -1)
+        self._codes, self._long_terms = pd.Index(codes), terms.take(long)
+
+    def find(self, stems: pa.Array) -> np.ndarray:
+        """Each stem's place among the terms, or -1 if it is null or unknown."""
+        (short, codes, long), found = _as_numbers(stems), np.full(len(stems), -1, np.int32)
+        found[short] = self._short[self._codes.get_indexer(codes)]
+        among_long = pc.index_in(stems.take(long), self._long_terms)
+        found[long] = self._long[among_long.fill_null(-1).to_numpy()]
+        return found
+
+
+def _as_numbers(terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of terms of 1 to 7 bytes, a unique number for each, and longer terms' places."""
+    data, offsets = bytes_of(terms.fill_null(""))
+    lengths = np.diff(offsets).astype(np.uint64)
+    short, long = np.flatnonzero((lengths > 0) & (lengths < 8)), np.flatnonzero(lengths >= 8)
+    eights = np.ndarray(len(data), ">u8", data.tobytes() + bytes(8), strides=1)
+    codes = eights[offsets[short]] >> (64 - 8 * lengths[short]) | lengths[short] << 56
+    return short, mix(codes), long
 
 
 class _Weighting:
     """Turns texts into unit vectors. Every term of the vocabulary has a weight above 0."""
 
     def __init__(
-        self, vocabulary: Broadcast, idf: Broadcast, settings: ToxicitySettings, evidence: Broadcast
+        self,
+        terms: SideTable,
+        frequencies: SideTable,
+        n_texts: int,
+        settings: ToxicitySettings,
+        column: str,
     ) -> None:
-        self._vocabulary, self._idf = _unpacked(*vocabulary.value), _unpacked(*idf.value)
-        evidence = _unpacked(*evidence.value) + _GRANTED_EVIDENCE
+        known = terms.read("term", column)
+        self.n_terms, self._vocabulary = len(known), _Vocabulary(known["term"].combine_chunks())
+        self._idf = np.log((1 + n_texts) / (1 + _by_term(frequencies, self.n_terms))) + 1
+        evidence = known[column].to_numpy() + _GRANTED_EVIDENCE
         self._weights = evidence / (evidence + settings.half_evidence)
         # G is twice a log likelihood ratio, so this is the chance that a term is truly telling.
         self._certainties = _logistic((evidence - settings.half_evidence) / 2)
@@ -234,12 +260,12 @@ def _unit_length(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 class _Model(NamedTuple):
-    """What a task needs to poll the examples. The blocks stay compressed until they reach it."""
+    """What a task needs to poll the examples. Only tasks read the terms and the blocks."""
 
     weighting: Callable[[], _Weighting]
     examples: pa.Table
     indexed: np.ndarray
-    blocks: Broadcast
+    blocks: SideTable
     neighbours: int
 
 
@@ -251,10 +277,8 @@ class _Voters:
             model.examples[name].to_numpy() for name in ("doc_id", "toxic", "key")
         )
         self._weighting, self._k = model.weighting(), model.neighbours
-        blocks = (
-            Block(*pickle.loads(pa.decompress(data, size, "zstd")))
-            for data, size in model.blocks.value
-        )
+        built = {row["block"]: _unpacked(row["data"], row["size"]) for row in model.blocks.rows()}
+        blocks = (Block(*built[block]) for block in range(len(built)))
         self._index = BlockMaxIndex.of_blocks(blocks, model.indexed, keys, _BLOCK_SIZE)
         self._base_rate, self._rate_without_terms = (
             (labels.sum() + 0.02) / (len(labels) + 1)
@@ -272,27 +296,28 @@ class _Voters:
 
 
 def _indexed(
-    examples: DataFrame, weighting: Callable[[], _Weighting], holders: np.ndarray, neighbours: int
+    examples: DataFrame, weighting: Callable[[], _Weighting], holders: SideTable, neighbours: int
 ) -> _Model:
     """Index the examples block by block in tasks, so that no process holds all their vectors."""
     spark = examples.sparkSession
     outline = examples.mapInArrow(partial(_outline, weighting), _OUTLINE).toArrow().sort_by("key")
     keys, heaviest, weights = (outline[name].to_numpy() for name in ("key", "heaviest", "weight"))
     indexed = seating(keys, heaviest, weights)
-    shares = _shipped(spark, np.append(holders, len(indexed)) / max(len(outline), 1))
+    n_indexed, n_examples = len(indexed), len(outline)
     places = np.arange(len(indexed))
     seats = pa.table({"key": keys[indexed], "place": places, "block": places // _BLOCK_SIZE})
 
     def build(members: pa.Table) -> pa.Table:
-        vectors = weighting().weigh(members.sort_by("place"))
-        data, size = _packed(tuple(Block.of(vectors, _unpacked(*shares.value), _BLOCK_SIZE)))
+        weigher = weighting()
+        shares = np.append(_by_term(holders, weigher.n_terms), n_indexed) / n_examples
+        vectors = weigher.weigh(members.sort_by("place"))
+        data, size = _packed(tuple(Block.of(vectors, shares, _BLOCK_SIZE)))
         return pa.table({"block": members["block"][:1], "data": [data], "size": [size]})
 
-    built = []
-    if len(indexed):
+    blocks = SideTable([])
+    if n_indexed:
         seated = examples.join(F.broadcast(spark.createDataFrame(seats)), "key")
-        built = stored(seated.groupBy("block").applyInArrow(build, _BLOCKS)).toLocalIterator()
-    blocks = spark.sparkContext.broadcast([(data, size) for _, data, size in sorted(built)])
+        blocks = SideTable.of(seated.groupBy("block").applyInArrow(build, _BLOCKS))
     return _Model(weighting, outline, indexed, blocks, neighbours)
 
 
@@ -334,7 +359,8 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 def _stems(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
     """For each stem length: every word's row, its number among the distinct, and their stems."""
     data, offsets = bytes_of(texts)
-    words = pc.ascii_split_whitespace(binary_array(_SPACED[data], offsets).view(pa.large_string()))
+    spaced = np.frombuffer(data.tobytes().translate(_SPACED), np.uint8)
+    words = pc.ascii_split_whitespace(binary_array(spaced, offsets).view(pa.large_string()))
     coded = words.values.dictionary_encode()
     rows, numbers = words.value_parent_indices().to_numpy(), coded.indices.to_numpy()
     distinct = pc.utf8_trim(pc.utf8_lower(coded.dictionary), _OUTER_MARKS).cast(pa.string())
@@ -370,17 +396,17 @@ def _count_holders(batches: Batches) -> Batches:
             yield pa.record_batch({"term": coded.dictionary, **holders})
 
 
-def _count_terms(vocabulary: pa.Array, texts: pa.Array) -> tuple[np.ndarray, ...]:
+def _count_terms(vocabulary: _Vocabulary, texts: pa.Array) -> tuple[np.ndarray, ...]:
     """The pairs of row and known term with their counts, and each row's number of words."""
     (rows, *_), (numbers, *_), stems = zip(*_stems(texts), strict=True)
-    known = pc.index_in(pa.concat_arrays(stems), vocabulary).fill_null(-1).to_numpy()
+    known = vocabulary.find(pa.concat_arrays(stems))
     terms = known.reshape(len(stems), -1).take(numbers, axis=1).ravel()
     return *_pairs(np.tile(rows, len(stems)), terms), np.bincount(rows, minlength=len(texts))
 
 
-def _frequencies(shipped: Broadcast, batches: Batches) -> Batches:
-    vocabulary = _unpacked(*shipped.value)
-    holders = np.zeros(len(vocabulary), np.int64)
+def _frequencies(known: SideTable, batches: Batches) -> Batches:
+    vocabulary = _Vocabulary(known.read("term")["term"].combine_chunks())
+    holders = np.zeros(vocabulary.size, np.int64)
     for batch in slices(batches, "text", 2**22):
         holders += np.bincount(_count_terms(vocabulary, batch["text"])[1], minlength=len(holders))
     terms = np.flatnonzero(holders)

@@ -1,9 +1,11 @@
 """The index against all cosines, and scores on held-out texts. The abuse here is made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from laneledger.llm.block_max import BlockMaxIndex, SparseRows
+from laneledger.llm import side_tables, toxicity
+from laneledger.llm.block_max import Block, BlockMaxIndex, SparseRows
 from laneledger.llm.queries import toxicity_scores
 from laneledger.llm.toxicity import score_toxicity
 from tests.llm.support import bag, documents, edited, odd_rows, prose
@@ -62,6 +64,64 @@ def test_neighbours_too_close_for_single_precision_are_told_apart():
     assert (nearest.cosines == -np.sort(-query @ examples.T)[:, :5]).all()
 
 
+def test_terms_that_always_come_together_are_kept_once():
+    random = np.random.default_rng(3)
+    examples = random.random((500, 200)) * (random.random((500, 200)) < 4 / np.arange(4, 204))
+    examples = examples.repeat(2, axis=1)
+    examples /= np.linalg.norm(examples, axis=1, keepdims=True)
+    block = Block.of(sparse(examples), (examples > 0).mean(axis=0), 512)
+    assert (block.ranks[::2] == block.ranks[1::2]).all()
+    queries = np.vstack([examples[:50], unit_vectors(random, 50, 400)])
+    index = BlockMaxIndex(sparse(examples), np.arange(500), 400, block_size=128)
+    nearest = index.search(sparse(queries), np.full(100, -1), 5)
+    assert nearest.cosines == pytest.approx(-np.sort(-queries @ examples.T)[:, :5])
+
+
+def test_only_the_best_of_a_block_are_scored_exactly(monkeypatch):
+    # The first block has the higher bound, but every example of the second is nearer.
+    near = np.linspace(0.5, 0.9, 64)[:, None] * [1, 0, 0, 1] / 2**0.5
+    examples = np.vstack([np.eye(4)[np.arange(64) % 3] / 2, near])
+    scored, contenders = [], Block.contenders
+
+    def watched(*args):
+        found = contenders(*args)
+        scored.append(len(found[0]))
+        return found
+
+    monkeypatch.setattr(Block, "contenders", watched)
+    index = BlockMaxIndex(sparse(examples), np.arange(128), 4, block_size=64)
+    nearest = index.search(sparse(np.full((1, 4), 0.5)), np.array([-1]), 3)
+    assert nearest.examples.tolist() == [[127, 126, 125]]
+    assert scored[1] == 3
+
+
+@pytest.mark.parametrize("terms", [[], ["\0a", "a", "a\0", "abcdefg", "abcdefé", "é", "日本語で"]])
+def test_stems_of_any_length_are_found_by_their_bytes(terms):
+    stems = [None, "", "b", "abcdef", "abcdefè", "\0\0a", *reversed(terms)]
+    found = toxicity._Vocabulary(pa.array(terms, pa.string())).find(pa.array(stems))
+    assert found.tolist() == [terms.index(stem) if stem in terms else -1 for stem in stems]
+
+
+def test_neither_terms_nor_blocks_pass_through_the_session(spark, monkeypatch):
+    docs = documents(spark, [(n, abusive(n) if n % 5 == 0 else prose(n)) for n in range(60)])
+    known, collected, sent = labels(spark, [(n, int(n % 5 == 0)) for n in range(50)]), set(), []
+    broadcast = spark.sparkContext.broadcast
+
+    def watched(fetch):
+        return lambda frame: collected.update(frame.columns) or fetch(frame)
+
+    for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(docs), name, watched(getattr(type(docs), name)))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda x: sent.append(x) or broadcast(x))
+    scores = sorted(score_toxicity(docs, known).collect())
+    assert not sent and not collected & {"term", "data"}
+
+    # From a shared folder that only Spark can open, the same files are broadcast.
+    monkeypatch.setattr(side_tables, "_MOUNTED", ())
+    assert sorted(score_toxicity(docs, known).collect()) == scores
+    assert sent
+
+
 def test_examples_are_indexed_without_collecting_their_texts(spark, monkeypatch):
     rows = [(n, prose(n, 30)) for n in range(2500)]
     rows += [(10_000 + n, edited(text, 1, n)) for n, text in rows[::25]]
