@@ -10,10 +10,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneledger.session import default_settings, required_settings
+from laneledger.session import default_settings, required_settings, task_memory
 from laneledger.sinks.tables import read_stored
 from laneledger.workspace import scratch_folder, short_lived_scratch
 
@@ -21,6 +21,12 @@ from laneledger.workspace import scratch_folder, short_lived_scratch
 SORT_LIMIT = "spark.laneledger.rowsPerSort"
 _DEFAULT_SORT_LIMIT = 500_000
 
+# The room that a sort needs for each row, with its pointers and its last, partly filled page.
+_BYTES_PER_SORTED_ROW = 1536
+
+# Portions of fewer rows would cost more in small files than they save in spills.
+_LEAST_PORTION = 10_000
+
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 # With a file open for each folder, a task need not sort its rows by folder.
@@ -42,14 +48,13 @@ _TASK_PER_BUCKET = {
 def in_portions(
     rows: DataFrame, partition_by: Sequence[str], rows_per_file: int
 ) -> Iterator[DataFrame]:
-    """Within the block, give a task at most ``SORT_LIMIT`` rows, or one file's if that is more.
+    """Within the block, give a task no more rows than it can sort, as ``_portion_size`` has it.
 
     Small splits usually see to that. An input that cannot be split so finely, as with large row
-    groups, is stored first, in portions that each fill whole files of one partition.
+    groups, is stored first, in portions that each belong to one partition.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(SORT_LIMIT, str(_DEFAULT_SORT_LIMIT)))
-    most = max(limit // rows_per_file, 1) * rows_per_file
+    most = _portion_size(spark, rows_per_file)
     with default_settings(spark, _SMALL_SPLITS | _WITHOUT_SORTING):
         per_task = rows.select(F.lit(0)).groupBy(F.spark_partition_id()).count()
         if per_task.where(F.col("count") > most).isEmpty():
@@ -63,6 +68,14 @@ def in_portions(
                 yield read_stored(spark, path, rows.schema)
 
 
+def _portion_size(spark: SparkSession, rows_per_file: int) -> int:
+    """The rows of as many whole files as ``SORT_LIMIT`` and a task's memory allow, at least one.
+    """
+    fitting = max(task_memory(spark) // _BYTES_PER_SORTED_ROW, _LEAST_PORTION)
+    limit = min(int(spark.conf.get(SORT_LIMIT, str(_DEFAULT_SORT_LIMIT))), fitting)
+    return max(limit // rows_per_file, 1) * rows_per_file
+
+
 @contextmanager
 def in_numbered_tasks(
     rows: DataFrame, task: Column, tasks: int, order: Sequence[Column | str]

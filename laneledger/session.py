@@ -18,6 +18,9 @@ _DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark keeps this much of every heap for itself.
+_RESERVED_BYTES = 300 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,6 +32,20 @@ def build_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_memory(spark: SparkSession) -> int:
+    """About how many bytes a task can sort without spilling while all cores are busy."""
+    context = spark.sparkContext._jsc.sc()
+    conf, cores = context.getConf(), context.defaultParallelism()
+    if context.isLocal():
+        heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    else:
+        heap = conf.getSizeAsMb("spark.executor.memory", "1g") * 2**20
+        executors = max(context.getExecutorMemoryStatus().size() - 1, 1)
+        cores = conf.getInt("spark.executor.cores", cores // executors)
+    tasks = max(cores // conf.getInt("spark.task.cpus", 1), 1)
+    return int((heap - _RESERVED_BYTES) * conf.getDouble("spark.memory.fraction", 0.6) / tasks)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session has not chosen itself."""

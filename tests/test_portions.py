@@ -60,6 +60,23 @@ def test_portions_fill_capped_files(spark, example_dir, sort_sizes):
     assert sort_sizes == [3]
 
 
+@pytest.fixture
+def room_for_three_rows(monkeypatch, configure, sort_sizes):
+    """A task's memory holds three rows, although the setting allows it a thousand."""
+    configure({SORT_LIMIT: "1000"})
+    for name, value in {"task_memory": lambda spark: 5000, "_LEAST_PORTION": 1}.items():
+        monkeypatch.setattr(f"laneledger.operators.portions.{name}", value)
+
+
+def test_a_task_sorts_only_as_many_capped_files_as_fit_its_memory(
+    spark, example_dir, sort_sizes, room_for_three_rows
+):
+    totals = jobs.write_row_capped(spark, example_dir, rows_per_file=2)
+    sizes = totals.where("bucket = 'West_Java'")
+    assert rows_of(sizes, "row_count", "file_count", "largest_file_rows") == [(5, 3, 2)]
+    assert sort_sizes == [2]
+
+
 @pytest.fixture
 def shuffled_columns(monkeypatch):
     """The columns that go through the shuffle which numbers the rows."""
