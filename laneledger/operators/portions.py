@@ -70,10 +70,12 @@ def in_portions(
 
 def _portion_size(spark: SparkSession, rows_per_file: int) -> int:
     """The rows of as many whole files as ``SORT_LIMIT`` and a task's memory allow, at least one.
+
+    If the memory does not hold even one file's rows, files are left smaller.
     """
     fitting = max(task_memory(spark) // _BYTES_PER_SORTED_ROW, _LEAST_PORTION)
     limit = min(int(spark.conf.get(SORT_LIMIT, str(_DEFAULT_SORT_LIMIT))), fitting)
-    return max(limit // rows_per_file, 1) * rows_per_file
+    return min(max(limit // rows_per_file, 1) * rows_per_file, fitting)
 
 
 @contextmanager

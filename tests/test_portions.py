@@ -77,6 +77,15 @@ def test_a_task_sorts_only_as_many_capped_files_as_fit_its_memory(
     assert sort_sizes == [2]
 
 
+def test_files_are_left_smaller_if_a_full_one_does_not_fit_in_memory(
+    spark, example_dir, sort_sizes, room_for_three_rows
+):
+    totals = jobs.export_billing(spark, example_dir)
+    filled = totals.where("row_count > 0").drop("file_count", "largest_file_rows")
+    assert rows_of(filled) == example.BUCKET_TOTALS
+    assert sort_sizes == [3]
+
+
 @pytest.fixture
 def shuffled_columns(monkeypatch):
     """The columns that go through the shuffle which numbers the rows."""
