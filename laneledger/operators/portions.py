@@ -32,6 +32,13 @@ _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 # With a file open for each folder, a task need not sort its rows by folder.
 _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
+# This rule drops an empty stage from the plan, and with it whatever a caller observes there.
+_KEEP_OBSERVATIONS = {
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    )
+}
+
 _TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "1g",
     "spark.sql.files.openCostInBytes": "1g",
@@ -57,7 +64,9 @@ def in_portions(
     most = _portion_size(spark, rows_per_file)
     with default_settings(spark, _SMALL_SPLITS | _WITHOUT_SORTING):
         per_task = rows.select(F.lit(0)).groupBy(F.spark_partition_id()).count()
-        if per_task.where(F.col("count") > most).isEmpty():
+        with required_settings(spark, _KEEP_OBSERVATIONS):
+            all_fit = per_task.where(F.col("count") > most).isEmpty()
+        if all_fit:
             yield rows
             return
         with short_lived_scratch(spark):
